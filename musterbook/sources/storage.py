@@ -1,0 +1,91 @@
+"""Small file operations on any file system that Spark can write to."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, local or remote. ``location / "name"`` is a child; ``str`` is its URI."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self._uri = self._path.toString()
+
+    def __str__(self) -> str:
+        return self._uri
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self._uri}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._path.getParent().toString())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the children that match a glob pattern."""
+        return sorted(status.getPath().getName() for status in self._matching(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many children match a glob pattern."""
+        return len(self._matching(pattern))
+
+    def read_json(self) -> Any:
+        stream = self._fs.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Create this file in one step, so that it is never seen half written."""
+        draft = self.parent / f"_draft-{uuid4().hex}"
+        stream = self._fs.create(draft._path, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that does not exist yet."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def new_draft(self) -> "Location":
+        """An unused path beside this folder, in which to prepare its next content."""
+        return self.parent / f"_drafts/{self.name}-{uuid4().hex}"
+
+    def publish(self, draft: "Location") -> None:
+        """Put a finished draft in this folder's place, keeping the old one in ``_replaced``."""
+        if self.exists():
+            self.move_to(self.parent / f"_replaced/{self.name}-{uuid4().hex}")
+        draft.move_to(self)
+
+    def new_temporary_folder(self) -> "Location":
+        """Make a child folder with a fresh name, which is removed when the application ends."""
+        folder = self / f"trial-{uuid4().hex}"
+        self._fs.mkdirs(folder._path)
+        self._fs.deleteOnExit(folder._path)
+        return folder
+
+    def _matching(self, pattern: str):
+        return self._fs.globStatus((self / pattern)._path) or []

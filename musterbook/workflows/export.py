@@ -1,0 +1,26 @@
+"""Publishing tables as CSV for other tools."""
+
+from pyspark.sql import DataFrame
+
+from musterbook.operators.frames import checkpointed
+from musterbook.operators.running import numbered
+from musterbook.sources.csv_tables import write_csv
+from musterbook.sources.workspace import Workspace
+
+
+def export_rows(workspace: Workspace, name: str, rows: DataFrame) -> str:
+    """Make the rows the content of the named export, and return its folder."""
+    folder = workspace.export_folder(name)
+    write_csv(rows, folder)
+    return str(folder)
+
+
+def export_numbered_report(workspace: Workspace, name: str, report: DataFrame) -> DataFrame:
+    """Export a report with a ``line_no`` by department and job, and return those lines in order.
+
+    An empty name is quoted in the files, so that it can be told from a missing one.
+    """
+    lines = numbered(checkpointed(report), "department", ["job"], "line_no")
+    lines = checkpointed(lines.select("line_no", *report.columns).orderBy("line_no"))
+    write_csv(lines, workspace.export_folder(name), quote_empty_text=True)
+    return lines
