@@ -1,0 +1,196 @@
+"""The command line. Each command is one job, meant to be started by a scheduler.
+
+The exit status is 0 on success, and 1 if an upload was refused, a snapshot is missing or a check
+has failed.
+"""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from musterbook import PROCESS_START, queries
+from musterbook.plans.entries import REPORT_YEAR
+from musterbook.plans.runs import unfinished_tasks, with_run_start
+from musterbook.session import build_session
+from musterbook.sources.csv_records import read_inbox
+from musterbook.sources.marks import LOAD
+from musterbook.sources.schema import OBJECTS, chosen_objects
+from musterbook.sources.tables import MissingTable
+from musterbook.sources.workspace import Workspace
+from musterbook.workflows import backup, end_to_end, export, load, restore, transform
+
+log = logging.getLogger(__name__)
+
+Arguments = argparse.Namespace
+
+# Every option, stated once; each command below names the ones that it takes.
+_OPTIONS = {
+    "--inbox": {"required": True, "help": "folder that holds the CSV uploads"},
+    "--object": {"choices": OBJECTS, "help": "only this object (default: all three)"},
+    "--mode": {
+        "choices": ("strict", "quarantine", "upsert"),
+        "default": "strict",
+        "help": "strict refuses an upload for one bad record; the others set bad records aside",
+    },
+    "--tag": {"default": transform.ALL_MODELS, "help": "only the models with this tag"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild even if no source has changed"},
+    "--year": {"type": int, "default": REPORT_YEAR, "help": "the year that the reports cover"},
+    "--strict": {"action": "store_true", "help": "stop if a reported hire date is malformed"},
+    "--snapshot-date": {"type": date.fromisoformat, "help": "default: the run date"},
+    "--replace": {"action": "store_true", "help": "replace the rows instead of appending"},
+    "--table": {"required": True, "help": "a table of the workspace, as schema.table"},
+    "--name": {"required": True, "help": "a function of musterbook.queries"},
+    "--data": {"required": True, "help": "folder of Parquet extracts"},
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    workspace = Workspace(build_session(), arguments.workspace, arguments.catalog)
+    try:
+        succeeded = arguments.run(workspace, arguments)
+    except (FileNotFoundError, MissingTable, transform.MalformedDates) as error:
+        log.error("%s", error)
+        return 1
+    return 0 if succeeded else 1
+
+
+def find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The ready-made query of that name."""
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        query = getattr(importlib.import_module(found.name), name, None)
+        if inspect.isfunction(query) and query.__module__ == found.name:
+            return query
+    raise ValueError(f"there is no query called {name!r}")
+
+
+def _load(workspace: Workspace, arguments: Arguments) -> bool:
+    """Load CSV uploads into the landing tables."""
+    if arguments.mode == "strict":
+        uploads = _unloaded(workspace, arguments)
+        return _latest_loaded(load.load_objects(workspace, uploads, arguments.object))
+    job = load.upsert_records if arguments.mode == "upsert" else load.load_good_records
+    for name in chosen_objects(arguments.object):
+        job(workspace, name, read_inbox(workspace.spark, arguments.inbox, name, arguments.run_date))
+    return True
+
+
+def _transform(workspace: Workspace, arguments: Arguments) -> bool:
+    """Build the reporting tables."""
+    built = transform.run_models(
+        workspace,
+        arguments.run_date,
+        arguments.tag,
+        full_refresh=arguments.full_refresh,
+        year=arguments.year,
+        strict=arguments.strict,
+    )
+    transform.describe_models(workspace, built).show(truncate=False)
+    return True
+
+
+def _backup(workspace: Workspace, arguments: Arguments) -> bool:
+    """Back up the landing tables to Avro snapshots of the run date."""
+    backup.back_up_objects(workspace, arguments.run_date, arguments.object)
+    return True
+
+
+def _restore(workspace: Workspace, arguments: Arguments) -> bool:
+    """Restore the landing tables from their snapshots."""
+    outcomes = restore.restore_objects(
+        workspace,
+        workspace.backups,
+        arguments.snapshot_date or arguments.run_date,
+        arguments.object,
+        replace=arguments.replace,
+        run_date=arguments.run_date,
+    )
+    for outcome in outcomes:
+        log.info("%s: %s", outcome.object_name, outcome.status)
+    return all(outcome.status != restore.MISSING for outcome in outcomes)
+
+
+def _run(workspace: Workspace, arguments: Arguments) -> bool:
+    """Load, transform and back up, leaving out what is already done for the run date."""
+    uploads = _unloaded(workspace, arguments)
+    outcomes = end_to_end.load_build_back_up(
+        workspace, uploads, arguments.run_date, year=arguments.year, strict=arguments.strict
+    )
+    return _latest_loaded(outcomes)
+
+
+def _pending(workspace: Workspace, _: Arguments) -> bool:
+    """Show the tasks that past runs still owe."""
+    owed = unfinished_tasks(workspace.marks.read()).orderBy("run_date", "task", "object_name")
+    for task in owed.toLocalIterator():
+        print(task.run_date, task.task, task.object_name or "")
+    return True
+
+
+def _export(workspace: Workspace, arguments: Arguments) -> bool:
+    """Export a table as CSV files with a header."""
+    print(export.export_rows(workspace, arguments.table, workspace.table(arguments.table).read()))
+    return True
+
+
+def _query(workspace: Workspace, arguments: Arguments) -> bool:
+    """Run a ready-made query and store its result, stamped with the run's start, as a table."""
+    result = find_query(arguments.name)(workspace.spark, arguments.data)
+    workspace.table(arguments.table).replace(with_run_start(result)).show()
+    return True
+
+
+_COMMANDS = {
+    "load": (_load, ["--inbox", "--object", "--mode"]),
+    "transform": (_transform, ["--tag", "--full-refresh", "--year", "--strict"]),
+    "backup": (_backup, ["--object"]),
+    "restore": (_restore, ["--object", "--snapshot-date", "--replace"]),
+    "run": (_run, ["--inbox", "--year", "--strict"]),
+    "pending": (_pending, []),
+    "export": (_export, ["--table"]),
+    "query": (_query, ["--name", "--data", "--table"]),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--workspace", required=True, help="folder for all that the jobs write")
+    common.add_argument("--catalog", action="store_true", help="also publish tables in the catalog")
+    common.add_argument(
+        "--run-date", type=date.fromisoformat, default=PROCESS_START.date(), help="default: today"
+    )
+    parser = argparse.ArgumentParser(prog="musterbook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, parents=[common])
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
+def _unloaded(workspace: Workspace, arguments: Arguments) -> load.Uploads:
+    """The inbox without the uploads that are marked done."""
+
+    def records(name: str) -> DataFrame:
+        done = workspace.marks.notes(LOAD, name)
+        return read_inbox(workspace.spark, arguments.inbox, name, arguments.run_date, skip=done)
+
+    return records
+
+
+def _latest_loaded(outcomes: list[load.UploadOutcome]) -> bool:
+    """Whether each object's newest upload went in; older failures have been overtaken."""
+    latest = {outcome.object_name: outcome for outcome in outcomes}
+    for outcome in latest.values():
+        log.info("%s upload of %s: %s", outcome.object_name, outcome.upload_date, outcome.status)
+    return all(outcome.status == load.LOADED for outcome in latest.values())

@@ -1,89 +1,89 @@
 """Strict checks and typed values for single CSV records.
 
-Spark's CSV parser forgives broken quoting, padded numbers and empty lines, and skips columns that
-nobody reads. A load has to reject all of these, so records are judged by patterns instead.
+Spark's CSV parser forgives broken quoting and empty lines, and skips columns that nobody reads.
+A load has to reject a record for any flaw, so records are judged by patterns instead.
 """
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+
+def _digits_up_to(limit: int) -> str:
+    """A pattern for the numbers from 0 to ``limit``: shorter ones, or smaller at some digit."""
+    digits = str(limit)
+    smaller = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:[0-9]{{1,{len(digits) - 1}}}|{'|'.join(smaller)}|{digits})"
+
+
 # An RFC 4180 field. The quantifiers are possessive so that long fields need no backtracking stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = f"(?:[+-]?{_digits_up_to(2**63 - 1)}|-0*{2**63})"
+_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def is_integer(text: Column) -> Column:
     """Whether the text is a 64-bit integer: an optional sign and ASCII digits, with no padding."""
-    return F.when(text.rlike(_INTEGER), text).try_cast("bigint").isNotNull()
+    return _matches(text, [_INTEGER])
 
 
 def is_number(text: Column) -> Column:
     """Whether the text is a decimal number, with optional sign, fraction and exponent."""
-    return text.rlike(_NUMBER)
+    return _matches(text, [_NUMBER])
 
 
 def is_well_quoted(record: Column) -> Column:
     """Whether each field is either bare or wholly in double quotes with inner quotes doubled."""
-    return record.rlike(rf"\A{RECORD}\z")
+    return _matches(record, [RECORD])
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a well-quoted record, still with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def field_value(raw: Column, column: StructField) -> Column:
-    """The typed value of a good field. An empty field is null, but quoted empty text is ''."""
-    text = _unquoted(raw)
-    if column.dataType == LongType():
-        return F.when(~_is_empty(raw), text).try_cast("bigint")
-    return F.when(raw != "", text)
+def is_good(record: Column, schema: StructType) -> Column:
+    """Whether a record can be loaded under the schema."""
+    return _matches(record, (_pattern(column, not column.nullable) for column in schema))
 
 
 def reject_reason(record: Column, schema: StructType) -> Column:
-    """Why a record cannot be loaded under the schema, or null if it can.
-
-    The first of ``bad_quoting``, ``field_count``, ``bad_integer`` and ``missing_<column>`` that
-    applies is given. Most records are cleared by a single pattern, without being split.
-    """
-    ordinary = ",".join(_ordinary_field(column) for column in schema)
-    fields = split_fields(record)
-    raws = [(column, fields[position]) for position, column in enumerate(schema)]
-    bad_integers = [
-        ~_is_empty(raw) & ~is_integer(_unquoted(raw))
-        for column, raw in raws
-        if column.dataType == LongType()
-    ]
+    """The first of ``bad_quoting``, ``field_count``, ``bad_integer`` and ``missing_<column>``
+    that applies to a record, or null if it is good."""
     reason = (
-        F.when(record.rlike(rf"\A{ordinary}\z"), F.lit(None))
-        .when(~is_well_quoted(record), "bad_quoting")
-        .when(F.size(fields) != len(schema), "field_count")
-        .when(reduce(or_, bad_integers, F.lit(False)), "bad_integer")
+        F.when(~is_well_quoted(record), "bad_quoting")
+        .when(~_matches(record, [_FIELD] * len(schema)), "field_count")
+        .when(~_matches(record, (_pattern(column, False) for column in schema)), "bad_integer")
     )
-    for column, raw in raws:
-        if not column.nullable:
-            reason = reason.when(field_value(raw, column).isNull(), f"missing_{column.name}")
+    for required in (column for column in schema if not column.nullable):
+        present = _matches(record, (_pattern(column, column is required) for column in schema))
+        reason = reason.when(~present, f"missing_{required.name}")
     return reason
 
 
-def _ordinary_field(column: StructField) -> str:
-    """A pattern for values that are certainly good; 18 digits always fit in 64 bits."""
-    value = "(?:[0-9]{1,18}+)?" if column.dataType == LongType() else _FIELD
-    return value if column.nullable else f"(?=[^,]){value}"
+def split_fields(record: Column) -> Column:
+    """The fields of a well-quoted record, still with their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def _is_empty(raw: Column) -> Column:
-    return raw.isin("", '""')
+def field_value(raw: Column, column: StructField) -> Column:
+    """The typed value of a good field. An empty field is null, but quoted empty text is ''."""
+    if column.dataType == LongType():
+        return F.when(~raw.isin("", '""'), F.replace(raw, F.lit('"'))).try_cast("bigint")
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), inner).when(raw != "", raw)
 
 
-def _unquoted(raw: Column) -> Column:
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), inner).otherwise(raw)
+def _pattern(column: StructField, required: bool) -> str:
+    """A pattern for the column's field; if ``required``, only for one that is not null."""
+    if column.dataType == LongType():
+        number = _INTEGER if required else f"{_INTEGER}?"
+        return f'(?:{number}|"{number}")'
+    return f"(?=[^,]){_FIELD}" if required else _FIELD
+
+
+def _matches(text: Column, fields: Iterable[str]) -> Column:
+    return text.rlike(rf"\A{','.join(fields)}\z")

@@ -11,7 +11,8 @@ _OFFSET = "[+-](?:(?:0[0-9]|1[0-3]):[0-5][0-9]|14:00)"
 _PADDING = r"[ \t\r\n]*"
 
 _STANDARD = rf"\A{_DAY}T{_CLOCK}Z\z"
-_REPAIRABLE = rf"\A{_PADDING}({_DAY})(?:[Tt ]({_CLOCK})(?:\.[0-9]+)?(?:[Zz]|({_OFFSET}))?)?{_PADDING}\z"
+_TIME_PART = rf"[Tt ]({_CLOCK})(?:\.[0-9]+)?(?:[Zz]|({_OFFSET}))?"
+_REPAIRABLE = rf"\A{_PADDING}({_DAY})(?:{_TIME_PART})?{_PADDING}\z"
 
 
 def hire_time(text: Column) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.operators.skew import salted_join
 
 # A task holds about this many edges in memory, some 100 MB with its working arrays.
@@ -25,27 +25,28 @@ EDGES_PER_TASK = 1_000_000
 def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect all nodes sharing a key: one per node, to the smallest."""
     hubs = rows.groupBy(*keys).agg(F.min(node).alias("a"), F.max(node).alias("_last"))
-    hubs = hubs.where(F.col("a") < F.col("_last"))
+    hubs = materialized(hubs.where(F.col("a") < F.col("_last")).drop("_last"))
     spokes = salted_join(rows, hubs, keys).where(F.col("a") < F.col(node))
     return spokes.select("a", F.col(node).alias("b"))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each ``node`` linked to another, its ``component`` (the smallest node) and its ``size``."""
+    """Each linked ``node``, its ``component`` (named by the smallest node) and its ``size``."""
     passes = []
     while True:
-        edges = checkpointed(_simplified(edges))
+        edges = materialized(_simplified(edges))
         tasks = math.ceil(edges.count() / edges_per_task)
-        labels = checkpointed(_labels(edges, max(tasks, 1), seed=len(passes)))
+        labels = materialized(_labels(edges, max(tasks, 1), seed=len(passes)))
         passes.append(labels)
         if tasks <= 1:
             break
-        edges = _relabelled(checkpointed(_relabelled(edges, "a", labels)), "b", labels)
+        edges = _relabelled(materialized(_relabelled(edges, "a", labels)), "b", labels)
 
     labels = passes.pop()
     while passes:
-        labels = checkpointed(_relabelled(passes.pop(), "label", labels))
-    sizes = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        labels = materialized(_relabelled(passes.pop(), "label", labels))
+    summary = [F.min("node").alias("component"), F.count("*").alias("size")]
+    sizes = labels.groupBy("label").agg(*summary)
     return salted_join(labels, sizes, ["label"]).select("node", "component", "size")
 
 

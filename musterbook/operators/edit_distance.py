@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import common_prefix_length
-from musterbook.operators.frames import checkpointed, union_all
+from musterbook.operators.frames import materialized, union_all
 from musterbook.operators.skew import salted_join
+from musterbook.session import shuffle_partitions
 
 # Up to this many comparisons in a bucket cost less than splitting it again.
-COMPARISONS_PER_BUCKET = 10_000
+COMPARISONS_PER_BUCKET = 2_000
 
 
 def edits_within(left: Column, right: Column, max_edits: int) -> Column:
@@ -41,14 +42,14 @@ def near_texts(
     entries = _first_buckets(texts.select(*keys, "text").distinct(), keys, max_edits)
     found = []
     while True:
-        entries = checkpointed(entries)
-        buckets = checkpointed(_bucket_sizes(entries, max_edits, comparisons_per_bucket))
+        entries = materialized(entries)
+        buckets = materialized(_bucket_sizes(entries, max_edits, comparisons_per_bucket))
         small, crowded = buckets.where(~F.col("crowded")), buckets.where("crowded")
         settled = salted_join(entries, small, ["bucket"], "left_semi")
         found.append(_compare(settled, keys, max_edits))
         if crowded.isEmpty():
             return union_all(found).distinct()
-        unsettled = checkpointed(salted_join(entries, crowded, ["bucket"], "left_semi"))
+        unsettled = materialized(salted_join(entries, crowded, ["bucket"], "left_semi"))
         entries = _split(_without_common_ends(unsettled), max_edits)
 
 
@@ -60,7 +61,7 @@ def _cut_length() -> Column:
 def _first_buckets(texts: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
     """One bucket per key and length of the cut text."""
     roles = [(True, 0), *((False, extra) for extra in range(max_edits + 1))]
-    choices = [F.struct(F.lit(cut).alias("cut"), F.lit(extra).alias("extra")) for cut, extra in roles]
+    choices = [F.struct(F.lit(cut).alias("cut"), F.lit(n).alias("extra")) for cut, n in roles]
     return (
         texts.select("*", F.col("text").alias("rest"), F.inline(F.array(*choices)))
         .where(_cut_length() >= 0)
@@ -86,6 +87,8 @@ def _bucket_sizes(entries: DataFrame, max_edits: int, comparisons: int) -> DataF
 
 
 def _compare(entries: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    # Comparing costs far more than the bytes suggest, so the partitions must not be merged by size.
+    entries = entries.repartition(shuffle_partitions(entries.sparkSession), "bucket", *keys)
     cut = entries.where("cut").select("bucket", *keys, "text")
     searched = entries.where(~F.col("cut")).select("bucket", *keys, F.col("text").alias("other"))
     return (
@@ -110,7 +113,8 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
     head = F.least("head", _cut_length())
     tail = F.least("tail", _cut_length() - head)
     middle = F.col("rest").substr(head + 1, F.length("rest") - head - tail)
-    return salted_join(entries, shared, ["bucket"]).withColumn("rest", middle).drop("head", "tail")
+    trimmed = salted_join(entries, materialized(shared), ["bucket"]).withColumn("rest", middle)
+    return trimmed.drop("head", "tail")
 
 
 def _split(entries: DataFrame, max_edits: int) -> DataFrame:

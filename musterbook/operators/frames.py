@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from musterbook.session import shared_folder
+from musterbook.storage import Location
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -44,7 +44,12 @@ def add_counts(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return union_all(frames).groupBy(*keys).agg(*sums)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them on shared storage, where losing an executor can't hurt."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute rows now and keep them as Parquet in the shared folder, safe from lost executors.
+
+    Unlike a checkpoint, files have a true size, so Spark broadcasts them exactly if they are small.
+    """
+    spark = rows.sparkSession
+    folder = str(Location.temporary(spark))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -12,7 +12,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.operators.skew import PLANNING_SHARE
 from musterbook.session import shuffle_partitions
 
 
@@ -62,7 +61,7 @@ def even_cuts(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
     """For each numeric column, values that cut the rows into one slice per shuffle partition."""
     slices = shuffle_partitions(rows.sparkSession)
     shares = [step / slices for step in range(1, slices + 1)]
-    return rows.sample(PLANNING_SHARE, seed=0).approxQuantile(list(columns), shares, 0.1 / slices)
+    return rows.approxQuantile(list(columns), shares, 0.1 / slices)
 
 
 def with_slice(rows: DataFrame, column: str, cuts: Iterable[float], name: str) -> DataFrame:

@@ -7,34 +7,45 @@ from pyspark.sql import functions as F
 
 from musterbook.session import shuffle_partitions
 
-# The share of rows looked at to plan how work is divided. Results never depend on these rows.
-PLANNING_SHARE = 0.01
+_PLANNING_SHARE = 0.01
 
-# A key seen less often than this among those rows is too small to slow a task down.
+# A key seen less often than this in a planning sample is too small to slow a task down.
 _MIN_SIGHTINGS = 100
 
 
+def planning_sample(rows: DataFrame) -> DataFrame:
+    """Some rows by which to plan how work is divided. Results never depend on which they are."""
+    return rows.sample(_PLANNING_SHARE, seed=0)
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill a shuffle partition: at most one per partition."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    seen = rows.sample(PLANNING_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
+    """Hashes of the keys that would half fill a shuffle partition: at most two per partition."""
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    seen = planning_sample(rows).select(F.xxhash64(*keys).alias("key"))
     counts = seen.rollup("key").agg(F.count("*").alias("sightings"))
-    largest = dict(counts.orderBy(F.desc("sightings")).limit(partitions + 1).collect())
-    threshold = max(largest.pop(None, 0) / partitions, _MIN_SIGHTINGS)
+    largest = dict(counts.orderBy(F.desc("sightings")).limit(most + 1).collect())
+    threshold = max(largest.pop(None, 0) / most, _MIN_SIGHTINGS)
     return [key for key, sightings in largest.items() if sightings >= threshold]
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are under the session's size limit for a broadcast join."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, spreading hot keys over all partitions.
 
-    Both sides may be of any size. Only the hot keys' rows of ``per_key`` are copied. ``rows`` is
-    read once more to find those keys, so it should be a scan or a checkpoint.
+    Both sides may be of any size. If ``per_key`` is small, Spark broadcasts it and no key is hot.
+    Otherwise ``rows`` is read once more to find the hot keys, so it should come from files, and
+    only those keys' rows of ``per_key`` are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched hot keys")
-    hot = hot_key_hashes(rows, keys)
+    hot = [] if fits_broadcast(per_key) else hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(per_key, list(keys), how)
     ways = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)

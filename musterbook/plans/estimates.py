@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.grouping import total_level
 from musterbook.functions.timestamps import epoch_seconds, from_epoch_seconds
-from musterbook.operators.frames import join_nulls_equal
+from musterbook.operators.frames import join_nulls_equal, materialized
 from musterbook.plans.entries import complete_hires
 from musterbook.plans.history import Calendar
 from musterbook.session import shuffle_partitions
@@ -104,14 +104,15 @@ def department_sample(hires: DataFrame, one_in: int = 50, seed_text: str = "audi
     """
     ranges = one_in * shuffle_partitions(hires.sparkSession)
     ticket = F.sha2(F.concat(F.lit(seed_text), F.col("id").cast("string")), 256)
-    ticket_range = F.floor(F.conv(F.col("ticket").substr(1, 8), 16, 10).cast("bigint") * ranges / 2**32)
+    leading_bits = F.conv(F.col("ticket").substr(1, 8), 16, 10).cast("bigint")
+    ticket_range = F.shiftright(leading_bits * ranges, 32)
     members = hires.select("department_id", "id").distinct().withColumn("ticket", ticket)
     members = members.withColumn("range", ticket_range)
 
     cell = ["department_id", "range"]
     department = Window.partitionBy("department_id")
     wanted = F.ceil(F.col("population") / one_in)
-    reached = (
+    reached = materialized(
         members.groupBy(*cell)
         .count()
         .withColumn("population", F.sum("count").over(department))

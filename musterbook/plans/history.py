@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.grouping import only_value
+from musterbook.operators.frames import materialized
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import (
     JOB_ENTRY,
@@ -19,7 +20,7 @@ from musterbook.plans.entries import (
     with_hire_date,
     with_job,
 )
-from musterbook.plans.reports import count_by_quarter
+from musterbook.plans.reports import GROUP, QUARTERS, count_by_quarter
 from musterbook.sources.schema import HIRE_COLUMNS
 
 
@@ -162,7 +163,7 @@ def transfers(snapshots: DataFrame) -> DataFrame:
 def lost_rows(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each id that the live table lacks, its different rows in the last snapshot with it."""
     last_seen = snapshots.groupBy("id").agg(F.max("snapshot_date").alias("snapshot_date"))
-    lost = last_seen.join(live.select("id").distinct(), "id", "left_anti")
+    lost = materialized(last_seen.join(live.select("id").distinct(), "id", "left_anti"))
     rows = salted_join(snapshots, lost, ["id", "snapshot_date"], "left_semi")
     return rows.select(*live.columns, "snapshot_date").distinct()
 
@@ -182,6 +183,59 @@ def quarterly_report_as_of_snapshots(
     return count_by_quarter(rows.select("snapshot_date", *JOB_ENTRY).distinct(), "snapshot_date")
 
 
+def restatements(reports: DataFrame, calendar: Calendar, year: int = REPORT_YEAR) -> DataFrame:
+    """Where a quarter's count changed between two snapshots that were both taken after its end.
+
+    ``reports`` is the result of ``quarterly_report_as_of_snapshots``.
+    """
+    counts = reports.select(
+        calendar.position(F.col("snapshot_date")).alias("position"),
+        *GROUP,
+        F.posexplode(F.array(*QUARTERS)).alias("index", "hires"),
+    )
+    # Each count is the new value at its own snapshot, and the old value at the next.
+    position, none = F.col("position"), F.lit(0).cast("bigint")
+    roles = F.stack(F.lit(2), position, none, "hires", position + 1, "hires", none)
+    hire_quarter = (F.col("index") + 1).cast("bigint").alias("hire_quarter")
+    quarter_end = F.last_day(F.make_date(F.lit(year), F.col("hire_quarter") * 3, F.lit(1)))
+    return (
+        counts.select(*GROUP, hire_quarter, roles.alias("step", "old", "new"))
+        .groupBy(
+            calendar.date_at(F.col("step")).alias("snapshot_date"),
+            calendar.date_at(F.col("step") - 1).alias("previous_date"),
+            *GROUP,
+            "hire_quarter",
+        )
+        .agg(F.sum("old").alias("hires_before"), F.sum("new").alias("hires_after"))
+        .where(F.col("snapshot_date").isNotNull() & (F.col("previous_date") >= quarter_end))
+        .where(F.col("hires_before") != F.col("hires_after"))
+    )
+
+
+def replacement_effects(live: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row: the ids that replacing a table's rows would add, drop, change and leave the same."""
+    sides = live.withColumn("is_live", F.lit(True)).unionByName(
+        incoming.withColumn("is_live", F.lit(False))
+    )
+    was, will_be, differs = F.col("was"), F.col("will_be"), F.col("differs")
+    return (
+        sides.groupBy(*live.columns)
+        .agg(F.bool_or("is_live").alias("was"), F.bool_or(~F.col("is_live")).alias("will_be"))
+        .groupBy("id")
+        .agg(
+            F.bool_or(was != will_be).alias("differs"),
+            F.bool_or(was).alias("was"),
+            F.bool_or(will_be).alias("will_be"),
+        )
+        .agg(
+            F.count_if(~was).alias("ids_added"),
+            F.count_if(~will_be).alias("ids_dropped"),
+            F.count_if(was & will_be & differs).alias("ids_changed"),
+            F.count_if(~differs).alias("ids_unchanged"),
+        )
+    )
+
+
 def _versions(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
     """Each different row, with the positions of the snapshots in which it is ``held``."""
     position = calendar.position(F.col("snapshot_date"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import ascii_folded, has_content
 from musterbook.operators.components import connected_components, edges_by_shared_key
 from musterbook.operators.edit_distance import edits_within, near_texts
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.operators.skew import salted_join
-from musterbook.plans.entries import complete_hires, dated
+from musterbook.plans.entries import complete_hires
 
 # The rows of one hire time and department are compared directly only up to this number.
 DIRECT_ROWS = 64
@@ -28,8 +28,8 @@ def duplicate_hires(
     occasions = rows.groupBy(*_OCCASION).agg(
         (F.min("id") < F.max("id")).alias("shared"), (F.count("*") > direct_rows).alias("large")
     )
-    shared = occasions.where("shared").drop("shared")
-    rows = checkpointed(salted_join(rows, shared, _OCCASION).distinct())
+    shared = materialized(occasions.where("shared").drop("shared"))
+    rows = materialized(salted_join(rows, shared, _OCCASION).distinct())
 
     matches = _direct_matches(rows.where(~F.col("large")), max_edits)
     if rows.where("large").count():
@@ -75,7 +75,7 @@ def department_groups(hires: DataFrame, departments: DataFrame) -> DataFrame:
     names = departments.select("id", ascii_folded(F.col("department")).alias("name"))
     edges = edges_by_shared_key(names.where(F.col("name") != ""), "id", ["name"])
     groups = _with_group(departments, edges).toDF("department_id", "canonical_id", "group_size")
-    groups = checkpointed(groups)
+    groups = materialized(groups)
     staff = (
         hires.join(groups, "department_id")
         .groupBy("canonical_id")

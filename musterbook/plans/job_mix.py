@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.operators.running import numbered
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import complete_hires
@@ -33,7 +33,7 @@ def department_similarities(hires: DataFrame) -> DataFrame:
     """
     weight = F.col("job_hires").cast("double")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("department_id")))
-    units = checkpointed(job_counts(hires).select("job_id", "department_id", weight / length))
+    units = materialized(job_counts(hires).select("job_id", "department_id", weight / length))
     left, right = (units.toDF("job_id", f"department_{side}", side) for side in "ab")
     return (
         salted_join(left, right, ["job_id"])
@@ -54,7 +54,7 @@ def department_segments(hires: DataFrame, segments: int = 10) -> DataFrame:
     """
     total = F.sum("job_hires").over(Window.partitionBy("department_id"))
     shares = job_counts(hires).withColumns({"hires": total, "share": F.col("job_hires") / total})
-    shares = checkpointed(shares)
+    shares = materialized(shares)
     clusters = _clusters(_profiles(shares), segments)
     members = Window.partitionBy("cluster")
     named = clusters.select(
@@ -66,22 +66,19 @@ def department_segments(hires: DataFrame, segments: int = 10) -> DataFrame:
 
 
 def _profiles(shares: DataFrame) -> DataFrame:
-    """Each department's shares as an array over all jobs, in a layout that is always the same."""
-    partitions = shuffle_partitions(shares.sparkSession)
-    jobs = shares.select("job_id", F.pmod("job_id", F.lit(partitions)).alias("slice")).distinct()
-    width = jobs.count()
+    """Each department's shares as an array with one place per job."""
+    slices = F.pmod("job_id", F.lit(shuffle_partitions(shares.sparkSession))).alias("slice")
+    jobs = shares.select("job_id", slices).distinct()
     by_position = F.map_from_entries(F.collect_list(F.struct("position", "share"))).alias("shares")
     profile = F.transform(
-        F.sequence(F.lit(1).cast("bigint"), F.lit(width)),
+        F.sequence(F.lit(1).cast("bigint"), F.lit(jobs.count())),
         lambda position: F.coalesce(F.try_element_at("shares", position), F.lit(0.0)),
     )
-    return checkpointed(
+    return materialized(
         shares.join(numbered(jobs, "slice", ["job_id"], "position"), "job_id")
-        .repartition(partitions, "department_id")
         .groupBy("department_id")
         .agg(by_position)
         .select("department_id", profile.alias("profile"))
-        .sortWithinPartitions("department_id")
     )
 
 
@@ -89,7 +86,12 @@ def _clusters(profiles: DataFrame, segments: int) -> DataFrame:
     """A ``cluster`` for each department, from the first seed that converges with none empty."""
     if profiles.select("profile").distinct().count() <= segments:
         return profiles.withColumnRenamed("profile", "cluster")
-    points = profiles.select("department_id", array_to_vector("profile").alias("features"))
+    # A seed gives the same start only if the points are laid out in the same way.
+    points = (
+        profiles.repartition(shuffle_partitions(profiles.sparkSession), "department_id")
+        .sortWithinPartitions("department_id")
+        .select("department_id", array_to_vector("profile").alias("features"))
+    )
     for seed in range(_MAX_ATTEMPTS):
         search = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=_MAX_ITERATIONS)
         model = search.setPredictionCol("cluster").fit(points)

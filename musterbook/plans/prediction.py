@@ -3,10 +3,10 @@
 from datetime import date
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import checkpointed, join_nulls_equal
+from musterbook.operators.frames import join_nulls_equal, materialized
 from musterbook.plans.entries import complete_hires, dated, with_hire_date
 
 
@@ -14,7 +14,8 @@ def labelled_counts(hires: DataFrame, test_from: date) -> DataFrame:
     """``row_count`` per job and department, told apart by whether the rows are ``held_out``."""
     held_out = (F.col("hire_date").cast("date") >= test_from).alias("held_out")
     labelled = dated(hires.where(F.col("department_id").isNotNull()))
-    return labelled.groupBy("job_id", "department_id", held_out).agg(F.count("*").alias("row_count"))
+    row_count = F.count("*").alias("row_count")
+    return labelled.groupBy("job_id", "department_id", held_out).agg(row_count)
 
 
 def fit_department_model(counts: DataFrame) -> DataFrame:
@@ -65,35 +66,31 @@ def rows_to_score(hires: DataFrame, test_from: date) -> DataFrame:
 def quarter_forecast(hires: DataFrame, quarter_start: date) -> DataFrame:
     """Each department's expected hires in a quarter, beside the actual and last year's number.
 
-    Four estimates are made from earlier quarters only. One is the same quarter last year times
-    the company's growth. The others are the last three quarters, each scaled by how the company's
-    hiring moved from that season to this one a year ago. The forecast is their median, so a single
-    hiring fair does not carry over.
+    Departments have seasons of their own, while the level of hiring is set company-wide for each
+    year. So the forecast is the department's same quarter last year, times the company's growth
+    so far this year. Growth is the median over the months, which one bulk load cannot move.
     """
     if (quarter_start.month % 3, quarter_start.day) != (1, 1):
         raise ValueError(f"{quarter_start} is not the first day of a quarter")
-    target = quarter_start.year * 4 + (quarter_start.month + 2) // 3
-    ago = F.col("quarters_ago")
-    counts = checkpointed(
-        complete_hires(hires, "department_id")
-        .distinct()
-        .withColumn("quarters_ago", target - F.year("hire_date") * 4 - F.quarter("hire_date"))
-        .groupBy("department_id")
-        .agg(F.max(ago).alias("age"), *(F.count_if(ago == n).alias(f"ago_{n}") for n in range(8)))
-        .where(F.col("age") > 0)
+    # Months are numbered from the start of the quarter, so only negative ones are history.
+    years = F.year("hire_date") - quarter_start.year
+    number = (years * 12 + F.month("hire_date") - quarter_start.month).alias("month")
+    monthly = materialized(
+        complete_hires(hires, "department_id").distinct().groupBy("department_id", number).count()
     )
-    own = [F.col(f"ago_{n}") for n in range(8)]
-    company = counts.agg(*map(F.sum, own)).first()
-
-    comparable = [n for n in (1, 2, 3) if company[n + 4]]
-    growth = median([company[n] / company[n + 4] for n in comparable] or [1.0])
-    season = {n: company[4] / company[n + 4] for n in comparable}
-    estimates = F.sort_array(
-        F.array(own[4] * growth, *(own[n] * season.get(n, 1.0) for n in (1, 2, 3)))
-    )
-    return counts.select(
-        "department_id",
-        ((estimates[1] + estimates[2]) / 2).alias("forecast"),
-        own[0].alias("actual"),
-        own[4].alias("last_year"),
+
+    month = F.col("month")
+    company = dict(monthly.where(month.between(-24, -1)).groupBy(month).sum("count").collect())
+    this_year = range(1 - quarter_start.month, 0)
+    ratios = [company.get(n, 0) / company[n - 12] for n in this_year if n - 12 in company]
+
+    def quarter_from(first: int) -> Column:
+        return F.sum(F.when(month.between(first, first + 2), F.col("count")).otherwise(0))
+
+    departments = monthly.groupBy("department_id").agg(
+        (quarter_from(-12) * median(ratios or [1.0])).alias("forecast"),
+        quarter_from(0).alias("actual"),
+        quarter_from(-12).alias("last_year"),
+        F.bool_or(month < 0).alias("has_history"),
     )
+    return departments.where("has_history").drop("has_history")

@@ -60,7 +60,8 @@ def date_repairs(hires: DataFrame) -> DataFrame:
 
 def orphans(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """The department and job ids of hires that are null, unknown or unnamed, with their reach."""
-    known = _lookup_rows(departments, jobs).groupBy(*_LOOKUP_ID).agg(F.count("label").alias("names"))
+    lookups = _lookup_rows(departments, jobs)
+    known = lookups.groupBy(*_LOOKUP_ID).agg(F.count("label").alias("names"))
     problem = (
         F.when(F.col("ref_id").isNull(), "null")
         .when(F.col("names").isNull(), "unknown")

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.grouping import total_level
-from musterbook.operators.frames import add_counts
 from musterbook.plans.entries import (
     REPORT_YEAR,
     dated_in,
     department_entries,
     job_entries,
+    with_department,
     with_hire_date,
+    with_job,
 )
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -41,7 +42,9 @@ def hires_by_quarter(
     return count_by_quarter(job_entries(dated_in(hires, year), departments, jobs))
 
 
-def department_totals(hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+def department_totals(
+    hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR
+) -> DataFrame:
     """The department report: those that hired in the year, and more than that over all time."""
     entries = department_entries(with_hire_date(hires), departments)
     return totals_above_year(count_by_department(entries, year))
@@ -122,9 +125,9 @@ def counting_differences(
     The quarterly report tells hires apart by person's name and job title, the department report
     by department id, so dirty rows weigh differently in each.
     """
-    parsed = dated_in(hires, year)
-    columns = ("department", "quarterly_count", "yearly_count")
-    quarterly = job_entries(parsed, departments, jobs).select("department", F.lit(1), F.lit(0))
-    yearly = department_entries(parsed, departments).select("department", F.lit(0), F.lit(1))
-    counts = add_counts([quarterly.toDF(*columns), yearly.toDF(*columns)], ["department"])
+    rows = with_job(with_department(dated_in(hires, year), departments), jobs)
+    counts = rows.groupBy("department").agg(
+        F.count_distinct(F.struct("id", "name", "hire_date", "job")).alias("quarterly_count"),
+        F.count_distinct("id", "hire_date", "department_id").alias("yearly_count"),
+    )
     return counts.withColumn("difference", F.col("quarterly_count") - F.col("yearly_count"))

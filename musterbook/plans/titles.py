@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import plain_words, tidied
 from musterbook.operators.components import connected_components
 from musterbook.operators.edit_distance import near_texts
-from musterbook.operators.frames import checkpointed, union_all
+from musterbook.operators.frames import materialized, union_all
 
 # A word may be a misspelling from this length on, with one edit, and from the second with two.
 _LETTERS_FOR_ONE_EDIT = 5
@@ -35,9 +35,9 @@ def standard_titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame)
     ``respelt`` for the same wording written differently, or one of the reasons above. ``in_use``
     tells whether ``jobs`` still holds the row, and ``employees`` counts the ids hired for the job.
     """
-    titles = checkpointed(_titles(hires, jobs, job_snapshots))
+    titles = materialized(_titles(hires, jobs, job_snapshots))
     candidates = union_all([_qualified(titles), _misspelt(titles), _renamed(titles)])
-    links = checkpointed(
+    links = materialized(
         candidates.where(F.col("wording") != F.col("target"))
         .groupBy("wording")
         .agg(F.min(F.struct("priority", "target", "reason")).alias("link"))
@@ -103,24 +103,26 @@ def _qualified(titles: DataFrame) -> DataFrame:
 
 
 def _misspelt(titles: DataFrame) -> DataFrame:
-    wordings = titles.select(F.col("wording").alias("text")).distinct()
-    words = wordings.select(F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    usage = words.groupBy("word").count()
-
-    near = near_texts(wordings, [], max_edits=2)
-    pairs = near.union(near.select("text_b", "text_a", "distance")).toDF("wording", "target", "edits")
-    own, other = F.split("wording", " "), F.split("target", " ")
-    wrong, right = F.array_except(own, other), F.array_except(other, own)
-    letters = F.when(F.col("edits") == 1, _LETTERS_FOR_ONE_EDIT).otherwise(_LETTERS_FOR_TWO_EDITS)
-    slips = (
-        pairs.where((F.size(wrong) == 1) & (F.size(right) == 1))
-        .withColumns({"wrong": F.get(wrong, 0), "right": F.get(right, 0)})
-        .where((F.length("right") >= letters) & ~F.col("right").rlike(r"\p{N}"))
+    """Correct rare words to near, frequent ones, where that gives a wording that exists."""
+    words = F.split("wording", " ")
+    used = titles.select("wording", F.explode(words).alias("wrong")).distinct()
+    usage = materialized(used.where(~F.col("wrong").rlike(r"\p{N}")).groupBy("wrong").count())
+
+    near = near_texts(usage.withColumnRenamed("wrong", "text"), [], max_edits=2)
+    both_ways = F.stack(F.lit(2), "text_a", "text_b", "text_b", "text_a").alias("wrong", "right")
+    one_edit = F.col("distance") == 1
+    letters = F.when(one_edit, _LETTERS_FOR_ONE_EDIT).otherwise(_LETTERS_FOR_TWO_EDITS)
+    corrections = (
+        near.select(both_ways, "distance")
         .join(usage.toDF("wrong", "wrong_uses"), "wrong")
         .join(usage.toDF("right", "right_uses"), "right")
+        .where(F.length("right") >= letters)
         .where(F.col("right_uses") >= _RARITY * F.col("wrong_uses"))
     )
-    return _links(slips, 2, "misspelt")
+    corrected = F.transform(words, lambda word: F.coalesce(F.nullif(word, "wrong"), "right"))
+    pairs = used.join(corrections, "wrong").withColumn("target", F.array_join(corrected, " "))
+    known = titles.select(F.col("wording").alias("target"))
+    return _links(pairs.join(known, "target", "left_semi"), 2, "misspelt")
 
 
 def _renamed(titles: DataFrame) -> DataFrame:

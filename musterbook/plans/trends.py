@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.timestamps import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.operators.running import even_cuts, running_totals, with_slice
-from musterbook.operators.skew import salted_join
+from musterbook.operators.skew import planning_sample, salted_join
 from musterbook.plans.entries import REPORT_YEAR, complete_hires, dated, written_in
 
 PACE_SECONDS = 90 * SECONDS_PER_DAY
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
 
 def monthly_trend(hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve months per department, with year to date, a three-month mean and yearly growth."""
@@ -56,64 +58,76 @@ def spikes(hires: DataFrame, days: int = 28, factor: int = 4, min_hires: int = 3
 def seniority(hires: DataFrame) -> DataFrame:
     """Each hire's number in its department, the time since the one before, and the 90-day pace.
 
-    Hires are counted into cells of one department, second and slice of ids. The cells are scanned
-    in slices of time, and each hire then only has to be placed within its cell. So neither a large
-    department nor a mass hiring at one instant ends up in one task.
+    A hire enters the pace at its own second and leaves it 90 days later, which turns the sliding
+    count into a running sum. Each department's timeline is cut into slices that are scanned side
+    by side, starting from the totals of the slices before them.
     """
-    rows = complete_hires(hires, "department_id").select(
-        "department_id", "id", epoch_seconds(F.col("hire_date")).alias("second")
+    events = _timeline(hires)
+    second, change = F.col("second"), F.col("change")
+    hired_at = F.when(change > 0, second)
+    cell = ["department_id", "time_slice", "id_slice"]
+
+    department = Window.partitionBy("department_id")
+    earlier = department.orderBy("time_slice", "id_slice").rowsBetween(*_ALL_BEFORE)
+    # Slices with the same time lie in a single second, so all of them count for each one's pace.
+    other_pace = F.sum("net").over(department.orderBy("time_slice")) - F.col("net")
+    carried = (
+        events.groupBy(*cell)
+        .agg(
+            F.count(hired_at).alias("n"), F.max(hired_at).alias("last"), F.sum(change).alias("net")
+        )
+        .select(
+            *cell,
+            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier_hires"),
+            F.max("last").over(earlier).alias("earlier_second"),
+            other_pace.alias("other_pace"),
+        )
     )
-    id_cuts, time_cuts = even_cuts(rows, ["id", "second"])
-    rows = with_slice(rows.distinct(), "id", id_cuts, "id_slice")
-
-    cell = ["department_id", "second", "id_slice"]
-    cells = _scan_cells(rows.groupBy(*cell).agg(F.count("*").alias("size")), time_cuts)
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("id"))
-    gap = F.when(place > 1, 0).otherwise(F.col("second") - F.col("previous_second"))
-    return rows.join(cells, cell).select(
+
+    by_second = Window.partitionBy(*cell).orderBy("second")
+    before = by_second.orderBy("second", "id").rowsBetween(*_ALL_BEFORE)
+    scanned = events.join(carried, cell).select(
         "department_id",
         "id",
-        from_epoch_seconds(F.col("second")).alias("hire_date"),
-        (F.col("earlier_hires") + place).alias("seniority"),
-        gap.alias("gap_seconds"),
-        "hires_90d",
+        from_epoch_seconds(hired_at).alias("hire_date"),
+        (F.col("earlier_hires") + F.count(hired_at).over(before) + 1).alias("seniority"),
+        (second - F.greatest("earlier_second", F.max(hired_at).over(before))).alias("gap_seconds"),
+        (F.col("other_pace") + F.sum(change).over(by_second)).alias("hires_90d"),
     )
+    return scanned.where(F.col("hire_date").isNotNull())
 
 
-def _scan_cells(cells: DataFrame, time_cuts: list[float]) -> DataFrame:
-    """Add to each cell the hires before it, the second of the last of them, and the pace.
+def _timeline(hires: DataFrame) -> DataFrame:
+    """A ``change`` of +1 at each hire's ``second`` and of -1 90 days on, in slices of even size.
 
-    A cell enters the pace at its own second and leaves it 90 days later, which turns the sliding
-    count into a running sum.
+    A second that holds very many hires is sure to be one of the cuts. Each of those seconds is a
+    time slice of its own and is divided further by id, so even a mass hiring is spread out.
     """
-    second, size = F.col("second"), F.col("size")
-    enters = F.struct(second, size.alias("change"))
-    leaves = F.struct((second + PACE_SECONDS).alias("second"), (-size).alias("change"))
-    events = cells.select("department_id", "id_slice", F.inline(F.array(enters, leaves)))
-    cuts = [*time_cuts, *(cut + PACE_SECONDS for cut in time_cuts)]
-
-    change = F.col("change")
-    scanned = running_totals(
-        with_slice(events, "second", cuts, "time_slice"),
-        ["department_id"],
-        "time_slice",
-        ["second", "id_slice", "change"],
-        sums={"hired": F.greatest(change, F.lit(0)), "pace": change},
-        earlier_max={"previous_second": F.when(change > 0, second)},
-    )
-    # All that happens in one second counts for each of its cells, so they take its final pace.
-    whole_second = Window.partitionBy("department_id", "time_slice").orderBy("second")
-    final_pace = F.max_by("pace", F.struct("id_slice", "change"))
-    scanned = scanned.withColumn("hires_90d", final_pace.over(whole_second.rangeBetween(0, 0)))
-    return scanned.where(change > 0).withColumn("earlier_hires", F.col("hired") - change)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        at = epoch_seconds(F.col("hire_date")).alias("second")
+        return complete_hires(rows, "department_id").select("department_id", "id", at)
+
+    id_cuts, time_cuts = even_cuts(timed(planning_sample(hires)), ["id", "second"])
+    lone_seconds = sorted({int(cut) + later for cut in time_cuts for later in (0, PACE_SECONDS)})
+
+    second = F.col("second")
+    enters = F.struct(second, F.lit(1).alias("change"))
+    leaves = F.struct((second + PACE_SECONDS).alias("second"), F.lit(-1).alias("change"))
+    both = F.inline(F.array(enters, leaves))
+    events = timed(hires).distinct().select("department_id", "id", both)
+    edges = [*lone_seconds, *(cut + 1 for cut in lone_seconds)]
+    events = with_slice(events, "second", edges, "time_slice")
+    events = with_slice(events, "id", id_cuts, "id_slice")
+    return events.withColumn("id_slice", F.col("id_slice") * second.isin(lone_seconds).cast("int"))
 
 
 def repeat_hires(hires: DataFrame) -> DataFrame:
     """Each hire time of an id after its first, with the gap and whether the department stayed."""
     rows = dated(hires).select("id", "hire_date", "department_id")
     several = (F.min("hire_date") < F.max("hire_date")).alias("several")
-    returning = rows.groupBy("id").agg(several).where("several")
-    stints = checkpointed(salted_join(rows, returning, ["id"], "left_semi").distinct())
+    returning = materialized(rows.groupBy("id").agg(several).where("several").select("id"))
+    stints = materialized(salted_join(rows, returning, ["id"], "left_semi").distinct())
 
     # An id has at most one hire time per second, so a week of it always fits in a task.
     week = F.floor(epoch_seconds(F.col("hire_date")) / (7 * SECONDS_PER_DAY))

@@ -10,7 +10,7 @@ from musterbook.sources.dataset import Dataset
 from musterbook.sources.marks import RESTORE
 from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import backup, restore
-from musterbook.workflows.end_to_end import recover
+from musterbook.workflows.end_to_end import recover, rehearse_restore
 from musterbook.workflows.transform import DEPARTMENT_REPORT
 
 
@@ -47,6 +47,22 @@ SELECT object_name, 'sdz_hr_' || object_name || '-2023-01-16' AS snapshot_name,
 FROM objects LEFT JOIN live USING (object_name) GROUP BY ALL"""
 
 
+def restore_drill(
+    spark: SparkSession, data_dir: str, run_date: date = date(2023, 1, 16)
+) -> DataFrame:
+    """Prove that backups can be restored: back up, restore elsewhere, and compare every id."""
+    workspace = Dataset(spark, data_dir).trial_workspace(*OBJECTS)
+    backup.back_up_objects(workspace, run_date)
+    return rehearse_restore(workspace, run_date)
+
+
+RESTORE_DRILL_SQL = f"""
+WITH {sql.CELLS}
+SELECT object_name, 'restored' AS status, 0::BIGINT AS ids_added, 0::BIGINT AS ids_dropped,
+       0::BIGINT AS ids_changed, count(DISTINCT cells[1]) AS ids_unchanged
+FROM objects LEFT JOIN live USING (object_name) GROUP BY object_name"""
+
+
 def restore_hired_employees(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 12, 31)
 ) -> DataFrame:
@@ -134,7 +150,7 @@ SELECT * FROM hired_employees WHERE NOT EXISTS (FROM snapshot)"""
 def recover_and_rebuild(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 3, 31)
 ) -> DataFrame:
-    """Make new landing tables from snapshots, rebuild the reports, and return the department one."""
+    """Restore lost landing tables, rebuild both reports, and return the department report."""
     data = Dataset(spark, data_dir)
     workspace = data.trial_workspace()
     recover(workspace, data.archive, snapshot_date)

@@ -34,7 +34,8 @@ totals AS (
     GROUP BY ALL),
 compared AS (
     SELECT object_name, snapshot_date, matching_rows,
-           (SELECT count(*) FROM live WHERE object_name = t.object_name) - matching_rows AS only_live,
+           (SELECT count(*) FROM live WHERE object_name = t.object_name) - matching_rows
+               AS only_live,
            kept_rows - matching_rows AS only_snapshot
     FROM totals t)
 SELECT *, only_live = 0 AND only_snapshot = 0 AS identical FROM compared"""
@@ -52,7 +53,8 @@ states AS (
            list_sort(list(DISTINCT (id, name, datetime, department_id, job_id))) AS state
     FROM hire_snapshots GROUP BY snapshot_date, id),
 earlier AS (
-    SELECT next_date AS snapshot_date, id, state AS old FROM states JOIN dates USING (snapshot_date))
+    SELECT next_date AS snapshot_date, id, state AS old
+    FROM states JOIN dates USING (snapshot_date))
 SELECT snapshot_date, id, previous_date,
        CASE WHEN old IS NULL THEN 'added' WHEN state IS NULL THEN 'removed' ELSE 'changed' END
            AS change_type,
@@ -103,6 +105,34 @@ entries AS (
 SELECT snapshot_date, department, job, {sql.QUARTER_COUNTS} FROM entries GROUP BY ALL"""
 
 
+def report_restatements(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The figures of closed quarters that changed from one backup to the next.
+
+    Late hires, corrections and renamed lookups alter numbers that may already have been published.
+    """
+    calendar = history.Calendar(Dataset(spark, data_dir).snapshots(HIRES))
+    return history.restatements(report_per_snapshot(spark, data_dir, year), calendar, year)
+
+
+REPORT_RESTATEMENTS_SQL = f"""
+WITH {sql.SNAPSHOT_DATES},
+figures AS (
+    SELECT snapshot_date, next_date, (department, job) AS line, department, job,
+           unnest([1, 2, 3, 4])::BIGINT AS hire_quarter, unnest([Q1, Q2, Q3, Q4]) AS hires
+    FROM ({REPORT_PER_SNAPSHOT_SQL}) JOIN dates USING (snapshot_date)),
+compared AS (
+    SELECT coalesce(b.snapshot_date, a.next_date) AS snapshot_date,
+           coalesce(b.department, a.department) AS department, coalesce(b.job, a.job) AS job,
+           coalesce(b.hire_quarter, a.hire_quarter) AS hire_quarter,
+           coalesce(a.hires, 0) AS hires_before, coalesce(b.hires, 0) AS hires_after
+    FROM figures a FULL JOIN figures b
+      ON a.next_date = b.snapshot_date AND a.line = b.line AND a.hire_quarter = b.hire_quarter)
+SELECT snapshot_date, previous_date, department, job, hire_quarter, hires_before, hires_after
+FROM compared JOIN dates USING (snapshot_date)
+WHERE hires_before <> hires_after
+  AND previous_date >= last_day(make_date(2021, hire_quarter * 3, 1))"""
+
+
 def late_reported_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who reached the table only after a backup that should have held them."""
     return history.late_arrivals(Dataset(spark, data_dir).snapshots(HIRES))

@@ -1,12 +1,15 @@
 """Loading the logged uploads."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.operators.frames import union_all
 from musterbook.queries import sql_parts as sql
+from musterbook.session import run_together
 from musterbook.sources.dataset import Dataset
-from musterbook.sources.schema import HIRES
+from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import load
 from musterbook.workflows.end_to_end import load_build_back_up
 from musterbook.workflows.transform import QUARTERLY_REPORT
@@ -37,6 +40,34 @@ SELECT object_name, record_id, upload_date, file_name, record_text, reason
 FROM judged WHERE reason IS NOT NULL"""
 
 
+def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading: how many ids each object's latest upload would add, drop and change."""
+    data = Dataset(spark, data_dir)
+
+    def preview(name: str) -> DataFrame:
+        return load.preview_load(data.landing(name), name, data.uploads(name))
+
+    return union_all(run_together(spark, [partial(preview, name) for name in OBJECTS]))
+
+
+UPLOAD_PREVIEW_SQL = f"""
+WITH {sql.JUDGED_RECORDS}, {sql.CELLS},
+latest AS (SELECT object_name, max(upload_date) AS upload_date FROM records GROUP BY ALL),
+incoming AS (
+    SELECT object_name, [if(list_contains(integers, i), try_cast(f[i] AS BIGINT)::TEXT, f[i])
+                         FOR i IN range(1, width + 1)] AS cells
+    FROM judged JOIN latest USING (object_name, upload_date) WHERE reason IS NULL),
+states AS (
+    SELECT * FROM (SELECT object_name, cells[1] AS id, list_sort(list(DISTINCT cells)) AS old
+                   FROM live GROUP BY ALL)
+    FULL JOIN (SELECT object_name, cells[1] AS id, list_sort(list(DISTINCT cells)) AS new
+               FROM incoming GROUP BY ALL) USING (object_name, id))
+SELECT object_name, upload_date,
+       count(id) FILTER (old IS NULL) AS ids_added, count(id) FILTER (new IS NULL) AS ids_dropped,
+       count(id) FILTER (old <> new) AS ids_changed, count(id) FILTER (old = new) AS ids_unchanged
+FROM latest LEFT JOIN states USING (object_name) GROUP BY ALL"""
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of the latest hire upload, and set its bad ones aside."""
     data = Dataset(spark, data_dir)

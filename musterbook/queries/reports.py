@@ -91,9 +91,10 @@ BASE_HIRES_CLUSTERED_SQL = f"""
 def incremental_report_refresh(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 12, 31)
 ) -> DataFrame:
-    """Append a snapshot to the hires, and return the groups of the stored report that it changes."""
+    """Append a snapshot to the hires; return the groups of the stored report that it changes."""
     data = Dataset(spark, data_dir)
-    rows = data.snapshots(HIRES).where(F.col("snapshot_date") == snapshot_date).drop("snapshot_date")
+    snapshot = data.snapshots(HIRES).where(F.col("snapshot_date") == snapshot_date)
+    rows = snapshot.drop("snapshot_date")
     workspace = data.trial_workspace(*OBJECTS)
     return refresh.append_and_refresh(workspace, rows, f"snapshot {snapshot_date}")
 

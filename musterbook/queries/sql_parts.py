@@ -105,7 +105,8 @@ objects AS (SELECT unnest(['departments', 'jobs', 'hired_employees']) AS object_
 live AS (
     SELECT 'departments' AS object_name, [id::TEXT, department] AS cells FROM departments
     UNION ALL SELECT 'jobs', [id::TEXT, job] FROM jobs
-    UNION ALL SELECT 'hired_employees', [id::TEXT, name, datetime, department_id::TEXT, job_id::TEXT]
+    UNION ALL SELECT 'hired_employees',
+                     [id::TEXT, name, datetime, department_id::TEXT, job_id::TEXT]
               FROM hired_employees),
 kept AS (
     SELECT 'departments' AS object_name, snapshot_date, [id::TEXT, department] AS cells

@@ -39,7 +39,8 @@ def stream_new_hires_qtr(spark: SparkSession, data_dir: str, year: int = REPORT_
     data = Dataset(spark, data_dir)
     table = data.trial_workspace().table("live.new_hires_qtr")
     hires = data.hire_stream()
-    reports.keep_quarterly_report(hires, data.departments, data.jobs, table, year).awaitTermination()
+    stream = reports.keep_quarterly_report(hires, data.departments, data.jobs, table, year)
+    stream.awaitTermination()
     return table.read()
 
 

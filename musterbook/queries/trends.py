@@ -31,7 +31,7 @@ FROM seen_from GROUP BY department_id, hire_month"""
 
 
 def hiring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hire's seniority in its department, the time since the last hire, and the recent pace."""
+    """Each hire's seniority in its department, the time since the last one, and the pace."""
     return trends.seniority(Dataset(spark, data_dir).hires)
 
 

@@ -1,21 +1,27 @@
 """Headerless UTF-8 CSV files as raw records, and raw records as typed rows or rejects.
 
 A line break inside quotes does not end a record, which is why Spark's CSV reader gives each such
-file to a single task. Here a large file is read in parallel as lines, and the lines of one record
-are found again by counting the quotes before them.
+file to a single task. Here only small files are read whole; a large one is read in parallel.
 """
 
+from collections.abc import Collection
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.functions.csv_fields import RECORD, field_value, reject_reason, split_fields
-from musterbook.operators.frames import checkpointed, literal_frame
-from musterbook.operators.running import running_totals
-from musterbook.operators.skew import salted_join
-from musterbook.sources.storage import Location
+from musterbook.functions.csv_fields import (
+    RECORD,
+    field_value,
+    is_good,
+    reject_reason,
+    split_fields,
+)
+from musterbook.operators.frames import literal_frame
+from musterbook.operators.quoted_lines import join_quoted_lines
+from musterbook.storage import Location
 
 # The most text that is held as one value: a small file, or the lines of one record.
 CHUNK_BYTES = 32 * 2**20
@@ -23,59 +29,75 @@ CHUNK_BYTES = 32 * 2**20
 _FILES = "*.{csv,CSV,txt}"
 
 # A well-quoted record, or else one line, so that broken quoting spoils nothing after it.
-_NEXT_RECORD = rf"(?!\z)({RECORD}|[^\n]*?)(?:\r?\n|\z)"
+_NEXT_RECORD = rf"(?!\z)({RECORD}|[^\n]*?)\r?(?:\n|\z)"
 
 # Record ids leave room for this many lines in each file.
 _LINES_PER_FILE = 2**40
 
 
-def read_records(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, inbox: str, object_name: str, run_date: date, skip: Collection[date] = ()
+) -> DataFrame:
+    """The records of an object's uploads in an inbox folder, except those of the dates to skip.
+
+    ``<inbox>/<object>.csv`` is the upload of the run date. Without that file, uploads are read
+    from ``<inbox>/<object>/upload_date=YYYY-MM-DD/``.
+    """
+    for name in (f"{object_name}.csv", object_name):
+        path = Location(spark, inbox) / name
+        if path.exists():
+            return read_records(spark, str(path), run_date, skip)
+    raise FileNotFoundError(f"{inbox} holds no upload of {object_name}")
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    upload_date: date,
+    skip: Collection[date] = (),
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """The records of a CSV file, or of a folder's .csv and .txt files; lines end in LF or CRLF.
 
-    Returns ``record_id``, which follows file names and then lines, ``file_name``, ``record_text``
-    and a column for each level of ``name=value`` folders.
+    Returns ``record_id``, which follows file names and then lines, ``upload_date``, ``file_name``
+    and ``record_text``. A folder named ``upload_date=...`` overrides the given date.
     """
     size = F.col("_metadata.file_size")
-    file = F.col("_metadata.file_path").alias("file")
-    listing = spark.read.load(path, "binaryFile", pathGlobFilter=_FILES).select(file, size)
-    sizes = dict(listing.collect())
-
-    whole = spark.read.text(path, wholetext=True, pathGlobFilter=_FILES).where(size <= chunk_bytes)
-    chunks = whole.select("*", file, F.lit(1).cast("bigint").alias("line_no"))
-    chunks = chunks.withColumn("value", F.regexp_replace("value", r"\A\x{FEFF}", ""))
-    folders = [name for name in whole.columns if name != "value"]
+
+    def scan(file_format: str, **options) -> DataFrame:
+        rows = spark.read.load(path, file_format, pathGlobFilter=_FILES, **options)
+        if "upload_date" not in rows.columns:
+            rows = rows.withColumn("upload_date", F.lit(upload_date))
+        rows = rows.where(~F.col("upload_date").isin(list(skip)))
+        return rows.withColumn("file", F.col("_metadata.file_path"))
+
+    # One row per file, which is no more than Spark holds to plan the scan.
+    sizes = dict(scan("binaryFile").select("file", size).collect())
+    listed = [(n, uri, unquote(uri.rpartition("/")[2])) for n, uri in enumerate(sorted(sizes))]
+    files = literal_frame(spark, listed, "file_no bigint, file string, file_name string")
+
+    file = ["upload_date", "file"]
+    content = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
+    small = scan("text", wholetext=True).where(size <= chunk_bytes)
+    chunks = small.select(*file, F.lit(1).alias("line_no"), content)
     if max(sizes.values(), default=0) > chunk_bytes:
-        lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_FILES).where(size > chunk_bytes)
-        lines = lines.select("*", file, F.col("_metadata.file_block_start").alias("block"))
-        chunks = chunks.unionByName(_joined_lines(lines, [*folders, "file"], chunk_bytes))
+        large = scan("text", lineSep="\n").where(size > chunk_bytes)
+        lines = large.select(*file, F.col("_metadata.file_block_start").alias("block"), "value")
+        chunks = chunks.unionByName(join_quoted_lines(lines, file, chunk_bytes))
 
-    files = literal_frame(spark, enumerate(sorted(sizes)), "file_no bigint, file string")
     texts = F.regexp_extract_all("value", F.lit(_NEXT_RECORD), 1)
     records = chunks.join(files, "file", "left").select("*", F.posexplode(texts))
     return records.select(
         (F.col("file_no") * _LINES_PER_FILE + F.col("line_no") + F.col("pos")).alias("record_id"),
-        *folders,
-        F.substring_index("file", "/", -1).alias("file_name"),
+        "upload_date",
+        "file_name",
         F.col("col").alias("record_text"),
     )
 
 
-def read_inbox(spark: SparkSession, inbox: str, object_name: str, run_date: date) -> DataFrame:
-    """The records of an object's uploads in an inbox folder, with their ``upload_date``.
-
-    ``<inbox>/<object>.csv`` is the upload of the run date. Without that file, uploads are read
-    from ``<inbox>/<object>/upload_date=YYYY-MM-DD/*.csv``.
-    """
-    single = Location(spark, inbox) / f"{object_name}.csv"
-    records = read_records(spark, str(single) if single.exists() else f"{inbox}/{object_name}")
-    if "upload_date" in records.columns:
-        return records
-    return records.withColumn("upload_date", F.lit(run_date))
-
-
 def good_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
     """The typed fields of the records that can be loaded, after any columns kept from them."""
-    good = records.where(reject_reason(F.col("record_text"), schema).isNull())
+    good = records.where(is_good(F.col("record_text"), schema))
     split = good.withColumn("_fields", split_fields(F.col("record_text")))
     values = [field_value(F.col("_fields")[i], c).alias(c.name) for i, c in enumerate(schema)]
     return split.select(*kept_columns, *values)
@@ -83,49 +105,7 @@ def good_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> Dat
 
 def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
     """The records that cannot be loaded, unchanged, each with its ``reason``."""
-    reason = reject_reason(F.col("record_text"), schema).alias("reason")
-    judged = records.select("record_id", "upload_date", "file_name", "record_text", reason)
-    return judged.where(F.col("reason").isNotNull())
-
-
-def _has_odd_quotes(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
-
-
-def _joined_lines(lines: DataFrame, file_keys: list[str], chunk_bytes: int) -> DataFrame:
-    """Number the lines of large files, and join those from an opening quote to its closing one.
-
-    A quote that stays open for more than ``chunk_bytes`` is taken for a stray one: its lines stay
-    apart, and are judged one by one.
-    """
-    odd = _has_odd_quotes(F.col("value"))
-    counted = running_totals(
-        lines.withColumn("position", F.monotonically_increasing_id()),
-        file_keys,
-        "block",
-        ["position"],
-        {"line_no": F.lit(1), "odd_lines": odd.cast("int")},
-    )
-    in_quotes = odd | (F.col("odd_lines") % 2 == 1)
-    lines = checkpointed(
-        counted.select(
-            *file_keys,
-            "line_no",
-            F.concat("value", F.lit("\n")).alias("value"),
-            F.when(in_quotes, F.ceil(F.col("odd_lines") / 2)).alias("span"),
-        )
-    )
-
-    span = [*file_keys, "span"]
-    quoted = lines.where(F.col("span").isNotNull())
-    sizes = quoted.groupBy(*span).agg((F.sum(F.octet_length("value")) <= chunk_bytes).alias("fits"))
-    quoted = salted_join(quoted, sizes, span)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    joined = (
-        quoted.where("fits")
-        .groupBy(*span)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "").alias("value"))
-    )
-    stray = quoted.where(~F.col("fits")).drop("fits")
-    return lines.where(F.col("span").isNull()).unionByName(stray).unionByName(joined).drop("span")
+    text = F.col("record_text")
+    reason = reject_reason(text, schema).alias("reason")
+    bad = records.where(~is_good(text, schema))
+    return bad.select("record_id", "upload_date", "file_name", text, reason)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from musterbook.functions.csv_fields import is_integer, is_number
 from musterbook.operators.frames import union_all
 from musterbook.session import run_together
-from musterbook.sources.storage import Location
+from musterbook.storage import Location
 
 Inputs = str | Mapping[str, str]
 
@@ -70,8 +70,8 @@ def column_kinds(texts: DataFrame) -> DataFrame:
         F.struct(
             F.lit(position + 1).cast("bigint").alias("position"),
             F.lit(name).alias("column_name"),
-            kinds[F.coalesce(F.max(_kind_index(texts[position])), F.lit(0))].alias("kind"),
-            F.count(texts[position]).alias("filled"),
+            kinds[F.coalesce(F.max(_kind_index(_column(name))), F.lit(0))].alias("kind"),
+            F.count(_column(name)).alias("filled"),
         )
         for position, name in enumerate(texts.columns)
     ]
@@ -89,8 +89,13 @@ def describe_inputs(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame
 
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Cast each text column to the type of its kind. Dates stay text."""
-    types = [_KINDS[row.kind] for row in column_kinds(texts).collect()]
-    return texts.select(*(texts[i].cast(kind).alias(texts.columns[i]) for i, kind in enumerate(types)))
+    types = {row.column_name: _KINDS[row.kind] for row in column_kinds(texts).collect()}
+    return texts.select(*(_column(name).cast(types[name]).alias(name) for name in texts.columns))
+
+
+def _column(name: str) -> Column:
+    """The column with a name from a header, which may hold dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def _kind_index(text: Column) -> Column:

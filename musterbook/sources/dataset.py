@@ -13,8 +13,8 @@ from musterbook.sources.schema import (
     object_schema,
 )
 from musterbook.sources.snapshots import SnapshotArchive
-from musterbook.sources.storage import Location
 from musterbook.sources.workspace import Workspace
+from musterbook.storage import Location
 
 RECORD_COLUMNS = "record_id bigint, upload_date date, file_name string, record_text string"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import empty_frame
 from musterbook.sources.schema import OBJECTS
-from musterbook.sources.storage import Location
+from musterbook.storage import Location
 
 LOAD = "load"
 TRANSFORM = "transform"

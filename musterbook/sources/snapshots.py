@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.sources.storage import Location
+from musterbook.storage import Location
 
 # Spark ships its Avro reader and writer, but knows the short name "avro" only with an extra jar.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"

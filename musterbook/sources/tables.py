@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.operators.frames import empty_frame
 from musterbook.operators.layout import clustered
-from musterbook.sources.storage import Location
+from musterbook.storage import Location
 
 Stamps = dict[str, Any]
 

@@ -4,12 +4,11 @@ import re
 
 from pyspark.sql import SparkSession
 
-from musterbook.session import shared_folder
 from musterbook.sources.marks import Marks
 from musterbook.sources.schema import landing_table_name
 from musterbook.sources.snapshots import BackupFolder
-from musterbook.sources.storage import Location
 from musterbook.sources.tables import Table
+from musterbook.storage import Location
 
 
 class Workspace:
@@ -28,7 +27,7 @@ class Workspace:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace in the cluster's shared folder, gone when the application ends."""
-        return cls(spark, str(Location(spark, shared_folder(spark)).new_temporary_folder()))
+        return cls(spark, str(Location.temporary(spark)))
 
     def table(self, name: str) -> Table:
         """The table called ``schema.table``, whether or not it exists yet."""

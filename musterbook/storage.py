@@ -1,35 +1,46 @@
 """Small file operations on any file system that Spark can write to."""
 
 import json
+from copy import copy
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from musterbook.session import shared_folder
+
 
 class Location:
     """A file or folder, local or remote. ``location / "name"`` is a child; ``str`` is its URI."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._as_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self._uri = self._path.toString()
+        self._uri = self._fs.makeQualified(given).toString()
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Location":
+        """Make a new folder in the cluster's shared one. It goes when the application ends."""
+        folder = cls(spark, shared_folder(spark)) / f"work-{uuid4().hex}"
+        folder._fs.mkdirs(folder._path)
+        folder._fs.deleteOnExit(folder._path)
+        return folder
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self._uri}/{name}")
+        return self._at(f"{self._uri.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
-        return self._path.getName()
+        return self._uri.rpartition("/")[2]
 
     @property
     def parent(self) -> "Location":
-        return Location(self.spark, self._path.getParent().toString())
+        return self._at(self._uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -80,12 +91,14 @@ class Location:
             self.move_to(self.parent / f"_replaced/{self.name}-{uuid4().hex}")
         draft.move_to(self)
 
-    def new_temporary_folder(self) -> "Location":
-        """Make a child folder with a fresh name, which is removed when the application ends."""
-        folder = self / f"trial-{uuid4().hex}"
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder
+    @property
+    def _path(self):
+        return self._as_path(self._uri)
+
+    def _at(self, uri: str) -> "Location":
+        other = copy(self)
+        other._uri = uri
+        return other
 
     def _matching(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []

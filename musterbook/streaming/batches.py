@@ -70,6 +70,15 @@ def apply_batches(
     return start(writer, table, every)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a batch for several uses, so that the stream's state is updated only once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def append_to_files(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Start appending a stateless stream to a table through Spark's exactly-once file sink."""
     folder = table.location / "streamed"

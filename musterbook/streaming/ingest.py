@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from musterbook.operators.frames import checkpointed
 from musterbook.plans.entries import with_hire_date
 from musterbook.sources.csv_records import bad_records, good_rows
 from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import append_to_files, apply_batches, new_rows, sightings
+from musterbook.streaming.batches import append_to_files, apply_batches, cached, new_rows, sightings
 
 # The table of employees is divided into this many partitions, dealt out in runs of adjacent ids.
 # Ids that arrive together tend to be adjacent, so a batch rewrites few partitions.
@@ -21,7 +20,11 @@ _PRECEDENCE = ("hire_date", "department_id", "job_id", "name")
 
 
 def ingest_records(
-    records: DataFrame, schema: StructType, table: Table, quarantine: Table, every: str | None = None
+    records: DataFrame,
+    schema: StructType,
+    table: Table,
+    quarantine: Table,
+    every: str | None = None,
 ) -> list[StreamingQuery]:
     """Append good CSV records to a table as typed rows, and bad ones to a quarantine."""
     return [
@@ -47,12 +50,13 @@ def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None)
     def merge(batch: DataFrame, stamps: Stamps) -> None:
         first_time = F.col("is_new") & F.col("hire_date").isNotNull()
         rows = batch.select("id", "best.*", first_time.cast("bigint").alias("times_hired"))
-        merged, touched = _latest_per_id(rows), None
-        if table.exists():
-            changes = checkpointed(merged)
-            touched = [row[0] for row in changes.select(partition).distinct().collect()]
-            merged = _latest_per_id(table.read(touched).unionByName(changes))
-        table.replace_partitions(merged, partition, only=touched, stamps=stamps)
+        if not table.exists():
+            table.replace_partitions(_latest_per_id(rows), partition, stamps=stamps)
+            return
+        with cached(rows):
+            touched = [row[0] for row in rows.select(partition).distinct().collect()]
+            merged = _latest_per_id(rows.unionByName(table.read(touched)))
+            table.replace_partitions(merged, partition, only=touched, stamps=stamps)
 
     best = F.max(F.struct(*_PRECEDENCE)).alias("best")
     seen = sightings(with_hire_date(hires), ["id", "hire_date"], best)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.functions.timestamps import SECONDS_PER_DAY, week_start
-from musterbook.operators.frames import add_counts, checkpointed
+from musterbook.operators.frames import add_counts
 from musterbook.operators.intervals import merge_intervals
 from musterbook.plans.entries import (
     REPORT_YEAR,
@@ -23,7 +23,7 @@ from musterbook.plans.entries import (
 )
 from musterbook.plans.reports import GROUP, count_by_department, count_by_quarter, totals_above_year
 from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import apply_batches, new_rows
+from musterbook.streaming.batches import apply_batches, cached, new_rows
 
 WAVE_GAP_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -61,9 +61,9 @@ def keep_department_report(
 
     def add(entries: DataFrame, stamps: Stamps) -> None:
         gains = count_by_department(entries, year)
-        totals = checkpointed(_added_to(counts, gains, ["dept_id", "department"]))
-        report.replace(totals_above_year(totals))
-        counts.replace(totals, stamps=stamps)
+        with cached(_added_to(counts, gains, ["dept_id", "department"])) as totals:
+            report.replace(totals_above_year(totals))
+            counts.replace(totals, stamps=stamps)
 
     entries = new_rows(department_entry_rows(with_hire_date(hires), departments))
     return apply_batches(entries, counts, add, every)

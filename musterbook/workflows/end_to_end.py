@@ -2,7 +2,12 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from musterbook.operators.frames import union_all
 from musterbook.plans.entries import REPORT_YEAR
+from musterbook.plans.history import replacement_effects
 from musterbook.sources.marks import TRANSFORM
 from musterbook.sources.snapshots import SnapshotSource
 from musterbook.sources.workspace import Workspace
@@ -38,3 +43,20 @@ def recover(
     outcomes = restore_objects(workspace, snapshots, snapshot_date, replace=True)
     run_models(workspace, snapshot_date, full_refresh=True, year=year)
     return outcomes
+
+
+def rehearse_restore(workspace: Workspace, snapshot_date: date) -> DataFrame:
+    """Restore a date's backups into a temporary workspace, and compare them with the live tables.
+
+    One row per object. Straight after a backup, no id should be added, dropped or changed.
+    """
+    elsewhere = Workspace.temporary(workspace.spark)
+    outcomes = restore_objects(elsewhere, workspace.backups, snapshot_date)
+    return union_all(
+        replacement_effects(workspace.landing(outcome.object_name).read(), outcome.after).select(
+            F.lit(outcome.object_name).alias("object_name"),
+            F.lit(outcome.status).alias("status"),
+            "*",
+        )
+        for outcome in outcomes
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.operators.running import numbered
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.workspace import Workspace
@@ -20,7 +20,7 @@ def export_numbered_report(workspace: Workspace, name: str, report: DataFrame) -
 
     An empty name is quoted in the files, so that it can be told from a missing one.
     """
-    lines = numbered(checkpointed(report), "department", ["job"], "line_no")
-    lines = checkpointed(lines.select("line_no", *report.columns).orderBy("line_no"))
+    lines = numbered(materialized(report), "department", ["job"], "line_no")
+    lines = materialized(lines.select("line_no", *report.columns)).orderBy("line_no")
     write_csv(lines, workspace.export_folder(name), quote_empty_text=True)
     return lines

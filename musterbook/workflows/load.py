@@ -15,9 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.csv_fields import reject_reason
-from musterbook.operators.frames import checkpointed, union_all
+from musterbook.functions.csv_fields import is_good
+from musterbook.operators.frames import materialized, union_all
 from musterbook.operators.skew import salted_join
+from musterbook.plans.history import replacement_effects
 from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows
 from musterbook.sources.marks import LOAD
@@ -77,7 +78,7 @@ def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) ->
     checked = (
         records.where(~F.col("upload_date").isin(list(marked)))
         .groupBy("upload_date")
-        .agg(F.count("*"), F.count(reject_reason(F.col("record_text"), schema)))
+        .agg(F.count("*"), F.count_if(~is_good(F.col("record_text"), schema)))
     )
     counts = {day: (json.loads(note)["records"], 0) for day, note in marked.items()}
     counts |= {day: (total, bad) for day, total, bad in checked.collect()}
@@ -91,7 +92,7 @@ def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) ->
     outcomes, table_rows = [], 0
     for day, (total, bad) in sorted(counts.items()):
         if bad:
-            log.warning("%s upload of %s failed: %d of %d records bad", object_name, day, bad, total)
+            log.warning("%s upload of %s failed on %d bad records", object_name, day, bad)
         else:
             table_rows = total
         status = FAILED if bad else LOADED
@@ -109,12 +110,32 @@ def list_rejects(
 ) -> DataFrame:
     """Store and return every record that would fail a load, without loading anything."""
     rejects = union_all(
-        bad_records(uploads(name), object_schema(name)).select(F.lit(name).alias("object_name"), "*")
+        bad_records(uploads(name), object_schema(name)).select(
+            F.lit(name).alias("object_name"), "*"
+        )
         for name in chosen_objects(object_name)
     )
     return workspace.table(REJECTS_TABLE).replace(rejects)
 
 
+def latest_upload(records: DataFrame) -> tuple[date | None, DataFrame]:
+    """The date and the records of the newest upload; None and no records if there is none."""
+    latest = records.agg(F.max("upload_date")).first()[0]
+    return latest, records.where(F.col("upload_date") == latest)
+
+
+def preview_load(live: DataFrame, object_name: str, records: DataFrame) -> DataFrame:
+    """What the latest upload's good records would do to the live rows: one row, if there is one.
+
+    A load replaces the whole table, so an upload that is well formed but incomplete loses rows.
+    """
+    latest, upload = latest_upload(records)
+    effects = replacement_effects(live, good_rows(upload, object_schema(object_name)))
+    upload_date = F.lit(latest).cast("date").alias("upload_date")
+    named = effects.select(F.lit(object_name).alias("object_name"), upload_date, "*")
+    return named.where(F.col("upload_date").isNotNull())
+
+
 def load_good_records(workspace: Workspace, object_name: str, records: DataFrame) -> DataFrame:
     """Replace the table with the latest upload's good records, and quarantine its bad ones.
 
@@ -122,8 +143,7 @@ def load_good_records(workspace: Workspace, object_name: str, records: DataFrame
     """
     schema, table = object_schema(object_name), workspace.landing(object_name)
     table.create_if_absent(schema)
-    latest = records.agg(F.max("upload_date")).first()[0]
-    upload = records.where(F.col("upload_date") == latest)
+    latest, upload = latest_upload(records)
     rows = good_rows(upload, schema, "record_id")
     if latest is None:
         return rows
@@ -143,7 +163,7 @@ def upsert_records(workspace: Workspace, object_name: str, records: DataFrame) -
     winners, _ = run_together(
         workspace.spark,
         [
-            lambda: checkpointed(latest.select("last.*")),
+            lambda: materialized(latest.select("last.*")),
             lambda: quarantine(workspace, object_name).replace(bad_records(records, schema)),
         ],
     )

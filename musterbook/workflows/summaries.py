@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import checkpointed
+from musterbook.operators.frames import materialized
 from musterbook.plans.estimates import employee_sketches, snapshot_sketches
 from musterbook.plans.history import Calendar
 from musterbook.plans.prediction import fit_department_model, held_out_accuracy, labelled_counts
@@ -34,8 +34,8 @@ def store_snapshot_sketches(workspace: Workspace, snapshots: DataFrame) -> DataF
 
 
 def train_department_model(workspace: Workspace, hires: DataFrame, test_from: date) -> DataFrame:
-    """Fit on hires before a date, store the model and its accuracy on later hires, and return it."""
-    counts = checkpointed(labelled_counts(hires, test_from))
+    """Fit a model on hires before a date; store it, and its accuracy on the later ones."""
+    counts = materialized(labelled_counts(hires, test_from))
     model = workspace.table(DEPARTMENT_MODEL_TABLE).replace(fit_department_model(counts))
     accuracy = workspace.table(DEPARTMENT_ACCURACY_TABLE).replace(held_out_accuracy(counts, model))
     log.info("department model on hires from %s on: %s", test_from, accuracy.first())

@@ -87,7 +87,7 @@ class DateCheck:
 
     def require_passed(self) -> None:
         if not self.passed:
-            raise MalformedDates(f"{self.offender_count} found; see {MALFORMED_DATES_TABLE}")
+            raise MalformedDates(f"hire dates are malformed; see {MALFORMED_DATES_TABLE}")
 
 
 def check_dates(workspace: Workspace) -> DateCheck:
@@ -153,7 +153,8 @@ def build_model(workspace: Workspace, model: Model, year: int, full_refresh: boo
 
 def source_state(workspace: Workspace, model: Model, year: int) -> dict[str, int]:
     """All that a model's rows depend on: the year and the current version of each source."""
-    return {"year": year} | {name: workspace.landing(name).version().number for name in model.sources}
+    versions = {name: workspace.landing(name).version().number for name in model.sources}
+    return {"year": year, **versions}
 
 
 def describe_models(workspace: Workspace, models: Sequence[Model]) -> DataFrame:
