@@ -1,12 +1,17 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
+import inspect
 import math
+import os
 from collections import Counter
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -24,7 +29,7 @@ def bag(frame: DataFrame) -> Counter:
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """Column names, types and rows must be the same; only row order and float rounding may differ."""
+    """Column names, types and rows must be the same, up to row order and float precision."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     actual = frame.toArrow()
@@ -43,3 +48,47 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def queries_with_sql(*modules: ModuleType) -> list:
+    """Test cases of each query function of the modules and the SQL constant named after it."""
+    return [
+        pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+    ]
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The textbook Levenshtein distance, after dropping what both texts start with."""
+    shared = len(os.path.commonprefix([left, right]))
+    left, right = left[shared:], right[shared:]
+    row = list(range(len(right) + 1))
+    for i, a in enumerate(left, 1):
+        above, row = row, [i]
+        for j, b in enumerate(right, 1):
+            row.append(min(above[j] + 1, row[j - 1] + 1, above[j - 1] + (a != b)))
+    return row[-1]
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, but computing the rows fails, as a job does that is stopped."""
+    first = rows.columns[0]
+    return rows.withColumn(first, F.when(F.assert_true(F.rand() > 2).isNull(), F.col(first)))
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces, with small partitions left unmerged."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    rows.sparkSession.conf.set(setting, "false")
+    try:
+        tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()
+    finally:
+        rows.sparkSession.conf.unset(setting)
+    return max(Counter(tasks).values()) / len(tasks)
+
+
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
