@@ -1,22 +1,23 @@
 """Small helpers for making and combining DataFrames."""
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from musterbook.storage import Location
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows, such as a job's outcomes, as a DataFrame that needs no Python workers."""
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Rows at hand, such as a job's outcomes, as a DataFrame whose size Spark knows."""
     columns = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows], default=str)
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))
+    if not rows:
+        return empty_frame(spark, columns)
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), columns.names), columns)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

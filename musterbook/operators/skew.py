@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.frames import materialized
 from musterbook.session import shuffle_partitions
 
 _PLANNING_SHARE = 0.01
@@ -53,3 +54,9 @@ def salted_join(
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key occurs more than once. Finding those keys reads only the key."""
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    return salted_join(rows, materialized(repeated), [key], "left_semi")

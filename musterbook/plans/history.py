@@ -4,6 +4,7 @@ Snapshots are told apart by ``snapshot_date``, so there is at most one a day. Th
 therefore small at any table size, and so is anything that holds one value per date.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,7 +82,7 @@ def validity_periods(snapshots: DataFrame) -> DataFrame:
         F.sort_array(F.array_except(following, held)).alias("stop"),
     )
     return (
-        _versions(snapshots, calendar)
+        _held(snapshots, HIRE_COLUMNS, calendar)
         .select(*HIRE_COLUMNS, F.inline(runs))
         .select(
             *HIRE_COLUMNS,
@@ -94,12 +95,10 @@ def validity_periods(snapshots: DataFrame) -> DataFrame:
 def change_feed(snapshots: DataFrame) -> DataFrame:
     """The ids whose set of different rows was added, removed or changed by each snapshot."""
     calendar, held, step = Calendar(snapshots), F.col("held"), F.col("step")
-    steps = F.array_union(held, F.transform(held, lambda position: position + 1))
     before, after = F.array_contains(held, step - 1), F.array_contains(held, step)
     states = (
-        _versions(snapshots, calendar)
-        .select("id", held, F.explode(steps).alias("step"))
-        .where(step.between(1, len(calendar.dates) - 1))
+        _held(snapshots, HIRE_COLUMNS, calendar)
+        .transform(_at_each_step, calendar)
         .groupBy("id", "step")
         .agg(
             F.count_if(before).alias("versions_before"),
@@ -160,6 +159,33 @@ def transfers(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def headcount_movements(snapshots: DataFrame) -> DataFrame:
+    """How each department got from its ``opening`` to its ``closing`` ids between two snapshots.
+
+    An id that is new to a department has ``joined`` if the earlier snapshot lacks it altogether,
+    and has ``moved_in`` otherwise; ``departed`` and ``moved_out`` are the reverse.
+    """
+    calendar, held, step = Calendar(snapshots), F.col("held"), F.col("step")
+    # An id has one row per department here, however many rows the snapshots hold for it.
+    anywhere = F.flatten(F.collect_set(held).over(Window.partitionBy("id")))
+    was, now = F.array_contains(held, step - 1), F.array_contains(held, step)
+    was_listed, now_listed = F.array_contains("listed", step - 1), F.array_contains("listed", step)
+    return (
+        _held(snapshots, ["id", "department_id"], calendar)
+        .withColumn("listed", anywhere)
+        .transform(_at_each_step, calendar)
+        .groupBy(calendar.date_at(step).alias("snapshot_date"), "department_id")
+        .agg(
+            F.count_if(was).alias("opening"),
+            F.count_if(~was & ~was_listed).alias("joined"),
+            F.count_if(~was & was_listed).alias("moved_in"),
+            F.count_if(~now & now_listed).alias("moved_out"),
+            F.count_if(~now & ~now_listed).alias("departed"),
+            F.count_if(now).alias("closing"),
+        )
+    )
+
+
 def lost_rows(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each id that the live table lacks, its different rows in the last snapshot with it."""
     last_seen = snapshots.groupBy("id").agg(F.max("snapshot_date").alias("snapshot_date"))
@@ -236,7 +262,14 @@ def replacement_effects(live: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _versions(snapshots: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each different row, with the positions of the snapshots in which it is ``held``."""
+def _held(snapshots: DataFrame, columns: Sequence[str], calendar: Calendar) -> DataFrame:
+    """Each different value of the columns, with the positions of the snapshots that ``held`` it."""
     position = calendar.position(F.col("snapshot_date"))
-    return snapshots.groupBy(*HIRE_COLUMNS).agg(F.collect_set(position).alias("held"))
+    return snapshots.groupBy(*columns).agg(F.collect_set(position).alias("held"))
+
+
+def _at_each_step(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each row once per ``step``, from one snapshot to the next, that it starts or ends in."""
+    steps = F.array_union("held", F.transform("held", lambda position: position + 1))
+    stepped = rows.withColumn("step", F.explode(steps))
+    return stepped.where(F.col("step").between(1, len(calendar.dates) - 1))

@@ -65,9 +65,20 @@ def _indexed_matches(rows: DataFrame, max_edits: int) -> DataFrame:
 
 def persons(hires: DataFrame) -> DataFrame:
     """Each id with the smallest id of its person; rows of equal name and hire time link ids."""
+    return _with_group(hires, _person_links(hires)).toDF("id", "person_id", "id_count")
+
+
+def under_person_ids(rows: DataFrame, hires: DataFrame) -> DataFrame:
+    """Some rows of ``hires``, with each ``id`` replaced by the smallest id of its person."""
+    linked = connected_components(_person_links(hires))
+    person_ids = materialized(linked.select(F.col("node").alias("id"), "component"))
+    joined = salted_join(rows, person_ids, ["id"], "left")
+    return joined.withColumn("id", F.coalesce("component", "id")).select(*rows.columns)
+
+
+def _person_links(hires: DataFrame) -> DataFrame:
     rows = complete_hires(hires.where(has_content(F.col("name"))), "name")
-    linked = _with_group(hires, edges_by_shared_key(rows, "id", ["hire_date", "name"]))
-    return linked.toDF("id", "person_id", "id_count")
+    return edges_by_shared_key(rows, "id", ["hire_date", "name"])
 
 
 def department_groups(hires: DataFrame, departments: DataFrame) -> DataFrame:

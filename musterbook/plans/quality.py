@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.grouping import varies
 from musterbook.functions.timestamps import hire_time, repaired_time_text
 from musterbook.operators.frames import union_all
+from musterbook.operators.skew import with_repeated_key
 from musterbook.plans.entries import REPORT_YEAR, with_hire_date
 from musterbook.sources.schema import DEPARTMENTS, HIRE_COLUMNS, JOBS
 
@@ -58,6 +59,15 @@ def date_repairs(hires: DataFrame) -> DataFrame:
     return malformed.withColumn("repaired", repaired_time_text(F.col("datetime")))
 
 
+def with_repaired_dates(hires: DataFrame) -> DataFrame:
+    """The hires with repairable dates repaired; only those rows have a ``written_as``."""
+    text, repaired = F.col("datetime"), F.col("_repaired")
+    rows = hires.withColumn("_repaired", F.when(hire_time(text).isNull(), repaired_time_text(text)))
+    written_as = F.when(repaired.isNotNull(), text)
+    changes = {"datetime": F.coalesce(repaired, text), "written_as": written_as}
+    return rows.withColumns(changes).drop("_repaired")
+
+
 def orphans(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """The department and job ids of hires that are null, unknown or unnamed, with their reach."""
     lookups = _lookup_rows(departments, jobs)
@@ -126,7 +136,7 @@ def disagreeing_ids(hires: DataFrame) -> DataFrame:
     """Employee ids with more than one different row, and the columns in which these differ."""
     differing = [F.when(varies(name), name) for name in HIRE_COLUMNS if name != "id"]
     return (
-        distinct_rows(hires)
+        distinct_rows(with_repeated_key(hires, "id"))
         .groupBy("id")
         .agg(
             F.sum("copies").alias("row_count"),

@@ -33,7 +33,7 @@ def standard_titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame)
 
     ``standard_job`` is the title to report it under, and ``reason`` says why: ``standard``,
     ``respelt`` for the same wording written differently, or one of the reasons above. ``in_use``
-    tells whether ``jobs`` still holds the row, and ``employees`` counts the ids hired for the job.
+    tells whether ``jobs`` still holds the row, and ``hire_rows`` counts the rows with the job's id.
     """
     titles = materialized(_titles(hires, jobs, job_snapshots))
     candidates = union_all([_qualified(titles), _misspelt(titles), _renamed(titles)])
@@ -56,7 +56,7 @@ def standard_titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame)
         .otherwise(F.coalesce("reason", F.lit("renamed")))
     )
     return grouped.join(_best_spellings(grouped), "family").select(
-        "job_id", "job", "standard_job", reason.alias("reason"), "in_use", "employees"
+        "job_id", "job", "standard_job", reason.alias("reason"), "in_use", "hire_rows"
     )
 
 
@@ -71,15 +71,15 @@ def _titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame) -> Data
     """Each id and title, with its wording and when it was seen. The live table counts as latest."""
     today = F.expr("DATE '9999-12-31'")
     sightings = job_snapshots.unionByName(jobs.withColumn("snapshot_date", today))
-    staff = hires.groupBy("job_id").agg(F.count_distinct("id").alias("employees"))
+    usage = hires.groupBy("job_id").agg(F.count("*").alias("hire_rows"))
     return (
         sightings.where(F.col("job").isNotNull())
         .groupBy(F.col("id").alias("job_id"), "job")
         .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
         .withColumn("in_use", F.col("last_seen") == today)
         .withColumn("wording", F.coalesce(F.nullif(plain_words(F.col("job")), F.lit("")), "job"))
-        .join(staff, "job_id", "left")
-        .fillna(0, "employees")
+        .join(usage, "job_id", "left")
+        .fillna(0, "hire_rows")
     )
 
 
@@ -146,7 +146,7 @@ def _best_spellings(grouped: DataFrame) -> DataFrame:
         F.col("target").isNotNull(),
         (title == F.upper(title)) | (title == F.lower(title)),
         F.length(title),
-        -F.col("employees"),
+        -F.col("hire_rows"),
         title.alias("standard_job"),
         F.col("wording").alias("standard_wording"),
     )

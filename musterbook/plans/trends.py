@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.timestamps import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
 from musterbook.operators.frames import materialized
 from musterbook.operators.running import even_cuts, running_totals, with_slice
-from musterbook.operators.skew import planning_sample, salted_join
+from musterbook.operators.skew import planning_sample, with_repeated_key
 from musterbook.plans.entries import REPORT_YEAR, complete_hires, dated, written_in
 
 PACE_SECONDS = 90 * SECONDS_PER_DAY
@@ -124,10 +124,8 @@ def _timeline(hires: DataFrame) -> DataFrame:
 
 def repeat_hires(hires: DataFrame) -> DataFrame:
     """Each hire time of an id after its first, with the gap and whether the department stayed."""
-    rows = dated(hires).select("id", "hire_date", "department_id")
-    several = (F.min("hire_date") < F.max("hire_date")).alias("several")
-    returning = materialized(rows.groupBy("id").agg(several).where("several").select("id"))
-    stints = materialized(salted_join(rows, returning, ["id"], "left_semi").distinct())
+    returning = with_repeated_key(hires.select("id", "datetime", "department_id"), "id")
+    stints = materialized(dated(returning).drop("datetime").distinct())
 
     # An id has at most one hire time per second, so a week of it always fits in a task.
     week = F.floor(epoch_seconds(F.col("hire_date")) / (7 * SECONDS_PER_DAY))

@@ -1,6 +1,35 @@
 """Ready-made queries. Each takes a session and a dataset folder, and returns a DataFrame.
 
-A query that writes does so in a temporary workspace of its own and never changes the dataset.
+The folder is a workspace or a set of Parquet extracts. A query that writes does so in a temporary
+workspace of its own and never changes the folder, so it doubles as a dry run of its job.
 Beside most queries stands a ``*_SQL`` constant that states the same result in plain DuckDB SQL;
 the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+Query = Callable[..., DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    names = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return queries_of(*map(importlib.import_module, names))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of some modules that take a session first."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.marks import RESTORE
 from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import backup, restore
@@ -18,7 +18,7 @@ def backup_hired_employees(
     spark: SparkSession, data_dir: str, run_date: date = date(2023, 1, 16)
 ) -> DataFrame:
     """Back up the hires to a dated Avro snapshot, and return it as read back."""
-    workspace = Dataset(spark, data_dir).trial_workspace(HIRES)
+    workspace = open_dataset(spark, data_dir).trial_workspace(HIRES)
     name = backup.back_up_object(workspace, HIRES, run_date)
     return backup.read_backup(workspace, HIRES, run_date).select(
         F.lit(name).alias("snapshot_name"), "*"
@@ -33,7 +33,7 @@ def backup_hr_tables(
     spark: SparkSession, data_dir: str, run_date: date = date(2023, 1, 16)
 ) -> DataFrame:
     """Back up all three landing tables, and total what each snapshot holds."""
-    workspace = Dataset(spark, data_dir).trial_workspace(*OBJECTS)
+    workspace = open_dataset(spark, data_dir).trial_workspace(*OBJECTS)
     backup.back_up_objects(workspace, run_date)
     return backup.describe_backups(workspace, run_date)
 
@@ -51,7 +51,7 @@ def restore_drill(
     spark: SparkSession, data_dir: str, run_date: date = date(2023, 1, 16)
 ) -> DataFrame:
     """Prove that backups can be restored: back up, restore elsewhere, and compare every id."""
-    workspace = Dataset(spark, data_dir).trial_workspace(*OBJECTS)
+    workspace = open_dataset(spark, data_dir).trial_workspace(*OBJECTS)
     backup.back_up_objects(workspace, run_date)
     return rehearse_restore(workspace, run_date)
 
@@ -67,7 +67,7 @@ def restore_hired_employees(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 12, 31)
 ) -> DataFrame:
     """Append a snapshot to the hires table, and return the table afterwards."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     workspace = data.trial_workspace(HIRES)
     return restore.restore_object(workspace, data.archive, snapshot_date, HIRES).after
 
@@ -82,7 +82,7 @@ def restore_hr_tables(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 9, 30)
 ) -> DataFrame:
     """Append one date's snapshots to all three landing tables, and report on each."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     outcomes = restore.restore_objects(data.trial_workspace(*OBJECTS), data.archive, snapshot_date)
     return restore.describe_restores(outcomes)
 
@@ -102,7 +102,7 @@ def resume_stopped_restore(
     spark: SparkSession, data_dir: str, run_date: date = date(2022, 12, 31)
 ) -> DataFrame:
     """Finish a restore from the done marks it left, appending to no table twice."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     workspace = data.trial_workspace(*OBJECTS)
     workspace.marks.adopt(data.marks, run_date, RESTORE)
     outcomes = restore.restore_objects(workspace, data.archive, run_date)
@@ -134,7 +134,7 @@ def restore_replace(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 3, 31)
 ) -> DataFrame:
     """Roll the hires table back to a snapshot, and return the table afterwards."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     workspace = data.trial_workspace(HIRES)
     return restore.restore_object(workspace, data.archive, snapshot_date, HIRES, replace=True).after
 
@@ -151,7 +151,7 @@ def recover_and_rebuild(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 3, 31)
 ) -> DataFrame:
     """Restore lost landing tables, rebuild both reports, and return the department report."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     workspace = data.trial_workspace()
     recover(workspace, data.archive, snapshot_date)
     return workspace.table(DEPARTMENT_REPORT.table_name).read()
@@ -167,7 +167,7 @@ job_rows AS (SELECT * FROM job_snapshots WHERE snapshot_date = DATE '2022-03-31'
 
 def restore_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put back the employees that the hires table has lost, and return their rows."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return restore.restore_lost_ids(data.trial_workspace(HIRES), HIRES, data.snapshots(HIRES))
 
 

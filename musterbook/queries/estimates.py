@@ -5,33 +5,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans import estimates, prediction
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import HIRES
 from musterbook.workflows import summaries
 
 
 def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employees per department and year with totals, estimated from stored sketches."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     sketches = summaries.store_employee_sketches(data.trial_workspace(), data.hires)
     return estimates.employee_estimates(sketches)
 
 
 def approx_hire_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """By when each department had made 10, 25, 50, 75 and 90 percent of its hires."""
-    return estimates.hire_time_quantiles(Dataset(spark, data_dir).hires)
+    return estimates.hire_time_quantiles(open_dataset(spark, data_dir).hires)
 
 
 def approx_snapshot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much any two hire snapshots have in common, estimated from stored sketches."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     sketches = summaries.store_snapshot_sketches(data.trial_workspace(), data.snapshots(HIRES))
     return estimates.snapshot_overlaps(sketches)
 
 
 def frequent_department_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department and job pairs that hold at least one in 500 landing rows."""
-    return estimates.dominant_pairs(Dataset(spark, data_dir).hires)
+    return estimates.dominant_pairs(open_dataset(spark, data_dir).hires)
 
 
 FREQUENT_DEPARTMENT_JOBS_SQL = """
@@ -42,7 +42,7 @@ FROM hired_employees GROUP BY department_id, job_id QUALIFY row_estimate * 500 >
 
 def audit_sample(spark: SparkSession, data_dir: str, seed_text: str = "audit:") -> DataFrame:
     """A repeatable 2% sample of each department's employees, for checking records by hand."""
-    return estimates.department_sample(Dataset(spark, data_dir).hires, seed_text=seed_text)
+    return estimates.department_sample(open_dataset(spark, data_dir).hires, seed_text=seed_text)
 
 
 AUDIT_SAMPLE_SQL = """
@@ -57,6 +57,6 @@ def impute_department(
     spark: SparkSession, data_dir: str, test_from: date = date(2022, 1, 1)
 ) -> DataFrame:
     """Suggest a department for hires that lack one, and for the held-out later hires."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     model = summaries.train_department_model(data.trial_workspace(), data.hires, test_from)
     return prediction.suggest_departments(prediction.rows_to_score(data.hires, test_from), model)

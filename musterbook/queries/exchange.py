@@ -9,14 +9,14 @@ from musterbook.plans.entries import REPORT_YEAR
 from musterbook.plans.reports import hires_by_quarter
 from musterbook.queries import sql_parts as sql
 from musterbook.sources.csv_tables import read_csv
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import HIRES, object_schema
 from musterbook.workflows import export
 
 
 def export_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hires as CSV with a header, and return the files as read back."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     folder = export.export_rows(data.trial_workspace(), HIRES, data.hires)
     return read_csv(spark, folder, schema=object_schema(HIRES))
 
@@ -28,7 +28,7 @@ FROM hired_employees"""
 
 def sorted_report_export(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Export the quarterly report as CSV, in order and with numbered lines; return the lines."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     report = hires_by_quarter(data.hires, data.departments, data.jobs, year)
     return export.export_numbered_report(data.trial_workspace(), "new_hires_qtr", report)
 
@@ -45,7 +45,7 @@ def stamp_exec_ts(
     run_start: datetime = datetime(2023, 1, 16, 1, 1, 7, 654_000, timezone.utc),
 ) -> DataFrame:
     """The hires with the start of the run on every row."""
-    return runs.with_run_start(Dataset(spark, data_dir).hires, run_start)
+    return runs.with_run_start(open_dataset(spark, data_dir).hires, run_start)
 
 
 STAMP_EXEC_TS_SQL = "SELECT *, TIMESTAMP '2023-01-16 01:01:07' AS __exec_ts__ FROM hired_employees"
@@ -53,7 +53,7 @@ STAMP_EXEC_TS_SQL = "SELECT *, TIMESTAMP '2023-01-16 01:01:07' AS __exec_ts__ FR
 
 def pending_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks that each past run still owes, judged by its done marks."""
-    return runs.unfinished_tasks(Dataset(spark, data_dir).marks)
+    return runs.unfinished_tasks(open_dataset(spark, data_dir).marks)
 
 
 PENDING_TASKS_SQL = """

@@ -7,7 +7,7 @@ from musterbook.operators.frames import union_all
 from musterbook.plans import history
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS, OBJECTS
 
 HIRE_HISTORY_TABLE = "rdz.rdz_hire_history"
@@ -15,7 +15,7 @@ HIRE_HISTORY_TABLE = "rdz.rdz_hire_history"
 
 def verify_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every kept snapshot with its live landing table, row for row."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return union_all(
         history.compare_with_live(data.landing(name), data.snapshots(name)).select(
             F.lit(name).alias("object_name"), "*"
@@ -43,7 +43,7 @@ SELECT *, only_live = 0 AND only_snapshot = 0 AS identical FROM compared"""
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees that each hire snapshot added, removed or changed."""
-    return history.change_feed(Dataset(spark, data_dir).snapshots(HIRES))
+    return history.change_feed(open_dataset(spark, data_dir).snapshots(HIRES))
 
 
 SNAPSHOT_CHANGES_SQL = f"""
@@ -66,7 +66,7 @@ WHERE previous_date IS NOT NULL AND state IS DISTINCT FROM old"""
 
 def hire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of a hire row with the period in which it was valid."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     table = data.trial_workspace().table(HIRE_HISTORY_TABLE)
     return table.replace(history.validity_periods(data.snapshots(HIRES)))
 
@@ -84,7 +84,7 @@ FROM runs GROUP BY id, name, datetime, department_id, job_id, run"""
 
 def report_per_snapshot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The quarterly report as it stood at each backup, with the names of that time."""
-    snapshots = map(Dataset(spark, data_dir).snapshots, (HIRES, DEPARTMENTS, JOBS))
+    snapshots = map(open_dataset(spark, data_dir).snapshots, (HIRES, DEPARTMENTS, JOBS))
     return history.quarterly_report_as_of_snapshots(*snapshots, year)
 
 
@@ -110,7 +110,7 @@ def report_restatements(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 
     Late hires, corrections and renamed lookups alter numbers that may already have been published.
     """
-    calendar = history.Calendar(Dataset(spark, data_dir).snapshots(HIRES))
+    calendar = history.Calendar(open_dataset(spark, data_dir).snapshots(HIRES))
     return history.restatements(report_per_snapshot(spark, data_dir, year), calendar, year)
 
 
@@ -135,7 +135,7 @@ WHERE hires_before <> hires_after
 
 def late_reported_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who reached the table only after a backup that should have held them."""
-    return history.late_arrivals(Dataset(spark, data_dir).snapshots(HIRES))
+    return history.late_arrivals(open_dataset(spark, data_dir).snapshots(HIRES))
 
 
 LATE_REPORTED_HIRES_SQL = f"""
@@ -150,7 +150,7 @@ FROM firsts JOIN dates ON snapshot_date >= hire_day AND snapshot_date < first_se
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees moved between departments from one snapshot to the next."""
-    return history.transfers(Dataset(spark, data_dir).snapshots(HIRES))
+    return history.transfers(open_dataset(spark, data_dir).snapshots(HIRES))
 
 
 DEPARTMENT_TRANSFERS_SQL = f"""
@@ -163,3 +163,30 @@ SELECT b.snapshot_date, a.department_id AS from_department_id, b.department_id A
        count(*) AS employees
 FROM placed a JOIN placed b ON a.id = b.id AND a.snapshot_date = b.previous_date
 WHERE a.department_id <> b.department_id GROUP BY ALL"""
+
+
+def headcount_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's headcount at every backup, explained by who joined, moved and left."""
+    return history.headcount_movements(open_dataset(spark, data_dir).snapshots(HIRES))
+
+
+HEADCOUNT_FLOW_SQL = f"""
+WITH {sql.SNAPSHOT_DATES},
+members AS (SELECT DISTINCT snapshot_date, id, department_id FROM hire_snapshots),
+sides AS (
+    SELECT snapshot_date AS reported, previous_date AS other_date, true AS closes, id, department_id
+    FROM members JOIN dates USING (snapshot_date)
+    UNION ALL
+    SELECT next_date, next_date, false, id, department_id
+    FROM members JOIN dates USING (snapshot_date)),
+judged AS (
+    SELECT *, EXISTS (FROM members m WHERE m.id = s.id AND snapshot_date = other_date) AS listed,
+           EXISTS (FROM members m WHERE m.id = s.id AND snapshot_date = other_date
+                   AND m.department_id IS NOT DISTINCT FROM s.department_id) AS stayed
+    FROM sides s WHERE other_date IS NOT NULL)
+SELECT reported AS snapshot_date, department_id, count(*) FILTER (NOT closes) AS opening,
+       count(*) FILTER (closes AND NOT listed) AS joined,
+       count(*) FILTER (closes AND listed AND NOT stayed) AS moved_in,
+       count(*) FILTER (NOT closes AND listed AND NOT stayed) AS moved_out,
+       count(*) FILTER (NOT closes AND NOT listed) AS departed, count(*) FILTER (closes) AS closing
+FROM judged GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.operators.frames import union_all
 from musterbook.queries import sql_parts as sql
 from musterbook.session import run_together
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import load
 from musterbook.workflows.end_to_end import load_build_back_up
@@ -19,7 +19,7 @@ def uploads_to_reports(
     spark: SparkSession, data_dir: str, run_date: date = date(2023, 1, 16)
 ) -> DataFrame:
     """Load the uploads, build both reports and back up; return the quarterly report."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     workspace = data.trial_workspace()
     load_build_back_up(workspace, data.uploads, run_date)
     return workspace.table(QUARTERLY_REPORT.table_name).read()
@@ -30,7 +30,7 @@ UPLOADS_TO_REPORTS_SQL = f"WITH {sql.LOADED}, {sql.ENTRIES} {sql.QUARTERLY_REPOR
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list every record that would fail a load, with its file and the reason."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return load.list_rejects(data.trial_workspace(), data.uploads)
 
 
@@ -42,7 +42,7 @@ FROM judged WHERE reason IS NOT NULL"""
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: how many ids each object's latest upload would add, drop and change."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
 
     def preview(name: str) -> DataFrame:
         return load.preview_load(data.landing(name), name, data.uploads(name))
@@ -70,7 +70,7 @@ FROM latest LEFT JOIN states USING (object_name) GROUP BY ALL"""
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of the latest hire upload, and set its bad ones aside."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return load.load_good_records(data.trial_workspace(), HIRES, data.uploads(HIRES))
 
 
@@ -82,7 +82,7 @@ WHERE upload_date = (SELECT max(upload_date) FROM hire_uploads)"""
 
 def upsert_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all hire uploads into the landing table by id, and say what became of each row."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return load.upsert_records(data.trial_workspace(HIRES), HIRES, data.uploads(HIRES))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans import identity, job_mix, titles
-from musterbook.plans.entries import REPORT_YEAR
+from musterbook.plans.entries import REPORT_YEAR, written_in
 from musterbook.plans.reports import hires_by_quarter
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import JOBS
 
 STANDARD_JOBS_TABLE = "rdz.rdz_standard_jobs"
@@ -20,7 +20,7 @@ groups AS (SELECT id, min(other) AS first_id, count(*) AS size FROM reach GROUP
 
 def likely_duplicate_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of ids that are probably one hire entered twice, with the edits between the names."""
-    return identity.duplicate_hires(Dataset(spark, data_dir).hires)
+    return identity.duplicate_hires(open_dataset(spark, data_dir).hires)
 
 
 # DuckDB counts edits in bytes, so each pair is first rewritten with one byte per code point.
@@ -43,7 +43,7 @@ WHERE edits <= 2 GROUP BY ALL"""
 
 def link_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One person id for all employee ids that chains of re-entered records tie together."""
-    return identity.persons(Dataset(spark, data_dir).hires)
+    return identity.persons(open_dataset(spark, data_dir).hires)
 
 
 LINK_PERSON_RECORDS_SQL = f"""
@@ -55,9 +55,28 @@ links AS (SELECT x.id AS a, y.id AS b FROM named x JOIN named y USING (hire_date
 SELECT id, first_id AS person_id, size AS id_count FROM groups"""
 
 
+def new_hires_qtr_by_person(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The quarterly report in which a hire that was entered under several ids counts once."""
+    data = open_dataset(spark, data_dir)
+    hires = identity.under_person_ids(written_in(data.hires, year, year), data.hires)
+    return hires_by_quarter(hires, data.departments, data.jobs, year)
+
+
+NEW_HIRES_QTR_BY_PERSON_SQL = f"""
+WITH hire_rows AS (
+    SELECT person_id AS id, name, datetime, department_id, job_id
+    FROM hired_employees JOIN ({LINK_PERSON_RECORDS_SQL}) USING (id)),
+department_rows AS (SELECT * FROM departments),
+job_rows AS (SELECT * FROM jobs),
+{sql.ENTRIES}
+{sql.QUARTERLY_REPORT}"""
+
+
 def merge_department_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department ids united through shared names, with the employees of each united department."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return identity.department_groups(data.hires, data.departments)
 
 
@@ -77,7 +96,7 @@ FROM groups"""
 
 def similar_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike any two departments are in the jobs they hire for."""
-    return job_mix.department_similarities(Dataset(spark, data_dir).hires)
+    return job_mix.department_similarities(open_dataset(spark, data_dir).hires)
 
 
 SIMILAR_DEPARTMENTS_SQL = f"""
@@ -94,12 +113,12 @@ GROUP BY ALL"""
 
 def segment_departments(spark: SparkSession, data_dir: str, segments: int = 10) -> DataFrame:
     """Departments in peer groups with similar job mixes."""
-    return job_mix.department_segments(Dataset(spark, data_dir).hires, segments)
+    return job_mix.department_segments(open_dataset(spark, data_dir).hires, segments)
 
 
 def standardize_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every present and past job title with the standard title it belongs under, and why."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return titles.standard_titles(data.hires, data.jobs, data.snapshots(JOBS))
 
 
@@ -107,7 +126,7 @@ def new_hires_qtr_standard_titles(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The quarterly report by standard job title, so that no job is split over several rows."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     lookup = titles.standard_jobs(data.jobs, standardize_job_titles(spark, data_dir))
     jobs = data.trial_workspace().table(STANDARD_JOBS_TABLE).replace(lookup)
     return hires_by_quarter(data.hires, data.departments, jobs, year)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.plans import quality
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import DEPARTMENTS, HIRES, OBJECTS, object_schema
+from musterbook.workflows.cleanup import repair_dates
 from musterbook.workflows.transform import check_dates
 
 _LOOKUPS_SQL = f"""
@@ -22,7 +23,7 @@ pointers AS (
 
 def parse_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's hire time, year and quarter, with missing dates told from malformed ones."""
-    return quality.date_statuses(Dataset(spark, data_dir).hires)
+    return quality.date_statuses(open_dataset(spark, data_dir).hires)
 
 
 PARSE_HIRE_DATES_SQL = f"""
@@ -36,7 +37,7 @@ FROM parsed"""
 
 def strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed hire dates that stop a strict build; it passes exactly if there are none."""
-    return check_dates(Dataset(spark, data_dir).trial_workspace(HIRES, DEPARTMENTS)).offenders
+    return check_dates(open_dataset(spark, data_dir).trial_workspace(HIRES, DEPARTMENTS)).offenders
 
 
 STRICT_DATE_CHECK_SQL = f"""
@@ -49,7 +50,7 @@ GROUP BY ALL"""
 
 def repair_hire_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed hire dates, rewritten in the standard form where their meaning is clear."""
-    return quality.date_repairs(Dataset(spark, data_dir).hires)
+    return quality.date_repairs(open_dataset(spark, data_dir).hires)
 
 
 REPAIR_HIRE_DATES_SQL = rf"""
@@ -74,9 +75,20 @@ SELECT id, datetime,
 FROM moments"""
 
 
+def apply_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired dates into the hires table, so that the reports count those hires."""
+    return repair_dates(open_dataset(spark, data_dir).trial_workspace(HIRES))
+
+
+APPLY_DATE_REPAIRS_SQL = f"""
+SELECT id, name, repaired AS datetime, department_id, job_id, h.datetime AS written_as
+FROM hired_employees h JOIN ({REPAIR_HIRE_DATES_SQL}) USING (id, datetime)
+WHERE repaired IS NOT NULL"""
+
+
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department and job ids of hires that lead to no name, and how many rows they affect."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.orphans(data.hires, data.departments, data.jobs)
 
 
@@ -96,7 +108,7 @@ FROM judged WHERE problem IS NOT NULL GROUP BY ALL"""
 
 def lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department and job ids that multiply or merge hires, with the hire rows at stake."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.ambiguous_lookup_ids(data.hires, data.departments, data.jobs)
 
 
@@ -117,7 +129,7 @@ SELECT * FROM measured WHERE row_count > 1 OR other_ids > 0"""
 
 def conflicting_hire_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee ids whose rows disagree, and the columns in which they do."""
-    return quality.disagreeing_ids(Dataset(spark, data_dir).hires)
+    return quality.disagreeing_ids(open_dataset(spark, data_dir).hires)
 
 
 CONFLICTING_HIRE_IDS_SQL = """
@@ -132,7 +144,7 @@ FROM hired_employees GROUP BY id HAVING versions > 1"""
 
 def report_row_accounting(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How many landing rows reach the quarterly report, and why the others do not."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.row_outcomes(data.hires, data.departments, year)
 
 
@@ -159,7 +171,7 @@ GROUP BY outcome"""
 
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, range and length of every column of the landing tables."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.column_profiles({name: data.landing(name) for name in OBJECTS})
 
 
@@ -177,7 +189,7 @@ LANDING_PROFILE_SQL = " UNION ALL ".join(
 
 def idle_lookups(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The departments and jobs without a hire in a year, which the reports therefore lack."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return quality.unused_lookup_ids(data.hires, data.departments, data.jobs, year)
 
 

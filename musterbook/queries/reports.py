@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.plans import entries, reports
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import Dataset, open_dataset
 from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import refresh, transform
 
@@ -25,7 +25,7 @@ def new_hires_qtr(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, strict: bool = False
 ) -> DataFrame:
     """Build and return the table of a year's hires per department and job, by quarter."""
-    report = _built(Dataset(spark, data_dir), transform.QUARTERLY_REPORT, year, strict)
+    report = _built(open_dataset(spark, data_dir), transform.QUARTERLY_REPORT, year, strict)
     return report.orderBy("department", "job")
 
 
@@ -36,7 +36,7 @@ def total_hires_above_mean(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, strict: bool = False
 ) -> DataFrame:
     """Build and return the table of departments whose hires of all time exceed those of a year."""
-    report = _built(Dataset(spark, data_dir), transform.DEPARTMENT_REPORT, year, strict)
+    report = _built(open_dataset(spark, data_dir), transform.DEPARTMENT_REPORT, year, strict)
     return report.orderBy(F.desc("total_hires"), "dept_id", "department")
 
 
@@ -47,7 +47,7 @@ def run_models_by_tag(
     spark: SparkSession, data_dir: str, tag: str = "rdz", full_refresh: bool = True
 ) -> DataFrame:
     """Build the reporting tables that carry a tag, and say what was built."""
-    workspace = Dataset(spark, data_dir).trial_workspace(*OBJECTS)
+    workspace = open_dataset(spark, data_dir).trial_workspace(*OBJECTS)
     models = transform.run_models(workspace, date.today(), tag, full_refresh=full_refresh)
     return transform.describe_models(workspace, models)
 
@@ -65,7 +65,7 @@ FROM ({sql.DEPARTMENT_REPORT})"""
 
 def hires_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hire row with its department and job names, null where a lookup has none."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return entries.all_named_hires(data.hires, data.departments, data.jobs)
 
 
@@ -78,7 +78,7 @@ LEFT JOIN jobs j ON j.id = h.job_id"""
 
 def base_hires_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned, named hires of all years, laid out for reads by department and job."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     rows = entries.job_entries(entries.with_hire_date(data.hires), data.departments, data.jobs)
     table = data.trial_workspace().table(BASE_HIRES_TABLE)
     return table.replace(rows.withColumnRenamed("id", "employee_id"), cluster_by=reports.GROUP)
@@ -92,7 +92,7 @@ def incremental_report_refresh(
     spark: SparkSession, data_dir: str, snapshot_date: date = date(2022, 12, 31)
 ) -> DataFrame:
     """Append a snapshot to the hires; return the groups of the stored report that it changes."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     snapshot = data.snapshots(HIRES).where(F.col("snapshot_date") == snapshot_date)
     rows = snapshot.drop("snapshot_date")
     workspace = data.trial_workspace(*OBJECTS)
@@ -115,7 +115,7 @@ WHERE added > 0"""
 
 def new_hires_qtr_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quarterly report of every year as a table with one partition per year."""
-    return refresh.rebuild_yearly_report(Dataset(spark, data_dir).trial_workspace(*OBJECTS))
+    return refresh.rebuild_yearly_report(open_dataset(spark, data_dir).trial_workspace(*OBJECTS))
 
 
 NEW_HIRES_QTR_BACKFILL_SQL = f"""
@@ -128,7 +128,7 @@ def departments_above_true_mean(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The departments that hired more in a year than the average department, ranked."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return reports.above_average_departments(data.hires, data.departments, year)
 
 
@@ -142,7 +142,7 @@ GROUP BY department_id, department QUALIFY hires > mean_hires"""
 
 def hires_subtotals(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """A year's hires and distinct employees by department and job, with subtotals and a total."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return reports.subtotals(data.hires, data.departments, data.jobs, year)
 
 
@@ -158,7 +158,7 @@ def top_jobs_per_department(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, top: int = 3
 ) -> DataFrame:
     """The jobs that each department hired for most in a year, with their share of its hires."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return reports.top_jobs(data.hires, data.departments, data.jobs, year, top)
 
 
@@ -175,7 +175,7 @@ FROM counts WHERE job IS NOT NULL QUALIFY job_rank <= 3"""
 
 def reconcile_reports(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Per department name, how far the two reports' counts of a year's hires disagree."""
-    data = Dataset(spark, data_dir)
+    data = open_dataset(spark, data_dir)
     return reports.counting_differences(data.hires, data.departments, data.jobs, year)
 
 

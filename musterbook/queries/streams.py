@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
-from musterbook.sources.schema import HIRES, object_schema
-from musterbook.streaming import ingest, reports
+from musterbook.sources.dataset import open_dataset
+from musterbook.streaming.jobs import keep_current
+
+
+def _caught_up(spark: SparkSession, data_dir: str, job: str, year: int = REPORT_YEAR) -> DataFrame:
+    data = open_dataset(spark, data_dir)
+    return keep_current(data.trial_workspace(), data, job, year).read()
 
 
 def stream_load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest hire records as they arrive, appending good ones and setting bad ones aside."""
-    data = Dataset(spark, data_dir)
-    workspace = data.trial_workspace()
-    table, rejects = workspace.table("live.hire_records"), workspace.table("live.hire_rejects")
-    records = data.upload_stream(HIRES)
-    for stream in ingest.ingest_records(records, object_schema(HIRES), table, rejects):
-        stream.awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "hire_records")
 
 
 STREAM_LOAD_UPLOADS_SQL = f"WITH {sql.JUDGED_RECORDS} SELECT * FROM good_hires"
@@ -25,10 +23,7 @@ STREAM_LOAD_UPLOADS_SQL = f"WITH {sql.JUDGED_RECORDS} SELECT * FROM good_hires"
 
 def stream_dedupe_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each different hire row on exactly once."""
-    data = Dataset(spark, data_dir)
-    table = data.trial_workspace().table("live.distinct_hires")
-    ingest.ingest_distinct(data.hire_stream(), table).awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "distinct_hires")
 
 
 STREAM_DEDUPE_HIRES_SQL = "SELECT DISTINCT * FROM hired_employees"
@@ -36,12 +31,7 @@ STREAM_DEDUPE_HIRES_SQL = "SELECT DISTINCT * FROM hired_employees"
 
 def stream_new_hires_qtr(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Keep the quarterly report current while hires stream in."""
-    data = Dataset(spark, data_dir)
-    table = data.trial_workspace().table("live.new_hires_qtr")
-    hires = data.hire_stream()
-    stream = reports.keep_quarterly_report(hires, data.departments, data.jobs, table, year)
-    stream.awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "new_hires_qtr", year)
 
 
 STREAM_NEW_HIRES_QTR_SQL = f"{sql.WITH_ENTRIES} {sql.QUARTERLY_REPORT}"
@@ -51,13 +41,7 @@ def stream_total_hires_above_mean(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Keep the department report current while hires stream in."""
-    data = Dataset(spark, data_dir)
-    workspace = data.trial_workspace()
-    report = workspace.table("live.total_hires_above_mean")
-    counts = workspace.table("live.department_counts")
-    hires = data.hire_stream()
-    reports.keep_department_report(hires, data.departments, report, counts, year).awaitTermination()
-    return report.read()
+    return _caught_up(spark, data_dir, "total_hires_above_mean", year)
 
 
 STREAM_TOTAL_HIRES_ABOVE_MEAN_SQL = f"{sql.WITH_ENTRIES} {sql.DEPARTMENT_REPORT}"
@@ -65,10 +49,7 @@ STREAM_TOTAL_HIRES_ABOVE_MEAN_SQL = f"{sql.WITH_ENTRIES} {sql.DEPARTMENT_REPORT}
 
 def stream_weekly_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each department's hires per week, correcting past weeks when late rows arrive."""
-    data = Dataset(spark, data_dir)
-    table = data.trial_workspace().table("live.weekly_hires")
-    reports.keep_weekly_hires(data.hire_stream(), table).awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "weekly_hires")
 
 
 STREAM_WEEKLY_HIRES_SQL = f"""
@@ -79,10 +60,7 @@ FROM department_hires GROUP BY ALL"""
 
 def stream_latest_hire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each employee's most recent hire, from rows that arrive out of order."""
-    data = Dataset(spark, data_dir)
-    table = data.trial_workspace().table("live.latest_hires")
-    ingest.keep_latest_hires(data.hire_stream(), table).awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "latest_hires")
 
 
 STREAM_LATEST_HIRE_SQL = f"""
@@ -97,10 +75,7 @@ QUALIFY row_number() OVER (
 
 def stream_hiring_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the recruiting waves of each department and job, separated by quiet weeks."""
-    data = Dataset(spark, data_dir)
-    table = data.trial_workspace().table("live.hiring_waves")
-    reports.keep_hiring_waves(data.hire_stream(), table).awaitTermination()
-    return table.read()
+    return _caught_up(spark, data_dir, "hiring_waves")
 
 
 STREAM_HIRING_WAVES_SQL = f"""

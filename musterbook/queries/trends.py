@@ -8,12 +8,12 @@ from musterbook.plans import trends
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.plans.prediction import quarter_forecast
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 
 
 def monthly_hiring_trend(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Each department's hires by month, with year to date, a moving average and yearly growth."""
-    return trends.monthly_trend(Dataset(spark, data_dir).hires, year)
+    return trends.monthly_trend(open_dataset(spark, data_dir).hires, year)
 
 
 MONTHLY_HIRING_TREND_SQL = f"""
@@ -32,7 +32,7 @@ FROM seen_from GROUP BY department_id, hire_month"""
 
 def hiring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hire's seniority in its department, the time since the last one, and the pace."""
-    return trends.seniority(Dataset(spark, data_dir).hires)
+    return trends.seniority(open_dataset(spark, data_dir).hires)
 
 
 HIRING_SEQUENCE_SQL = f"""
@@ -46,7 +46,7 @@ FROM department_hires WINDOW in_order AS (PARTITION BY department_id ORDER BY hi
 
 def rehires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees hired again, with the days in between and whether the department was the same."""
-    return trends.repeat_hires(Dataset(spark, data_dir).hires)
+    return trends.repeat_hires(open_dataset(spark, data_dir).hires)
 
 
 REHIRES_SQL = f"""
@@ -62,7 +62,7 @@ FROM times WINDOW in_order AS (PARTITION BY id ORDER BY hire_date) QUALIFY hire_
 
 def hiring_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a department hired far above its rate of the four weeks before."""
-    return trends.spikes(Dataset(spark, data_dir).hires)
+    return trends.spikes(open_dataset(spark, data_dir).hires)
 
 
 HIRING_SPIKES_SQL = f"""
@@ -80,4 +80,4 @@ def forecast_quarterly_hires(
     spark: SparkSession, data_dir: str, quarter_start: date = date(2022, 10, 1)
 ) -> DataFrame:
     """Forecast each department's hires for a quarter from earlier ones, beside what happened."""
-    return quarter_forecast(Dataset(spark, data_dir).hires, quarter_start)
+    return quarter_forecast(open_dataset(spark, data_dir).hires, quarter_start)

@@ -1,8 +1,17 @@
-"""A folder of Parquet extracts: landing tables, upload logs, snapshot archives and done marks."""
+"""What queries read: landing tables, uploads, snapshots, done marks and arriving files.
+
+These come either from a workspace that the jobs keep, or from a folder of Parquet extracts.
+"""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from musterbook import PROCESS_START
+from musterbook.operators.frames import empty_frame, union_all
+from musterbook.sources.csv_records import read_inbox
 from musterbook.sources.marks import MARK_COLUMNS
 from musterbook.sources.schema import (
     DEPARTMENTS,
@@ -12,7 +21,7 @@ from musterbook.sources.schema import (
     landing_table_name,
     object_schema,
 )
-from musterbook.sources.snapshots import SnapshotArchive
+from musterbook.sources.snapshots import SnapshotArchive, SnapshotSource
 from musterbook.sources.workspace import Workspace
 from musterbook.storage import Location
 
@@ -25,6 +34,13 @@ _PREFIXES = {DEPARTMENTS: "department", JOBS: "job", HIRES: "hire"}
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
+    """The data in a folder: extracts if it holds any ``*.parquet``, and else a workspace."""
+    if Location(spark, folder).count("*.parquet"):
+        return Extracts(spark, folder)
+    return LiveData(Workspace(spark, folder))
+
+
 def arriving_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Parquet files as a stream, in batches sized to the cluster. ``path`` may be a single file."""
     location = Location(spark, path)
@@ -34,12 +50,11 @@ def arriving_files(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
 
-class Dataset:
-    """Reads ``<folder>/<table>.parquet`` under declared schemas, and never writes there."""
+class Dataset(ABC):
+    """Read-only access to the hiring records."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
 
     @property
     def hires(self) -> DataFrame:
@@ -54,43 +69,122 @@ class Dataset:
         return self.landing(JOBS)
 
     @property
+    @abstractmethod
     def marks(self) -> DataFrame:
-        return self._read("task_marks", MARK_COLUMNS)
+        """The done marks of past runs."""
 
     @property
-    def archive(self) -> SnapshotArchive:
+    @abstractmethod
+    def archive(self) -> SnapshotSource:
         """The kept snapshots, as a source for restores."""
-        paths = {landing_table_name(o): self._path(f"{_PREFIXES[o]}_snapshots") for o in OBJECTS}
-        return SnapshotArchive(self.spark, paths)
 
+    @abstractmethod
     def landing(self, object_name: str) -> DataFrame:
-        return self._read(object_name, object_schema(object_name))
+        """The rows of an object's landing table."""
 
+    @abstractmethod
     def uploads(self, object_name: str) -> DataFrame:
         """The raw CSV records of all uploads of an object."""
-        return self._read(f"{_PREFIXES[object_name]}_uploads", RECORD_COLUMNS)
 
+    @abstractmethod
     def snapshots(self, object_name: str) -> DataFrame:
         """The rows of all kept snapshots of an object, with their ``snapshot_date``."""
-        schema = object_schema(object_name).add("snapshot_date", DateType())
-        return self._read(f"{_PREFIXES[object_name]}_snapshots", schema)
 
     def hire_stream(self) -> DataFrame:
-        return arriving_files(self.spark, self._path(HIRES), object_schema(HIRES))
+        """Hire rows as they arrive."""
+        return arriving_files(self.spark, self._arrival_path(HIRES), object_schema(HIRES))
 
     def upload_stream(self, object_name: str) -> DataFrame:
-        path = self._path(f"{_PREFIXES[object_name]}_uploads")
+        """The raw CSV records of an object as they arrive."""
+        path = self._arrival_path(f"{_PREFIXES[object_name]}_uploads")
         return arriving_files(self.spark, path, RECORD_COLUMNS)
 
     def trial_workspace(self, *object_names: str) -> Workspace:
         """A temporary workspace in which the named landing tables start as this dataset's."""
         workspace = Workspace.temporary(self.spark)
         for name in object_names:
-            workspace.landing(name).link(self._path(name), object_schema(name))
+            workspace.landing(name).link(self._landing_paths(name), object_schema(name))
         return workspace
 
+    @abstractmethod
+    def _landing_paths(self, object_name: str) -> list[str]:
+        """Where the Parquet files of a landing table lie."""
+
+    @abstractmethod
+    def _arrival_path(self, table: str) -> str:
+        """Where new Parquet files of a table appear."""
+
+
+class LiveData(Dataset):
+    """A workspace as it stands: its landing tables, inbox, Avro backups and done marks."""
+
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace.spark)
+        self._workspace = workspace
+
+    @property
+    def marks(self) -> DataFrame:
+        return self._workspace.marks.read()
+
+    @property
+    def archive(self) -> SnapshotSource:
+        return self._workspace.backups
+
+    def landing(self, object_name: str) -> DataFrame:
+        return self._workspace.landing(object_name).read()
+
+    def uploads(self, object_name: str) -> DataFrame:
+        return read_inbox(self.spark, str(self._workspace.inbox), object_name, PROCESS_START.date())
+
+    def snapshots(self, object_name: str) -> DataFrame:
+        kept = self._workspace.backups.find_all(landing_table_name(object_name))
+        dated = [rows.withColumn("snapshot_date", F.lit(day)) for day, rows in kept.items()]
+        return union_all([empty_frame(self.spark, _snapshot_schema(object_name)), *dated])
+
+    def _landing_paths(self, object_name: str) -> list[str]:
+        return self._workspace.landing(object_name).folders()
+
+    def _arrival_path(self, table: str) -> str:
+        return str(self._workspace.arrivals / table)
+
+
+class Extracts(Dataset):
+    """A folder with one ``<table>.parquet`` each for the landing tables and their records."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark)
+        self._folder = str(folder).rstrip("/")
+
+    @property
+    def marks(self) -> DataFrame:
+        return self._read("task_marks", MARK_COLUMNS)
+
+    @property
+    def archive(self) -> SnapshotSource:
+        paths = {landing_table_name(o): self._path(f"{_PREFIXES[o]}_snapshots") for o in OBJECTS}
+        return SnapshotArchive(self.spark, paths)
+
+    def landing(self, object_name: str) -> DataFrame:
+        return self._read(object_name, object_schema(object_name))
+
+    def uploads(self, object_name: str) -> DataFrame:
+        return self._read(f"{_PREFIXES[object_name]}_uploads", RECORD_COLUMNS)
+
+    def snapshots(self, object_name: str) -> DataFrame:
+        return self._read(f"{_PREFIXES[object_name]}_snapshots", _snapshot_schema(object_name))
+
+    def _landing_paths(self, object_name: str) -> list[str]:
+        return [self._path(object_name)]
+
+    def _arrival_path(self, table: str) -> str:
+        return self._path(table)
+
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
+
+
+def _snapshot_schema(object_name: str) -> StructType:
+    return object_schema(object_name).add("snapshot_date", DateType())

@@ -13,6 +13,7 @@ from musterbook.storage import Location
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _RECEIPT = "_snapshot.json"
+_ANY_DATE = "????-??-??"
 
 
 class SnapshotSource(Protocol):
@@ -53,6 +54,13 @@ class BackupFolder:
             return None
         return self.location.spark.read.format(AVRO).load(str(snapshot))
 
+    def find_all(self, table_name: str) -> dict[date, DataFrame]:
+        """Every complete snapshot of a table, by date."""
+        pattern = f"{table_name.rpartition('.')[2]}-{_ANY_DATE}"
+        names = self.location.names(pattern)
+        days = [date.fromisoformat(name[-len(_ANY_DATE) :]) for name in names]
+        return {day: rows for day in days if (rows := self.find(table_name, day)) is not None}
+
 
 def _is_complete(snapshot: Location) -> bool:
     receipt = snapshot / _RECEIPT

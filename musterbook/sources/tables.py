@@ -61,20 +61,29 @@ class Table:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later changes don't alter the result."""
-        version = self.version()
-        if not version.number:
-            raise MissingTable(f"table {self.name} does not exist in {self.location}")
+        version = self._existing_version()
         labels = version.folders if partitions is None else map(_partition_label, partitions)
         folders = [version.folders[label] for label in labels if label in version.folders]
         return self._scan(StructType.fromJson(version.schema), folders)
 
+    def folders(self) -> list[str]:
+        """Where the current rows lie, for tools that read the Parquet files themselves."""
+        return list(self._existing_version().folders.values())
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of unfinished writes, whether stopped or under way."""
+        used = {path.partition("/part=")[0] for path in self.version().folders.values()}
+        written = (self.location / "data").children("*")
+        return [str(folder) for folder in written if str(folder) not in used]
+
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
             self._publish(Version(), schema, {})
 
-    def link(self, path: str, schema: StructType) -> None:
+    def link(self, paths: Iterable[str], schema: StructType) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
-        self._publish(self.version(), schema, {"all": str(Location(self.spark, path))})
+        folders = {f"link-{n}": str(Location(self.spark, path)) for n, path in enumerate(paths)}
+        self._publish(self.version(), schema, folders)
 
     def replace(
         self,
@@ -127,6 +136,12 @@ class Table:
         written = {label: f"{folder}/{label}" for label in labels}
         self._publish(current, rows.schema, kept | written, stamps)
 
+    def _existing_version(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise MissingTable(f"table {self.name} does not exist in {self.location}")
+        return version
+
     def _new_folder(self) -> str:
         return f"{self.location}/data/{uuid4().hex}"
 

@@ -14,6 +14,7 @@ from musterbook.storage import Location
 class Workspace:
     """Tables, backups, exports and done marks under one root on shared storage.
 
+    Input may be delivered there too: CSV uploads to ``inbox``, files for streams to ``arrivals``.
     With ``catalog`` set, each table written is also published in Spark's catalog under its name.
     """
 
@@ -22,6 +23,10 @@ class Workspace:
         self.root = Location(spark, root)
         self.marks = Marks(self.root / "marks")
         self.backups = BackupFolder(self.root / "backups")
+        self.inbox = self.root / "inbox"
+        self.arrivals = self.root / "arrivals"
+        self._tables = self.root / "tables"
+        self._exports = self.root / "exports"
         self._catalog = catalog
 
     @classmethod
@@ -33,7 +38,7 @@ class Workspace:
         """The table called ``schema.table``, whether or not it exists yet."""
         if not re.fullmatch(r"\w+\.\w+", name):
             raise ValueError(f"a table is named schema.table, not {name!r}")
-        return Table(name, self.root / f"tables/{name.replace('.', '/')}", self._catalog)
+        return Table(name, self._tables / name.replace(".", "/"), self._catalog)
 
     def landing(self, object_name: str) -> Table:
         return self.table(landing_table_name(object_name))
@@ -41,4 +46,12 @@ class Workspace:
     def export_folder(self, name: str) -> Location:
         if not re.fullmatch(r"\w[\w.-]*", name):
             raise ValueError(f"an export has a plain name, not {name!r}")
-        return self.root / f"exports/{name}"
+        return self._exports / name
+
+    def unused_folders(self) -> list[str]:
+        """Replaced and unfinished data. Jobs never delete it, as it may still be being read."""
+        folders = [*self.backups.location.leftovers(), *self._exports.leftovers()]
+        for schema in self._tables.children("*"):
+            for name in schema.names("*"):
+                folders += self.table(f"{schema.name}.{name}").unused_folders()
+        return list(map(str, folders))

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from musterbook.session import shared_folder
 
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
+
 
 class Location:
     """A file or folder, local or remote. ``location / "name"`` is a child; ``str`` is its URI."""
@@ -52,6 +55,10 @@ class Location:
         """The sorted names of the children that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matching(pattern))
 
+    def children(self, pattern: str) -> list["Location"]:
+        """The children that match a glob pattern, in the order of their names."""
+        return [self / name for name in self.names(pattern)]
+
     def count(self, pattern: str) -> int:
         """How many children match a glob pattern."""
         return len(self._matching(pattern))
@@ -83,14 +90,18 @@ class Location:
 
     def new_draft(self) -> "Location":
         """An unused path beside this folder, in which to prepare its next content."""
-        return self.parent / f"_drafts/{self.name}-{uuid4().hex}"
+        return self.parent / f"{_DRAFTS}/{self.name}-{uuid4().hex}"
 
     def publish(self, draft: "Location") -> None:
         """Put a finished draft in this folder's place, keeping the old one in ``_replaced``."""
         if self.exists():
-            self.move_to(self.parent / f"_replaced/{self.name}-{uuid4().hex}")
+            self.move_to(self.parent / f"{_REPLACED}/{self.name}-{uuid4().hex}")
         draft.move_to(self)
 
+    def leftovers(self) -> list["Location"]:
+        """The unpublished drafts and the replaced content of this folder's children."""
+        return [*(self / _DRAFTS).children("*"), *(self / _REPLACED).children("*")]
+
     @property
     def _path(self):
         return self._as_path(self._uri)

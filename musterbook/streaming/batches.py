@@ -51,23 +51,33 @@ def apply_batches(
 ) -> StreamingQuery:
     """Start calling ``apply(batch, stamps)``, which must end by writing ``table`` with the stamps.
 
-    Spark delivers a batch again if it stopped before noting it as done. The stamps tell whether
-    the table already has that batch. See ``start`` for ``every``.
+    The stream resumes from the checkpoint that is kept beside the table. Spark delivers a batch
+    again if it stopped before noting it as done; the stamps tell whether the table already has it.
+    With ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it works through
+    the input that has arrived so far and then ends.
     """
+    checkpoint = table.location / "checkpoint"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        stream_id = (table.location / "checkpoint/metadata").read_json()["id"]
-        applied = table.version().stamps
-        if applied.get("stream", stream_id) != stream_id:
-            raise RuntimeError(f"{table.name} was filled from a checkpoint that no longer exists")
-        if batch_id > applied.get("batch", -1):
-            apply(batch, {"stream": stream_id, "batch": batch_id})
-        else:
+        stamps = {"stream": (checkpoint / "metadata").read_json()["id"], "batch": batch_id}
+        if has_batch(table, stamps):
             # The stream's own state is only saved once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
+        else:
+            apply(batch, stamps)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
-    return start(writer, table, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
+    with _state_defaults(table.spark):
+        return writer.option("checkpointLocation", str(checkpoint)).start()
+
+
+def has_batch(table: Table, stamps: Stamps) -> bool:
+    """Whether the batch with these stamps has already been written to the table."""
+    applied = table.version().stamps
+    if applied.get("stream", stamps["stream"]) != stamps["stream"]:
+        raise RuntimeError(f"{table.name} was filled from a checkpoint that no longer exists")
+    return applied.get("batch", -1) >= stamps["batch"]
 
 
 @contextmanager
@@ -79,26 +89,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def append_to_files(stream: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
-    """Start appending a stateless stream to a table through Spark's exactly-once file sink."""
-    folder = table.location / "streamed"
-    if not table.exists():
-        table.link(str(folder), stream.schema)
-    return start(stream.writeStream.format("parquet").option("path", str(folder)), table, every)
-
-
-def start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
-    """Start a stream, or resume it from the checkpoint that is kept beside its table.
-
-    With ``every``, such as ``"5 minutes"``, it keeps running. Without, it works through the input
-    that has arrived so far and then ends.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = str(table.location / "checkpoint")
-    with _state_defaults(table.spark):
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are set only that long."""

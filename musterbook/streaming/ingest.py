@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from musterbook.plans.entries import with_hire_date
 from musterbook.sources.csv_records import bad_records, good_rows
 from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import append_to_files, apply_batches, cached, new_rows, sightings
+from musterbook.streaming.batches import apply_batches, cached, has_batch, new_rows, sightings
 
 # The table of employees is divided into this many partitions, dealt out in runs of adjacent ids.
 # Ids that arrive together tend to be adjacent, so a batch rewrites few partitions.
@@ -25,12 +25,15 @@ def ingest_records(
     table: Table,
     quarantine: Table,
     every: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append good CSV records to a table as typed rows, and bad ones to a quarantine."""
-    return [
-        append_to_files(good_rows(records, schema, "record_id", "upload_date"), table, every),
-        append_to_files(bad_records(records, schema), quarantine, every),
-    ]
+
+    def store(batch: DataFrame, stamps: Stamps) -> None:
+        if not has_batch(quarantine, stamps):
+            quarantine.append(bad_records(batch, schema), stamps=stamps)
+        table.append(good_rows(batch, schema, "record_id", "upload_date"), stamps=stamps)
+
+    return apply_batches(records, table, store, every)
 
 
 def ingest_distinct(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

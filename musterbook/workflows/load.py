@@ -56,7 +56,7 @@ OUTCOME_COLUMNS = (
 def load_objects(
     workspace: Workspace, uploads: Uploads, object_name: str | None = None
 ) -> list[UploadOutcome]:
-    """Load all three objects side by side, or a named one. Neither affects another."""
+    """Load all three objects side by side, or a named one. None affects another."""
 
     def load(name: str) -> list[UploadOutcome]:
         return load_uploads(workspace, name, uploads(name))
@@ -87,7 +87,7 @@ def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) ->
     if good and good[0] not in marked:
         table.replace(good_rows(records.where(F.col("upload_date") == good[0]), schema))
     for day in good:
-        workspace.marks.add(day, LOAD, object_name, json.dumps({"records": counts[day][0]}))
+        _mark_loaded(workspace, object_name, day, counts[day][0])
 
     outcomes, table_rows = [], 0
     for day, (total, bad) in sorted(counts.items()):
@@ -100,6 +100,26 @@ def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) ->
     return outcomes
 
 
+def load_leniently(
+    workspace: Workspace, uploads: Uploads, object_name: str | None = None, *, merge: bool = False
+) -> None:
+    """Load the good records of all three objects or a named one; with ``merge``, by id.
+
+    Only uploads newer than the last one marked done are read, and the newest is marked in turn.
+    So no load, of whichever kind, puts an older upload in the place of a newer one.
+    """
+    job = upsert_records if merge else load_good_records
+
+    def load(name: str) -> None:
+        last_done = max(workspace.marks.notes(LOAD, name), default=date.min)
+        records = uploads(name).where(F.col("upload_date") > last_done.isoformat())
+        latest, _ = latest_upload(records)
+        if latest is not None:
+            _mark_loaded(workspace, name, latest, job(workspace, name, records).count())
+
+    run_together(workspace.spark, [partial(load, name) for name in chosen_objects(object_name)])
+
+
 def quarantine(workspace: Workspace, object_name: str) -> Table:
     """The records that the last forgiving load of an object set aside."""
     return workspace.table(f"quarantine.{object_name}")
@@ -174,3 +194,7 @@ def upsert_records(workspace: Workspace, object_name: str, records: DataFrame) -
     merged = winners.join(present, "id", "left").fillna("inserted", "action")
     rows = kept.withColumn("action", F.lit("kept")).unionByName(merged)
     return table.replace(rows, audit_columns=["action"])
+
+
+def _mark_loaded(workspace: Workspace, object_name: str, upload_date: date, rows: int) -> None:
+    workspace.marks.add(upload_date, LOAD, object_name, json.dumps({"records": rows}))

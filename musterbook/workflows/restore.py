@@ -1,4 +1,4 @@
-"""Restoring landing tables from snapshots, and tidying up after a restore."""
+"""Restoring landing tables from snapshots."""
 
 import logging
 from dataclasses import dataclass
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
 from musterbook.plans.history import lost_rows
-from musterbook.plans.quality import distinct_rows
 from musterbook.session import run_together
 from musterbook.sources.marks import RESTORE
 from musterbook.sources.schema import chosen_objects, object_schema
@@ -107,12 +106,6 @@ def describe_restores(outcomes: list[RestoreOutcome]) -> DataFrame:
     return union_all(map(describe, outcomes))
 
 
-def remove_repeats(workspace: Workspace, object_name: str) -> DataFrame:
-    """Rewrite a landing table with each row once; return the rows with their former ``copies``."""
-    table = workspace.landing(object_name)
-    return table.replace(distinct_rows(table.read()), audit_columns=["copies"])
-
-
 def restore_lost_ids(workspace: Workspace, object_name: str, snapshots: DataFrame) -> DataFrame:
     """Add the ids that only snapshots still hold; return their rows with the ``snapshot_date``."""
     table = workspace.landing(object_name)

@@ -1,6 +1,5 @@
 """Comparing a Spark result with what DuckDB computes from the same files."""
 
-import inspect
 import math
 import os
 from collections import Counter
@@ -13,6 +12,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.queries import queries_of
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet file or folder in the dataset."""
@@ -55,8 +56,8 @@ def queries_with_sql(*modules: ModuleType) -> list:
     return [
         pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
         for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
+        for name, query in queries_of(module).items()
+        if hasattr(module, f"{name.upper()}_SQL")
     ]
 
 

@@ -2,11 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from musterbook.cli import main
+from musterbook.queries import all_queries
 from musterbook.sources.schema import HIRES, JOBS
 from musterbook.workflows import backup, end_to_end
+from tests import samples
 from tests.comparing import bag
 
 
@@ -66,8 +69,10 @@ def test_a_refused_upload_fails_the_command_unless_it_may_be_quarantined(workspa
     (inbox / "jobs.csv").write_text("id,job\n1,Clerk\n")
     assert run("load", "--inbox", inbox, "--object", JOBS) == 1
     assert run("load", "--inbox", inbox, "--object", JOBS, "--mode", "quarantine") == 0
+    assert run("load", "--inbox", inbox, "--object", JOBS) == 0
     (inbox / "jobs.csv").write_text("2,Cook\n2,Chef\n")
-    assert run("load", "--inbox", inbox, "--object", JOBS, "--mode", "upsert") == 0
+    merge = ["--inbox", inbox, "--object", JOBS, "--mode", "upsert"]
+    assert run("load", *merge, day="2023-01-17") == 0
     assert bag(workspace.landing(JOBS).read()) == {(1, "Clerk"): 1, (2, "Chef"): 1}
 
 
@@ -79,3 +84,61 @@ def test_a_query_result_is_stored_and_exported(workspace, typical_data, run, tmp
     (file,) = (tmp_path / "workspace" / "exports" / table).glob("*.csv")
     lines = file.read_text().splitlines()
     assert (lines[0], len(lines)) == ("outcome,row_count,share,__exec_ts__", 9)
+
+
+def test_a_query_reads_the_workspace_and_takes_parameters(workspace, inbox, run):
+    assert run("load", "--inbox", inbox) == 0
+    query = ["query", "--name", "top_jobs_per_department", "--table", "mart.top"]
+    assert run(*query) == 0
+    assert workspace.table("mart.top").read().first()[:3] == ("Sales", "Clerk, Senior", 1)
+    assert run(*query, "--set", "year=2020", "--set", "top=1") == 0
+    assert workspace.table("mart.top").read().isEmpty()
+    assert run(*query, "--set", "year=soon") == run(*query, "--set", "colour=red") == 1
+
+
+def test_the_help_says_what_each_query_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    text = capsys.readouterr().out
+    assert all(f"  {name}: " in text for name in all_queries())
+
+
+def test_the_ways_back_from_damaged_tables(workspace, inbox, run):
+    assert run("run", "--inbox", inbox) == run("drill") == 0
+    hires = workspace.landing(HIRES)
+    loaded = bag(hires.read())
+
+    assert run("restore") == run("dedupe") == 0
+    assert bag(hires.read()) == loaded
+    for command in ("restore-lost", "recover"):
+        hires.replace(hires.read().where("id = 2"))
+        assert run(command) == 0
+        assert bag(hires.read()) == loaded
+    assert run("drill", "--snapshot-date", "2020-01-01") == 1
+
+
+def test_repaired_dates_pass_a_strict_build_and_reach_their_year(workspace, inbox, run):
+    (inbox / "hired_employees.csv").write_text("1,Ana,2021-01-01 00:30:00+01:00,1,1\n")
+    assert run("run", "--inbox", inbox, "--strict") == 1
+    assert run("repair-dates") == run("run", "--inbox", inbox, "--strict") == run("backfill") == 0
+    by_year = workspace.table("rdz.rdz_new_hires_qtr_by_year").read()
+    assert bag(by_year) == {(2020, "Sales", "Clerk, Senior", 0, 0, 0, 1): 1}
+
+
+def test_a_stream_command_resumes_where_the_last_one_ended(workspace, run, tmp_path):
+    folder = tmp_path / "workspace" / "arrivals" / HIRES
+    folder.mkdir(parents=True)
+    for number, ids in enumerate([(1, 2), (2, 3)]):
+        rows = [(id_, "Ana", "2021-01-05T00:00:00Z", 1, 1) for id_ in ids]
+        pq.write_table(samples.arrow_table(HIRES, rows), folder / f"{number}.parquet")
+        assert run("stream", "--job", "weekly_hires") == 0
+    assert bag(workspace.table("live.weekly_hires").read()) == {(1, date(2021, 1, 4), 3): 1}
+
+
+def test_only_replaced_data_is_listed_as_unused(workspace, inbox, run, capsys):
+    run("load", "--inbox", inbox)
+    replaced = workspace.landing(JOBS).folders()
+    run("load", "--inbox", inbox, "--object", JOBS, day="2023-01-17")
+    capsys.readouterr()
+    assert run("unused") == 0
+    assert capsys.readouterr().out.splitlines() == replaced

@@ -13,7 +13,7 @@ from musterbook.queries.estimates import impute_department
 from musterbook.queries.matching import segment_departments
 from musterbook.queries.sql_parts import WITH_ENTRIES
 from musterbook.queries.trends import forecast_quarterly_hires
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from musterbook.workflows import summaries
 from tests import samples
 from tests.comparing import bag, sql_rows
@@ -78,7 +78,7 @@ def test_forecasts_beat_repeating_last_year(spark, typical_data, start):
 
 
 def test_later_hires_never_influence_a_forecast(spark, typical_data):
-    hires = Dataset(spark, typical_data).hires
+    hires = open_dataset(spark, typical_data).hires
     known, everything = (
         bag(quarter_forecast(rows, date(2022, 10, 1)).drop("actual"))
         for rows in (hires.where(F.col("datetime") < "2022-10"), hires)

@@ -87,3 +87,11 @@ def test_a_merge_replaces_all_rows_of_an_id_and_can_be_repeated(spark, workspace
     load.upsert_records(workspace, JOBS, uploads)
     assert bag(workspace.landing(JOBS).read()) == bag(merged.drop("action"))
     assert load.quarantine(workspace, JOBS).read().count() == 1
+
+
+def test_no_kind_of_load_puts_an_older_upload_over_a_newer_one(spark, workspace):
+    older, newer = {MON: ["1,old"], TUE: ["2,old", "bad"]}, {WED: ["3,new", "bad"]}
+    load.load_leniently(workspace, lambda _: records(spark, older | newer), JOBS)
+    load.load_objects(workspace, lambda _: records(spark, older), JOBS)
+    load.load_leniently(workspace, lambda _: records(spark, older), JOBS)
+    assert bag(workspace.landing(JOBS).read()) == {(3, "new"): 1}

@@ -8,7 +8,7 @@ from musterbook.plans.identity import duplicate_hires
 from musterbook.plans.titles import standard_titles
 from musterbook.queries import matching
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from tests import samples
 from tests.comparing import assert_matches_sql, bag, connect
 
@@ -48,7 +48,7 @@ def test_variants_of_a_title_are_united_and_different_jobs_are_not(spark):
         samples.frame(spark, "jobs", jobs),
         samples.frame(spark, "job_snapshots", snapshots),
     )
-    expected = [(*row, row in CURRENT, 2 if row[0] == 4 else 0) for row in CURRENT + RETIRED]
+    expected = [(*row, row in CURRENT, 3 if row[0] == 4 else 0) for row in CURRENT + RETIRED]
     assert sorted(titles.collect()) == sorted(expected)
 
 
@@ -72,5 +72,5 @@ def test_the_report_by_standard_title_is_the_report_on_the_mapped_lookup(spark,
 
 @pytest.mark.parametrize("direct_rows", [0, 4])
 def test_large_occasions_give_the_same_duplicates_as_small_ones(spark, awkward_data, direct_rows):
-    found = duplicate_hires(Dataset(spark, awkward_data).hires, direct_rows=direct_rows)
+    found = duplicate_hires(open_dataset(spark, awkward_data).hires, direct_rows=direct_rows)
     assert_matches_sql(found, matching.LIKELY_DUPLICATE_HIRES_SQL, awkward_data)

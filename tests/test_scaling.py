@@ -7,7 +7,7 @@ import pytest
 
 from musterbook.plans.reports import hires_by_quarter
 from musterbook.queries import backups, estimates, loading, matching, reports, trends
-from musterbook.sources.dataset import Dataset
+from musterbook.sources.dataset import open_dataset
 from tests import samples
 from tests.comparing import assert_matches_sql, bag, largest_partition_share
 
@@ -66,7 +66,7 @@ def test_duplicates_are_found_within_a_mass_hiring(spark, no_broadcast, skewed_d
 
 
 def test_the_quarterly_report_filters_at_the_scan_and_stays_in_the_jvm(spark, typical_data, capsys):
-    data = Dataset(spark, typical_data)
+    data = open_dataset(spark, typical_data)
     hires_by_quarter(data.hires, data.departments, data.jobs).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(datetime,2021-)" in plan

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from musterbook.queries import streams
 from musterbook.queries.loading import UPLOAD_REJECTS_SQL
-from musterbook.sources.dataset import RECORD_COLUMNS, Dataset, arriving_files
+from musterbook.sources.dataset import RECORD_COLUMNS, arriving_files, open_dataset
 from musterbook.sources.schema import HIRES, object_schema
 from musterbook.sources.tables import Table
 from musterbook.streaming import ingest, reports
@@ -103,7 +103,7 @@ def test_stops_and_restarts_lose_and_repeat_nothing(
     spark, awkward_data, arrivals, table, spare, monkeypatch, start, statement
 ):
     def run():
-        start(arrivals.hires, Dataset(spark, awkward_data), table, spare).awaitTermination()
+        start(arrivals.hires, open_dataset(spark, awkward_data), table, spare).awaitTermination()
 
     first, second, third = shuffled_thirds(f"{awkward_data}/hired_employees.parquet")
     arrivals.deliver(first)
@@ -120,11 +120,20 @@ def test_stops_and_restarts_lose_and_repeat_nothing(
     assert_matches_sql(table.read(), statement, awkward_data)
 
 
-def test_records_are_ingested_once_across_restarts(awkward_data, arrivals, table, spare):
+def test_records_are_ingested_once_across_restarts(
+    awkward_data, arrivals, table, spare, monkeypatch
+):
+    def run():
+        schema = object_schema(HIRES)
+        ingest.ingest_records(arrivals.records, schema, table, spare).awaitTermination()
+
     for records in shuffled_thirds(f"{awkward_data}/hire_uploads.parquet"):
         arrivals.deliver(records)
-        for stream in ingest.ingest_records(arrivals.records, object_schema(HIRES), table, spare):
-            stream.awaitTermination()
+        with monkeypatch.context() as patch:
+            stop_when_stamping(patch, published=True)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                run()
+        run()
     assert_matches_sql(table.read(), streams.STREAM_LOAD_UPLOADS_SQL, awkward_data)
     rejects = f"SELECT * EXCLUDE (object_name) FROM ({UPLOAD_REJECTS_SQL}) WHERE object_name = "
     assert_matches_sql(spare.read(), f"{rejects} 'hired_employees'", awkward_data)

@@ -86,6 +86,15 @@ def test_replacing_partitions_touches_no_other_and_can_empty_one(spark, table):
         table.replace_partitions(spark.range(3), tens, only=[1])
 
 
+def test_a_folder_is_unused_once_none_of_its_partitions_is_current(spark, table):
+    table.replace_partitions(spark.range(2), F.col("id"))
+    first = table.folders()[0].rpartition("/")[0]
+    table.replace_partitions(spark.range(1), F.col("id"), only=[0])
+    assert table.unused_folders() == []
+    table.replace_partitions(spark.range(1, 2), F.col("id"), only=[1])
+    assert table.unused_folders() == [first]
+
+
 def test_clustering_keeps_a_value_in_few_files_and_spreads_a_hot_one(spark, table):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS key", "uuid() AS note")
     files = table.replace(rows, cluster_by=["key"]).inputFiles()
