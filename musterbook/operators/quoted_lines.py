@@ -1,13 +1,20 @@
 """Rejoining the lines of CSV records that hold line breaks, in files read by many tasks.
 
 Such a record starts on a line with an odd number of quotes and ends on the next line like that.
-So these lines cut a file into *stretches*, each of which either reads as one record or does not.
+So these lines cut a file into *stretches*, each of which either could be one record or could not.
 Neighbouring stretches share a line and cannot both be records: in a run of stretches that could
 be, every other one is. This finds the records that reading the file from its start would find.
+
+No record crosses a stretch that could not be one. So a task settles all lines between the first
+and the last such stretch of its block by itself, and only the lines outside them are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +27,108 @@ _STRETCHES_PER_SLICE = 2**16
 
 
 def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
-    """One row per record, with its text and line end as ``value`` and its first ``line_no``.
+    """Pieces of text that hold whole records, nearly always one, each with its line end.
 
-    ``lines`` comes straight from a text scan, with the start of each line's file ``block``. The
+    ``lines`` comes straight from a text scan, with the start of each line's file ``block``.
+    Returns the file keys, ``position`` and ``value``; positions rise by at least one per line. The
     lines of a record of more than ``max_bytes`` stay apart.
     """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    lines = lines.withColumns({"odd": quotes % 2 == 1, "order": F.monotonically_increasing_id()})
-    counts = {"line_no": F.lit(1), "stretch": F.col("odd").cast("int")}
-    lines = materialized(running_totals(lines, file_keys, "block", ["order"], counts))
+    columns = lines.select(*file_keys, "block", "value", F.col("block").alias("position")).schema
+    flagged = _with_quote_flags(lines)
+    settled, edges = (
+        flagged.mapInArrow(_block_cutter(file_keys, max_bytes, keep_edges), columns)
+        for keep_edges in (False, True)
+    )
+    pieces = settled.drop("block").unionByName(_joined(materialized(edges), file_keys, max_bytes))
+    return pieces.withColumn("value", F.concat("value", F.lit("\n")))
+
+
+def _with_quote_flags(lines: DataFrame) -> DataFrame:
+    """Add whether a line is ``odd``, can leave its stretch ``open``, and ``closes`` the last."""
+    line, odd, quote = F.col("value"), F.col("odd"), F.lit('"')
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
+    stays_open = is_well_quoted(F.concat(F.when(odd, "").otherwise(quote), line, quote))
+    closes = is_well_quoted(F.concat(quote, F.regexp_replace(line, r"\r\z", "")))
+    return lines.withColumn("odd", line.isNotNull() & (quotes % 2 == 1)).withColumns(
+        {"open": line.isNotNull() & (~line.contains(quote) | stays_open), "closes": odd & closes}
+    )
+
+
+def _block_cutter(file_keys: Sequence[str], max_bytes: int, keep_edges: bool) -> Callable:
+    """The per-task step, as a closure so that executors need not have this package installed.
+
+    It gives either a block's settled lines, those of possible records joined, or the lines at its
+    edges, with one null line standing in for the settled ones between them.
+    """
+    keys = [*file_keys, "block"]
+
+    def cut(block: pa.Table) -> pa.Table:
+        odd, is_open, closes = (block[name].to_numpy() for name in ("odd", "open", "closes"))
+        texts = block["value"].combine_chunks()
+        stretch, size = np.cumsum(odd), pc.binary_length(texts).to_numpy()
+        possible = (
+            (np.bincount(stretch, ~is_open) == 0)
+            & np.append(closes[odd], True)
+            & (np.bincount(stretch, size) + np.append(size[odd], 0) <= max_bytes)
+        )
+        ends, breaks = np.r_[-1, np.flatnonzero(odd), len(odd)], np.flatnonzero(~possible)
+        start, stop = (ends[breaks[0]] + 1, ends[breaks[-1] + 1]) if breaks.size else (0, 0)
+
+        number = np.arange(len(odd))
+        settled = (start <= number) & (number < stop)
+        if keep_edges:
+            kept = np.flatnonzero(~settled | (number == start))
+            values = texts.take(pa.array(kept, mask=settled[kept]))
+        else:
+            kept = np.flatnonzero(settled & ~possible[stretch - odd])
+            values = pc.binary_join(pa.ListArray.from_arrays(np.append(kept, stop), texts), "\n")
+        # A block's first line starts after its first byte, except at the start of the file.
+        first_byte = block["block"][0].as_py()
+        position = pa.array(kept + first_byte + (first_byte > 0))
+        rows = block.select(keys).take(kept)
+        return rows.append_column("value", values).append_column("position", position)
+
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            lines = pa.Table.from_batches(batches)
+            labels = [lines[key].to_numpy() for key in keys]
+            changes = np.flatnonzero(np.any([each[1:] != each[:-1] for each in labels], axis=0))
+            for first, after in pairwise([0, *(changes + 1), len(lines)]):
+                yield from cut(lines[first:after]).to_batches(len(batches[0]))
+
+    return cut_blocks
+
+
+def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """One row per record, from lines in any order and of any number."""
+    counts = {"stretch": F.col("odd").cast("int")}
+    lines = running_totals(_with_quote_flags(lines), file_keys, "block", ["position"], counts)
+    lines = materialized(lines)
 
     record, yes, no = F.col("record"), F.lit(True), F.lit(False)
     its_lines = F.stack(F.lit(3), record, yes, record, no, record + 1, yes).alias("stretch", "odd")
     members = materialized(_records(lines, file_keys, max_bytes).select("*", its_lines))
-    placed = salted_join(lines, members, [*file_keys, "stretch", "odd"], "left").select(
-        *file_keys, record, "line_no", F.concat(line, F.lit("\n")).alias("value")
-    )
+    placed = salted_join(lines, members, [*file_keys, "stretch", "odd"], "left")
+    placed = placed.dropna(subset="value").select(*file_keys, record, "position", "value")
 
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", line)))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     joined = (
         placed.where(record.isNotNull())
         .groupBy(*file_keys, record)
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "").alias("value"))
+        .agg(F.min("position").alias("position"), F.array_join(in_order, "\n").alias("value"))
     )
     return placed.where(record.isNull()).unionByName(joined).drop("record")
 
 
 def _records(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
     """The numbers of the stretches that are a ``record``."""
-    line, odd, stretch, quote = F.col("value"), F.col("odd"), F.col("stretch"), F.lit('"')
-    stays_open = is_well_quoted(F.concat(F.when(odd, "").otherwise(quote), line, quote))
-    closes = is_well_quoted(F.concat(quote, F.regexp_replace(line, r"\r\z", "")))
-    own = F.struct(stretch.alias("record"), stays_open.alias("fits"))
-    previous = F.struct((stretch - 1).alias("record"), closes.alias("fits"))
+    odd, stretch = F.col("odd"), F.col("stretch")
+    own = F.struct(stretch.alias("record"), F.col("open").alias("fits"))
+    previous = F.struct((stretch - 1).alias("record"), F.col("closes").alias("fits"))
     roles = F.when(odd, F.array(own, previous)).otherwise(F.array(own))
 
-    record, possible = F.col("record"), F.col("possible")
-    whole = F.bool_and("fits") & (F.count_if(odd) == 2) & (F.sum(F.octet_length(line)) <= max_bytes)
+    record, possible, size = F.col("record"), F.col("possible"), F.sum(F.octet_length("value"))
+    whole = F.bool_and("fits") & (F.count_if(odd) == 2) & (size <= max_bytes)
     stretches = (
         lines.select("*", F.inline(roles))
         .groupBy(*file_keys, record)

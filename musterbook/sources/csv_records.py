@@ -4,11 +4,12 @@ A line break inside quotes does not end a record, which is why Spark's CSV reade
 file to a single task. Here only small files are read whole; a large one is read in parallel.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,15 +25,15 @@ from musterbook.operators.quoted_lines import join_quoted_lines
 from musterbook.storage import Location
 
 # The most text that is held as one value: a small file, or the lines of one record.
-CHUNK_BYTES = 32 * 2**20
+CHUNK_BYTES = 16 * 2**20
+
+# The list of files is broadcast if its names are no longer than this in all.
+_BROADCAST_NAME_BYTES = 128 * 2**20
 
 _FILES = "*.{csv,CSV,txt}"
 
 # A well-quoted record, or else one line, so that broken quoting spoils nothing after it.
-_NEXT_RECORD = rf"(?!\z)({RECORD}|[^\n]*?)\r?(?:\n|\z)"
-
-# Record ids leave room for this many lines in each file.
-_LINES_PER_FILE = 2**40
+_NEXT_RECORD = rf'(?!\z)((?>[^"\r\n]*)|{RECORD}|[^\n]*?)\r?(?:\n|\z)'
 
 
 def read_inbox(
@@ -69,26 +70,23 @@ def read_records(
         if "upload_date" not in rows.columns:
             rows = rows.withColumn("upload_date", F.lit(upload_date))
         rows = rows.where(~F.col("upload_date").isin(list(skip)))
-        return rows.withColumn("file", F.col("_metadata.file_path"))
+        return rows.withColumn("file", F.xxhash64("_metadata.file_path"))
 
     # One row per file, which is no more than Spark holds to plan the scan.
-    sizes = dict(scan("binaryFile").select("file", size).collect())
-    listed = [(n, uri, unquote(uri.rpartition("/")[2])) for n, uri in enumerate(sorted(sizes))]
-    files = literal_frame(spark, listed, "file_no bigint, file string, file_name string")
+    files = sorted(scan("binaryFile").select("_metadata.file_path", size, "file").collect())
 
     file = ["upload_date", "file"]
     content = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
     small = scan("text", wholetext=True).where(size <= chunk_bytes)
-    chunks = small.select(*file, F.lit(1).alias("line_no"), content)
-    if max(sizes.values(), default=0) > chunk_bytes:
+    pieces = small.select(*file, F.lit(0).alias("position"), content)
+    if any(each.file_size > chunk_bytes for each in files):
         large = scan("text", lineSep="\n").where(size > chunk_bytes)
         lines = large.select(*file, F.col("_metadata.file_block_start").alias("block"), "value")
-        chunks = chunks.unionByName(join_quoted_lines(lines, file, chunk_bytes))
+        pieces = pieces.unionByName(join_quoted_lines(lines, file, chunk_bytes))
 
-    texts = F.regexp_extract_all("value", F.lit(_NEXT_RECORD), 1)
-    records = chunks.join(files, "file", "left").select("*", F.posexplode(texts))
-    return records.select(
-        (F.col("file_no") * _LINES_PER_FILE + F.col("line_no") + F.col("pos")).alias("record_id"),
+    named = pieces.join(_file_table(spark, files), "file", "left")
+    return named.select("*", F.posexplode(_record_texts(F.col("value")))).select(
+        (F.col("first_id") + F.col("position") + F.col("pos")).alias("record_id"),
         "upload_date",
         "file_name",
         F.col("col").alias("record_text"),
@@ -97,8 +95,12 @@ def read_records(
 
 def good_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
     """The typed fields of the records that can be loaded, after any columns kept from them."""
-    good = records.where(is_good(F.col("record_text"), schema))
-    split = good.withColumn("_fields", split_fields(F.col("record_text")))
+    return typed_rows(records.where(is_good(F.col("record_text"), schema)), schema, *kept_columns)
+
+
+def typed_rows(good_records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
+    """Like ``good_rows``, for records that have all been checked already."""
+    split = good_records.withColumn("_fields", split_fields(F.col("record_text")))
     values = [field_value(F.col("_fields")[i], c).alias(c.name) for i, c in enumerate(schema)]
     return split.select(*kept_columns, *values)
 
@@ -109,3 +111,22 @@ def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
     reason = reject_reason(text, schema).alias("reason")
     bad = records.where(~is_good(text, schema))
     return bad.select("record_id", "upload_date", "file_name", text, reason)
+
+
+def _file_table(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """Each file's name and first record id. A file has no more records than bytes."""
+    names = [unquote(each.file_path.rpartition("/")[2]) for each in files]
+    first_ids = accumulate((each.file_size for each in files), initial=1)
+    rows = list(zip((each.file for each in files), names, first_ids))
+    table = literal_frame(spark, rows, "file bigint, file_name string, first_id bigint")
+    return F.broadcast(table) if sum(map(len, names)) <= _BROADCAST_NAME_BYTES else table
+
+
+def _record_texts(piece: Column) -> Column:
+    """The records in a piece of a file. A single line is one record, whatever it holds."""
+    line = F.substring_index(piece, "\n", 1)
+    single = F.octet_length(line) == F.octet_length(piece) - 1
+    record = F.when(line.endswith("\r"), F.substring_index(piece, "\r\n", 1)).otherwise(line)
+    return F.when(single, F.array(record)).otherwise(
+        F.regexp_extract_all(piece, F.lit(_NEXT_RECORD), 1)
+    )

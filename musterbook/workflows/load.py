@@ -20,7 +20,7 @@ from musterbook.operators.frames import materialized, union_all
 from musterbook.operators.skew import salted_join
 from musterbook.plans.history import replacement_effects
 from musterbook.session import run_together
-from musterbook.sources.csv_records import bad_records, good_rows
+from musterbook.sources.csv_records import bad_records, good_rows, typed_rows
 from musterbook.sources.marks import LOAD
 from musterbook.sources.schema import chosen_objects, object_schema
 from musterbook.sources.tables import Table
@@ -85,7 +85,7 @@ def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) ->
 
     good = sorted((day for day, (_, bad) in counts.items() if not bad), reverse=True)
     if good and good[0] not in marked:
-        table.replace(good_rows(records.where(F.col("upload_date") == good[0]), schema))
+        table.replace(typed_rows(records.where(F.col("upload_date") == good[0]), schema))
     for day in good:
         _mark_loaded(workspace, object_name, day, counts[day][0])
 

@@ -41,9 +41,9 @@ def test_a_corrected_old_upload_does_not_undo_a_newer_one(spark, workspace):
 
 def test_a_stopped_load_keeps_the_old_rows_and_leaves_no_mark(spark, workspace, monkeypatch):
     load.load_uploads(workspace, JOBS, records(spark, {MON: ["1,a"]}))
-    parse, upload = load.good_rows, records(spark, {TUE: ["2,b"]})
+    parse, upload = load.typed_rows, records(spark, {TUE: ["2,b"]})
     with monkeypatch.context() as patch, pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        patch.setattr(load, "good_rows", lambda *arguments: failing(parse(*arguments)))
+        patch.setattr(load, "typed_rows", lambda *arguments: failing(parse(*arguments)))
         load.load_uploads(workspace, JOBS, upload)
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
     assert not workspace.marks.has(TUE, LOAD, JOBS)
