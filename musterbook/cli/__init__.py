@@ -26,8 +26,11 @@ log = logging.getLogger(__name__)
 _COMMANDS = {
     "run": (commands.run_all, ["--inbox", "--year", "--strict"]),
     "load": (commands.load_uploads, ["--inbox", "--object", "--mode"]),
+    "rejects": (commands.list_rejects, ["--inbox", "--object"]),
+    "append": (commands.append_hires, ["--path", "--year"]),
     "transform": (commands.build_reports, ["--tag", "--full-refresh", "--year", "--strict"]),
     "backup": (commands.back_up, ["--object"]),
+    "backup-table": (commands.back_up_table, ["--table"]),
     "restore": (commands.restore_tables, ["--object", "--snapshot-date", "--replace"]),
     "restore-lost": (commands.restore_lost, ["--object"]),
     "recover": (commands.recover, ["--snapshot-date", "--year"]),
@@ -35,9 +38,17 @@ _COMMANDS = {
     "dedupe": (commands.remove_repeats, ["--object"]),
     "repair-dates": (commands.repair_dates, []),
     "backfill": (commands.backfill, ["--only-year"]),
+    "base-hires": (commands.build_base_hires, []),
+    "history": (commands.update_history, []),
+    "summarize": (commands.summarize, []),
+    "train": (commands.train, ["--test-from"]),
+    "suggest": (commands.suggest, []),
     "stream": (commands.stream, ["--job", "--every", "--year"]),
     "query": (commands.query, ["--name", "--set", "--data", "--table"]),
     "export": (commands.export_table, ["--table"]),
+    "publish": (commands.publish_report, []),
+    "import": (commands.import_table, ["--path", "--table", "--crlf"]),
+    "compact": (commands.compact_table, ["--table"]),
     "pending": (commands.show_pending, []),
     "unused": (commands.show_unused, []),
 }
@@ -58,6 +69,8 @@ _OPTIONS = {
         "default": "strict",
         "help": "strict refuses an upload for one bad record; the others set bad records aside",
     },
+    "--path": {"required": True, "help": "a CSV file, or a folder of them"},
+    "--crlf": {"action": "store_true", "help": "lines end in CRLF instead of LF"},
     "--tag": {"default": ALL_MODELS, "help": "only the models with this tag"},
     "--full-refresh": {"action": "store_true", "help": "rebuild even if no source has changed"},
     "--year": {"type": int, "default": REPORT_YEAR, "help": "the year that the reports cover"},
@@ -65,6 +78,11 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "stop if a reported hire date is malformed"},
     "--snapshot-date": {"type": date.fromisoformat, "help": "default: the run date"},
     "--replace": {"action": "store_true", "help": "replace the rows instead of appending"},
+    "--test-from": {
+        "required": True,
+        "type": date.fromisoformat,
+        "help": "learn from the hires before this date, and test on the later ones",
+    },
     "--job": {"required": True, "choices": STREAM_JOBS, "help": "keeps the table live.<job>"},
     "--every": {"help": "keep running, with a batch every '5 minutes' or the like"},
     "--name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "see below"},

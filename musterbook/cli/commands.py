@@ -7,22 +7,27 @@ from argparse import Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from musterbook.plans.estimates import employee_estimates, snapshot_overlaps
 from musterbook.plans.runs import unfinished_tasks, with_run_start
 from musterbook.queries import Query, all_queries
-from musterbook.sources.csv_records import read_inbox
+from musterbook.sources.csv_records import bad_records, read_records, typed_rows
 from musterbook.sources.dataset import LiveData
-from musterbook.sources.marks import LOAD
-from musterbook.sources.schema import chosen_objects
+from musterbook.sources.schema import HIRES, chosen_objects, object_schema
+from musterbook.sources.uploads import Inbox
 from musterbook.sources.workspace import Workspace
+from musterbook.storage import Location
 from musterbook.streaming.jobs import keep_current
 from musterbook.workflows import (
     backup,
     cleanup,
     end_to_end,
-    export,
+    exchange,
+    history,
+    lenient_load,
     load,
     refresh,
     restore,
+    summaries,
     transform,
 )
 
@@ -44,7 +49,7 @@ class Failed(Exception):
 
 def run_all(workspace: Workspace, options: Namespace) -> None:
     """Load, transform and back up, leaving out what is already done for the run date."""
-    uploads = _unloaded(workspace, options)
+    uploads = _inbox(workspace, options)
     outcomes = end_to_end.load_build_back_up(
         workspace, uploads, options.run_date, year=options.year, strict=options.strict
     )
@@ -53,11 +58,28 @@ def run_all(workspace: Workspace, options: Namespace) -> None:
 
 def load_uploads(workspace: Workspace, options: Namespace) -> None:
     """Load CSV uploads into the landing tables."""
-    uploads = _unloaded(workspace, options)
+    uploads = _inbox(workspace, options)
     if options.mode == "strict":
         _require_loaded(load.load_objects(workspace, uploads, options.object))
     else:
-        load.load_leniently(workspace, uploads, options.object, merge=options.mode == "upsert")
+        merge = options.mode == "upsert"
+        lenient_load.load_leniently(workspace, uploads, options.object, merge=merge)
+
+
+def list_rejects(workspace: Workspace, options: Namespace) -> None:
+    """Store the records that would fail a load, with file and reason, and load nothing."""
+    rejects = load.list_rejects(workspace, _inbox(workspace, options), options.object)
+    log.info("%d bad records are in %s", rejects.count(), load.REJECTS_TABLE)
+
+
+def append_hires(workspace: Workspace, options: Namespace) -> None:
+    """Append a CSV of further hires, once per path, and add them to the quarterly report."""
+    path, schema = str(Location(workspace.spark, options.path)), object_schema(HIRES)
+    records = read_records(workspace.spark, path, options.run_date)
+    if bad := bad_records(records, schema).first():
+        raise Failed(f"refused {path}: {bad.file_name} has a record with {bad.reason}")
+    changed = refresh.append_and_refresh(workspace, typed_rows(records, schema), path, options.year)
+    log.info("%d groups of the quarterly report changed", changed.count())
 
 
 def build_reports(workspace: Workspace, options: Namespace) -> None:
@@ -78,6 +100,11 @@ def back_up(workspace: Workspace, options: Namespace) -> None:
     backup.back_up_objects(workspace, options.run_date, options.object)
 
 
+def back_up_table(workspace: Workspace, options: Namespace) -> None:
+    """Back up any one table, such as a report, replacing its snapshot of the run date."""
+    print(backup.back_up_table(workspace, options.table, options.run_date))
+
+
 def restore_tables(workspace: Workspace, options: Namespace) -> None:
     """Restore the landing tables from their snapshots."""
     outcomes = restore.restore_objects(
@@ -128,6 +155,37 @@ def backfill(workspace: Workspace, options: Namespace) -> None:
     refresh.rebuild_yearly_report(workspace, options.only_year)
 
 
+def build_base_hires(workspace: Workspace, _: Namespace) -> None:
+    """Build the table of cleaned, named hires, laid out for reads by department and job."""
+    refresh.rebuild_base_hires(workspace)
+
+
+def update_history(workspace: Workspace, _: Namespace) -> None:
+    """Fold the hire backups that the history table does not hold yet into it."""
+    data = LiveData(workspace)
+    history.update_history(workspace, data.snapshots(HIRES), data.snapshot_dates(HIRES))
+
+
+def summarize(workspace: Workspace, _: Namespace) -> None:
+    """Store sketches of the hires and of new backups, and show estimates from them."""
+    data = LiveData(workspace)
+    employees = summaries.store_employee_sketches(workspace, data.hires)
+    employee_estimates(employees).where("department_id IS NULL").orderBy("hire_year").show()
+    snapshots = summaries.store_snapshot_sketches(workspace, data.snapshots(HIRES))
+    snapshot_overlaps(snapshots).orderBy("overlap", ascending=False).show()
+
+
+def train(workspace: Workspace, options: Namespace) -> None:
+    """Fit and save the model that suggests departments, and report its held-out accuracy."""
+    summaries.train_department_model(workspace, LiveData(workspace).hires, options.test_from)
+
+
+def suggest(workspace: Workspace, _: Namespace) -> None:
+    """Suggest a department for each hire that lacks one, with the saved model."""
+    rows = summaries.suggest_missing_departments(workspace, LiveData(workspace).hires)
+    log.info("%d suggestions are in %s", rows.count(), summaries.SUGGESTIONS_TABLE)
+
+
 def stream(workspace: Workspace, options: Namespace) -> None:
     """Bring a table up to date with the files in the workspace's arrivals folder."""
     keep_current(workspace, LiveData(workspace), options.job, options.year, options.every)
@@ -143,7 +201,25 @@ def query(workspace: Workspace, options: Namespace) -> None:
 
 def export_table(workspace: Workspace, options: Namespace) -> None:
     """Export a table as CSV files with a header."""
-    print(export.export_rows(workspace, options.table, workspace.table(options.table).read()))
+    print(exchange.export_rows(workspace, options.table, workspace.table(options.table).read()))
+
+
+def publish_report(workspace: Workspace, _: Namespace) -> None:
+    """Export the quarterly report as CSV, in order and with numbered lines."""
+    report = workspace.table(transform.QUARTERLY_REPORT.table_name).read()
+    exchange.export_numbered_report(workspace, exchange.REPORT_EXPORT, report)
+    print(workspace.export_folder(exchange.REPORT_EXPORT))
+
+
+def import_table(workspace: Workspace, options: Namespace) -> None:
+    """Replace a table with CSV files that have a header, inferring the types."""
+    line_end = "\r\n" if options.crlf else "\n"
+    exchange.import_rows(workspace, options.table, options.path, line_end).printSchema()
+
+
+def compact_table(workspace: Workspace, options: Namespace) -> None:
+    """Merge the many small folders that appends or a stream have left in a table."""
+    workspace.table(options.table).compact()
 
 
 def show_pending(workspace: Workspace, _: Namespace) -> None:
@@ -163,15 +239,9 @@ def _snapshot_date(options: Namespace) -> date:
     return options.snapshot_date or options.run_date
 
 
-def _unloaded(workspace: Workspace, options: Namespace) -> load.Uploads:
-    """The inbox without the uploads that are marked done."""
-    inbox = options.inbox or str(workspace.inbox)
-
-    def records(name: str):
-        done = workspace.marks.notes(LOAD, name)
-        return read_inbox(workspace.spark, inbox, name, options.run_date, skip=done)
-
-    return records
+def _inbox(workspace: Workspace, options: Namespace) -> Inbox:
+    folder = Location(workspace.spark, options.inbox) if options.inbox else workspace.inbox
+    return Inbox(folder, options.run_date)
 
 
 def _parameters(chosen: Query, settings: Sequence[str]) -> dict[str, object]:

@@ -1,6 +1,7 @@
 """Small helpers for making and combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -30,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The different values of a date column, in order. They are few at any table size."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

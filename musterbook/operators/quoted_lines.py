@@ -1,12 +1,18 @@
 """Rejoining the lines of CSV records that hold line breaks, in files read by many tasks.
 
 Such a record starts on a line with an odd number of quotes and ends on the next line like that.
-So these lines cut a file into *stretches*, each of which either could be one record or could not.
+So these *odd* lines cut a file into *stretches*, each of which could be one record or could not::
+
+    1,"Ana        odd: starts stretch 1, which could be a record
+    Bel",x        odd: ends stretch 1 and starts stretch 2 ...
+    2,"Bo",y           ... which could not, as this line cannot stand inside quotes
+
 Neighbouring stretches share a line and cannot both be records: in a run of stretches that could
 be, every other one is. This finds the records that reading the file from its start would find.
 
-No record crosses a stretch that could not be one. So a task settles all lines between the first
-and the last such stretch of its block by itself, and only the lines outside them are shuffled.
+No record crosses a stretch that could not be one. So a task *settles* all lines between the first
+and the last such stretch of its block by itself. Only the few lines at the block's *edges*, whose
+meaning depends on the neighbouring blocks, are shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -31,14 +37,12 @@ def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str], max_bytes: int
 
     ``lines`` comes straight from a text scan, with the start of each line's file ``block``.
     Returns the file keys, ``position`` and ``value``; positions rise by at least one per line. The
-    lines of a record of more than ``max_bytes`` stay apart.
+    lines of a record of more than ``max_bytes`` stay apart, and so are bad records to a load.
     """
     columns = lines.select(*file_keys, "block", "value", F.col("block").alias("position")).schema
     flagged = _with_quote_flags(lines)
-    settled, edges = (
-        flagged.mapInArrow(_block_cutter(file_keys, max_bytes, keep_edges), columns)
-        for keep_edges in (False, True)
-    )
+    settled = flagged.mapInArrow(_block_reader(file_keys, max_bytes, edges=False), columns)
+    edges = flagged.mapInArrow(_block_reader(file_keys, max_bytes, edges=True), columns)
     pieces = settled.drop("block").unionByName(_joined(materialized(edges), file_keys, max_bytes))
     return pieces.withColumn("value", F.concat("value", F.lit("\n")))
 
@@ -54,49 +58,57 @@ def _with_quote_flags(lines: DataFrame) -> DataFrame:
     )
 
 
-def _block_cutter(file_keys: Sequence[str], max_bytes: int, keep_edges: bool) -> Callable:
-    """The per-task step, as a closure so that executors need not have this package installed.
+def _block_reader(file_keys: Sequence[str], max_bytes: int, edges: bool) -> Callable:
+    """The per-task step that gives either the edge lines or the settled pieces of each block.
 
-    It gives either a block's settled lines, those of possible records joined, or the lines at its
-    edges, with one null line standing in for the settled ones between them.
+    A task holds one file split in memory. The step is a closure so that executors need not have
+    this package installed.
     """
-    keys = [*file_keys, "block"]
-
-    def cut(block: pa.Table) -> pa.Table:
-        odd, is_open, closes = (block[name].to_numpy() for name in ("odd", "open", "closes"))
-        texts = block["value"].combine_chunks()
-        stretch, size = np.cumsum(odd), pc.binary_length(texts).to_numpy()
-        possible = (
-            (np.bincount(stretch, ~is_open) == 0)
-            & np.append(closes[odd], True)
-            & (np.bincount(stretch, size) + np.append(size[odd], 0) <= max_bytes)
-        )
-        ends, breaks = np.r_[-1, np.flatnonzero(odd), len(odd)], np.flatnonzero(~possible)
-        start, stop = (ends[breaks[0]] + 1, ends[breaks[-1] + 1]) if breaks.size else (0, 0)
-
-        number = np.arange(len(odd))
-        settled = (start <= number) & (number < stop)
-        if keep_edges:
-            kept = np.flatnonzero(~settled | (number == start))
-            values = texts.take(pa.array(kept, mask=settled[kept]))
+
+    def possible_stretches(block: pa.Table, odd: np.ndarray) -> np.ndarray:
+        """Whether each stretch could be a record, as far as this block shows."""
+        stretch, size = np.cumsum(odd), pc.binary_length(block["value"]).to_numpy()
+        stays_open = np.bincount(stretch, ~block["open"].to_numpy()) == 0
+        gets_closed = np.append(block["closes"].to_numpy()[odd], True)
+        fits = np.bincount(stretch, size) + np.append(size[odd], 0) <= max_bytes
+        return stays_open & gets_closed & fits
+
+    def settled_lines(odd: np.ndarray, possible: np.ndarray) -> range:
+        """The lines from inside the first impossible stretch to inside the last."""
+        borders, impossible = np.r_[-1, np.flatnonzero(odd), len(odd)], np.flatnonzero(~possible)
+        if not impossible.size:
+            return range(0)
+        return range(borders[impossible[0]] + 1, borders[impossible[-1] + 1])
+
+    def read_block(block: pa.Table) -> pa.Table:
+        odd, texts = block["odd"].to_numpy(), block["value"].combine_chunks()
+        possible = possible_stretches(block, odd)
+        inner, number = settled_lines(odd, possible), np.arange(len(block))
+        settled = (inner.start <= number) & (number < inner.stop)
+        if edges:
+            # One null line stands in for all the settled ones, so that no record spans them.
+            firsts = np.flatnonzero(~settled | (number == inner.start))
+            values = texts.take(pa.array(firsts, mask=settled[firsts]))
         else:
-            kept = np.flatnonzero(settled & ~possible[stretch - odd])
-            values = pc.binary_join(pa.ListArray.from_arrays(np.append(kept, stop), texts), "\n")
+            # A line starts a piece unless it continues or ends a possible stretch.
+            firsts = np.flatnonzero(settled & ~possible[np.cumsum(odd) - odd])
+            pieces = pa.ListArray.from_arrays(np.append(firsts, inner.stop), texts)
+            values = pc.binary_join(pieces, "\n")
         # A block's first line starts after its first byte, except at the start of the file.
         first_byte = block["block"][0].as_py()
-        position = pa.array(kept + first_byte + (first_byte > 0))
-        rows = block.select(keys).take(kept)
+        position = pa.array(firsts + first_byte + (first_byte > 0))
+        rows = block.select([*file_keys, "block"]).take(firsts)
         return rows.append_column("value", values).append_column("position", position)
 
-    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             lines = pa.Table.from_batches(batches)
-            labels = [lines[key].to_numpy() for key in keys]
+            labels = [lines[key].to_numpy() for key in (*file_keys, "block")]
             changes = np.flatnonzero(np.any([each[1:] != each[:-1] for each in labels], axis=0))
             for first, after in pairwise([0, *(changes + 1), len(lines)]):
-                yield from cut(lines[first:after]).to_batches(len(batches[0]))
+                yield from read_block(lines[first:after]).to_batches(len(batches[0]))
 
-    return cut_blocks
+    return read_blocks
 
 
 def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
@@ -105,6 +117,7 @@ def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataF
     lines = running_totals(_with_quote_flags(lines), file_keys, "block", ["position"], counts)
     lines = materialized(lines)
 
+    # A record is the odd and the other lines of its stretch, and the odd line of the next.
     record, yes, no = F.col("record"), F.lit(True), F.lit(False)
     its_lines = F.stack(F.lit(3), record, yes, record, no, record + 1, yes).alias("stretch", "odd")
     members = materialized(_records(lines, file_keys, max_bytes).select("*", its_lines))

@@ -1,15 +1,16 @@
 """Summaries of fixed size that stand in for the hires table, and a repeatable sample of it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterbook.functions.calendar import Calendar
 from musterbook.functions.grouping import total_level
 from musterbook.functions.timestamps import epoch_seconds, from_epoch_seconds
-from musterbook.operators.frames import join_nulls_equal, materialized
+from musterbook.operators.frames import dates_in
 from musterbook.plans.entries import complete_hires
-from musterbook.plans.history import Calendar
 from musterbook.session import shuffle_partitions
 from musterbook.sources.schema import HIRE_COLUMNS
 
@@ -46,7 +47,7 @@ def snapshot_sketches(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_overlaps(sketches: DataFrame) -> DataFrame:
     """For any two snapshots, the rows in both as a share of the rows in either."""
-    calendar = Calendar(sketches)
+    calendar = Calendar(dates_in(sketches, "snapshot_date"))
     first_later, last = calendar.position(F.col("date_a")) + 1, len(calendar.dates) - 1
     pairs = (
         sketches.toDF("date_a", "a")
@@ -99,29 +100,28 @@ def department_sample(hires: DataFrame, one_in: int = 50, seed_text: str = "audi
     """One in so many employees of each department, rounded up: those with the smallest tickets.
 
     A ticket is the SHA-256 of the seed text and the id, so anyone can redo the draw. Tickets are
-    spread evenly, which lets them be counted in equal ranges; only the few ranges that the sample
-    reaches are sorted, each in its own task.
+    spread evenly, so their first digits divide them into equal ranges. All ranges are counted, but
+    only the few that the sample reaches are sorted, each by itself.
     """
-    ranges = one_in * shuffle_partitions(hires.sparkSession)
+    digits = round(math.log(one_in * shuffle_partitions(hires.sparkSession), 16))
     ticket = F.sha2(F.concat(F.lit(seed_text), F.col("id").cast("string")), 256)
-    leading_bits = F.conv(F.col("ticket").substr(1, 8), 16, 10).cast("bigint")
-    ticket_range = F.shiftright(leading_bits * ranges, 32)
-    members = hires.select("department_id", "id").distinct().withColumn("ticket", ticket)
-    members = members.withColumn("range", ticket_range)
+    cell = F.struct("department_id", ticket.substr(1, digits).alias("range"))
+    # Counting and drawing both read this one shuffle, so all tickets are computed only once.
+    members = hires.select("department_id", "id").distinct().select(cell.alias("cell"), "id")
+    members = members.repartition("cell")
 
-    cell = ["department_id", "range"]
-    department = Window.partitionBy("department_id")
+    department = Window.partitionBy("cell.department_id")
     wanted = F.ceil(F.col("population") / one_in)
-    reached = materialized(
-        members.groupBy(*cell)
-        .count()
-        .withColumn("population", F.sum("count").over(department))
-        .withColumn("before", F.sum("count").over(department.orderBy("range")) - F.col("count"))
+    reached = (
+        members.groupBy("cell")
+        .agg(F.count("id").alias("ids"))
+        .withColumn("population", F.sum("ids").over(department))
+        .withColumn("before", F.sum("ids").over(department.orderBy("cell.range")) - F.col("ids"))
         .where(F.col("before") < wanted)
     )
-    draw_no = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("ticket"))
+    draw_no = F.col("before") + F.row_number().over(Window.partitionBy("cell").orderBy(ticket))
     return (
-        join_nulls_equal(members, reached, cell)
-        .select("department_id", "id", draw_no.alias("draw_no"), "population")
+        members.join(reached, "cell")
+        .select("cell.department_id", "id", draw_no.alias("draw_no"), "population")
         .where(F.col("draw_no") <= wanted)
     )

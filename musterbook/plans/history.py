@@ -1,7 +1,7 @@
 """What successive snapshots say about how the hires table has changed.
 
-Snapshots are told apart by ``snapshot_date``, so there is at most one a day. The list of dates is
-therefore small at any table size, and so is anything that holds one value per date.
+Snapshots are told apart by ``snapshot_date``, and ``dates`` lists its values. There is at most one
+a day, so anything that holds one value per date is small at any table size.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterbook.functions.calendar import Calendar
 from musterbook.functions.grouping import only_value
-from musterbook.operators.frames import materialized
+from musterbook.operators.frames import dates_in, materialized
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import (
     JOB_ENTRY,
@@ -25,39 +26,15 @@ from musterbook.plans.reports import GROUP, QUARTERS, count_by_quarter
 from musterbook.sources.schema import HIRE_COLUMNS
 
 
-class Calendar:
-    """The dates on which snapshots were taken, for use in expressions. Positions count from 0."""
-
-    def __init__(self, snapshots: DataFrame):
-        rows = snapshots.select("snapshot_date").distinct().collect()
-        self.dates: list[date] = sorted(row.snapshot_date for row in rows)
-        listed = ", ".join(f"'{day.isoformat()}'" for day in self.dates)
-        self._array = F.expr(f"CAST(array({listed}) AS array<date>)")
-
-    def position(self, day: Column) -> Column:
-        return (F.array_position(self._array, day) - 1).cast("int")
-
-    def date_at(self, position: Column) -> Column:
-        """The date at a position, or null beyond either end."""
-        return F.get(self._array, position)
-
-    def count_before(self, day: Column) -> Column:
-        """How many snapshots were taken before a day."""
-        return F.size(F.filter(self._array, lambda taken: taken < day))
-
-    def latest_until(self, day: Column) -> Column:
-        """The date of the last snapshot taken on or before a day, or null."""
-        return self.date_at(self.count_before(F.date_add(day, 1)) - 1)
-
-
 def compare_with_live(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per snapshot, the rows it shares with the live table and those only one of them holds."""
-    row = F.struct(*live.columns).alias("row")
-    live_copies = live.groupBy(row).agg(F.count("*").alias("live"))
-    kept_copies = snapshots.groupBy(row, "snapshot_date").agg(F.count("*").alias("kept"))
+    # A struct makes nulls equal in the join, and the id before it makes the rows quick to sort.
+    row = [F.col("id"), F.struct(*live.drop("id").columns).alias("rest")]
+    live_copies = live.groupBy(*row).agg(F.count("*").alias("live"))
+    kept_copies = snapshots.groupBy(*row, "snapshot_date").agg(F.count("*").alias("kept"))
     shared = F.least("kept", F.coalesce("live", F.lit(0)))
     totals = (
-        kept_copies.join(live_copies, "row", "left")
+        kept_copies.join(live_copies, ["id", "rest"], "left")
         .groupBy("snapshot_date")
         .agg(F.sum(shared).alias("matching_rows"), F.sum("kept").alias("kept"))
     )
@@ -70,31 +47,33 @@ def compare_with_live(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     return compared.withColumn("identical", F.col("only_live") + F.col("only_snapshot") == 0)
 
 
-def validity_periods(snapshots: DataFrame) -> DataFrame:
+def validity_periods(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each different row with every unbroken run of snapshots that holds it.
 
     ``valid_to`` is the first snapshot date after the run, or null while the row is still there.
     """
-    calendar, held, start = Calendar(snapshots), F.col("held"), F.col("start")
-    following = F.transform(held, lambda position: position + 1)
-    runs = F.arrays_zip(
-        F.sort_array(F.array_except(held, following)).alias("start"),
-        F.sort_array(F.array_except(following, held)).alias("stop"),
-    )
-    return (
-        _held(snapshots, HIRE_COLUMNS, calendar)
-        .select(*HIRE_COLUMNS, F.inline(runs))
-        .select(
-            *HIRE_COLUMNS,
-            calendar.date_at(start).alias("valid_from"),
-            calendar.date_at(F.col("stop")).alias("valid_to"),
-        )
-    )
+    return _periods(snapshots.withColumn("valid_from", F.lit(None).cast("date")), Calendar(dates))
 
 
-def change_feed(snapshots: DataFrame) -> DataFrame:
+def continued_periods(
+    open_periods: DataFrame, through: date, snapshots: DataFrame, dates: Sequence[date]
+) -> DataFrame:
+    """Like ``validity_periods`` for later snapshots, carrying on the periods open on a date."""
+    last_known = F.lit(through.isoformat()).cast("date")
+    carried = open_periods.drop("valid_to").withColumn("snapshot_date", last_known)
+    rows = carried.unionByName(snapshots, allowMissingColumns=True)
+    return _periods(rows, Calendar([through, *dates]))
+
+
+def rows_as_of(periods: DataFrame, day: date) -> DataFrame:
+    """The different rows of the last snapshot on or before a day, from the periods alone."""
+    ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= day)
+    return periods.where((F.col("valid_from") <= day) & ~ended).select(*HIRE_COLUMNS)
+
+
+def change_feed(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The ids whose set of different rows was added, removed or changed by each snapshot."""
-    calendar, held, step = Calendar(snapshots), F.col("held"), F.col("step")
+    calendar, held, step = Calendar(dates), F.col("held"), F.col("step")
     before, after = F.array_contains(held, step - 1), F.array_contains(held, step)
     states = (
         _held(snapshots, HIRE_COLUMNS, calendar)
@@ -121,9 +100,9 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(snapshots: DataFrame) -> DataFrame:
+def late_arrivals(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The ids that first appear only after a snapshot taken on or after their hire day."""
-    calendar, first_seen, hire_day = Calendar(snapshots), F.col("first_seen"), F.col("hire_day")
+    calendar, first_seen, hire_day = Calendar(dates), F.col("first_seen"), F.col("hire_day")
     sighting = F.struct(
         F.col("snapshot_date").alias("first_seen"),
         F.col("hire_date").isNull().alias("undated"),
@@ -141,9 +120,9 @@ def late_arrivals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def transfers(snapshots: DataFrame) -> DataFrame:
+def transfers(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """How many ids had one department in a snapshot and one other department in the next."""
-    calendar = Calendar(snapshots)
+    calendar = Calendar(dates)
     position = calendar.position(F.col("snapshot_date"))
     over_time = Window.partitionBy("id").orderBy("snapshot_date")
     previous = F.when(
@@ -159,13 +138,13 @@ def transfers(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def headcount_movements(snapshots: DataFrame) -> DataFrame:
+def headcount_movements(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """How each department got from its ``opening`` to its ``closing`` ids between two snapshots.
 
     An id that is new to a department has ``joined`` if the earlier snapshot lacks it altogether,
     and has ``moved_in`` otherwise; ``departed`` and ``moved_out`` are the reverse.
     """
-    calendar, held, step = Calendar(snapshots), F.col("held"), F.col("step")
+    calendar, held, step = Calendar(dates), F.col("held"), F.col("step")
     # An id has one row per department here, however many rows the snapshots hold for it.
     anywhere = F.flatten(F.collect_set(held).over(Window.partitionBy("id")))
     was, now = F.array_contains(held, step - 1), F.array_contains(held, step)
@@ -199,8 +178,8 @@ def quarterly_report_as_of_snapshots(
 ) -> DataFrame:
     """The quarterly report of each hire snapshot, named by the lookup snapshots then in force."""
     in_force = {
-        "departments_of": Calendar(departments).latest_until(F.col("snapshot_date")),
-        "jobs_of": Calendar(jobs).latest_until(F.col("snapshot_date")),
+        name: Calendar(dates_in(lookup, "snapshot_date")).latest_until(F.col("snapshot_date"))
+        for name, lookup in {"departments_of": departments, "jobs_of": jobs}.items()
     }
     departments = departments.withColumnRenamed("snapshot_date", "departments_of")
     jobs = jobs.withColumnRenamed("snapshot_date", "jobs_of")
@@ -209,11 +188,12 @@ def quarterly_report_as_of_snapshots(
     return count_by_quarter(rows.select("snapshot_date", *JOB_ENTRY).distinct(), "snapshot_date")
 
 
-def restatements(reports: DataFrame, calendar: Calendar, year: int = REPORT_YEAR) -> DataFrame:
+def restatements(reports: DataFrame, dates: Sequence[date], year: int = REPORT_YEAR) -> DataFrame:
     """Where a quarter's count changed between two snapshots that were both taken after its end.
 
     ``reports`` is the result of ``quarterly_report_as_of_snapshots``.
     """
+    calendar = Calendar(dates)
     counts = reports.select(
         calendar.position(F.col("snapshot_date")).alias("position"),
         *GROUP,
@@ -262,10 +242,32 @@ def replacement_effects(live: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _held(snapshots: DataFrame, columns: Sequence[str], calendar: Calendar) -> DataFrame:
+def _held(
+    snapshots: DataFrame, columns: Sequence[str], calendar: Calendar, *aggregates: Column
+) -> DataFrame:
     """Each different value of the columns, with the positions of the snapshots that ``held`` it."""
     position = calendar.position(F.col("snapshot_date"))
-    return snapshots.groupBy(*columns).agg(F.collect_set(position).alias("held"))
+    return snapshots.groupBy(*columns).agg(F.collect_set(position).alias("held"), *aggregates)
+
+
+def _periods(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """The runs of each row. One of the first snapshot may bring an earlier ``valid_from``."""
+    held, start = F.col("held"), F.col("start")
+    following = F.transform(held, lambda position: position + 1)
+    runs = F.arrays_zip(
+        F.sort_array(F.array_except(held, following)).alias("start"),
+        F.sort_array(F.array_except(following, held)).alias("stop"),
+    )
+    brought = F.when(start == 0, F.col("since"))
+    return (
+        _held(rows, HIRE_COLUMNS, calendar, F.min("valid_from").alias("since"))
+        .select(*HIRE_COLUMNS, "since", F.inline(runs))
+        .select(
+            *HIRE_COLUMNS,
+            F.coalesce(brought, calendar.date_at(start)).alias("valid_from"),
+            calendar.date_at(F.col("stop")).alias("valid_to"),
+        )
+    )
 
 
 def _at_each_step(rows: DataFrame, calendar: Calendar) -> DataFrame:

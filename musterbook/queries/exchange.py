@@ -11,13 +11,13 @@ from musterbook.queries import sql_parts as sql
 from musterbook.sources.csv_tables import read_csv
 from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import HIRES, object_schema
-from musterbook.workflows import export
+from musterbook.workflows.exchange import REPORT_EXPORT, export_numbered_report, export_rows
 
 
 def export_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hires as CSV with a header, and return the files as read back."""
     data = open_dataset(spark, data_dir)
-    folder = export.export_rows(data.trial_workspace(), HIRES, data.hires)
+    folder = export_rows(data.trial_workspace(), HIRES, data.hires)
     return read_csv(spark, folder, schema=object_schema(HIRES))
 
 
@@ -30,7 +30,7 @@ def sorted_report_export(spark: SparkSession, data_dir: str, year: int = REPORT_
     """Export the quarterly report as CSV, in order and with numbered lines; return the lines."""
     data = open_dataset(spark, data_dir)
     report = hires_by_quarter(data.hires, data.departments, data.jobs, year)
-    return export.export_numbered_report(data.trial_workspace(), "new_hires_qtr", report)
+    return export_numbered_report(data.trial_workspace(), REPORT_EXPORT, report)
 
 
 SORTED_REPORT_EXPORT_SQL = f"""

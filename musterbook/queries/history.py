@@ -1,5 +1,7 @@
 """Queries over the kept snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from musterbook.operators.frames import union_all
 from musterbook.plans import history
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import sql_parts as sql
-from musterbook.sources.dataset import open_dataset
+from musterbook.sources.dataset import Dataset, open_dataset
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS, OBJECTS
+from musterbook.workflows.history import update_history
+
 
-HIRE_HISTORY_TABLE = "rdz.rdz_hire_history"
+def _hire_snapshots(data: Dataset) -> tuple[DataFrame, list[date]]:
+    return data.snapshots(HIRES), data.snapshot_dates(HIRES)
 
 
 def verify_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ SELECT *, only_live = 0 AND only_snapshot = 0 AS identical FROM compared"""
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees that each hire snapshot added, removed or changed."""
-    return history.change_feed(open_dataset(spark, data_dir).snapshots(HIRES))
+    return history.change_feed(*_hire_snapshots(open_dataset(spark, data_dir)))
 
 
 SNAPSHOT_CHANGES_SQL = f"""
@@ -67,8 +72,7 @@ WHERE previous_date IS NOT NULL AND state IS DISTINCT FROM old"""
 def hire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of a hire row with the period in which it was valid."""
     data = open_dataset(spark, data_dir)
-    table = data.trial_workspace().table(HIRE_HISTORY_TABLE)
-    return table.replace(history.validity_periods(data.snapshots(HIRES)))
+    return update_history(data.trial_workspace(), *_hire_snapshots(data))
 
 
 HIRE_HISTORY_SQL = f"""
@@ -82,6 +86,20 @@ SELECT id, name, datetime, department_id, job_id,
 FROM runs GROUP BY id, name, datetime, department_id, job_id, run"""
 
 
+def hire_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the latest snapshot into the history of the others; return the periods it changes."""
+    data = open_dataset(spark, data_dir)
+    workspace, (snapshots, dates) = data.trial_workspace(), _hire_snapshots(data)
+    update_history(workspace, snapshots, dates[:-1])
+    periods, latest = update_history(workspace, snapshots, dates), dates[-1:]
+    return periods.where(F.col("valid_from").isin(latest) | F.col("valid_to").isin(latest))
+
+
+HIRE_HISTORY_UPDATE_SQL = f"""
+SELECT * FROM ({HIRE_HISTORY_SQL})
+WHERE (SELECT max(snapshot_date) FROM hire_snapshots) IN (valid_from, valid_to)"""
+
+
 def report_per_snapshot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The quarterly report as it stood at each backup, with the names of that time."""
     snapshots = map(open_dataset(spark, data_dir).snapshots, (HIRES, DEPARTMENTS, JOBS))
@@ -110,8 +128,8 @@ def report_restatements(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 
     Late hires, corrections and renamed lookups alter numbers that may already have been published.
     """
-    calendar = history.Calendar(open_dataset(spark, data_dir).snapshots(HIRES))
-    return history.restatements(report_per_snapshot(spark, data_dir, year), calendar, year)
+    dates = open_dataset(spark, data_dir).snapshot_dates(HIRES)
+    return history.restatements(report_per_snapshot(spark, data_dir, year), dates, year)
 
 
 REPORT_RESTATEMENTS_SQL = f"""
@@ -135,7 +153,7 @@ WHERE hires_before <> hires_after
 
 def late_reported_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees who reached the table only after a backup that should have held them."""
-    return history.late_arrivals(open_dataset(spark, data_dir).snapshots(HIRES))
+    return history.late_arrivals(*_hire_snapshots(open_dataset(spark, data_dir)))
 
 
 LATE_REPORTED_HIRES_SQL = f"""
@@ -150,7 +168,7 @@ FROM firsts JOIN dates ON snapshot_date >= hire_day AND snapshot_date < first_se
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many employees moved between departments from one snapshot to the next."""
-    return history.transfers(open_dataset(spark, data_dir).snapshots(HIRES))
+    return history.transfers(*_hire_snapshots(open_dataset(spark, data_dir)))
 
 
 DEPARTMENT_TRANSFERS_SQL = f"""
@@ -167,7 +185,7 @@ WHERE a.department_id <> b.department_id GROUP BY ALL"""
 
 def headcount_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's headcount at every backup, explained by who joined, moved and left."""
-    return history.headcount_movements(open_dataset(spark, data_dir).snapshots(HIRES))
+    return history.headcount_movements(*_hire_snapshots(open_dataset(spark, data_dir)))
 
 
 HEADCOUNT_FLOW_SQL = f"""

@@ -10,7 +10,7 @@ from musterbook.queries import sql_parts as sql
 from musterbook.session import run_together
 from musterbook.sources.dataset import open_dataset
 from musterbook.sources.schema import HIRES, OBJECTS
-from musterbook.workflows import load
+from musterbook.workflows import lenient_load, load
 from musterbook.workflows.end_to_end import load_build_back_up
 from musterbook.workflows.transform import QUARTERLY_REPORT
 
@@ -43,11 +43,8 @@ FROM judged WHERE reason IS NOT NULL"""
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: how many ids each object's latest upload would add, drop and change."""
     data = open_dataset(spark, data_dir)
-
-    def preview(name: str) -> DataFrame:
-        return load.preview_load(data.landing(name), name, data.uploads(name))
-
-    return union_all(run_together(spark, [partial(preview, name) for name in OBJECTS]))
+    steps = [partial(load.preview_load, data.landing(name), data.uploads, name) for name in OBJECTS]
+    return union_all(run_together(spark, steps))
 
 
 UPLOAD_PREVIEW_SQL = f"""
@@ -71,7 +68,8 @@ FROM latest LEFT JOIN states USING (object_name) GROUP BY ALL"""
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of the latest hire upload, and set its bad ones aside."""
     data = open_dataset(spark, data_dir)
-    return load.load_good_records(data.trial_workspace(), HIRES, data.uploads(HIRES))
+    latest = data.uploads.records(HIRES, data.uploads.dates(HIRES)[-1:])
+    return lenient_load.load_good_records(data.trial_workspace(), HIRES, latest)
 
 
 LOAD_WITH_QUARANTINE_SQL = f"""
@@ -83,7 +81,8 @@ WHERE upload_date = (SELECT max(upload_date) FROM hire_uploads)"""
 def upsert_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all hire uploads into the landing table by id, and say what became of each row."""
     data = open_dataset(spark, data_dir)
-    return load.upsert_records(data.trial_workspace(HIRES), HIRES, data.uploads(HIRES))
+    records = data.uploads.records(HIRES)
+    return lenient_load.upsert_records(data.trial_workspace(HIRES), HIRES, records)
 
 
 UPSERT_UPLOADS_SQL = f"""

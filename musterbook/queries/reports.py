@@ -12,8 +12,6 @@ from musterbook.sources.dataset import Dataset, open_dataset
 from musterbook.sources.schema import HIRES, OBJECTS
 from musterbook.workflows import refresh, transform
 
-BASE_HIRES_TABLE = "rdz.rdz_base_hires"
-
 
 def _built(data: Dataset, model: transform.Model, year: int, strict: bool) -> DataFrame:
     workspace = data.trial_workspace(*model.sources)
@@ -78,10 +76,7 @@ LEFT JOIN jobs j ON j.id = h.job_id"""
 
 def base_hires_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned, named hires of all years, laid out for reads by department and job."""
-    data = open_dataset(spark, data_dir)
-    rows = entries.job_entries(entries.with_hire_date(data.hires), data.departments, data.jobs)
-    table = data.trial_workspace().table(BASE_HIRES_TABLE)
-    return table.replace(rows.withColumnRenamed("id", "employee_id"), cluster_by=reports.GROUP)
+    return refresh.rebuild_base_hires(open_dataset(spark, data_dir).trial_workspace(*OBJECTS))
 
 
 BASE_HIRES_CLUSTERED_SQL = f"""

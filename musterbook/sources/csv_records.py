@@ -30,46 +30,33 @@ CHUNK_BYTES = 16 * 2**20
 # The list of files is broadcast if its names are no longer than this in all.
 _BROADCAST_NAME_BYTES = 128 * 2**20
 
-_FILES = "*.{csv,CSV,txt}"
+CSV_FILES = "[^_.]*.{csv,CSV,txt}"
 
 # A well-quoted record, or else one line, so that broken quoting spoils nothing after it.
 _NEXT_RECORD = rf'(?!\z)((?>[^"\r\n]*)|{RECORD}|[^\n]*?)\r?(?:\n|\z)'
 
 
-def read_inbox(
-    spark: SparkSession, inbox: str, object_name: str, run_date: date, skip: Collection[date] = ()
-) -> DataFrame:
-    """The records of an object's uploads in an inbox folder, except those of the dates to skip.
-
-    ``<inbox>/<object>.csv`` is the upload of the run date. Without that file, uploads are read
-    from ``<inbox>/<object>/upload_date=YYYY-MM-DD/``.
-    """
-    for name in (f"{object_name}.csv", object_name):
-        path = Location(spark, inbox) / name
-        if path.exists():
-            return read_records(spark, str(path), run_date, skip)
-    raise FileNotFoundError(f"{inbox} holds no upload of {object_name}")
-
-
 def read_records(
     spark: SparkSession,
     path: str,
     upload_date: date,
-    skip: Collection[date] = (),
+    dates: Collection[date] | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The records of a CSV file, or of a folder's .csv and .txt files; lines end in LF or CRLF.
 
     Returns ``record_id``, which follows file names and then lines, ``upload_date``, ``file_name``
-    and ``record_text``. A folder named ``upload_date=...`` overrides the given date.
+    and ``record_text``. A folder named ``upload_date=...`` overrides the given date. With ``dates``,
+    the files of other dates are not opened.
     """
     size = F.col("_metadata.file_size")
 
     def scan(file_format: str, **options) -> DataFrame:
-        rows = spark.read.load(path, file_format, pathGlobFilter=_FILES, **options)
+        rows = spark.read.load(path, file_format, pathGlobFilter=CSV_FILES, **options)
         if "upload_date" not in rows.columns:
             rows = rows.withColumn("upload_date", F.lit(upload_date))
-        rows = rows.where(~F.col("upload_date").isin(list(skip)))
+        if dates is not None:
+            rows = rows.where(F.col("upload_date").isin(list(dates)))
         return rows.withColumn("file", F.xxhash64("_metadata.file_path"))
 
     # One row per file, which is no more than Spark holds to plan the scan.
@@ -98,10 +85,10 @@ def good_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> Dat
     return typed_rows(records.where(is_good(F.col("record_text"), schema)), schema, *kept_columns)
 
 
-def typed_rows(good_records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
-    """Like ``good_rows``, for records that have all been checked already."""
-    split = good_records.withColumn("_fields", split_fields(F.col("record_text")))
-    values = [field_value(F.col("_fields")[i], c).alias(c.name) for i, c in enumerate(schema)]
+def typed_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
+    """Like ``good_rows`` without the check. A bad record gives a row whose values mean nothing."""
+    split = records.withColumn("_fields", split_fields(F.col("record_text")))
+    values = [field_value(F.get("_fields", i), c).alias(c.name) for i, c in enumerate(schema)]
     return split.select(*kept_columns, *values)
 
 

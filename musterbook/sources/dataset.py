@@ -4,14 +4,14 @@ These come either from a workspace that the jobs keep, or from a folder of Parqu
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from musterbook import PROCESS_START
-from musterbook.operators.frames import empty_frame, union_all
-from musterbook.sources.csv_records import read_inbox
+from musterbook.operators.frames import dates_in, empty_frame, union_all
 from musterbook.sources.marks import MARK_COLUMNS
 from musterbook.sources.schema import (
     DEPARTMENTS,
@@ -22,11 +22,10 @@ from musterbook.sources.schema import (
     object_schema,
 )
 from musterbook.sources.snapshots import SnapshotArchive, SnapshotSource
+from musterbook.sources.uploads import RECORD_COLUMNS, Inbox, UploadLog, Uploads
 from musterbook.sources.workspace import Workspace
 from musterbook.storage import Location
 
-RECORD_COLUMNS = "record_id bigint, upload_date date, file_name string, record_text string"
-
 # How the names of each object's upload log and snapshot archive begin.
 _PREFIXES = {DEPARTMENTS: "department", JOBS: "job", HIRES: "hire"}
 
@@ -78,18 +77,23 @@ class Dataset(ABC):
     def archive(self) -> SnapshotSource:
         """The kept snapshots, as a source for restores."""
 
+    @property
     @abstractmethod
-    def landing(self, object_name: str) -> DataFrame:
-        """The rows of an object's landing table."""
+    def uploads(self) -> Uploads:
+        """The CSV uploads, as a source for loads."""
 
     @abstractmethod
-    def uploads(self, object_name: str) -> DataFrame:
-        """The raw CSV records of all uploads of an object."""
+    def landing(self, object_name: str) -> DataFrame:
+        """The rows of an object's landing table."""
 
     @abstractmethod
     def snapshots(self, object_name: str) -> DataFrame:
         """The rows of all kept snapshots of an object, with their ``snapshot_date``."""
 
+    @abstractmethod
+    def snapshot_dates(self, object_name: str) -> list[date]:
+        """The dates of an object's kept snapshots, oldest first."""
+
     def hire_stream(self) -> DataFrame:
         """Hire rows as they arrive."""
         return arriving_files(self.spark, self._arrival_path(HIRES), object_schema(HIRES))
@@ -130,17 +134,24 @@ class LiveData(Dataset):
     def archive(self) -> SnapshotSource:
         return self._workspace.backups
 
+    @property
+    def uploads(self) -> Uploads:
+        return Inbox(self._workspace.inbox, PROCESS_START.date())
+
     def landing(self, object_name: str) -> DataFrame:
         return self._workspace.landing(object_name).read()
 
-    def uploads(self, object_name: str) -> DataFrame:
-        return read_inbox(self.spark, str(self._workspace.inbox), object_name, PROCESS_START.date())
-
     def snapshots(self, object_name: str) -> DataFrame:
-        kept = self._workspace.backups.find_all(landing_table_name(object_name))
-        dated = [rows.withColumn("snapshot_date", F.lit(day)) for day, rows in kept.items()]
+        table_name = landing_table_name(object_name)
+        dated = [
+            self.archive.find(table_name, day).withColumn("snapshot_date", F.lit(day))
+            for day in self.snapshot_dates(object_name)
+        ]
         return union_all([empty_frame(self.spark, _snapshot_schema(object_name)), *dated])
 
+    def snapshot_dates(self, object_name: str) -> list[date]:
+        return self._workspace.backups.dates(landing_table_name(object_name))
+
     def _landing_paths(self, object_name: str) -> list[str]:
         return self._workspace.landing(object_name).folders()
 
@@ -164,15 +175,19 @@ class Extracts(Dataset):
         paths = {landing_table_name(o): self._path(f"{_PREFIXES[o]}_snapshots") for o in OBJECTS}
         return SnapshotArchive(self.spark, paths)
 
+    @property
+    def uploads(self) -> Uploads:
+        return UploadLog(lambda name: self._read(f"{_PREFIXES[name]}_uploads", RECORD_COLUMNS))
+
     def landing(self, object_name: str) -> DataFrame:
         return self._read(object_name, object_schema(object_name))
 
-    def uploads(self, object_name: str) -> DataFrame:
-        return self._read(f"{_PREFIXES[object_name]}_uploads", RECORD_COLUMNS)
-
     def snapshots(self, object_name: str) -> DataFrame:
         return self._read(f"{_PREFIXES[object_name]}_snapshots", _snapshot_schema(object_name))
 
+    def snapshot_dates(self, object_name: str) -> list[date]:
+        return dates_in(self.snapshots(object_name), "snapshot_date")
+
     def _landing_paths(self, object_name: str) -> list[str]:
         return [self._path(object_name)]
 

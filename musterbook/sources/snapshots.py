@@ -50,19 +50,20 @@ class BackupFolder:
 
     def find(self, table_name: str, snapshot_date: date) -> DataFrame | None:
         snapshot = self.location / snapshot_name(table_name, snapshot_date)
-        if not (snapshot.is_file() or _is_complete(snapshot)):
+        if not _is_complete(snapshot):
             return None
         return self.location.spark.read.format(AVRO).load(str(snapshot))
 
-    def find_all(self, table_name: str) -> dict[date, DataFrame]:
-        """Every complete snapshot of a table, by date."""
-        pattern = f"{table_name.rpartition('.')[2]}-{_ANY_DATE}"
-        names = self.location.names(pattern)
-        days = [date.fromisoformat(name[-len(_ANY_DATE) :]) for name in names]
-        return {day: rows for day in days if (rows := self.find(table_name, day)) is not None}
+    def dates(self, table_name: str) -> list[date]:
+        """The dates of a table's complete snapshots, oldest first."""
+        snapshots = self.location.children(f"{table_name.rpartition('.')[2]}-{_ANY_DATE}")
+        complete = filter(_is_complete, snapshots)
+        return [date.fromisoformat(snapshot.name[-len(_ANY_DATE) :]) for snapshot in complete]
 
 
 def _is_complete(snapshot: Location) -> bool:
+    if snapshot.is_file():
+        return True
     receipt = snapshot / _RECEIPT
     return receipt.exists() and receipt.read_json()["files"] == snapshot.count("*.avro")
 

@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from musterbook.operators.frames import empty_frame
-from musterbook.operators.layout import clustered
 from musterbook.storage import Location
 
 Stamps = dict[str, Any]
 
+_DATA = "data"
+_PART = "part"
+
 
 class MissingTable(LookupError):
     """A table was read before anything was written to it."""
@@ -29,6 +31,7 @@ class MissingTable(LookupError):
 class Version:
     """One published state of a table; number 0 stands for a table that does not exist.
 
+    The table's own ``folders`` are named relative to it, so a workspace can be copied or moved.
     ``stamps`` are notes that a writer publishes together with its rows, such as the last stream
     batch applied. Later versions keep them, so a restarted job can tell what is already done.
     """
@@ -39,6 +42,14 @@ class Version:
     stamps: Stamps = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written for a table but are not part of it yet."""
+
+    folder: str
+    rows: DataFrame
+
+
 class Table:
     """A named table. With ``catalog`` set, it is also kept as a view of that name for SQL users.
 
@@ -68,13 +79,14 @@ class Table:
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the Parquet files themselves."""
-        return list(self._existing_version().folders.values())
+        return self._paths(self._existing_version().folders.values())
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced rows and of unfinished writes, whether stopped or under way."""
-        used = {path.partition("/part=")[0] for path in self.version().folders.values()}
-        written = (self.location / "data").children("*")
-        return [str(folder) for folder in written if str(folder) not in used]
+        """The folders of replaced rows, and of writes that were refused, stopped or are running."""
+        current = self._paths(self.version().folders.values())
+        used = {path.partition(f"/{_PART}=")[0] for path in current}
+        written = map(str, (self.location / _DATA).children("*"))
+        return [folder for folder in written if folder not in used]
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists():
@@ -85,30 +97,45 @@ class Table:
         folders = {f"link-{n}": str(Location(self.spark, path)) for n, path in enumerate(paths)}
         self._publish(self.version(), schema, folders)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows without changing the table. ``replace`` and ``append`` take the result."""
+        folder = _new_folder()
+        rows.write.parquet(str(self.location / folder))
+        return Draft(folder, self._scan(rows.schema, [folder]))
+
     def replace(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Draft,
         *,
-        cluster_by: Sequence[str] = (),
         audit_columns: Sequence[str] = (),
         stamps: Stamps | None = None,
     ) -> DataFrame:
         """Replace all rows and return them as stored. ``rows`` may be computed from this table."""
-        current, folder = self.version(), self._new_folder()
-        clustered(rows, cluster_by).write.parquet(folder)
-        self._publish(current, _without(rows.schema, audit_columns), {"all": folder}, stamps)
-        return self._scan(rows.schema, [folder])
+        current, draft = self.version(), self._written(rows)
+        schema = _without(draft.rows.schema, audit_columns)
+        self._publish(current, schema, {"all": draft.folder}, stamps)
+        return draft.rows
 
     def append(
-        self, rows: DataFrame, *, audit_columns: Sequence[str] = (), stamps: Stamps | None = None
+        self,
+        rows: DataFrame | Draft,
+        *,
+        audit_columns: Sequence[str] = (),
+        stamps: Stamps | None = None,
     ) -> DataFrame:
         """Add rows, creating the table if absent, and return the added rows as stored."""
-        current, folder = self.version(), self._new_folder()
-        schema = _without(rows.schema, audit_columns)
+        current, draft = self.version(), self._written(rows)
+        schema = _without(draft.rows.schema, audit_columns)
         self._require_same_columns(current, schema)
-        rows.write.parquet(folder)
-        self._publish(current, schema, {**current.folders, f"add-{current.number}": folder}, stamps)
-        return self._scan(rows.schema, [folder])
+        folders = current.folders | {f"add-{current.number}": draft.folder}
+        self._publish(current, schema, folders, stamps)
+        return draft.rows
+
+    def compact(self) -> None:
+        """Merge the folders that appends have left into one, so that reads open fewer files."""
+        labels = self._existing_version().folders
+        if len(labels) > 1 and not any(label.startswith(f"{_PART}=") for label in labels):
+            self.replace(self.read())
 
     def replace_partitions(
         self,
@@ -123,14 +150,15 @@ class Table:
         ``only`` names the partitions to replace, with no rows if ``rows`` has none for them; the
         files of all others stay as they are. Without it the whole table is replaced.
         """
-        current, folder = self.version(), self._new_folder()
+        current, folder = self.version(), _new_folder()
         kept = {}
         if only is not None:
             self._require_same_columns(current, rows.schema)
             replaced = set(map(_partition_label, only))
             kept = {label: path for label, path in current.folders.items() if label not in replaced}
-        rows.withColumn("part", partition).write.partitionBy("part").parquet(folder)
-        labels = Location(self.spark, folder).names("part=*")
+        divided = rows.withColumn(_PART, partition)
+        divided.write.partitionBy(_PART).parquet(str(self.location / folder))
+        labels = (self.location / folder).names(f"{_PART}=*")
         if only is not None and not replaced.issuperset(labels):
             raise ValueError(f"rows for {self.name} fall outside the partitions being replaced")
         written = {label: f"{folder}/{label}" for label in labels}
@@ -142,8 +170,12 @@ class Table:
             raise MissingTable(f"table {self.name} does not exist in {self.location}")
         return version
 
-    def _new_folder(self) -> str:
-        return f"{self.location}/data/{uuid4().hex}"
+    def _written(self, rows: DataFrame | Draft) -> Draft:
+        return rows if isinstance(rows, Draft) else self.draft(rows)
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        """The full paths of own and of linked folders."""
+        return [str(self.location / f) if f.startswith(f"{_DATA}/") else f for f in folders]
 
     def _version_file(self, number: int) -> Location:
         return self.location / f"versions/{number:010d}.json"
@@ -151,7 +183,7 @@ class Table:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
     def _require_same_columns(self, current: Version, schema: StructType) -> None:
         given = schema.simpleString()
@@ -166,7 +198,7 @@ class Table:
         new = Version(base.number + 1, schema.jsonValue(), folders, base.stamps | (stamps or {}))
         self._version_file(new.number).create_json(asdict(new))
         if self._catalog:
-            self._create_view(schema, list(folders.values()))
+            self._create_view(schema, self._paths(folders.values()))
 
     def _create_view(self, schema: StructType, folders: list[str]) -> None:
         typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)
@@ -177,8 +209,12 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {' UNION ALL '.join(selects)}")
 
 
+def _new_folder() -> str:
+    return f"{_DATA}/{uuid4().hex}"
+
+
 def _partition_label(value: int) -> str:
-    return f"part={value}"
+    return f"{_PART}={value}"
 
 
 def _without(schema: StructType, names: Sequence[str]) -> StructType:

@@ -51,6 +51,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._matching(pattern))

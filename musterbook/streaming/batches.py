@@ -5,13 +5,13 @@ ahead, so any watermark would drop real hires. State therefore grows with the di
 kept in RocksDB, on disk, unless the session has chosen another store.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.sources.tables import Stamps, Table
 
@@ -25,22 +25,23 @@ _STATE_DEFAULTS = {
 }
 _settings_lock = Lock()
 
+# State keys begin with the block of their id. Ids that arrive together tend to be adjacent, so a
+# batch then reads and writes a few runs of the store instead of places all over it.
+_IDS_PER_STATE_BLOCK = 2**10
 
-def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Per batch, each key that occurs in it, with ``is_new`` and aggregates over all batches.
+
+def new_rows(stream: DataFrame) -> DataFrame:
+    """Each different row once, in the batch in which it first arrives. Rows must have an ``id``.
 
     This is an aggregation because ``dropDuplicates`` on a stream shuffles every copy of a row to
     one task, whereas an aggregation merges copies first. In a stream the current time is that of
-    the batch, also on a replay, so a key is new while it has been seen at a single time.
+    the batch, also on a replay, so a row is new while it has been seen at a single time.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    block = F.floor(F.col("id") / _IDS_PER_STATE_BLOCK).alias("_block")
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
     timed = stream.withColumn("_batch_time", F.current_timestamp())
-    return timed.groupBy(*keys).agg(is_new, *aggregates)
-
-
-def new_rows(stream: DataFrame) -> DataFrame:
-    """Each different row once, in the batch in which it first arrives."""
-    return sightings(stream, stream.columns).where("is_new").drop("is_new")
+    seen = timed.groupBy(block, *stream.columns).agg(is_new)
+    return seen.where("_is_new").select(*stream.columns)
 
 
 def apply_batches(

@@ -1,19 +1,22 @@
 """Streams that store arriving records and hire rows."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from musterbook.plans.entries import with_hire_date
+from musterbook.plans.entries import complete_hires, with_hire_date
+from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows
 from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import apply_batches, cached, has_batch, new_rows, sightings
+from musterbook.streaming.batches import apply_batches, cached, has_batch, new_rows
 
 # The table of employees is divided into this many partitions, dealt out in runs of adjacent ids.
 # Ids that arrive together tend to be adjacent, so a batch rewrites few partitions.
-_PARTITIONS = 256
-_IDS_PER_RUN = 2**20
+_PARTITIONS = 1024
+_IDS_PER_RUN = 2**18
 
 # An employee's current row is the greatest in these columns, null being lowest.
 _PRECEDENCE = ("hire_date", "department_id", "job_id", "name")
@@ -29,9 +32,16 @@ def ingest_records(
     """Append good CSV records to a table as typed rows, and bad ones to a quarantine."""
 
     def store(batch: DataFrame, stamps: Stamps) -> None:
+        good, bad = run_together(
+            batch.sparkSession,
+            [
+                partial(table.draft, good_rows(batch, schema, "record_id", "upload_date")),
+                partial(quarantine.draft, bad_records(batch, schema)),
+            ],
+        )
         if not has_batch(quarantine, stamps):
-            quarantine.append(bad_records(batch, schema), stamps=stamps)
-        table.append(good_rows(batch, schema, "record_id", "upload_date"), stamps=stamps)
+            quarantine.append(bad, stamps=stamps)
+        table.append(good, stamps=stamps)
 
     return apply_batches(records, table, store, every)
 
@@ -46,30 +56,35 @@ def ingest_distinct(rows: DataFrame, table: Table, every: str | None = None) ->
 def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep one row per id: its most recent hire, and how many hire times it has.
 
-    State is held per id and hire time, so an id with very many rows is spread over all tasks.
+    Rows compete with the stored ones directly. State is needed only to count each hire time once,
+    and is held per id and hire time, so an id with very many rows is spread over all tasks.
     """
-    partition = F.pmod(F.floor(F.col("id") / _IDS_PER_RUN), F.lit(_PARTITIONS))
+    partition = F.pmod(_id_run(), F.lit(_PARTITIONS))
 
     def merge(batch: DataFrame, stamps: Stamps) -> None:
-        first_time = F.col("is_new") & F.col("hire_date").isNotNull()
-        rows = batch.select("id", "best.*", first_time.cast("bigint").alias("times_hired"))
         if not table.exists():
-            table.replace_partitions(_latest_per_id(rows), partition, stamps=stamps)
+            table.replace_partitions(_latest_per_id(batch), partition, stamps=stamps)
             return
-        with cached(rows):
-            touched = [row[0] for row in rows.select(partition).distinct().collect()]
-            merged = _latest_per_id(rows.unionByName(table.read(touched)))
+        with cached(batch):
+            touched = [row[0] for row in batch.select(partition).distinct().collect()]
+            merged = _latest_per_id(batch.unionByName(table.read(touched)))
             table.replace_partitions(merged, partition, only=touched, stamps=stamps)
 
-    best = F.max(F.struct(*_PRECEDENCE)).alias("best")
-    seen = sightings(with_hire_date(hires), ["id", "hire_date"], best)
-    return apply_batches(seen, table, merge, every)
+    rows = with_hire_date(hires).select("id", *_PRECEDENCE, F.lit(0).alias("times_hired"))
+    new_times = new_rows(complete_hires(hires)).withColumn("times_hired", F.lit(1))
+    # The other columns of a new time are null, so it never beats the row that it came from.
+    return apply_batches(rows.unionByName(new_times, allowMissingColumns=True), table, merge, every)
+
+
+def _id_run() -> Column:
+    return F.floor(F.col("id") / _IDS_PER_RUN)
 
 
 def _latest_per_id(rows: DataFrame) -> DataFrame:
+    """One row per id. A run of ids is written by one task, so that it makes one file."""
     latest = rows.groupBy("id").agg(
         F.max(F.struct(*_PRECEDENCE)).alias("best"), F.sum("times_hired").alias("times_hired")
     )
-    return latest.select(
+    return latest.repartition(_id_run()).select(
         "id", "best.name", "best.hire_date", "best.department_id", "best.job_id", "times_hired"
     )

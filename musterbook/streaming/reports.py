@@ -59,14 +59,14 @@ def keep_department_report(
     written last, so a stop in between leads to the same report being written again.
     """
 
-    def add(entries: DataFrame, stamps: Stamps) -> None:
-        gains = count_by_department(entries, year)
+    def add(batch: DataFrame, stamps: Stamps) -> None:
+        gains = count_by_department(department_entry_rows(batch, departments), year)
         with cached(_added_to(counts, gains, ["dept_id", "department"])) as totals:
             report.replace(totals_above_year(totals))
             counts.replace(totals, stamps=stamps)
 
-    entries = new_rows(department_entry_rows(with_hire_date(hires), departments))
-    return apply_batches(entries, counts, add, every)
+    unnamed = with_hire_date(hires).select("id", "hire_date", "department_id")
+    return apply_batches(new_rows(unnamed), counts, add, every)
 
 
 def keep_weekly_hires(hires: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

@@ -10,11 +10,12 @@ from musterbook.plans.entries import REPORT_YEAR
 from musterbook.plans.history import replacement_effects
 from musterbook.sources.marks import TRANSFORM
 from musterbook.sources.snapshots import SnapshotSource
+from musterbook.sources.uploads import Uploads
 from musterbook.sources.workspace import Workspace
 from musterbook.workflows.backup import back_up_objects
-from musterbook.workflows.load import UploadOutcome, Uploads, load_objects
+from musterbook.workflows.load import UploadOutcome, load_objects
 from musterbook.workflows.restore import RestoreOutcome, restore_objects
-from musterbook.workflows.transform import run_models
+from musterbook.workflows.transform import MODELS, is_current, run_models
 
 
 def load_build_back_up(
@@ -25,9 +26,14 @@ def load_build_back_up(
     year: int = REPORT_YEAR,
     strict: bool = False,
 ) -> list[UploadOutcome]:
-    """The regular run. Called again for the same date, it does only what is not marked done."""
+    """The regular run. Called again for the same date, it does only what is not marked done.
+
+    A refused upload stops nothing else, so the reports are built from the rows that were there. If
+    it is corrected and a second call loads it, the reports are built again to match.
+    """
     outcomes = load_objects(workspace, uploads)
-    if not workspace.marks.has(run_date, TRANSFORM, None):
+    marked = workspace.marks.has(run_date, TRANSFORM, None)
+    if not (marked and all(is_current(workspace, model, year) for model in MODELS)):
         run_models(workspace, run_date, year=year, strict=strict)
     back_up_objects(workspace, run_date)
     return outcomes

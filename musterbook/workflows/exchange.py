@@ -1,12 +1,15 @@
-"""Publishing tables as CSV for other tools."""
+"""Exchanging tables with other tools, as CSV with a header."""
 
 from pyspark.sql import DataFrame
 
 from musterbook.operators.frames import materialized
 from musterbook.operators.running import numbered
-from musterbook.sources.csv_tables import write_csv
+from musterbook.plans.runs import with_run_start
+from musterbook.sources.csv_tables import read_csv, with_inferred_types, write_csv
 from musterbook.sources.workspace import Workspace
 
+REPORT_EXPORT = "new_hires_qtr"
+
 
 def export_rows(workspace: Workspace, name: str, rows: DataFrame) -> str:
     """Make the rows the content of the named export, and return its folder."""
@@ -24,3 +27,11 @@ def export_numbered_report(workspace: Workspace, name: str, report: DataFrame) -
     lines = materialized(lines.select("line_no", *report.columns)).orderBy("line_no")
     write_csv(lines, workspace.export_folder(name), quote_empty_text=True)
     return lines
+
+
+def import_rows(
+    workspace: Workspace, table_name: str, path: str, line_end: str = "\n"
+) -> DataFrame:
+    """Replace a table with a CSV input, typed by its values and stamped with the run's start."""
+    rows = with_inferred_types(read_csv(workspace.spark, path, line_end=line_end))
+    return workspace.table(table_name).replace(with_run_start(rows))

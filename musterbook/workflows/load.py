@@ -1,29 +1,29 @@
 """Loading uploads into the landing tables.
 
-An upload is the whole new content of a table, delivered on one day as headerless CSV. These jobs
-take its raw records, from ``read_inbox`` or from an upload log, and differ in what a bad record
-does: it either fails the upload or is set aside.
+An upload is the whole new content of a table, delivered on one day as headerless CSV. It replaces
+the table if every record is good, and otherwise changes nothing. See ``lenient_load`` for loads
+that set bad records aside.
 """
 
 import json
 import logging
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterbook.functions.csv_fields import is_good
-from musterbook.operators.frames import materialized, union_all
-from musterbook.operators.skew import salted_join
+from musterbook.operators.frames import union_all
 from musterbook.plans.history import replacement_effects
 from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows, typed_rows
 from musterbook.sources.marks import LOAD
 from musterbook.sources.schema import chosen_objects, object_schema
 from musterbook.sources.tables import Table
+from musterbook.sources.uploads import Uploads
 from musterbook.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -32,9 +32,6 @@ LOADED = "loaded"
 FAILED = "failed"
 REJECTS_TABLE = "quarantine.upload_rejects"
 
-# Gives the raw records of all uploads of the object that it is called with.
-Uploads = Callable[[str], DataFrame]
-
 
 class UploadOutcome(NamedTuple):
     """What became of one upload, and how many rows its table held afterwards."""
@@ -53,76 +50,54 @@ OUTCOME_COLUMNS = (
 )
 
 
+class _Tally(NamedTuple):
+    records: int
+    bad_records: int
+
+
 def load_objects(
     workspace: Workspace, uploads: Uploads, object_name: str | None = None
 ) -> list[UploadOutcome]:
     """Load all three objects side by side, or a named one. None affects another."""
-
-    def load(name: str) -> list[UploadOutcome]:
-        return load_uploads(workspace, name, uploads(name))
-
-    steps = [partial(load, name) for name in chosen_objects(object_name)]
+    steps = [partial(load_object, workspace, uploads, name) for name in chosen_objects(object_name)]
     return [outcome for outcomes in run_together(workspace.spark, steps) for outcome in outcomes]
 
 
-def load_uploads(workspace: Workspace, object_name: str, records: DataFrame) -> list[UploadOutcome]:
+def load_object(workspace: Workspace, uploads: Uploads, object_name: str) -> list[UploadOutcome]:
     """Apply uploads in date order: a wholly good one replaces the table, any other does nothing.
 
-    Uploads that are marked done are not read again. Of several good uploads only the newest is
-    written, since it would replace the others at once.
+    Uploads that are marked done are not read again, and none takes the place of a newer one.
     """
     schema, table = object_schema(object_name), workspace.landing(object_name)
     table.create_if_absent(schema)
 
-    marked = workspace.marks.notes(LOAD, object_name)
-    checked = (
-        records.where(~F.col("upload_date").isin(list(marked)))
-        .groupBy("upload_date")
-        .agg(F.count("*"), F.count_if(~is_good(F.col("record_text"), schema)))
-    )
-    counts = {day: (json.loads(note)["records"], 0) for day, note in marked.items()}
-    counts |= {day: (total, bad) for day, total, bad in checked.collect()}
-
-    good = sorted((day for day, (_, bad) in counts.items() if not bad), reverse=True)
-    if good and good[0] not in marked:
-        table.replace(typed_rows(records.where(F.col("upload_date") == good[0]), schema))
-    for day in good:
-        _mark_loaded(workspace, object_name, day, counts[day][0])
-
-    outcomes, table_rows = [], 0
-    for day, (total, bad) in sorted(counts.items()):
-        if bad:
-            log.warning("%s upload of %s failed on %d bad records", object_name, day, bad)
+    done = loaded_uploads(workspace, object_name)
+    last_done = max(done, default=date.min)
+    waiting = [day for day in uploads.dates(object_name) if day not in done]
+    if not waiting:
+        tallies = {}
+    elif len(waiting) == 1 and waiting[0] > last_done:
+        tallies = _load_one(table, schema, uploads.records(object_name, waiting))
+    else:
+        tallies = _load_backlog(table, schema, uploads.records(object_name, waiting), last_done)
+
+    # The newest is marked first, so that a restart never goes back to an older one.
+    for day, tally in sorted(tallies.items(), reverse=True):
+        if tally.bad_records:
+            log.warning("%s upload of %s has %d bad records", object_name, day, tally.bad_records)
         else:
-            table_rows = total
-        status = FAILED if bad else LOADED
-        outcomes.append(UploadOutcome(object_name, day, total, bad, status, table_rows))
-    return outcomes
-
+            mark_loaded(workspace, object_name, day, tally.records)
+    return _outcomes(object_name, tallies | {day: _Tally(rows, 0) for day, rows in done.items()})
 
-def load_leniently(
-    workspace: Workspace, uploads: Uploads, object_name: str | None = None, *, merge: bool = False
-) -> None:
-    """Load the good records of all three objects or a named one; with ``merge``, by id.
 
-    Only uploads newer than the last one marked done are read, and the newest is marked in turn.
-    So no load, of whichever kind, puts an older upload in the place of a newer one.
-    """
-    job = upsert_records if merge else load_good_records
-
-    def load(name: str) -> None:
-        last_done = max(workspace.marks.notes(LOAD, name), default=date.min)
-        records = uploads(name).where(F.col("upload_date") > last_done.isoformat())
-        latest, _ = latest_upload(records)
-        if latest is not None:
-            _mark_loaded(workspace, name, latest, job(workspace, name, records).count())
+def loaded_uploads(workspace: Workspace, object_name: str) -> dict[date, int]:
+    """The uploads that are marked done, each with the number of rows that it left in the table."""
+    notes = workspace.marks.notes(LOAD, object_name)
+    return {day: json.loads(note)["records"] for day, note in notes.items()}
 
-    run_together(workspace.spark, [partial(load, name) for name in chosen_objects(object_name)])
 
-
-def quarantine(workspace: Workspace, object_name: str) -> Table:
-    """The records that the last forgiving load of an object set aside."""
-    return workspace.table(f"quarantine.{object_name}")
+def mark_loaded(workspace: Workspace, object_name: str, upload_date: date, rows: int) -> None:
+    workspace.marks.add(upload_date, LOAD, object_name, json.dumps({"records": rows}))
 
 
 def list_rejects(
@@ -130,7 +105,7 @@ def list_rejects(
 ) -> DataFrame:
     """Store and return every record that would fail a load, without loading anything."""
     rejects = union_all(
-        bad_records(uploads(name), object_schema(name)).select(
+        bad_records(uploads.records(name), object_schema(name)).select(
             F.lit(name).alias("object_name"), "*"
         )
         for name in chosen_objects(object_name)
@@ -138,63 +113,60 @@ def list_rejects(
     return workspace.table(REJECTS_TABLE).replace(rejects)
 
 
-def latest_upload(records: DataFrame) -> tuple[date | None, DataFrame]:
-    """The date and the records of the newest upload; None and no records if there is none."""
-    latest = records.agg(F.max("upload_date")).first()[0]
-    return latest, records.where(F.col("upload_date") == latest)
-
-
-def preview_load(live: DataFrame, object_name: str, records: DataFrame) -> DataFrame:
+def preview_load(live: DataFrame, uploads: Uploads, object_name: str) -> DataFrame:
     """What the latest upload's good records would do to the live rows: one row, if there is one.
 
     A load replaces the whole table, so an upload that is well formed but incomplete loses rows.
     """
-    latest, upload = latest_upload(records)
-    effects = replacement_effects(live, good_rows(upload, object_schema(object_name)))
-    upload_date = F.lit(latest).cast("date").alias("upload_date")
-    named = effects.select(F.lit(object_name).alias("object_name"), upload_date, "*")
-    return named.where(F.col("upload_date").isNotNull())
+    latest = uploads.dates(object_name)[-1:]
+    incoming = good_rows(uploads.records(object_name, latest), object_schema(object_name))
+    effects = replacement_effects(live, incoming).select(
+        F.lit(object_name).alias("object_name"),
+        F.lit(max(latest, default=None)).cast("date").alias("upload_date"),
+        "*",
+    )
+    return effects if latest else effects.limit(0)
 
 
-def load_good_records(workspace: Workspace, object_name: str, records: DataFrame) -> DataFrame:
-    """Replace the table with the latest upload's good records, and quarantine its bad ones.
+def _load_one(table: Table, schema: StructType, records: DataFrame) -> dict[date, _Tally]:
+    """The usual case, in one pass over the CSV: write the rows; publish them if all are good."""
+    verdict = ["upload_date", "is_good"]
+    draft = table.draft(typed_rows(_judged(records, schema), schema, *verdict))
+    tallies = _tallies(draft.rows)
+    if _wholly_good(tallies):
+        table.replace(draft, audit_columns=verdict)
+    return tallies
 
-    Returns the loaded rows with their ``record_id``. Without any upload nothing changes.
-    """
-    schema, table = object_schema(object_name), workspace.landing(object_name)
-    table.create_if_absent(schema)
-    latest, upload = latest_upload(records)
-    rows = good_rows(upload, schema, "record_id")
-    if latest is None:
-        return rows
-    quarantine(workspace, object_name).replace(bad_records(upload, schema))
-    return table.replace(rows, audit_columns=["record_id"])
 
+def _load_backlog(
+    table: Table, schema: StructType, records: DataFrame, last_done: date
+) -> dict[date, _Tally]:
+    """Check all uploads first, and write only the newest good one, as it would replace the rest."""
+    tallies = _tallies(_judged(records, schema))
+    newest = max(_wholly_good(tallies), default=date.min)
+    if newest > last_done:
+        table.replace(typed_rows(records.where(F.col("upload_date") == newest), schema))
+    return tallies
 
-def upsert_records(workspace: Workspace, object_name: str, records: DataFrame) -> DataFrame:
-    """Let each id's last good record take the place of all its rows, and quarantine bad records.
 
-    Returns the merged table, each row with its ``action``: kept, updated or inserted.
-    """
-    schema, table = object_schema(object_name), workspace.landing(object_name)
-    table.create_if_absent(schema)
-    last = F.max_by(F.struct(*schema.names), F.struct("upload_date", "record_id")).alias("last")
-    latest = good_rows(records, schema, "upload_date", "record_id").groupBy("id").agg(last)
-    winners, _ = run_together(
-        workspace.spark,
-        [
-            lambda: materialized(latest.select("last.*")),
-            lambda: quarantine(workspace, object_name).replace(bad_records(records, schema)),
-        ],
-    )
+def _judged(records: DataFrame, schema: StructType) -> DataFrame:
+    return records.withColumn("is_good", is_good(F.col("record_text"), schema))
 
-    stored = table.read()
-    kept = salted_join(stored, winners.select("id"), ["id"], "left_anti")
-    present = stored.select("id", F.lit("updated").alias("action")).distinct()
-    merged = winners.join(present, "id", "left").fillna("inserted", "action")
-    rows = kept.withColumn("action", F.lit("kept")).unionByName(merged)
-    return table.replace(rows, audit_columns=["action"])
 
+def _tallies(judged: DataFrame) -> dict[date, _Tally]:
+    counts = judged.groupBy("upload_date").agg(F.count("*"), F.count_if(~F.col("is_good")))
+    return {day: _Tally(total, bad) for day, total, bad in counts.collect()}
 
-def _mark_loaded(workspace: Workspace, object_name: str, upload_date: date, rows: int) -> None:
-    workspace.marks.add(upload_date, LOAD, object_name, json.dumps({"records": rows}))
+
+def _wholly_good(tallies: dict[date, _Tally]) -> list[date]:
+    return [day for day, tally in tallies.items() if not tally.bad_records]
+
+
+def _outcomes(object_name: str, tallies: dict[date, _Tally]) -> list[UploadOutcome]:
+    outcomes, table_rows = [], 0
+    for day, tally in sorted(tallies.items()):
+        status = FAILED if tally.bad_records else LOADED
+        if status == LOADED:
+            table_rows = tally.records
+        outcomes.append(UploadOutcome(object_name, day, *tally, status, table_rows))
+    return outcomes

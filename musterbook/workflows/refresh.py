@@ -1,16 +1,18 @@
-"""Updating part of the quarterly report instead of rebuilding all of it."""
+"""Upkeep around the quarterly report: partial updates, its other years, and its entries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import add_counts
+from musterbook.operators.layout import clustered
 from musterbook.operators.skew import salted_join
-from musterbook.plans.entries import REPORT_YEAR, dated, job_entries, written_in
+from musterbook.plans.entries import REPORT_YEAR, dated, job_entries, with_hire_date, written_in
 from musterbook.plans.reports import GROUP, count_by_quarter, whole_year
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS
 from musterbook.sources.workspace import Workspace
 from musterbook.workflows.transform import BUILT_FROM, QUARTERLY_REPORT, build_model, source_state
 
+BASE_HIRES_TABLE = "rdz.rdz_base_hires"
 YEARLY_REPORT_TABLE = "rdz.rdz_new_hires_qtr_by_year"
 
 
@@ -40,8 +42,7 @@ def append_and_refresh(
     gains = count_by_quarter(gained).withColumn("added", whole_year())
 
     refreshed = report.replace(
-        add_counts([stored, gains], GROUP),
-        cluster_by=QUARTERLY_REPORT.cluster_by,
+        clustered(add_counts([stored, gains], GROUP), QUARTERLY_REPORT.cluster_by),
         audit_columns=["added"],
         stamps={BUILT_FROM: source_state(workspace, QUARTERLY_REPORT, year)},
     )
@@ -60,3 +61,10 @@ def rebuild_yearly_report(workspace: Workspace, year: int | None = None) -> Data
     only = None if year is None else [year]
     table.replace_partitions(report.hint("rebalance", "hire_year"), F.col("hire_year"), only=only)
     return table.read()
+
+
+def rebuild_base_hires(workspace: Workspace) -> DataFrame:
+    """Store the entries of all years, clustered so that a read of one department skips the rest."""
+    hires, *lookups = (workspace.landing(name).read() for name in QUARTERLY_REPORT.sources)
+    entries = job_entries(with_hire_date(hires), *lookups).withColumnRenamed("id", "employee_id")
+    return workspace.table(BASE_HIRES_TABLE).replace(clustered(entries, GROUP))

@@ -6,10 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import materialized
+from musterbook.operators.frames import dates_in, materialized
 from musterbook.plans.estimates import employee_sketches, snapshot_sketches
-from musterbook.plans.history import Calendar
-from musterbook.plans.prediction import fit_department_model, held_out_accuracy, labelled_counts
+from musterbook.plans.prediction import (
+    fit_department_model,
+    held_out_accuracy,
+    labelled_counts,
+    suggest_departments,
+)
 from musterbook.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -18,6 +22,7 @@ EMPLOYEE_SKETCHES_TABLE = "summaries.employee_sketches"
 SNAPSHOT_SKETCHES_TABLE = "summaries.snapshot_sketches"
 DEPARTMENT_MODEL_TABLE = "summaries.department_model"
 DEPARTMENT_ACCURACY_TABLE = "summaries.department_model_accuracy"
+SUGGESTIONS_TABLE = "audit.suggested_departments"
 
 
 def store_employee_sketches(workspace: Workspace, hires: DataFrame) -> DataFrame:
@@ -28,7 +33,7 @@ def store_employee_sketches(workspace: Workspace, hires: DataFrame) -> DataFrame
 def store_snapshot_sketches(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
     """Sketch the snapshots that have no stored sketch yet; return the sketches of all dates."""
     table = workspace.table(SNAPSHOT_SKETCHES_TABLE)
-    sketched = Calendar(table.read()).dates if table.exists() else []
+    sketched = dates_in(table.read(), "snapshot_date") if table.exists() else []
     table.append(snapshot_sketches(snapshots.where(~F.col("snapshot_date").isin(sketched))))
     return table.read()
 
@@ -40,3 +45,10 @@ def train_department_model(workspace: Workspace, hires: DataFrame, test_from: da
     accuracy = workspace.table(DEPARTMENT_ACCURACY_TABLE).replace(held_out_accuracy(counts, model))
     log.info("department model on hires from %s on: %s", test_from, accuracy.first())
     return model
+
+
+def suggest_missing_departments(workspace: Workspace, hires: DataFrame) -> DataFrame:
+    """Store and return the saved model's suggestion for each hire that lacks a department."""
+    model = workspace.table(DEPARTMENT_MODEL_TABLE).read()
+    unplaced = hires.where(F.col("department_id").isNull()).drop("department_id").distinct()
+    return workspace.table(SUGGESTIONS_TABLE).replace(suggest_departments(unplaced, model))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import empty_frame, union_all
+from musterbook.operators.layout import clustered
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.plans.quality import malformed_dates
 from musterbook.plans.reports import GROUP, QUARTERS, department_totals, hires_by_quarter
@@ -145,10 +146,16 @@ def build_models(
 
 def build_model(workspace: Workspace, model: Model, year: int, full_refresh: bool) -> None:
     """Rebuild a model's table in full; without ``full_refresh``, only if its sources changed."""
-    table, state = workspace.table(model.table_name), source_state(workspace, model, year)
-    if full_refresh or table.version().stamps.get(BUILT_FROM) != state:
+    if full_refresh or not is_current(workspace, model, year):
+        stamps = {BUILT_FROM: source_state(workspace, model, year)}
         rows = model.plan(*(workspace.landing(name).read() for name in model.sources), year)
-        table.replace(rows, cluster_by=model.cluster_by, stamps={BUILT_FROM: state})
+        workspace.table(model.table_name).replace(clustered(rows, model.cluster_by), stamps=stamps)
+
+
+def is_current(workspace: Workspace, model: Model, year: int) -> bool:
+    """Whether a model's table was built for this year from the landing tables as they stand."""
+    built_from = workspace.table(model.table_name).version().stamps.get(BUILT_FROM)
+    return built_from == source_state(workspace, model, year)
 
 
 def source_state(workspace: Workspace, model: Model, year: int) -> dict[str, int]:

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.sources.uploads import UploadLog
+
 _ID, _TEXT, _DAY = pa.int64(), pa.string(), pa.date32()
 _HIRES = {"id": _ID, "name": _TEXT, "datetime": _TEXT, "department_id": _ID, "job_id": _ID}
 _DEPARTMENTS = {"id": _ID, "department": _TEXT}
@@ -69,12 +71,17 @@ def hires(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def records(spark: SparkSession, uploads: dict[date, list[str]]) -> DataFrame:
-    """An upload log with the given record texts per day."""
+    """Raw records with the given texts per day."""
     texts = [(day, text) for day, upload in uploads.items() for text in upload]
     rows = [(number, day, f"{day}.csv", text) for number, (day, text) in enumerate(texts)]
     return frame(spark, "hire_uploads", rows)
 
 
+def upload_log(spark: SparkSession, uploads: dict[date, list[str]]) -> UploadLog:
+    """A source that offers these record texts per day, whichever object is asked for."""
+    return UploadLog(lambda _: records(spark, uploads))
+
+
 def arrow_table(table: str, rows: list[tuple]) -> pa.Table:
     columns = COLUMNS[table]
     return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))

@@ -65,6 +65,50 @@ def test_a_restarted_run_does_only_what_is_unmarked(workspace, inbox, run, monke
     assert bag(report) == {("Sales", "Clerk, Senior", 0, 0, 0, 1): 1}
 
 
+def test_a_run_with_a_corrected_upload_brings_the_reports_up_to_date(workspace, inbox, run):
+    (inbox / "jobs.csv").write_text("id,job\n1,Clerk\n")
+    assert run("run", "--inbox", inbox) == 1
+    assert run("rejects", "--inbox", inbox) == 0
+    rejects = workspace.table("quarantine.upload_rejects").read()
+    assert bag(rejects.select("file_name", "reason")) == {("jobs.csv", "bad_integer"): 1}
+    (inbox / "jobs.csv").write_text("1,Clerk\n")
+    assert run("run", "--inbox", inbox) == 0
+    assert workspace.table("rdz.rdz_new_hires_qtr").read().first().job == "Clerk"
+
+
+def test_further_hires_are_appended_once_and_reach_the_published_report(inbox, run, tmp_path):
+    assert run("load", "--inbox", inbox) == 0
+    further = tmp_path / "further.csv"
+    further.write_text("3,Cy,2021-01-05T00:00:00Z,1,1\nbad\n")
+    assert run("append", "--path", further) == 1
+    further.write_text("3,Cy,2021-01-05T00:00:00Z,1,1\n")
+    assert run("append", "--path", further) == run("append", "--path", further) == 0
+    assert run("publish") == 0
+    (file,) = (tmp_path / "workspace" / "exports" / "new_hires_qtr").glob("*.csv")
+    assert file.read_text().splitlines()[1:] == ['1,Sales,"Clerk, Senior",1,0,0,1']
+
+
+def test_derived_tables_and_the_model_are_kept_in_the_workspace(workspace, inbox, run):
+    (inbox / "hired_employees.csv").write_text("1,Ana,2021-11-07T02:48:42Z,1,1\n2,Bo,,,1\n")
+    assert run("load", "--inbox", inbox) == run("backup") == 0
+    assert run("base-hires") == run("history") == run("summarize") == 0
+    stored = ["rdz.rdz_base_hires", "rdz.rdz_hire_history", "summaries.snapshot_sketches"]
+    assert [workspace.table(name).read().count() for name in stored] == [1, 2, 1]
+    assert run("suggest") == 1
+    assert run("train", "--test-from", "2022-01-01") == run("suggest") == 0
+    suggested = workspace.table("audit.suggested_departments").read()
+    assert bag(suggested.select("id", "predicted_department_id")) == {(2, 1): 1}
+
+
+def test_any_csv_can_be_imported_and_backed_up(workspace, run, tmp_path):
+    (tmp_path / "plan.csv").write_bytes(b"site,seats\r\nNorth,12\r\n")
+    table = ["--table", "mart.plan"]
+    assert run("import", "--path", tmp_path / "plan.csv", "--crlf", *table) == 0
+    assert run("compact", *table) == run("backup-table", *table) == 0
+    kept = workspace.backups.find("mart.plan", date(2023, 1, 16))
+    assert (kept.columns, kept.first()[:2]) == (["site", "seats", "__exec_ts__"], ("North", 12))
+
+
 def test_a_refused_upload_fails_the_command_unless_it_may_be_quarantined(workspace, inbox, run):
     (inbox / "jobs.csv").write_text("id,job\n1,Clerk\n")
     assert run("load", "--inbox", inbox, "--object", JOBS) == 1

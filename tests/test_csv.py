@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.functions.csv_fields import is_integer
-from musterbook.sources.csv_records import bad_records, good_rows, read_inbox, read_records
+from musterbook.sources.csv_records import bad_records, good_rows, read_records
 from musterbook.sources.csv_tables import column_kinds, read_csv, with_inferred_types, write_csv
 from musterbook.sources.schema import HIRES, JOBS, object_schema, parse_schema
+from musterbook.sources.uploads import Inbox
 from musterbook.storage import Location
-from musterbook.workflows.export import export_numbered_report
+from musterbook.workflows.exchange import export_numbered_report
 from tests import samples
 from tests.comparing import bag, failing
 
@@ -127,17 +128,20 @@ def test_an_inbox_holds_one_file_per_object_or_dated_folders(spark, tmp_path):
     dated = tmp_path / "departments" / "upload_date=2022-05-01"
     dated.mkdir(parents=True)
     (dated / "part.csv").write_text("2,Sales\n")
+    (dated.parent / "upload_date=2022-06-01").mkdir()
+    inbox = Inbox(Location(spark, tmp_path), DAY)
+    assert (inbox.dates("jobs"), inbox.dates("departments")) == ([DAY], [date(2022, 5, 1)])
     found = {
-        name: bag(read_inbox(spark, str(tmp_path), name, DAY).select("upload_date", "record_text"))
+        name: bag(inbox.records(name).select("upload_date", "record_text"))
         for name in ("jobs", "departments")
     }
     assert found == {
         "jobs": {(DAY, "1,Clerk"): 1},
         "departments": {(date(2022, 5, 1), "2,Sales"): 1},
     }
-    assert read_inbox(spark, str(tmp_path), "departments", DAY, [date(2022, 5, 1)]).isEmpty()
+    assert inbox.records("departments", [DAY]).isEmpty()
     with pytest.raises(FileNotFoundError, match="no upload of hired_employees"):
-        read_inbox(spark, str(tmp_path), HIRES, DAY)
+        inbox.records(HIRES)
 
 
 def test_an_export_is_standard_csv_with_a_header_in_every_file(spark, tmp_path):

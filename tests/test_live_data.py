@@ -32,6 +32,7 @@ def kept(spark, awkward_data, tmp_path_factory):
         (reports.new_hires_qtr, reports.NEW_HIRES_QTR_SQL),
         (quality.landing_profile, quality.LANDING_PROFILE_SQL),
         (history.verify_snapshots, history.VERIFY_SNAPSHOTS_SQL),
+        (history.snapshot_changes, history.SNAPSHOT_CHANGES_SQL),
         (history.report_per_snapshot, history.REPORT_PER_SNAPSHOT_SQL),
         (backups.restore_hr_tables, backups.RESTORE_HR_TABLES_SQL),
     ],
@@ -49,7 +50,7 @@ def test_uploads_are_read_from_the_inbox(spark, tmp_path):
     folder = tmp_path / "inbox" / HIRES / "upload_date=2022-05-01"
     folder.mkdir(parents=True)
     (folder / "a.csv").write_text("1,Ana,,,\n")
-    uploads = open_dataset(spark, str(tmp_path)).uploads(HIRES)
+    uploads = open_dataset(spark, str(tmp_path)).uploads.records(HIRES)
     assert bag(uploads.drop("record_id")) == {(date(2022, 5, 1), "a.csv", "1,Ana,,,"): 1}
 
 

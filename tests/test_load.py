@@ -6,16 +6,22 @@ import pytest
 
 from musterbook.sources.marks import LOAD
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS
-from musterbook.workflows import load
+from musterbook.sources.uploads import Inbox, UploadLog
+from musterbook.storage import Location
+from musterbook.workflows import lenient_load, load
 from tests.comparing import bag, failing
-from tests.samples import records
+from tests.samples import BAD_IDS, records, upload_log
 
 MON, TUE, WED = (date(2023, 1, day) for day in (2, 3, 4))
 
 
-def test_an_upload_replaces_the_table_or_fails_whole(spark, workspace):
-    uploads = records(spark, {MON: ["1,a", "x"], TUE: ["2,b", "2,b"], WED: ["id,job", "3,c", ",d"]})
-    outcomes = load.load_uploads(workspace, JOBS, uploads)
+@pytest.fixture
+def load_jobs(spark, workspace):
+    return lambda uploads: load.load_object(workspace, upload_log(spark, uploads), JOBS)
+
+
+def test_an_upload_replaces_the_table_or_fails_whole(workspace, load_jobs):
+    outcomes = load_jobs({MON: ["1,a", "x"], TUE: ["2,b", "2,b"], WED: ["id,job", "3,c", ",d"]})
     assert outcomes == [
         (JOBS, MON, 2, 1, "failed", 0),
         (JOBS, TUE, 2, 0, "loaded", 2),
@@ -25,73 +31,107 @@ def test_an_upload_replaces_the_table_or_fails_whole(spark, workspace):
     assert list(workspace.marks.notes(LOAD, JOBS)) == [TUE]
 
 
-def test_a_restart_skips_marked_uploads_and_reports_the_same(spark, workspace):
-    uploads = records(spark, {MON: ["1,a"], TUE: ["2,b"], WED: ["x"]})
-    first = load.load_uploads(workspace, JOBS, uploads)
+def test_uploads_that_come_one_at_a_time_are_judged_the_same(workspace, load_jobs):
+    bad = ["", "7", *(f"{first},a" for first in BAD_IDS)]
+    assert load_jobs({MON: ["1,a", '"+2",""']}) == [(JOBS, MON, 2, 0, "loaded", 2)]
+    assert load_jobs({TUE: ["3,c", *bad]})[-1] == (JOBS, TUE, len(bad) + 1, len(bad), "failed", 2)
+    assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1, (2, ""): 1}
+
+
+def test_a_restart_skips_marked_uploads_and_reports_the_same(workspace, load_jobs):
+    uploads = {MON: ["1,a"], TUE: ["2,b"], WED: ["x"]}
+    first = load_jobs(uploads)
     version = workspace.landing(JOBS).version()
-    assert load.load_uploads(workspace, JOBS, uploads) == first
+    assert load_jobs(uploads) == first
     assert workspace.landing(JOBS).version() == version
 
 
-def test_a_corrected_old_upload_does_not_undo_a_newer_one(spark, workspace):
-    load.load_uploads(workspace, JOBS, records(spark, {MON: ["x"], TUE: ["2,b"]}))
-    load.load_uploads(workspace, JOBS, records(spark, {MON: ["1,a"]}))
+def test_a_corrected_old_upload_does_not_undo_a_newer_one(workspace, load_jobs):
+    load_jobs({MON: ["x"], TUE: ["2,b"]})
+    load_jobs({MON: ["1,a"]})
     assert bag(workspace.landing(JOBS).read()) == {(2, "b"): 1}
 
 
-def test_a_stopped_load_keeps_the_old_rows_and_leaves_no_mark(spark, workspace, monkeypatch):
-    load.load_uploads(workspace, JOBS, records(spark, {MON: ["1,a"]}))
-    parse, upload = load.typed_rows, records(spark, {TUE: ["2,b"]})
+@pytest.mark.parametrize("later", [{}, {WED: ["x"]}], ids=["one upload", "backlog"])
+def test_a_stopped_load_keeps_the_old_rows_and_leaves_no_mark(
+    workspace, load_jobs, monkeypatch, later
+):
+    load_jobs({MON: ["1,a"]})
+    parse, uploads = load.typed_rows, {TUE: ["2,b"]} | later
     with monkeypatch.context() as patch, pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         patch.setattr(load, "typed_rows", lambda *arguments: failing(parse(*arguments)))
-        load.load_uploads(workspace, JOBS, upload)
+        load_jobs(uploads)
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
     assert not workspace.marks.has(TUE, LOAD, JOBS)
-    load.load_uploads(workspace, JOBS, upload)
+    load_jobs(uploads)
     assert bag(workspace.landing(JOBS).read()) == {(2, "b"): 1}
 
 
+@pytest.mark.parametrize("job", [load.load_objects, lenient_load.load_leniently])
+def test_an_empty_file_does_not_empty_the_table(spark, workspace, load_jobs, tmp_path, job):
+    load_jobs({MON: ["1,a"]})
+    (tmp_path / "jobs.csv").touch()
+    job(workspace, Inbox(Location(spark, tmp_path), TUE), JOBS)
+    assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
+
+
 def test_an_unreadable_object_does_not_stop_the_others(spark, workspace):
-    def uploads(name):
+    def read(name):
         if name == DEPARTMENTS:
             raise OSError("unreadable")
         return records(spark, {MON: ["1,a"]})
 
     with pytest.raises(OSError, match="unreadable"):
-        load.load_objects(workspace, uploads)
+        load.load_objects(workspace, UploadLog(read))
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
     assert workspace.landing(HIRES).read().isEmpty()
 
 
 def test_a_named_object_is_loaded_alone(spark, workspace):
-    load.load_objects(workspace, lambda _: records(spark, {MON: ["1,a"]}), JOBS)
+    uploads = upload_log(spark, {MON: ["1,a"]})
+    load.load_objects(workspace, uploads, JOBS)
     assert workspace.landing(JOBS).exists() and not workspace.landing(DEPARTMENTS).exists()
     with pytest.raises(ValueError, match="unknown object"):
-        load.load_objects(workspace, lambda _: None, "Jobs")
+        load.load_objects(workspace, uploads, "Jobs")
 
 
 def test_loaded_and_quarantined_records_make_up_the_upload(spark, workspace):
-    uploads = records(spark, {MON: ["9,old", "bad"], TUE: ["1,a", '2,"b', "1,a"]})
-    for _ in range(2):
-        load.load_good_records(workspace, JOBS, uploads)
+    def assert_loaded():
         assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 2}
-        rejects = load.quarantine(workspace, JOBS).read()
+        rejects = lenient_load.quarantine(workspace, JOBS).read()
         assert bag(rejects) == {(3, TUE, f"{TUE}.csv", '2,"b', "bad_quoting"): 1}
 
+    uploads = upload_log(spark, {MON: ["9,old", "bad"], TUE: ["1,a", '2,"b', "1,a"]})
+    lenient_load.load_leniently(workspace, uploads, JOBS)
+    assert_loaded()
+    lenient_load.load_good_records(workspace, JOBS, uploads.records(JOBS, [TUE]))
+    assert_loaded()
+
+
+@pytest.mark.parametrize("step", ["good_rows", "bad_records"])
+def test_a_stopped_lenient_load_changes_neither_table(spark, workspace, monkeypatch, step):
+    lenient_load.load_good_records(workspace, JOBS, records(spark, {MON: ["1,a", "old"]}))
+    split = getattr(lenient_load, step)
+    monkeypatch.setattr(lenient_load, step, lambda *arguments: failing(split(*arguments)))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        lenient_load.load_good_records(workspace, JOBS, records(spark, {TUE: ["2,b", "new"]}))
+    assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
+    assert lenient_load.quarantine(workspace, JOBS).read().first().record_text == "old"
+
 
-def test_a_merge_replaces_all_rows_of_an_id_and_can_be_repeated(spark, workspace):
-    load.load_uploads(workspace, JOBS, records(spark, {MON: ["1,a", "1,b", "2,c", "2,c"]}))
+def test_a_merge_replaces_all_rows_of_an_id_and_can_be_repeated(spark, workspace, load_jobs):
+    load_jobs({MON: ["1,a", "1,b", "2,c", "2,c"]})
     uploads = records(spark, {WED: ["1,x", "1,", "bad"], TUE: ["1,earlier", "3,new"]})
-    merged = load.upsert_records(workspace, JOBS, uploads)
+    merged = lenient_load.upsert_records(workspace, JOBS, uploads)
     assert bag(merged) == {(1, None, "updated"): 1, (2, "c", "kept"): 2, (3, "new", "inserted"): 1}
-    load.upsert_records(workspace, JOBS, uploads)
+    lenient_load.upsert_records(workspace, JOBS, uploads)
     assert bag(workspace.landing(JOBS).read()) == bag(merged.drop("action"))
-    assert load.quarantine(workspace, JOBS).read().count() == 1
+    assert lenient_load.quarantine(workspace, JOBS).read().count() == 1
 
 
 def test_no_kind_of_load_puts_an_older_upload_over_a_newer_one(spark, workspace):
     older, newer = {MON: ["1,old"], TUE: ["2,old", "bad"]}, {WED: ["3,new", "bad"]}
-    load.load_leniently(workspace, lambda _: records(spark, older | newer), JOBS)
-    load.load_objects(workspace, lambda _: records(spark, older), JOBS)
-    load.load_leniently(workspace, lambda _: records(spark, older), JOBS)
+    lenient_load.load_leniently(workspace, upload_log(spark, older | newer), JOBS)
+    load.load_objects(workspace, upload_log(spark, older), JOBS)
+    lenient_load.load_leniently(workspace, upload_log(spark, older), JOBS)
     assert bag(workspace.landing(JOBS).read()) == {(3, "new"): 1}

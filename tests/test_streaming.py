@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from musterbook.queries import streams
 from musterbook.queries.loading import UPLOAD_REJECTS_SQL
-from musterbook.sources.dataset import RECORD_COLUMNS, arriving_files, open_dataset
+from musterbook.sources.dataset import arriving_files, open_dataset
 from musterbook.sources.schema import HIRES, object_schema
 from musterbook.sources.tables import Table
+from musterbook.sources.uploads import RECORD_COLUMNS
 from musterbook.streaming import ingest, reports
 from tests import samples
 from tests.comparing import assert_matches_sql, bag

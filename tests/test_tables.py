@@ -1,9 +1,12 @@
 """Tables change all at once or not at all."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.operators.layout import clustered
 from musterbook.sources.tables import MissingTable
 from musterbook.sources.workspace import Workspace
 from tests.comparing import bag, failing
@@ -65,6 +68,33 @@ def test_rows_and_stamps_outlive_the_process_that_wrote_them(spark, workspace, t
     assert (ids(reopened.read()), reopened.version().stamps) == ([0, 1], {"delivery": 1})
 
 
+def test_a_draft_can_be_read_before_it_is_part_of_the_table(spark, table):
+    table.replace(spark.range(1))
+    draft = table.draft(spark.range(5, 7))
+    assert (ids(draft.rows), ids(table.read())) == ([5, 6], [0])
+    table.append(draft)
+    assert ids(table.read()) == [0, 5, 6]
+
+
+def test_a_copied_workspace_reads_its_own_files(spark, table, tmp_path):
+    table.replace(spark.range(2))
+    shutil.copytree(tmp_path / "workspace", tmp_path / "elsewhere")
+    rows = Workspace(spark, str(tmp_path / "elsewhere")).table(table.name).read()
+    assert ids(rows) == [0, 1]
+    assert all("/elsewhere/" in file for file in rows.inputFiles())
+
+
+def test_compacting_merges_appends_and_keeps_stamps_and_partitions(spark, table):
+    for number in range(3):
+        table.append(spark.range(number, number + 1), stamps={"batch": number})
+    table.compact()
+    assert len(table.folders()) == 1
+    assert (ids(table.read()), table.version().stamps) == ([0, 1, 2], {"batch": 2})
+    table.replace_partitions(table.read(), F.col("id"))
+    table.compact()
+    assert ids(table.read([1])) == [1]
+
+
 def test_of_two_concurrent_writers_the_slower_fails(spark, workspace, table, monkeypatch):
     table.replace(spark.range(1))
     stale = table.version()
@@ -97,7 +127,7 @@ def test_a_folder_is_unused_once_none_of_its_partitions_is_current(spark, table)
 
 def test_clustering_keeps_a_value_in_few_files_and_spreads_a_hot_one(spark, table):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS key", "uuid() AS note")
-    files = table.replace(rows, cluster_by=["key"]).inputFiles()
+    files = table.replace(clustered(rows, ["key"])).inputFiles()
     ranges = [pq.read_metadata(file).row_group(0).column(0).statistics for file in files]
     assert len(files) == 8
     assert sum(found.min <= 7 <= found.max for found in ranges) <= 2
