@@ -58,12 +58,12 @@ def run_all(workspace: Workspace, options: Namespace) -> None:
 
 def load_uploads(workspace: Workspace, options: Namespace) -> None:
     """Load CSV uploads into the landing tables."""
-    uploads = _inbox(workspace, options)
+    uploads, name, day = _inbox(workspace, options), options.object, options.run_date
     if options.mode == "strict":
-        _require_loaded(load.load_objects(workspace, uploads, options.object))
+        _require_loaded(load.load_objects(workspace, uploads, name, run_date=day))
     else:
         merge = options.mode == "upsert"
-        lenient_load.load_leniently(workspace, uploads, options.object, merge=merge)
+        lenient_load.load_leniently(workspace, uploads, name, merge=merge, run_date=day)
 
 
 def list_rejects(workspace: Workspace, options: Namespace) -> None:

@@ -1,6 +1,6 @@
-"""Expressions over the dates on which snapshots were taken.
+"""Expressions over the dates of a table's snapshots or uploads.
 
-There is at most one snapshot a day, so the list of dates is small at any table size.
+There is at most one of either a day, so the list of dates is small at any table size.
 """
 
 from collections.abc import Iterable
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 class Calendar:
-    """Snapshot dates in order. Positions count from 0."""
+    """Some dates in order. Positions count from 0."""
 
     def __init__(self, dates: Iterable[date]):
         self.dates = sorted(dates)
@@ -26,9 +26,9 @@ class Calendar:
         return F.get(self._array, position)
 
     def count_before(self, day: Column) -> Column:
-        """How many snapshots were taken before a day."""
+        """How many of the dates lie before a day."""
         return F.size(F.filter(self._array, lambda taken: taken < day))
 
     def latest_until(self, day: Column) -> Column:
-        """The date of the last snapshot taken on or before a day, or null."""
+        """The last of the dates on or before a day, or null."""
         return self.date_at(self.count_before(F.date_add(day, 1)) - 1)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import common_prefix_length
 from musterbook.operators.frames import materialized, union_all
+from musterbook.operators.layout import spread_by
 from musterbook.operators.skew import salted_join
-from musterbook.session import shuffle_partitions
 
 # Up to this many comparisons in a bucket cost less than splitting it again.
 COMPARISONS_PER_BUCKET = 2_000
@@ -87,8 +87,7 @@ def _bucket_sizes(entries: DataFrame, max_edits: int, comparisons: int) -> DataF
 
 
 def _compare(entries: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
-    # Comparing costs far more than the bytes suggest, so the partitions must not be merged by size.
-    entries = entries.repartition(shuffle_partitions(entries.sparkSession), "bucket", *keys)
+    entries = spread_by(entries, ["bucket", *keys])
     cut = entries.where("cut").select("bucket", *keys, "text")
     searched = entries.where(~F.col("cut")).select("bucket", *keys, F.col("text").alias("other"))
     return (

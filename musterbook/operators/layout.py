@@ -1,10 +1,12 @@
-"""How rows are arranged in files."""
+"""How rows are arranged in files and tasks."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.session import shuffle_partitions
+
 
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Arrange rows so that each file covers a narrow, sorted range of the columns.
@@ -16,3 +18,11 @@ def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return rows
     ranges = rows.repartitionByRange(*columns, F.xxhash64(*rows.columns))
     return ranges.sortWithinPartitions(*columns)
+
+
+def spread_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Use all shuffle partitions, for work that costs far more than the size of its rows suggests.
+
+    Spark would otherwise merge small partitions, and leave such work to a few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)

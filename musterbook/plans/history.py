@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.calendar import Calendar
-from musterbook.functions.grouping import only_value
+from musterbook.functions.grouping import only_value, varies
 from musterbook.operators.frames import dates_in, materialized
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import (
@@ -47,6 +47,19 @@ def compare_with_live(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     return compared.withColumn("identical", F.col("only_live") + F.col("only_snapshot") == 0)
 
 
+def sole_holdings(live: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per snapshot, the different rows and the ids that no other one holds, nor the live table."""
+    # The live rows have no date, and so count as one more holder.
+    everywhere = snapshots.unionByName(live, allowMissingColumns=True)
+    holder = F.when(~varies("snapshot_date"), F.min("snapshot_date")).alias("snapshot_date")
+
+    totals = snapshots.groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
+    for name, columns in {"sole_rows": live.columns, "sole_ids": ["id"]}.items():
+        sole = everywhere.groupBy(*columns).agg(holder).groupBy("snapshot_date").count()
+        totals = totals.join(sole.withColumnRenamed("count", name), "snapshot_date", "left")
+    return totals.fillna(0)
+
+
 def validity_periods(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each different row with every unbroken run of snapshots that holds it.
 
@@ -218,30 +231,6 @@ def restatements(reports: DataFrame, dates: Sequence[date], year: int = REPORT_Y
     )
 
 
-def replacement_effects(live: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row: the ids that replacing a table's rows would add, drop, change and leave the same."""
-    sides = live.withColumn("is_live", F.lit(True)).unionByName(
-        incoming.withColumn("is_live", F.lit(False))
-    )
-    was, will_be, differs = F.col("was"), F.col("will_be"), F.col("differs")
-    return (
-        sides.groupBy(*live.columns)
-        .agg(F.bool_or("is_live").alias("was"), F.bool_or(~F.col("is_live")).alias("will_be"))
-        .groupBy("id")
-        .agg(
-            F.bool_or(was != will_be).alias("differs"),
-            F.bool_or(was).alias("was"),
-            F.bool_or(will_be).alias("will_be"),
-        )
-        .agg(
-            F.count_if(~was).alias("ids_added"),
-            F.count_if(~will_be).alias("ids_dropped"),
-            F.count_if(was & will_be & differs).alias("ids_changed"),
-            F.count_if(~differs).alias("ids_unchanged"),
-        )
-    )
-
-
 def _held(
     snapshots: DataFrame, columns: Sequence[str], calendar: Calendar, *aggregates: Column
 ) -> DataFrame:

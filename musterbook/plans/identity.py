@@ -7,6 +7,7 @@ from musterbook.functions.text import ascii_folded, has_content
 from musterbook.operators.components import connected_components, edges_by_shared_key
 from musterbook.operators.edit_distance import edits_within, near_texts
 from musterbook.operators.frames import materialized
+from musterbook.operators.layout import spread_by
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import complete_hires
 
@@ -43,6 +44,7 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
 
 
 def _direct_matches(rows: DataFrame, max_edits: int) -> DataFrame:
+    rows = spread_by(rows, _OCCASION)
     pairs = _side(rows, "a").join(_side(rows, "b"), _OCCASION).where(F.col("id_a") < F.col("id_b"))
     distance = edits_within(F.col("text_a"), F.col("text_b"), max_edits).alias("distance")
     return pairs.select("id_a", "id_b", distance).where(F.col("distance") >= 0)

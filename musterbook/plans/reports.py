@@ -9,25 +9,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.grouping import total_level
+from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import (
     REPORT_YEAR,
+    dated,
     dated_in,
     department_entries,
     job_entries,
     with_department,
     with_hire_date,
     with_job,
+    written_in,
 )
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 GROUP = ("department", "job")
 
 
-def whole_year() -> Column:
-    """The sum of a row's four quarters."""
-    return sum(map(F.col, QUARTERS))
-
-
 def count_by_quarter(entries: DataFrame, *leading_keys: str | Column) -> DataFrame:
     """Entries per department and job, in one column per calendar quarter."""
     quarter = F.quarter("hire_date")
@@ -42,6 +40,23 @@ def hires_by_quarter(
     return count_by_quarter(job_entries(dated_in(hires, year), departments, jobs))
 
 
+def quarterly_gains(
+    appended: DataFrame,
+    hires: DataFrame,
+    departments: DataFrame,
+    jobs: DataFrame,
+    year: int = REPORT_YEAR,
+) -> DataFrame:
+    """What appending rows to the hires adds to each quarter of the report, and ``added`` in all."""
+    # Only earlier rows with the id and time of an appended one can hold the same entry.
+    same_hire = ["id", "datetime"]
+    keys = written_in(appended, year, year).select(*same_hire).distinct()
+    related = salted_join(written_in(hires, year, year), keys, same_hire, "left_semi")
+    offered = job_entries(dated_in(appended, year), departments, jobs)
+    gains = count_by_quarter(offered.subtract(job_entries(dated(related), departments, jobs)))
+    return gains.withColumn("added", sum(map(F.col, QUARTERS)))
+
+
 def department_totals(
     hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:

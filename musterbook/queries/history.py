@@ -46,6 +46,26 @@ compared AS (
 SELECT *, only_live = 0 AND only_snapshot = 0 AS identical FROM compared"""
 
 
+def snapshots_at_stake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and employees that would be lost for good by deleting each hire snapshot."""
+    data = open_dataset(spark, data_dir)
+    return history.sole_holdings(data.hires, data.snapshots(HIRES))
+
+
+SNAPSHOTS_AT_STAKE_SQL = """
+WITH held AS (
+    SELECT snapshot_date, id, (id, name, datetime, department_id, job_id) AS version
+    FROM (FROM hire_snapshots UNION ALL BY NAME FROM hired_employees)),
+judged AS (
+    SELECT *, count(DISTINCT [snapshot_date]) OVER (PARTITION BY version) AS row_holders,
+           count(DISTINCT [snapshot_date]) OVER (PARTITION BY id) AS id_holders
+    FROM held)
+SELECT snapshot_date, count(*) AS row_count,
+       count(DISTINCT version) FILTER (row_holders = 1) AS sole_rows,
+       count(DISTINCT id) FILTER (id_holders = 1) AS sole_ids
+FROM judged WHERE snapshot_date IS NOT NULL GROUP BY ALL"""
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees that each hire snapshot added, removed or changed."""
     return history.change_feed(*_hire_snapshots(open_dataset(spark, data_dir)))
@@ -86,20 +106,6 @@ SELECT id, name, datetime, department_id, job_id,
 FROM runs GROUP BY id, name, datetime, department_id, job_id, run"""
 
 
-def hire_history_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the latest snapshot into the history of the others; return the periods it changes."""
-    data = open_dataset(spark, data_dir)
-    workspace, (snapshots, dates) = data.trial_workspace(), _hire_snapshots(data)
-    update_history(workspace, snapshots, dates[:-1])
-    periods, latest = update_history(workspace, snapshots, dates), dates[-1:]
-    return periods.where(F.col("valid_from").isin(latest) | F.col("valid_to").isin(latest))
-
-
-HIRE_HISTORY_UPDATE_SQL = f"""
-SELECT * FROM ({HIRE_HISTORY_SQL})
-WHERE (SELECT max(snapshot_date) FROM hire_snapshots) IN (valid_from, valid_to)"""
-
-
 def report_per_snapshot(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The quarterly report as it stood at each backup, with the names of that time."""
     snapshots = map(open_dataset(spark, data_dir).snapshots, (HIRES, DEPARTMENTS, JOBS))

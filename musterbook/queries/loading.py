@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.frames import union_all
+from musterbook.plans.drift import upload_profiles
 from musterbook.queries import sql_parts as sql
 from musterbook.session import run_together
+from musterbook.sources.csv_records import good_rows
 from musterbook.sources.dataset import open_dataset
-from musterbook.sources.schema import HIRES, OBJECTS
+from musterbook.sources.schema import HIRES, OBJECTS, object_schema
 from musterbook.workflows import lenient_load, load
 from musterbook.workflows.end_to_end import load_build_back_up
 from musterbook.workflows.transform import QUARTERLY_REPORT
@@ -65,6 +67,34 @@ SELECT object_name, upload_date,
 FROM latest LEFT JOIN states USING (object_name) GROUP BY ALL"""
 
 
+def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hire upload's size, gaps and shift between departments, to spot a wrong file."""
+    uploads = open_dataset(spark, data_dir).uploads
+    hires = good_rows(uploads.records(HIRES), object_schema(HIRES), "upload_date")
+    return upload_profiles(hires, uploads.dates(HIRES))
+
+
+UPLOAD_DRIFT_SQL = f"""
+WITH {sql.JUDGED_RECORDS},
+dates AS (
+    SELECT upload_date, lag(upload_date) OVER (ORDER BY upload_date) AS previous_date
+    FROM (SELECT DISTINCT upload_date FROM hire_uploads)),
+mix AS (
+    SELECT upload_date, department_id,
+           count(*) / sum(count(*)) OVER (PARTITION BY upload_date) AS share
+    FROM good_hires GROUP BY upload_date, department_id),
+shifts AS (
+    SELECT a.upload_date, 1 - sum(least(a.share, coalesce(b.share, 0))) AS department_shift
+    FROM mix a JOIN dates USING (upload_date)
+    LEFT JOIN mix b
+      ON b.upload_date = previous_date AND b.department_id IS NOT DISTINCT FROM a.department_id
+    WHERE previous_date IS NOT NULL GROUP BY ALL)
+SELECT upload_date, count(*) AS good_records,
+       1 - count({sql.HIRE_TIME}) / count(*) AS undated_share,
+       1 - count(department_id) / count(*) AS no_department_share, department_shift
+FROM good_hires LEFT JOIN shifts USING (upload_date) GROUP BY ALL"""
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good records of the latest hire upload, and set its bad ones aside."""
     data = open_dataset(spark, data_dir)

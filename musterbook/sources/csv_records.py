@@ -4,12 +4,10 @@ A line break inside quotes does not end a record, which is why Spark's CSV reade
 file to a single task. Here only small files are read whole; a large one is read in parallel.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
-from itertools import accumulate
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,15 +18,14 @@ from musterbook.functions.csv_fields import (
     reject_reason,
     split_fields,
 )
-from musterbook.operators.frames import literal_frame
 from musterbook.operators.quoted_lines import join_quoted_lines
-from musterbook.storage import Location
+from musterbook.operators.running import running_totals
 
 # The most text that is held as one value: a small file, or the lines of one record.
 CHUNK_BYTES = 16 * 2**20
 
-# The list of files is broadcast if its names are no longer than this in all.
-_BROADCAST_NAME_BYTES = 128 * 2**20
+# The list of files is broadcast if their paths are no longer than this in all.
+_BROADCAST_PATH_BYTES = 128 * 2**20
 
 CSV_FILES = "[^_.]*.{csv,CSV,txt}"
 
@@ -59,19 +56,23 @@ def read_records(
             rows = rows.where(F.col("upload_date").isin(list(dates)))
         return rows.withColumn("file", F.xxhash64("_metadata.file_path"))
 
-    # One row per file, which is no more than Spark holds to plan the scan.
-    files = sorted(scan("binaryFile").select("_metadata.file_path", size, "file").collect())
+    files = scan("binaryFile").select("upload_date", "file", "path", "length")
+    totals = files.agg(F.max("length"), F.sum(F.octet_length("path")))
+    largest, path_bytes = totals.fillna(0).first()
 
     file = ["upload_date", "file"]
     content = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
     small = scan("text", wholetext=True).where(size <= chunk_bytes)
     pieces = small.select(*file, F.lit(0).alias("position"), content)
-    if any(each.file_size > chunk_bytes for each in files):
+    if largest > chunk_bytes:
         large = scan("text", lineSep="\n").where(size > chunk_bytes)
         lines = large.select(*file, F.col("_metadata.file_block_start").alias("block"), "value")
         pieces = pieces.unionByName(join_quoted_lines(lines, file, chunk_bytes))
 
-    named = pieces.join(_file_table(spark, files), "file", "left")
+    names = _file_table(files)
+    if path_bytes <= _BROADCAST_PATH_BYTES:
+        names = F.broadcast(names)
+    named = pieces.join(names, "file", "left")
     return named.select("*", F.posexplode(_record_texts(F.col("value")))).select(
         (F.col("first_id") + F.col("position") + F.col("pos")).alias("record_id"),
         "upload_date",
@@ -100,13 +101,16 @@ def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
     return bad.select("record_id", "upload_date", "file_name", text, reason)
 
 
-def _file_table(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
-    """Each file's name and first record id. A file has no more records than bytes."""
-    names = [unquote(each.file_path.rpartition("/")[2]) for each in files]
-    first_ids = accumulate((each.file_size for each in files), initial=1)
-    rows = list(zip((each.file for each in files), names, first_ids))
-    table = literal_frame(spark, rows, "file bigint, file_name string, first_id bigint")
-    return F.broadcast(table) if sum(map(len, names)) <= _BROADCAST_NAME_BYTES else table
+def _file_table(files: DataFrame) -> DataFrame:
+    """Each file's name and first record id. A file has no more records than bytes.
+
+    Grouping shows Spark that no file occurs twice, so it drops the join if neither is asked for.
+    """
+    placed = running_totals(files, [], "upload_date", ["path"], {"bytes_so_far": F.col("length")})
+    return placed.groupBy("file").agg(
+        F.min(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.min(F.col("bytes_so_far") - F.col("length") + 1).alias("first_id"),
+    )
 
 
 def _record_texts(piece: Column) -> Column:

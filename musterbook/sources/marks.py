@@ -43,11 +43,15 @@ class Marks:
     def has(self, run_date: date, task: str, object_name: str | None) -> bool:
         return self._file(run_date, task, object_name).exists()
 
+    def dates(self, task: str, object_name: str | None) -> list[date]:
+        """The runs in which a task finished, oldest first."""
+        names = self._folder(task, object_name).names("*.json")
+        return [date.fromisoformat(name.removesuffix(".json")) for name in names]
+
     def notes(self, task: str, object_name: str | None) -> dict[date, str]:
         """The note that a task left in each run in which it finished."""
-        folder = self._folder(task, object_name)
-        marks = [(folder / name).read_json() for name in folder.names("*.json")]
-        return {date.fromisoformat(mark["run_date"]): mark["note"] for mark in marks}
+        days = self.dates(task, object_name)
+        return {day: self._file(day, task, object_name).read_json()["note"] for day in days}
 
     def adopt(self, marks: DataFrame, run_date: date, task: str) -> None:
         """Take over the marks that a run made elsewhere left for a task, in order to resume it.

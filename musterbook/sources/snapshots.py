@@ -42,11 +42,13 @@ class BackupFolder:
     def write(self, table_name: str, snapshot_date: date, rows: DataFrame) -> None:
         """Write a snapshot. An earlier one of that date stands until the new one is complete."""
         target = self.location / snapshot_name(table_name, snapshot_date)
-        draft = target.new_draft()
-        rows.write.format(AVRO).save(str(draft))
-        receipt = {"table": table_name, "format": "avro", "files": draft.count("*.avro")}
-        (draft / _RECEIPT).create_json(receipt)
-        target.publish(draft)
+        # A date's first snapshot is written in place, as object stores move folders by copying.
+        folder = target.new_draft() if target.exists() else target
+        rows.write.format(AVRO).save(str(folder))
+        receipt = {"table": table_name, "format": "avro", "files": folder.count("*.avro")}
+        (folder / _RECEIPT).create_json(receipt)
+        if folder is not target:
+            target.publish(folder)
 
     def find(self, table_name: str, snapshot_date: date) -> DataFrame | None:
         snapshot = self.location / snapshot_name(table_name, snapshot_date)

@@ -61,11 +61,12 @@ class Table:
         self.name = name
         self.location = location
         self.spark = location.spark
+        self._versions = location / "versions"
         self._catalog = catalog
 
     def version(self) -> Version:
-        number = (self.location / "versions").count("*.json")
-        return Version(**self._version_file(number).read_json()) if number else Version()
+        latest = self._versions.last("*.json")
+        return Version(**latest.read_json()) if latest else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -177,9 +178,6 @@ class Table:
         """The full paths of own and of linked folders."""
         return [str(self.location / f) if f.startswith(f"{_DATA}/") else f for f in folders]
 
-    def _version_file(self, number: int) -> Location:
-        return self.location / f"versions/{number:010d}.json"
-
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -196,7 +194,7 @@ class Table:
     ) -> None:
         """Publish the version after ``base``; this fails if another writer has done so first."""
         new = Version(base.number + 1, schema.jsonValue(), folders, base.stamps | (stamps or {}))
-        self._version_file(new.number).create_json(asdict(new))
+        (self._versions / f"{new.number:010d}.json").create_json(asdict(new))
         if self._catalog:
             self._create_view(schema, self._paths(folders.values()))
 

@@ -22,6 +22,8 @@ class Workspace:
         self.spark = spark
         self.root = Location(spark, root)
         self.marks = Marks(self.root / "marks")
+        # These are dated by the upload that was loaded, whichever run loaded it.
+        self.upload_marks = Marks(self.root / "upload_marks")
         self.backups = BackupFolder(self.root / "backups")
         self.inbox = self.root / "inbox"
         self.arrivals = self.root / "arrivals"

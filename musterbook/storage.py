@@ -57,12 +57,17 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matching(pattern))
+        return [status.getPath().getName() for status in self._matching(pattern)]
 
     def children(self, pattern: str) -> list["Location"]:
         """The children that match a glob pattern, in the order of their names."""
         return [self / name for name in self.names(pattern)]
 
+    def last(self, pattern: str) -> "Location | None":
+        """The matching child whose name comes last, or None."""
+        matches = self._matching(pattern)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
     def count(self, pattern: str) -> int:
         """How many children match a glob pattern."""
         return len(self._matching(pattern))
@@ -116,4 +121,5 @@ class Location:
         return other
 
     def _matching(self, pattern: str):
+        """Hadoop's statuses of the matching children, sorted by name."""
         return self._fs.globStatus((self / pattern)._path) or []

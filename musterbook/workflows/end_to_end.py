@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import union_all
+from musterbook.plans.drift import replacement_effects
 from musterbook.plans.entries import REPORT_YEAR
-from musterbook.plans.history import replacement_effects
 from musterbook.sources.marks import TRANSFORM
 from musterbook.sources.snapshots import SnapshotSource
 from musterbook.sources.uploads import Uploads
@@ -31,7 +31,7 @@ def load_build_back_up(
     A refused upload stops nothing else, so the reports are built from the rows that were there. If
     it is corrected and a second call loads it, the reports are built again to match.
     """
-    outcomes = load_objects(workspace, uploads)
+    outcomes = load_objects(workspace, uploads, run_date=run_date)
     marked = workspace.marks.has(run_date, TRANSFORM, None)
     if not (marked and all(is_current(workspace, model, year) for model in MODELS)):
         run_models(workspace, run_date, year=year, strict=strict)

@@ -10,25 +10,29 @@ from musterbook.operators.frames import materialized
 from musterbook.operators.skew import salted_join
 from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows
+from musterbook.sources.marks import LOAD
 from musterbook.sources.schema import chosen_objects, object_schema
 from musterbook.sources.tables import Table
 from musterbook.sources.uploads import Uploads
 from musterbook.sources.workspace import Workspace
-from musterbook.workflows.load import loaded_uploads, mark_loaded
+from musterbook.workflows.load import mark_loaded, waiting_uploads
 
 
 def load_leniently(
-    workspace: Workspace, uploads: Uploads, object_name: str | None = None, *, merge: bool = False
+    workspace: Workspace,
+    uploads: Uploads,
+    object_name: str | None = None,
+    *,
+    merge: bool = False,
+    run_date: date | None = None,
 ) -> None:
-    """Load the good records of all three objects or a named one; with ``merge``, by id.
+    """Load the good records of all three objects or a named one.
 
-    Only uploads newer than the last one marked done are read, and the newest is marked in turn.
-    So no load, of whichever kind, puts an older upload in the place of a newer one.
+    The newest waiting upload replaces its table; with ``merge``, all waiting ones are merged by id.
     """
 
     def load(name: str) -> None:
-        last_done = max(loaded_uploads(workspace, name), default=date.min)
-        waiting = [day for day in uploads.dates(name) if day > last_done]
+        waiting = waiting_uploads(workspace, uploads, name)
         if not waiting:
             return
         if merge:
@@ -36,6 +40,7 @@ def load_leniently(
         else:
             rows = load_good_records(workspace, name, uploads.records(name, waiting[-1:]))
         mark_loaded(workspace, name, waiting[-1], rows.count())
+        workspace.marks.add(run_date or waiting[-1], LOAD, name)
 
     run_together(workspace.spark, [partial(load, name) for name in chosen_objects(object_name)])
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.functions.csv_fields import is_good
 from musterbook.operators.frames import union_all
-from musterbook.plans.history import replacement_effects
+from musterbook.plans.drift import replacement_effects
 from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows, typed_rows
 from musterbook.sources.marks import LOAD
@@ -56,48 +56,55 @@ class _Tally(NamedTuple):
 
 
 def load_objects(
-    workspace: Workspace, uploads: Uploads, object_name: str | None = None
+    workspace: Workspace,
+    uploads: Uploads,
+    object_name: str | None = None,
+    *,
+    run_date: date | None = None,
 ) -> list[UploadOutcome]:
     """Load all three objects side by side, or a named one. None affects another."""
-    steps = [partial(load_object, workspace, uploads, name) for name in chosen_objects(object_name)]
+    load = partial(load_object, workspace, uploads, run_date=run_date)
+    steps = [partial(load, name) for name in chosen_objects(object_name)]
     return [outcome for outcomes in run_together(workspace.spark, steps) for outcome in outcomes]
 
 
-def load_object(workspace: Workspace, uploads: Uploads, object_name: str) -> list[UploadOutcome]:
+def load_object(
+    workspace: Workspace, uploads: Uploads, object_name: str, *, run_date: date | None = None
+) -> list[UploadOutcome]:
     """Apply uploads in date order: a wholly good one replaces the table, any other does nothing.
 
-    Uploads that are marked done are not read again, and none takes the place of a newer one.
+    Returns the outcomes of the waiting uploads and of those loaded before. The load of the run,
+    named by ``run_date`` or else by the newest upload, is done once that upload is in.
     """
     schema, table = object_schema(object_name), workspace.landing(object_name)
     table.create_if_absent(schema)
 
-    done = loaded_uploads(workspace, object_name)
-    last_done = max(done, default=date.min)
-    waiting = [day for day in uploads.dates(object_name) if day not in done]
-    if not waiting:
-        tallies = {}
-    elif len(waiting) == 1 and waiting[0] > last_done:
-        tallies = _load_one(table, schema, uploads.records(object_name, waiting))
-    else:
-        tallies = _load_backlog(table, schema, uploads.records(object_name, waiting), last_done)
-
+    tallies = {}
+    if waiting := waiting_uploads(workspace, uploads, object_name):
+        load = _load_one if len(waiting) == 1 else _load_backlog
+        tallies = load(table, schema, uploads.records(object_name, waiting))
     # The newest is marked first, so that a restart never goes back to an older one.
     for day, tally in sorted(tallies.items(), reverse=True):
         if tally.bad_records:
             log.warning("%s upload of %s has %d bad records", object_name, day, tally.bad_records)
         else:
             mark_loaded(workspace, object_name, day, tally.records)
-    return _outcomes(object_name, tallies | {day: _Tally(rows, 0) for day, rows in done.items()})
 
+    outcomes = _outcomes(object_name, _loaded(workspace, object_name) | tallies)
+    if outcomes and outcomes[-1].status == LOADED:
+        workspace.marks.add(run_date or outcomes[-1].upload_date, LOAD, object_name)
+    return outcomes
 
-def loaded_uploads(workspace: Workspace, object_name: str) -> dict[date, int]:
-    """The uploads that are marked done, each with the number of rows that it left in the table."""
-    notes = workspace.marks.notes(LOAD, object_name)
-    return {day: json.loads(note)["records"] for day, note in notes.items()}
+
+def waiting_uploads(workspace: Workspace, uploads: Uploads, object_name: str) -> list[date]:
+    """The uploads after the last one marked done. An older one must never take its place."""
+    last_done = max(workspace.upload_marks.dates(LOAD, object_name), default=date.min)
+    return [day for day in uploads.dates(object_name) if day > last_done]
 
 
 def mark_loaded(workspace: Workspace, object_name: str, upload_date: date, rows: int) -> None:
-    workspace.marks.add(upload_date, LOAD, object_name, json.dumps({"records": rows}))
+    """Mark an upload as done, with the number of rows that it left in the table."""
+    workspace.upload_marks.add(upload_date, LOAD, object_name, json.dumps({"rows": rows}))
 
 
 def list_rejects(
@@ -138,17 +145,19 @@ def _load_one(table: Table, schema: StructType, records: DataFrame) -> dict[date
     return tallies
 
 
-def _load_backlog(
-    table: Table, schema: StructType, records: DataFrame, last_done: date
-) -> dict[date, _Tally]:
+def _load_backlog(table: Table, schema: StructType, records: DataFrame) -> dict[date, _Tally]:
     """Check all uploads first, and write only the newest good one, as it would replace the rest."""
     tallies = _tallies(_judged(records, schema))
-    newest = max(_wholly_good(tallies), default=date.min)
-    if newest > last_done:
-        table.replace(typed_rows(records.where(F.col("upload_date") == newest), schema))
+    if good := _wholly_good(tallies):
+        table.replace(typed_rows(records.where(F.col("upload_date") == max(good)), schema))
     return tallies
 
 
+def _loaded(workspace: Workspace, object_name: str) -> dict[date, _Tally]:
+    notes = workspace.upload_marks.notes(LOAD, object_name)
+    return {day: _Tally(json.loads(note)["rows"], 0) for day, note in notes.items()}
+
+
 def _judged(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumn("is_good", is_good(F.col("record_text"), schema))
 

@@ -1,14 +1,16 @@
 """Upkeep around the quarterly report: partial updates, its other years, and its entries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.frames import add_counts
+from musterbook.operators.frames import add_counts, materialized
 from musterbook.operators.layout import clustered
-from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import REPORT_YEAR, dated, job_entries, with_hire_date, written_in
-from musterbook.plans.reports import GROUP, count_by_quarter, whole_year
-from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS
+from musterbook.plans.reports import GROUP, count_by_quarter, quarterly_gains
+from musterbook.session import run_together
+from musterbook.sources.schema import HIRES
 from musterbook.sources.workspace import Workspace
 from musterbook.workflows.transform import BUILT_FROM, QUARTERLY_REPORT, build_model, source_state
 
@@ -26,23 +28,21 @@ def append_and_refresh(
     is absent or behind the landing tables, as after a stop between the two writes, is built first.
     """
     landing, report = workspace.landing(HIRES), workspace.table(QUARTERLY_REPORT.table_name)
-    build_model(workspace, QUARTERLY_REPORT, year, full_refresh=False)
-    stored = report.read().withColumn("added", F.lit(0).cast("bigint"))
+    catch_up = partial(build_model, workspace, QUARTERLY_REPORT, year, full_refresh=False)
+    nothing_added = F.lit(0).cast("bigint")
     stamp = f"delivery {delivery}"
     if stamp in landing.version().stamps:
-        return stored.limit(0)
+        catch_up()
+        return report.read().withColumn("added", nothing_added).limit(0)
 
-    earlier = written_in(landing.read(), year, year)
-    appended = written_in(landing.append(rows, stamps={stamp: True}), year, year)
-    lookups = [workspace.landing(name).read() for name in (DEPARTMENTS, JOBS)]
-    # Only earlier rows with the id and time of an appended one can hold the same entry.
-    same_hire = ["id", "datetime"]
-    related = salted_join(earlier, appended.select(*same_hire).distinct(), same_hire, "left_semi")
-    gained = job_entries(dated(appended), *lookups).subtract(job_entries(dated(related), *lookups))
-    gains = count_by_quarter(gained).withColumn("added", whole_year())
+    draft = landing.draft(rows)
+    gains = quarterly_gains(draft.rows, *_report_sources(workspace), year)
+    gains, _ = run_together(workspace.spark, [partial(materialized, gains), catch_up])
+    landing.append(draft, stamps={stamp: True})
 
+    merged = add_counts([report.read().withColumn("added", nothing_added), gains], GROUP)
     refreshed = report.replace(
-        clustered(add_counts([stored, gains], GROUP), QUARTERLY_REPORT.cluster_by),
+        clustered(merged, QUARTERLY_REPORT.cluster_by),
         audit_columns=["added"],
         stamps={BUILT_FROM: source_state(workspace, QUARTERLY_REPORT, year)},
     )
@@ -51,7 +51,7 @@ def append_and_refresh(
 
 def rebuild_yearly_report(workspace: Workspace, year: int | None = None) -> DataFrame:
     """Build the quarterly report of every year, or rebuild one year alone; return the table."""
-    hires, *lookups = (workspace.landing(name).read() for name in QUARTERLY_REPORT.sources)
+    hires, *lookups = _report_sources(workspace)
     if year is not None:
         hires = written_in(hires, year, year)
     hire_year = F.year("hire_date").cast("bigint").alias("hire_year")
@@ -65,6 +65,11 @@ def rebuild_yearly_report(workspace: Workspace, year: int | None = None) -> Data
 
 def rebuild_base_hires(workspace: Workspace) -> DataFrame:
     """Store the entries of all years, clustered so that a read of one department skips the rest."""
-    hires, *lookups = (workspace.landing(name).read() for name in QUARTERLY_REPORT.sources)
+    hires, *lookups = _report_sources(workspace)
     entries = job_entries(with_hire_date(hires), *lookups).withColumnRenamed("id", "employee_id")
     return workspace.table(BASE_HIRES_TABLE).replace(clustered(entries, GROUP))
+
+
+def _report_sources(workspace: Workspace) -> list[DataFrame]:
+    """The hires, departments and jobs."""
+    return [workspace.landing(name).read() for name in QUARTERLY_REPORT.sources]

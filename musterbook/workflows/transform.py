@@ -92,9 +92,17 @@ class DateCheck:
 
 
 def check_dates(workspace: Workspace) -> DateCheck:
-    """Store the malformed hire dates that would reach the reports, and give a verdict."""
-    hires, departments = (workspace.landing(name).read() for name in (HIRES, DEPARTMENTS))
-    offenders = workspace.table(MALFORMED_DATES_TABLE).replace(malformed_dates(hires, departments))
+    """Store the malformed hire dates that would reach the reports, and give a verdict.
+
+    The hires are read only if they or the departments have changed since the last check.
+    """
+    table = workspace.table(MALFORMED_DATES_TABLE)
+    versions = _versions(workspace, [HIRES, DEPARTMENTS])
+    if table.version().stamps.get(BUILT_FROM) == versions:
+        offenders = table.read()
+    else:
+        rows = malformed_dates(*(workspace.landing(name).read() for name in versions))
+        offenders = table.replace(rows, stamps={BUILT_FROM: versions})
     check = DateCheck(offenders, offenders.count())
     if not check.passed:
         log.warning("%d malformed hire dates; see %s", check.offender_count, MALFORMED_DATES_TABLE)
@@ -160,8 +168,7 @@ def is_current(workspace: Workspace, model: Model, year: int) -> bool:
 
 def source_state(workspace: Workspace, model: Model, year: int) -> dict[str, int]:
     """All that a model's rows depend on: the year and the current version of each source."""
-    versions = {name: workspace.landing(name).version().number for name in model.sources}
-    return {"year": year, **versions}
+    return {"year": year, **_versions(workspace, model.sources)}
 
 
 def describe_models(workspace: Workspace, models: Sequence[Model]) -> DataFrame:
@@ -182,3 +189,7 @@ def describe_models(workspace: Workspace, models: Sequence[Model]) -> DataFrame:
             )
         )
     return union_all(lines)
+
+
+def _versions(workspace: Workspace, object_names: Sequence[str]) -> dict[str, int]:
+    return {name: workspace.landing(name).version().number for name in object_names}

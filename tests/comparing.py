@@ -3,13 +3,15 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from types import ModuleType
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.queries import queries_of
@@ -79,14 +81,24 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.withColumn(first, F.when(F.assert_true(F.rand() > 2).isNull(), F.col(first)))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task produces, with small partitions left unmerged."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    rows.sparkSession.conf.set(setting, "false")
-    try:
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(rows.sparkSession, unmerged):
         tasks = rows.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()
-    finally:
-        rows.sparkSession.conf.unset(setting)
     return max(Counter(tasks).values()) / len(tasks)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from musterbook.sources.workspace import Workspace
 from tests import samples
+from tests.comparing import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "4g")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -33,9 +35,8 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join take the path that it takes when both sides are large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""The jobs as a scheduler would start them."""
+"""The jobs as a scheduler would start them. People and bad records are made up for the tests."""
 
 from datetime import date
 
@@ -8,6 +8,7 @@ import pytest
 from musterbook.cli import main
 from musterbook.queries import all_queries
 from musterbook.sources.schema import HIRES, JOBS
+from musterbook.sources.uploads import Inbox
 from musterbook.workflows import backup, end_to_end
 from tests import samples
 from tests.comparing import bag
@@ -76,6 +77,22 @@ def test_a_run_with_a_corrected_upload_brings_the_reports_up_to_date(workspace,
     assert workspace.table("rdz.rdz_new_hires_qtr").read().first().job == "Clerk"
 
 
+def test_a_run_over_dated_uploads_owes_nothing_and_rereads_none(inbox, run, tmp_path, capsys):
+    dated = tmp_path / "dated"
+    for upload in inbox.iterdir():
+        for day, text in {"2023-01-09": "refused\n", "2023-01-10": upload.read_text()}.items():
+            folder = dated / upload.stem / f"upload_date={day}"
+            folder.mkdir(parents=True)
+            (folder / "part.csv").write_text(text)
+    assert run("run", "--inbox", dated) == 0
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Inbox, "records")
+        assert run("run", "--inbox", dated, day="2023-01-17") == 0
+    capsys.readouterr()
+    assert run("pending") == 0
+    assert capsys.readouterr().out == ""
+
+
 def test_further_hires_are_appended_once_and_reach_the_published_report(inbox, run, tmp_path):
     assert run("load", "--inbox", inbox) == 0
     further = tmp_path / "further.csv"

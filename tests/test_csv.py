@@ -4,6 +4,7 @@ import csv
 import random
 from collections import Counter
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -154,6 +155,14 @@ def test_an_export_is_standard_csv_with_a_header_in_every_file(spark, tmp_path):
     assert written == {number: name or "" for number, name in rows}
 
 
+def test_any_mix_of_special_characters_survives_an_export(spark, tmp_path):
+    special = '\0"\\,\r\n\t #a\x1a\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}'
+    rows = list(enumerate("".join(text) for n in (1, 2, 3) for text in product(special, repeat=n)))
+    folder = Location(spark, tmp_path / "jobs")
+    write_csv(samples.frame(spark, JOBS, rows), folder)
+    assert bag(read_csv(spark, str(folder), schema=object_schema(JOBS))) == Counter(rows)
+
+
 def test_an_export_replaces_the_last_one_unless_it_fails(spark, tmp_path):
     folder = Location(spark, tmp_path / "numbers")
     write_csv(spark.range(5), folder)

@@ -28,7 +28,8 @@ def test_an_upload_replaces_the_table_or_fails_whole(workspace, load_jobs):
         (JOBS, WED, 3, 2, "failed", 2),
     ]
     assert bag(workspace.table("sdz.sdz_hr_jobs").read()) == {(2, "b"): 2}
-    assert list(workspace.marks.notes(LOAD, JOBS)) == [TUE]
+    assert workspace.upload_marks.dates(LOAD, JOBS) == [TUE]
+    assert workspace.marks.dates(LOAD, JOBS) == []
 
 
 def test_uploads_that_come_one_at_a_time_are_judged_the_same(workspace, load_jobs):
@@ -62,7 +63,7 @@ def test_a_stopped_load_keeps_the_old_rows_and_leaves_no_mark(
         patch.setattr(load, "typed_rows", lambda *arguments: failing(parse(*arguments)))
         load_jobs(uploads)
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
-    assert not workspace.marks.has(TUE, LOAD, JOBS)
+    assert workspace.upload_marks.dates(LOAD, JOBS) == workspace.marks.dates(LOAD, JOBS) == [MON]
     load_jobs(uploads)
     assert bag(workspace.landing(JOBS).read()) == {(2, "b"): 1}
 

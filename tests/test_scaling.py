@@ -1,15 +1,16 @@
-"""Results stay exact, and work stays spread, when one key holds a third of the rows."""
+"""Results stay exact, and work stays spread, under hot keys and lost executors."""
 
 import hashlib
 from datetime import date, datetime, timedelta
+from threading import Event, Thread
 
 import pytest
 
 from musterbook.plans.reports import hires_by_quarter
-from musterbook.queries import backups, estimates, loading, matching, reports, trends
+from musterbook.queries import backups, estimates, loading, matching, reports, streams, trends
 from musterbook.sources.dataset import open_dataset
 from tests import samples
-from tests.comparing import assert_matches_sql, bag, largest_partition_share
+from tests.comparing import assert_matches_sql, bag, largest_partition_share, session_settings
 
 ROWS = 60_000
 
@@ -60,6 +61,51 @@ def test_no_task_gets_a_whole_hot_group(spark, no_broadcast, skewed_data, query)
     assert largest_partition_share(query(spark, skewed_data)) < 0.3
 
 
+@pytest.fixture
+def lost_shuffles(spark, no_broadcast):
+    """Halfway through each stage that reads a shuffle, forget all shuffle output so far.
+
+    That is what losing every executor does to a job. Yields the stages that were hit.
+    """
+    context, hit, finished = spark.sparkContext, set(), Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    executor, tasks = context.getConf().get("spark.executor.id"), 4 * context.defaultParallelism
+
+    def strike():
+        while not finished.wait(0.005):
+            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
+                under_way = stage.numTasks >= tasks and stage.numCompletedTasks > 0
+                if under_way and stage.stageId not in hit:
+                    hit.add(stage.stageId)
+                    outputs.removeOutputsOnExecutor(executor)
+
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    striker = Thread(target=strike)
+    with session_settings(spark, settings):
+        striker.start()
+        yield hit
+        finished.set()
+        striker.join()
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (loading.upsert_uploads, loading.UPSERT_UPLOADS_SQL),
+        (reports.base_hires_clustered, reports.BASE_HIRES_CLUSTERED_SQL),
+        (matching.link_person_records, matching.LINK_PERSON_RECORDS_SQL),
+        (streams.stream_weekly_hires, streams.STREAM_WEEKLY_HIRES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_lost_executors_change_no_result(spark, lost_shuffles, skewed_data, query, statement):
+    assert_matches_sql(query(spark, skewed_data), statement, skewed_data)
+    assert lost_shuffles
+
+
 def test_duplicates_are_found_within_a_mass_hiring(spark, no_broadcast, skewed_data):
     found = matching.likely_duplicate_hires(spark, skewed_data)
     assert bag(found) == {(-2, -1, 2): 1, (-2, 1, 2): 1, (-1, 1, 0): 1}
