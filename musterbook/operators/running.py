@@ -8,12 +8,23 @@ earlier slices carry into it.
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.session import shuffle_partitions
 
+# Window frames: the rows before the current one, and those together with it.
+ALL_BEFORE = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+_SLICES_PER_PARTITION = 8
+
+# Together these hold a planning sample to some 500,000 rows.
+_MAX_SLICES = 2**13
+_SAMPLE_PER_SLICE = 2**6
+
 
 def running_totals(
     rows: DataFrame,
@@ -30,26 +41,35 @@ def running_totals(
     """
     earlier_max = earlier_max or {}
     cell = [*keys, slice_column]
-    start = Window.unboundedPreceding
-
-    earlier_slices = Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(start, -1)
-    folds = [(name, F.sum, value) for name, value in sums.items()]
-    folds += [(name, F.max, value) for name, value in earlier_max.items()]
-    per_slice = rows.groupBy(*cell).agg(*(fold(value).alias(name) for name, fold, value in folds))
-    carried = per_slice.select(
-        *cell, *(fold(name).over(earlier_slices).alias(f"_{name}") for name, fold, _ in folds)
-    )
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    maxima = {name: F.max(value) for name, value in earlier_max.items()}
 
     in_slice = Window.partitionBy(*cell).orderBy(*order)
-    columns = {
-        name: F.sum(value).over(in_slice.rowsBetween(start, 0)) + F.coalesce(f"_{name}", F.lit(0))
-        for name, value in sums.items()
-    }
-    columns |= {
-        name: F.greatest(F.max(value).over(in_slice.rowsBetween(start, -1)), f"_{name}")
-        for name, value in earlier_max.items()
-    }
-    return rows.join(carried, cell).withColumns(columns).drop(*(f"_{name}" for name in columns))
+    scanned = rows.withColumns(
+        {name: total.over(in_slice.rowsBetween(*_SO_FAR)) for name, total in totals.items()}
+        | {name: most.over(in_slice.rowsBetween(*ALL_BEFORE)) for name, most in maxima.items()}
+    )
+
+    earlier_slices = Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(*ALL_BEFORE)
+    carried = F.struct(
+        *(F.sum(name).over(earlier_slices).alias(name) for name in totals),
+        *(F.max(name).over(earlier_slices).alias(name) for name in maxima),
+    )
+    summaries = [summary.alias(name) for name, summary in (totals | maxima).items()]
+    per_slice = rows.groupBy(*cell).agg(*summaries).select(*cell, carried.alias("_carried"))
+
+    combined = {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in totals}
+    combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
+    return join_slices(scanned, per_slice, cell).withColumns(combined).drop("_carried")
+
+
+def join_slices(scanned: DataFrame, per_slice: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Join rows that a window has sorted by slice to a table with one row per slice.
+
+    A merge join costs them no further shuffle or sort. Left to choose, Spark may instead broadcast
+    the rows to the per-slice table, which lies in one task per group.
+    """
+    return scanned.join(per_slice.hint("merge"), list(cell))
 
 
 def numbered(rows: DataFrame, slice_column: str, order: Sequence[str], name: str) -> DataFrame:
@@ -57,15 +77,31 @@ def numbered(rows: DataFrame, slice_column: str, order: Sequence[str], name: str
     return running_totals(rows, [], slice_column, order, {name: F.lit(1)})
 
 
-def even_cuts(rows: DataFrame, columns: Sequence[str]) -> list[list[float]]:
-    """For each numeric column, values that cut the rows into one slice per shuffle partition."""
-    slices = shuffle_partitions(rows.sparkSession)
-    shares = [step / slices for step in range(1, slices + 1)]
-    return rows.approxQuantile(list(columns), shares, 0.1 / slices)
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices to cut a group so that it spreads evenly over the shuffle partitions."""
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
+
+
+def planning_sample(rows: DataFrame, slices: int) -> DataFrame:
+    """Enough rows to place the cuts between slices, however many there are in all.
+
+    Cuts only divide the work, so results never depend on which rows these are.
+    """
+    return rows.sample(min(1.0, _SAMPLE_PER_SLICE * slices / max(rows.count(), 1)), seed=0)
+
+
+def even_cuts(sample: DataFrame, columns: Sequence[str], slices: int) -> list[list[int]]:
+    """For each non-null integer column of a ``planning_sample``, values that cut it evenly.
+
+    A value that would fill two slices by itself is among them more than once.
+    """
+    values = sample.select(*columns).toArrow()
+    step = max(1, len(values) // slices)
+    return [np.sort(column.to_numpy())[step::step].tolist() for column in values.columns]
 
 
-def with_slice(rows: DataFrame, column: str, cuts: Iterable[float], name: str) -> DataFrame:
+def with_slice(rows: DataFrame, column: str, cuts: Iterable[int], name: str) -> DataFrame:
     """Add the number of the slice, between successive cuts, in which a numeric column falls."""
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    splits = sorted({-math.inf, 0.0, *map(float, cuts), math.inf})
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)
     return sliced.withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(0)))

@@ -1,32 +1,32 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import materialized
 from musterbook.session import shuffle_partitions
 
-_PLANNING_SHARE = 0.01
+# Hot keys are looked for in this share of the rows. Results never depend on which rows those are.
+_SAMPLED_SHARE = 0.01
 
-# A key seen less often than this in a planning sample is too small to slow a task down.
+# A key seen less often than this in the sample is too small to slow a task down.
 _MIN_SIGHTINGS = 100
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """Some rows by which to plan how work is divided. Results never depend on which they are."""
-    return rows.sample(_PLANNING_SHARE, seed=0)
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Hashes of the keys that would half fill a shuffle partition, with how many times over.
 
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would half fill a shuffle partition: at most two per partition."""
-    most = 2 * shuffle_partitions(rows.sparkSession)
-    seen = planning_sample(rows).select(F.xxhash64(*keys).alias("key"))
-    counts = seen.rollup("key").agg(F.count("*").alias("sightings"))
-    largest = dict(counts.orderBy(F.desc("sightings")).limit(most + 1).collect())
-    threshold = max(largest.pop(None, 0) / most, _MIN_SIGHTINGS)
-    return [key for key, sightings in largest.items() if sightings >= threshold]
+    There are at most two such keys per partition, and no others leave the executors.
+    """
+    sample = rows.sample(_SAMPLED_SHARE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("sightings"))
+    halves = 2 * shuffle_partitions(rows.sparkSession)
+    fills = F.floor(F.col("sightings") * halves / counts.select(F.sum("sightings")).scalar())
+    hot = counts.where((F.col("sightings") >= _MIN_SIGHTINGS) & (fills > 0))
+    return dict(hot.select("key", fills).collect())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,18 +38,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def salted_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with few rows per key, spreading hot keys over all partitions.
+    """Join ``rows`` to a table with few rows per key, spreading hot keys over many partitions.
 
-    Both sides may be of any size. If ``per_key`` is small, Spark broadcasts it and no key is hot.
+    Both sides may be of any size. If ``per_key`` is small, it is broadcast and no key is hot.
     Otherwise ``rows`` is read once more to find the hot keys, so it should come from files, and
     only those keys' rows of ``per_key`` are copied.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched hot keys")
-    hot = [] if fits_broadcast(per_key) else hot_key_hashes(rows, keys)
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    hot = hot_key_hashes(rows, keys)
     if not hot:
         return rows.join(per_key, list(keys), how)
-    ways = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    ways = _ways(F.xxhash64(*keys), hot)
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -60,3 +62,15 @@ def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs more than once. Finding those keys reads only the key."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
     return salted_join(rows, materialized(repeated), [key], "left_semi")
+
+
+def _ways(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """Into how many parts each key is split: enough for each to be a small part of a partition.
+
+    The numbers are powers of two, so that a few set lookups cover any number of hot keys.
+    """
+    hashes_by_ways = defaultdict(list)
+    for hashed, fills in hot.items():
+        hashes_by_ways[4 << fills.bit_length()].append(hashed)
+    choices = [F.when(key_hash.isin(hashes), ways) for ways, hashes in hashes_by_ways.items()]
+    return F.coalesce(*choices, F.lit(1))

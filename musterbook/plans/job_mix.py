@@ -17,6 +17,7 @@ from musterbook.session import shuffle_partitions
 
 _MAX_ITERATIONS = 1_000
 _MAX_ATTEMPTS = 20
+_MIXES_PER_TASK = 5_000
 
 
 def job_counts(hires: DataFrame) -> DataFrame:
@@ -84,11 +85,12 @@ def _profiles(shares: DataFrame) -> DataFrame:
 
 def _clusters(profiles: DataFrame, segments: int) -> DataFrame:
     """A ``cluster`` for each department, from the first seed that converges with none empty."""
-    if profiles.select("profile").distinct().count() <= segments:
+    mixes = profiles.select("profile").distinct().count()
+    if mixes <= segments:
         return profiles.withColumnRenamed("profile", "cluster")
     # A seed gives the same start only if the points are laid out in the same way.
     points = (
-        profiles.repartition(shuffle_partitions(profiles.sparkSession), "department_id")
+        profiles.repartition(1 + mixes // _MIXES_PER_TASK, "department_id")
         .sortWithinPartitions("department_id")
         .select("department_id", array_to_vector("profile").alias("features"))
     )

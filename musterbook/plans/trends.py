@@ -1,18 +1,27 @@
 """Hiring over time. A *hire* here is a distinct employee id, hire time and department id."""
 
+from collections.abc import Iterable
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.timestamps import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
 from musterbook.operators.frames import materialized
-from musterbook.operators.running import even_cuts, running_totals, with_slice
-from musterbook.operators.skew import planning_sample, with_repeated_key
+from musterbook.operators.running import (
+    ALL_BEFORE,
+    even_cuts,
+    join_slices,
+    planning_sample,
+    running_totals,
+    slice_count,
+    with_slice,
+)
+from musterbook.operators.skew import with_repeated_key
 from musterbook.plans.entries import REPORT_YEAR, complete_hires, dated, written_in
 
 PACE_SECONDS = 90 * SECONDS_PER_DAY
 
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
-
 
 def monthly_trend(hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve months per department, with year to date, a three-month mean and yearly growth."""
@@ -62,13 +71,12 @@ def seniority(hires: DataFrame) -> DataFrame:
     count into a running sum. Each department's timeline is cut into slices that are scanned side
     by side, starting from the totals of the slices before them.
     """
-    events = _timeline(hires)
-    second, change = F.col("second"), F.col("change")
-    hired_at = F.when(change > 0, second)
+    change, hired_at = F.col("change"), F.col("hired_at")
+    events = _timeline(hires).withColumn("hired_at", F.when(change > 0, F.col("second")))
     cell = ["department_id", "time_slice", "id_slice"]
 
     department = Window.partitionBy("department_id")
-    earlier = department.orderBy("time_slice", "id_slice").rowsBetween(*_ALL_BEFORE)
+    earlier = department.orderBy("time_slice", "id_slice").rowsBetween(*ALL_BEFORE)
     # Slices with the same time lie in a single second, so all of them count for each one's pace.
     other_pace = F.sum("net").over(department.orderBy("time_slice")) - F.col("net")
     carried = (
@@ -85,68 +93,80 @@ def seniority(hires: DataFrame) -> DataFrame:
     )
 
     by_second = Window.partitionBy(*cell).orderBy("second")
-    before = by_second.orderBy("second", "id").rowsBetween(*_ALL_BEFORE)
-    scanned = events.join(carried, cell).select(
+    before = by_second.orderBy("second", "id").rowsBetween(*ALL_BEFORE)
+    scanned = events.select(
+        *cell,
+        "id",
+        hired_at,
+        F.count(hired_at).over(before).alias("slice_hires"),
+        F.max(hired_at).over(before).alias("slice_second"),
+        F.sum(change).over(by_second).alias("slice_pace"),
+    )
+    return join_slices(scanned.where(hired_at.isNotNull()), carried, cell).select(
         "department_id",
         "id",
         from_epoch_seconds(hired_at).alias("hire_date"),
-        (F.col("earlier_hires") + F.count(hired_at).over(before) + 1).alias("seniority"),
-        (second - F.greatest("earlier_second", F.max(hired_at).over(before))).alias("gap_seconds"),
-        (F.col("other_pace") + F.sum(change).over(by_second)).alias("hires_90d"),
+        (F.col("earlier_hires") + F.col("slice_hires") + 1).alias("seniority"),
+        (hired_at - F.greatest("earlier_second", "slice_second")).alias("gap_seconds"),
+        (F.col("other_pace") + F.col("slice_pace")).alias("hires_90d"),
     )
-    return scanned.where(F.col("hire_date").isNotNull())
 
 
 def _timeline(hires: DataFrame) -> DataFrame:
     """A ``change`` of +1 at each hire's ``second`` and of -1 90 days on, in slices of even size.
 
-    A second that holds very many hires is sure to be one of the cuts. Each of those seconds is a
-    time slice of its own and is divided further by id, so even a mass hiring is spread out.
+    A second that holds very many hires is among the cuts more than once. Each of those seconds is
+    a time slice of its own and is divided further by id, so even a mass hiring is spread out.
     """
 
     def timed(rows: DataFrame) -> DataFrame:
         at = epoch_seconds(F.col("hire_date")).alias("second")
         return complete_hires(rows, "department_id").select("department_id", "id", at)
 
-    id_cuts, time_cuts = even_cuts(timed(planning_sample(hires)), ["id", "second"])
-    lone_seconds = sorted({int(cut) + later for cut in time_cuts for later in (0, PACE_SECONDS)})
+    def with_leaving(seconds: Iterable[int]) -> set[int]:
+        return {start + later for start in seconds for later in (0, PACE_SECONDS)}
+
+    slices = slice_count(hires.sparkSession)
+    id_cuts, time_cuts = even_cuts(timed(planning_sample(hires, slices)), ["id", "second"], slices)
+    crowded = with_leaving(cut for cut, following in pairwise(time_cuts) if cut == following)
+    edges = with_leaving(time_cuts) | {cut + 1 for cut in crowded}
 
     second = F.col("second")
     enters = F.struct(second, F.lit(1).alias("change"))
     leaves = F.struct((second + PACE_SECONDS).alias("second"), F.lit(-1).alias("change"))
     both = F.inline(F.array(enters, leaves))
     events = timed(hires).distinct().select("department_id", "id", both)
-    edges = [*lone_seconds, *(cut + 1 for cut in lone_seconds)]
     events = with_slice(events, "second", edges, "time_slice")
-    events = with_slice(events, "id", id_cuts, "id_slice")
-    return events.withColumn("id_slice", F.col("id_slice") * second.isin(lone_seconds).cast("int"))
+    if not crowded:
+        return events.withColumn("id_slice", F.lit(0))
+    by_id = F.when(second.isin(sorted(crowded)), F.col("id_slice")).otherwise(0)
+    return with_slice(events, "id", id_cuts, "id_slice").withColumn("id_slice", by_id)
 
 
 def repeat_hires(hires: DataFrame) -> DataFrame:
     """Each hire time of an id after its first, with the gap and whether the department stayed."""
     returning = with_repeated_key(hires.select("id", "datetime", "department_id"), "id")
-    stints = materialized(dated(returning).drop("datetime").distinct())
+    # A stint is one id at one second, so its set is no larger than the list of departments.
+    departments = F.collect_set("department_id").alias("departments")
+    stints = materialized(dated(returning).groupBy("id", "hire_date").agg(departments))
 
-    # An id has at most one hire time per second, so a week of it always fits in a task.
+    # An id has at most one stint per second, so a week of it always fits in a task.
     week = F.floor(epoch_seconds(F.col("hire_date")) / (7 * SECONDS_PER_DAY))
-    times = running_totals(
-        stints.select("id", "hire_date").distinct().withColumn("week", week),
+    in_order = running_totals(
+        stints.withColumn("week", week),
         ["id"],
         "week",
         ["hire_date"],
         sums={"hire_no": F.lit(1)},
-        earlier_max={"previous_date": F.col("hire_date")},
+        earlier_max={"previous": F.struct("hire_date", "departments")},
     )
-
-    earlier = stints.withColumnRenamed("hire_date", "previous_date").withColumn("same", F.lit(True))
-    gap_days = F.date_diff(F.col("hire_date").cast("date"), F.col("previous_date").cast("date"))
-    return (
-        times.where(F.col("hire_no") > 1)
-        .join(stints, ["id", "hire_date"])
-        .join(earlier, ["id", "previous_date", "department_id"], "left")
-        .groupBy("id", "hire_date", "previous_date", "hire_no")
-        .agg(
-            gap_days.cast("bigint").alias("gap_days"),
-            (F.count("same") > 0).alias("same_department"),
-        )
+    previous_date = F.col("previous.hire_date")
+    gap_days = F.date_diff(F.col("hire_date").cast("date"), previous_date.cast("date"))
+    return in_order.where(F.col("hire_no") > 1).select(
+        "id",
+        "hire_date",
+        previous_date.alias("previous_date"),
+        "hire_no",
+        gap_days.cast("bigint").alias("gap_days"),
+        F.arrays_overlap("departments", "previous.departments").alias("same_department"),
     )

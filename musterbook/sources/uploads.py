@@ -44,7 +44,7 @@ class Inbox:
         path = self._path(object_name)
         dated = {_date_of(folder): folder for folder in path.children("upload_date=*")}
         offered = dated or {self._run_date: path}
-        return [day for day, upload in offered.items() if _has_content(upload)]
+        return [day for day, upload in offered.items() if upload.has_content(CSV_FILES)]
 
     def records(self, object_name: str, dates: Collection[date] | None = None) -> DataFrame:
         path = self._path(object_name)
@@ -73,8 +73,3 @@ class UploadLog:
 
 def _date_of(folder: Location) -> date:
     return date.fromisoformat(folder.name.partition("=")[2])
-
-
-def _has_content(upload: Location) -> bool:
-    files = [upload] if upload.is_file() else upload.children(CSV_FILES)
-    return any(file.size() for file in files)

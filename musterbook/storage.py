@@ -51,9 +51,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+    def has_content(self, pattern: str) -> bool:
+        """Whether this file, or else a child that matches a glob pattern, holds any bytes."""
+        files = [self._fs.getFileStatus(self._path)] if self.is_file() else self._matching(pattern)
+        return any(status.getLen() for status in files)
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.components import connected_components, edges_by_shared_key
 from musterbook.operators.edit_distance import near_texts
-from musterbook.operators.running import even_cuts, running_totals, with_slice
+from musterbook.operators.running import even_cuts, planning_sample, running_totals, with_slice
 from musterbook.operators.skew import hot_key_hashes, salted_join
 from tests.comparing import bag, edit_distance, largest_partition_share
 
@@ -35,9 +35,17 @@ def test_a_salted_join_spreads_even_exact_copies(spark, no_broadcast, skewed):
     assert largest_partition_share(salted_join(skewed, per_key, ["key"])) < 1 / 4
 
 
+def test_each_of_many_hot_keys_is_split_by_its_own_size(spark, no_broadcast):
+    rows = spark.range(0, 400_000, 1, 8).selectExpr("floor(-log2((id % 1000 + 1) / 1000)) AS key")
+    assert sorted(hot_key_hashes(rows, ["key"]).values())[-3:] == pytest.approx([2, 4, 8], abs=1)
+    per_key = spark.range(1, 20).toDF("key")
+    salted, plain = salted_join(rows, per_key, ["key"]), rows.join(per_key, "key")
+    assert bag(salted.groupBy("key").count()) == bag(plain.groupBy("key").count())
+
+
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
     rows = spark.range(-500, 500).selectExpr("id", "hash(id) % 3 AS key", "hash(id, 1) % 9 AS n")
-    (cuts,) = even_cuts(rows, ["id"])
+    (cuts,) = even_cuts(planning_sample(rows, 8), ["id"], 8)
     sliced = with_slice(rows, "id", cuts, "slice")
     sums, earlier = {"sum": F.col("n")}, {"lag": F.col("id")}
     totals = running_totals(sliced, ["key"], "slice", ["id"], sums, earlier)
@@ -47,6 +55,14 @@ def test_running_totals_equal_a_window_over_the_whole_group(spark):
     assert bag(totals.select("id", "sum", "lag")) == bag(expected)
 
 
+def test_a_planning_sample_does_not_grow_with_the_rows_and_shows_a_crowded_value(spark):
+    rows = spark.range(5_000_000).selectExpr("if(id % 3 = 0, 7, id) AS value")
+    sample = planning_sample(rows, slices=16)
+    (cuts,) = even_cuts(sample, ["value"], slices=16)
+    assert sample.count() < 1_500
+    assert [value for value, times in Counter(cuts).items() if times > 1] == [7]
+
+
 def plain_components(edges):
     groups = {}
     for a, b in edges:

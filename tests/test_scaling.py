@@ -57,8 +57,10 @@ def test_hot_keys_change_no_result(spark, no_broadcast, skewed_data, query, stat
 
 
 @pytest.mark.parametrize("query", [trends.hiring_sequence, trends.rehires, estimates.audit_sample])
-def test_no_task_gets_a_whole_hot_group(spark, no_broadcast, skewed_data, query):
-    assert largest_partition_share(query(spark, skewed_data)) < 0.3
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_no_task_gets_a_whole_hot_group(spark, skewed_data, query, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert largest_partition_share(query(spark, skewed_data)) < 0.3
 
 
 @pytest.fixture
