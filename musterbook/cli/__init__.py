@@ -14,6 +14,7 @@ from musterbook.cli import commands
 from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import all_queries
 from musterbook.session import build_session
+from musterbook.sources.csv_records import ForeignFile
 from musterbook.sources.schema import OBJECTS
 from musterbook.sources.tables import MissingTable
 from musterbook.sources.workspace import Workspace
@@ -105,7 +106,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     workspace = Workspace(build_session(), arguments.workspace, arguments.catalog)
     try:
         arguments.run(workspace, arguments)
-    except (commands.Failed, FileNotFoundError, MalformedDates, MissingTable) as error:
+    except (commands.Failed, FileNotFoundError, ForeignFile, MalformedDates, MissingTable) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -27,12 +27,16 @@ CHUNK_BYTES = 16 * 2**20
 # The list of files is broadcast if their paths are no longer than this in all.
 _BROADCAST_PATH_BYTES = 128 * 2**20
 
-CSV_FILES = "[^_.]*.{csv,CSV,txt}"
+_CSV_NAME = r"(?i)\.(csv|txt)\z"
 
 # A well-quoted record, or else one line, so that broken quoting spoils nothing after it.
 _NEXT_RECORD = rf'(?!\z)((?>[^"\r\n]*)|{RECORD}|[^\n]*?)\r?(?:\n|\z)'
 
 
+class ForeignFile(ValueError):
+    """An upload holds a file that is not plain CSV. Skipping it could load half an upload."""
+
+
 def read_records(
     spark: SparkSession,
     path: str,
@@ -40,16 +44,16 @@ def read_records(
     dates: Collection[date] | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The records of a CSV file, or of a folder's .csv and .txt files; lines end in LF or CRLF.
+    """The records of a CSV file, or of a folder of .csv and .txt files; lines end in LF or CRLF.
 
     Returns ``record_id``, which follows file names and then lines, ``upload_date``, ``file_name``
-    and ``record_text``. A folder named ``upload_date=...`` overrides the given date. With ``dates``,
-    the files of other dates are not opened.
+    and ``record_text``. A folder named ``upload_date=...`` overrides the given date. With
+    ``dates``, the files of other dates are not opened.
     """
     size = F.col("_metadata.file_size")
 
     def scan(file_format: str, **options) -> DataFrame:
-        rows = spark.read.load(path, file_format, pathGlobFilter=CSV_FILES, **options)
+        rows = spark.read.load(path, file_format, **options)
         if "upload_date" not in rows.columns:
             rows = rows.withColumn("upload_date", F.lit(upload_date))
         if dates is not None:
@@ -57,8 +61,7 @@ def read_records(
         return rows.withColumn("file", F.xxhash64("_metadata.file_path"))
 
     files = scan("binaryFile").select("upload_date", "file", "path", "length")
-    totals = files.agg(F.max("length"), F.sum(F.octet_length("path")))
-    largest, path_bytes = totals.fillna(0).first()
+    largest, path_bytes = _checked_sizes(files)
 
     file = ["upload_date", "file"]
     content = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
@@ -101,6 +104,16 @@ def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
     return bad.select("record_id", "upload_date", "file_name", text, reason)
 
 
+def _checked_sizes(files: DataFrame) -> tuple[int, int]:
+    """The bytes of the largest file and of all paths, provided that all files are CSV."""
+    foreign = F.when(~F.col("path").rlike(_CSV_NAME), F.col("path"))
+    totals = files.agg(F.max("length"), F.sum(F.octet_length("path")), F.min(foreign))
+    largest, path_bytes, foreign_path = totals.fillna(0).first()
+    if foreign_path:
+        raise ForeignFile(f"{foreign_path} is neither a .csv nor a .txt file")
+    return largest, path_bytes
+
+
 def _file_table(files: DataFrame) -> DataFrame:
     """Each file's name and first record id. A file has no more records than bytes.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from musterbook.functions.csv_fields import is_integer, is_number
 from musterbook.operators.frames import union_all
 from musterbook.session import run_together
-from musterbook.storage import Location
+from musterbook.storage import DATA_FILES, Location
 
 Inputs = str | Mapping[str, str]
 
@@ -37,7 +37,7 @@ def write_csv(rows: DataFrame, folder: Location, quote_empty_text: bool = False)
     Null is an empty field, and so is '' unless ``quote_empty_text`` is set. Sorted rows keep their
     order when the files are taken by name. A failed write leaves the old files in place.
     """
-    if folder.exists() and folder.count("[^_.]*") != folder.count("part-*.csv"):
+    if folder.exists() and folder.count(DATA_FILES) != folder.count("part-*.csv"):
         raise FileExistsError(f"{folder} holds files that are not from an earlier export")
     draft = folder.new_draft()
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import dates_in
-from musterbook.sources.csv_records import CSV_FILES, read_records
-from musterbook.storage import Location
+from musterbook.sources.csv_records import read_records
+from musterbook.storage import DATA_FILES, Location
 
 RECORD_COLUMNS = "record_id bigint, upload_date date, file_name string, record_text string"
 
@@ -44,7 +44,7 @@ class Inbox:
         path = self._path(object_name)
         dated = {_date_of(folder): folder for folder in path.children("upload_date=*")}
         offered = dated or {self._run_date: path}
-        return [day for day, upload in offered.items() if upload.has_content(CSV_FILES)]
+        return [day for day, upload in offered.items() if upload.has_content(DATA_FILES)]
 
     def records(self, object_name: str, dates: Collection[date] | None = None) -> DataFrame:
         path = self._path(object_name)

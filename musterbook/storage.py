@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 from musterbook.session import shared_folder
 
+# Spark passes over files whose names begin with an underscore or a dot.
+DATA_FILES = "[^_.]*"
+
 _DRAFTS = "_drafts"
 _REPLACED = "_replaced"
 

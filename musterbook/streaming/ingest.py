@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from musterbook.plans.entries import complete_hires, with_hire_date
-from musterbook.session import run_together
+from musterbook.session import run_together, shuffle_partitions
 from musterbook.sources.csv_records import bad_records, good_rows
 from musterbook.sources.tables import Stamps, Table
 from musterbook.streaming.batches import apply_batches, cached, has_batch, new_rows
@@ -16,7 +16,7 @@ from musterbook.streaming.batches import apply_batches, cached, has_batch, new_r
 # The table of employees is divided into this many partitions, dealt out in runs of adjacent ids.
 # Ids that arrive together tend to be adjacent, so a batch rewrites few partitions.
 _PARTITIONS = 1024
-_IDS_PER_RUN = 2**18
+_IDS_PER_RUN = 2**17
 
 # An employee's current row is the greatest in these columns, null being lowest.
 _PRECEDENCE = ("hire_date", "department_id", "job_id", "name")
@@ -59,7 +59,7 @@ def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None)
     Rows compete with the stored ones directly. State is needed only to count each hire time once,
     and is held per id and hire time, so an id with very many rows is spread over all tasks.
     """
-    partition = F.pmod(_id_run(), F.lit(_PARTITIONS))
+    partition = _dealt_out(_PARTITIONS)
 
     def merge(batch: DataFrame, stamps: Stamps) -> None:
         if not table.exists():
@@ -76,8 +76,9 @@ def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None)
     return apply_batches(rows.unionByName(new_times, allowMissingColumns=True), table, merge, every)
 
 
-def _id_run() -> Column:
-    return F.floor(F.col("id") / _IDS_PER_RUN)
+def _dealt_out(ways: int) -> Column:
+    """Where an id goes when the runs of ids are dealt out in turn, so many ways."""
+    return F.pmod(F.floor(F.col("id") / _IDS_PER_RUN), F.lit(ways)).cast("int")
 
 
 def _latest_per_id(rows: DataFrame) -> DataFrame:
@@ -85,6 +86,7 @@ def _latest_per_id(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("id").agg(
         F.max(F.struct(*_PRECEDENCE)).alias("best"), F.sum("times_hired").alias("times_hired")
     )
-    return latest.repartition(_id_run()).select(
+    tasks = shuffle_partitions(rows.sparkSession)
+    return latest.repartitionById(tasks, _dealt_out(tasks)).select(
         "id", "best.name", "best.hire_date", "best.department_id", "best.job_id", "times_hired"
     )

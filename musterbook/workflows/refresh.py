@@ -1,5 +1,6 @@
 """Upkeep around the quarterly report: partial updates, its other years, and its entries."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from musterbook.sources.schema import HIRES
 from musterbook.sources.workspace import Workspace
 from musterbook.workflows.transform import BUILT_FROM, QUARTERLY_REPORT, build_model, source_state
 
+log = logging.getLogger(__name__)
+
 BASE_HIRES_TABLE = "rdz.rdz_base_hires"
 YEARLY_REPORT_TABLE = "rdz.rdz_new_hires_qtr_by_year"
 
@@ -32,6 +35,7 @@ def append_and_refresh(
     nothing_added = F.lit(0).cast("bigint")
     stamp = f"delivery {delivery}"
     if stamp in landing.version().stamps:
+        log.warning("%s was appended before, and is not appended again", delivery)
         catch_up()
         return report.read().withColumn("added", nothing_added).limit(0)
 

@@ -1,9 +1,11 @@
 """Loading uploads. The bad records here are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
 
+from musterbook.sources.csv_records import ForeignFile
 from musterbook.sources.marks import LOAD
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS
 from musterbook.sources.uploads import Inbox, UploadLog
@@ -76,6 +78,15 @@ def test_an_empty_file_does_not_empty_the_table(spark, workspace, load_jobs, tmp
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1}
 
 
+def test_an_upload_with_a_file_that_is_not_csv_is_not_loaded_in_part(spark, workspace, tmp_path):
+    (tmp_path / JOBS).mkdir()
+    (tmp_path / JOBS / "first.csv").write_text("1,a\n")
+    (tmp_path / JOBS / "second.csv.gz").write_bytes(gzip.compress(b"2,b\n"))
+    with pytest.raises(ForeignFile, match="second.csv.gz"):
+        load.load_object(workspace, Inbox(Location(spark, tmp_path), MON), JOBS)
+    assert workspace.landing(JOBS).read().isEmpty()
+
+
 def test_an_unreadable_object_does_not_stop_the_others(spark, workspace):
     def read(name):
         if name == DEPARTMENTS:
