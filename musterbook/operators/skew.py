@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import materialized
+from musterbook.operators.layout import spread_by
 from musterbook.session import shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. Results never depend on which rows those are.
@@ -15,6 +16,8 @@ _SAMPLED_SHARE = 0.01
 # A key seen less often than this in the sample is too small to slow a task down.
 _MIN_SIGHTINGS = 100
 
+_ROWS_PER_BLOCK = 64
+
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Hashes of the keys that would half fill a shuffle partition, with how many times over.
@@ -58,6 +61,28 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so very many results.
+
+    The right rows of such a key are dealt into blocks, and each block meets the left rows by
+    itself. ``right`` is read once more to find those keys, so it should come from files.
+    """
+    sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("_blocks"))
+    crowded = materialized(sizes.where(F.col("_blocks") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    cell, blocks = [*keys, "_block"], F.coalesce("_blocks", F.lit(1))
+
+    def placed(rows: DataFrame, block: Column) -> DataFrame:
+        sized = rows.join(crowded, list(keys), "left")
+        return spread_by(sized.withColumn("_block", block).drop("_blocks"), cell)
+
+    in_every_block = placed(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_one_block = placed(right, F.pmod(F.xxhash64(*right.columns), blocks))
+    return in_every_block.join(in_one_block, cell).drop("_block")
+
+
 def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs more than once. Finding those keys reads only the key."""
     repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)

@@ -8,7 +8,7 @@ from musterbook.operators.components import connected_components, edges_by_share
 from musterbook.operators.edit_distance import edits_within, near_texts
 from musterbook.operators.frames import materialized
 from musterbook.operators.layout import spread_by
-from musterbook.operators.skew import salted_join
+from musterbook.operators.skew import block_join, salted_join
 from musterbook.plans.entries import complete_hires
 
 # The rows of one hire time and department are compared directly only up to this number.
@@ -55,14 +55,13 @@ def _indexed_matches(rows: DataFrame, max_edits: int) -> DataFrame:
     names = rows.select(*_OCCASION, F.col("name").alias("text"))
     near = near_texts(names, _OCCASION, max_edits)
     equal = names.distinct().select(*_OCCASION, "text", "text", F.lit(0))
-    pairs = (
-        near.union(equal)
-        .join(_side(rows, "a"), [*_OCCASION, "text_a"])
-        .join(_side(rows, "b"), [*_OCCASION, "text_b"])
-        .where(F.col("id_a") != F.col("id_b"))
-    )
-    ordered = [F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")]
-    return pairs.select(*ordered, "distance")
+    halves = near.union(equal).join(_side(rows, "a"), [*_OCCASION, "text_a"])
+    pairs = block_join(halves, _side(rows, "b"), [*_OCCASION, "text_b"])
+    # Ids of one name meet in both orders, those of two names only once.
+    id_a, id_b = F.col("id_a"), F.col("id_b")
+    once = pairs.where(F.when(F.col("distance") == 0, id_a < id_b).otherwise(id_a != id_b))
+    ordered = [F.least(id_a, id_b).alias("id_a"), F.greatest(id_a, id_b).alias("id_b")]
+    return once.select(*ordered, "distance")
 
 
 def persons(hires: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def test_the_report_by_standard_title_is_the_report_on_the_mapped_lookup(spark,
     assert bag(report) == dict.fromkeys(expected, 1)
 
 
+def test_every_pair_is_found_among_hundreds_of_ids_with_a_placeholder_name(spark, tmp_path):
+    names = ["N/A", "N/A", "n/a", "unknown"]
+    rows = [(id_ % 590, names[id_ % 4], "1970-01-01T00:00:00Z", 1, None) for id_ in range(600)]
+    data = samples.write_dataset(tmp_path, {"hired_employees": rows})
+    found = matching.likely_duplicate_hires(spark, data)
+    assert_matches_sql(found, matching.LIKELY_DUPLICATE_HIRES_SQL, data)
+
+
 @pytest.mark.parametrize("direct_rows", [0, 4])
 def test_large_occasions_give_the_same_duplicates_as_small_ones(spark, awkward_data, direct_rows):
     found = duplicate_hires(open_dataset(spark, awkward_data).hires, direct_rows=direct_rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.components import connected_components, edges_by_shared_key
 from musterbook.operators.edit_distance import near_texts
 from musterbook.operators.running import even_cuts, planning_sample, running_totals, with_slice
-from musterbook.operators.skew import hot_key_hashes, salted_join
+from musterbook.operators.skew import block_join, hot_key_hashes, salted_join
 from tests.comparing import bag, edit_distance, largest_partition_share
 
 
@@ -43,6 +43,14 @@ def test_each_of_many_hot_keys_is_split_by_its_own_size(spark, no_broadcast):
     assert bag(salted.groupBy("key").count()) == bag(plain.groupBy("key").count())
 
 
+def test_a_block_join_returns_every_pair_of_a_crowded_key_from_many_tasks(spark):
+    left = spark.range(60).selectExpr("if(id < 50, 0, id) AS key", "id % 40 AS a")
+    right = spark.range(4000).selectExpr("if(id > 55, 0, id) AS key", "id AS b")
+    joined = block_join(left, right, ["key"])
+    assert bag(joined) == bag(left.join(right, "key"))
+    assert largest_partition_share(joined) < 0.3
+
+
 def test_running_totals_equal_a_window_over_the_whole_group(spark):
     rows = spark.range(-500, 500).selectExpr("id", "hash(id) % 3 AS key", "hash(id, 1) % 9 AS n")
     (cuts,) = even_cuts(planning_sample(rows, 8), ["id"], 8)
