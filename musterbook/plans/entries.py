@@ -14,9 +14,11 @@ from musterbook.functions.timestamps import hire_time
 
 REPORT_YEAR = 2021
 
-# What makes an entry of the quarterly report, and of the department report.
+# What makes an entry of the quarterly report.
 JOB_ENTRY = ("id", "name", "hire_date", "department", "job")
-DEPARTMENT_ENTRY = ("id", "hire_date", "department_id", "department")
+
+# What makes an entry of the department report, which counts it under each name of its department.
+DEPARTMENT_ENTRY = ("id", "hire_date", "department_id")
 
 
 def with_hire_date(hires: DataFrame) -> DataFrame:
@@ -76,17 +78,6 @@ def job_entries(parsed: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     return job_entry_rows(parsed, departments, jobs).distinct()
 
 
-def department_entry_rows(parsed: DataFrame, departments: DataFrame) -> DataFrame:
-    """The department report's entries for rows that have ``hire_date`` added, repeats included."""
-    return with_department(parsed, departments).select(*DEPARTMENT_ENTRY)
-
-
-def department_entries(parsed: DataFrame, departments: DataFrame) -> DataFrame:
-    """The department report's entries, each once. Names are added after the shuffle."""
-    known = parsed.select("id", "hire_date", "department_id").distinct()
-    return department_entry_rows(known, departments)
-
-
 def all_named_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Every hire row with every lookup row that matches it; nothing is dropped or merged."""
     return (

@@ -17,6 +17,9 @@ from musterbook.sources.schema import HIRE_COLUMNS
 # A sketch has 2**14 slots. The standard error is then 0.8% of a count, and 0.004 of an overlap.
 _SKETCH_BITS = 14
 
+# Every scan task makes a sketch of its snapshot. They are merged in two steps, this many at first.
+_SKETCHES_PER_MERGE = 1_000
+
 # A quantile's rank is off by at most the number of hires divided by this.
 _QUANTILE_ACCURACY = 1_000
 
@@ -41,8 +44,13 @@ def snapshot_sketches(snapshots: DataFrame) -> DataFrame:
     """A theta ``sketch`` of the different rows of each snapshot."""
     # The hash skips nulls, so which columns are null is hashed as well.
     row = F.xxhash64(*HIRE_COLUMNS, *(F.col(name).isNull() for name in HIRE_COLUMNS))
-    sketch = F.theta_sketch_agg(row, _SKETCH_BITS).alias("sketch")
-    return snapshots.groupBy("snapshot_date").agg(sketch)
+    return (
+        snapshots.withColumn("tasks", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("snapshot_date", "tasks")
+        .agg(F.theta_sketch_agg(row, _SKETCH_BITS).alias("sketch"))
+        .groupBy("snapshot_date")
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"))
+    )
 
 
 def snapshot_overlaps(sketches: DataFrame) -> DataFrame:

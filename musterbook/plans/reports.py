@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from musterbook.functions.grouping import total_level
 from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import (
+    DEPARTMENT_ENTRY,
     REPORT_YEAR,
     dated,
     dated_in,
-    department_entries,
     job_entries,
     with_department,
     with_hire_date,
@@ -61,26 +61,27 @@ def department_totals(
     hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The department report: those that hired in the year, and more than that over all time."""
-    entries = department_entries(with_hire_date(hires), departments)
-    return totals_above_year(count_by_department(entries, year))
+    entries = with_hire_date(hires).select(*DEPARTMENT_ENTRY).distinct()
+    return totals_above_year(count_by_department(entries, year), departments)
 
 
 def count_by_department(entries: DataFrame, year: int) -> DataFrame:
-    """Per department id and name, ``total_hires`` of all time and ``year_hires`` of one year."""
-    return entries.groupBy(F.col("department_id").alias("dept_id"), "department").agg(
+    """Per department id, ``total_hires`` of all time and ``year_hires`` of one year."""
+    return entries.groupBy("department_id").agg(
         F.count("*").alias("total_hires"),
         F.count_if(F.year("hire_date") == year).alias("year_hires"),
     )
 
 
-def totals_above_year(counts: DataFrame) -> DataFrame:
+def totals_above_year(counts: DataFrame, departments: DataFrame) -> DataFrame:
     """Turn the counts of ``count_by_department`` into the department report.
 
     ``mean_hires`` is a count in spite of its established name: the year's entries of the id, over
     all the names it bears. See ``above_average_departments`` for a comparison with a real mean.
     """
+    named = with_department(counts, departments).withColumnRenamed("department_id", "dept_id")
     in_year = F.sum("year_hires").over(Window.partitionBy("dept_id")).alias("mean_hires")
-    report = counts.select("dept_id", "department", "total_hires", in_year)
+    report = named.select("dept_id", "department", "total_hires", in_year)
     return report.where((F.col("mean_hires") > 0) & (F.col("total_hires") > F.col("mean_hires")))
 
 
@@ -88,8 +89,9 @@ def above_average_departments(
     hires: DataFrame, departments: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:
     """The departments that hired more in the year than the average one that hired at all."""
-    entries = department_entries(dated_in(hires, year), departments)
-    counts = entries.groupBy("department_id", "department").agg(F.count("*").alias("hires"))
+    entries = dated_in(hires, year).select(*DEPARTMENT_ENTRY).distinct()
+    per_id = entries.groupBy("department_id").agg(F.count("*").alias("hires"))
+    counts = with_department(per_id, departments)
     # Ranks are worked out over the different counts, of which N entries allow at most sqrt(2N).
     levels = counts.groupBy("hires").agg(F.count("*").alias("tied"))
     descending = Window.orderBy(F.desc("hires"))

@@ -14,16 +14,16 @@ from musterbook.functions.timestamps import SECONDS_PER_DAY, week_start
 from musterbook.operators.frames import add_counts
 from musterbook.operators.intervals import merge_intervals
 from musterbook.plans.entries import (
+    DEPARTMENT_ENTRY,
     REPORT_YEAR,
     complete_hires,
     dated_in,
-    department_entry_rows,
     job_entry_rows,
     with_hire_date,
 )
 from musterbook.plans.reports import GROUP, count_by_department, count_by_quarter, totals_above_year
 from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import apply_batches, cached, new_rows
+from musterbook.streaming.batches import apply_batches, new_rows
 
 WAVE_GAP_SECONDS = 7 * SECONDS_PER_DAY
 
@@ -55,18 +55,18 @@ def keep_department_report(
 ) -> StreamingQuery:
     """Keep the departments whose total hires exceed those of the year.
 
-    ``counts`` holds all departments, since one may start or stop qualifying with any batch. It is
-    written last, so a stop in between leads to the same report being written again.
+    ``counts`` holds all department ids, since one may start or stop qualifying with any batch. It
+    is written last, so a stop in between leads to the same report being written again.
     """
 
-    def add(batch: DataFrame, stamps: Stamps) -> None:
-        gains = count_by_department(department_entry_rows(batch, departments), year)
-        with cached(_added_to(counts, gains, ["dept_id", "department"])) as totals:
-            report.replace(totals_above_year(totals))
-            counts.replace(totals, stamps=stamps)
+    def add(entries: DataFrame, stamps: Stamps) -> None:
+        gains = count_by_department(entries, year)
+        totals = counts.draft(_added_to(counts, gains, ["department_id"]))
+        report.replace(totals_above_year(totals.rows, departments))
+        counts.replace(totals, stamps=stamps)
 
-    unnamed = with_hire_date(hires).select("id", "hire_date", "department_id")
-    return apply_batches(new_rows(unnamed), counts, add, every)
+    entries = new_rows(with_hire_date(hires).select(*DEPARTMENT_ENTRY))
+    return apply_batches(entries, counts, add, every)
 
 
 def keep_weekly_hires(hires: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:

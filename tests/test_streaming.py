@@ -167,6 +167,14 @@ def test_a_department_that_stops_qualifying_leaves_the_report(spark, arrivals, t
     assert sizes == [2, 0]
 
 
+def test_the_department_report_follows_a_lookup_that_changes(spark, arrivals, table, spare):
+    for id_, names in enumerate([[], [(1, "Old")], [(1, "New")]]):
+        departments = samples.frame(spark, "departments", names)
+        arrivals.deliver([(id_, "Ana", time, 1, 1) for time in ("2021-01-01T00:00:00Z", None)])
+        reports.keep_department_report(arrivals.hires, departments, table, spare).awaitTermination()
+    assert bag(table.read()) == {(1, "New", 6, 3): 1}
+
+
 def test_a_batch_rewrites_only_the_partitions_of_its_ids(arrivals, table):
     files = []
     for ids in ([1, 2**20], [2**20 + 1]):
