@@ -45,21 +45,27 @@ def is_well_quoted(record: Column) -> Column:
     return _matches(record, [RECORD])
 
 
+def has_fields(record: Column, count: int) -> Column:
+    """Whether a record is well quoted and has so many fields."""
+    return _matches(record, [f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}+"])
+
+
 def is_good(record: Column, schema: StructType) -> Column:
     """Whether a record can be loaded under the schema.
 
     Most records have neither quotes nor signs, and a simpler pattern passes those in half the time.
     """
     exact = _matches(record, (_pattern(column, not column.nullable) for column in schema))
-    return _matches(record, map(_plain_pattern, schema)) | exact
+    return F.is_valid_utf8(record) & (_matches(record, map(_plain_pattern, schema)) | exact)
 
 
 def reject_reason(record: Column, schema: StructType) -> Column:
-    """The first of ``bad_quoting``, ``field_count``, ``bad_integer`` and ``missing_<column>``
-    that applies to a record, or null if it is good."""
+    """The first of ``bad_encoding``, ``bad_quoting``, ``field_count``, ``bad_integer`` and
+    ``missing_<column>`` that applies to a record, or null if it is good."""
     reason = (
-        F.when(~is_well_quoted(record), "bad_quoting")
-        .when(~_matches(record, [_FIELD] * len(schema)), "field_count")
+        F.when(~F.is_valid_utf8(record), "bad_encoding")
+        .when(~is_well_quoted(record), "bad_quoting")
+        .when(~has_fields(record, len(schema)), "field_count")
         .when(~_matches(record, (_pattern(column, False) for column in schema)), "bad_integer")
     )
     for required in (column for column in schema if not column.nullable):

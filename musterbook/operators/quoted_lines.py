@@ -10,9 +10,11 @@ So these *odd* lines cut a file into *stretches*, each of which could be one rec
 Neighbouring stretches share a line and cannot both be records: in a run of stretches that could
 be, every other one is. This finds the records that reading the file from its start would find.
 
-No record crosses a stretch that could not be one. So a task *settles* all lines between the first
-and the last such stretch of its block by itself. Only the few lines at the block's *edges*, whose
-meaning depends on the neighbouring blocks, are shuffled.
+A first scan looks only at the odd lines. A block that has none, and lies in no stretch that could
+be a record, is *plain*: each of its lines is a record, and it never leaves the JVM. The other
+blocks go through Python once. No record crosses a stretch that could not be one, so a task
+*settles* all lines between the first and the last such stretch of its block by itself. Only the few
+lines at the block's *edges*, whose meaning depends on the neighbouring blocks, are shuffled.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,45 +23,97 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.csv_fields import is_well_quoted
-from musterbook.operators.frames import materialized
-from musterbook.operators.running import running_totals
+from musterbook.operators.frames import materialized, union_all
+from musterbook.operators.running import ALL_BEFORE, running_totals
 from musterbook.operators.skew import salted_join
 
 _STRETCHES_PER_SLICE = 2**16
 
 
-def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Pieces of text that hold whole records, nearly always one, each with its line end.
 
     ``lines`` comes straight from a text scan, with the start of each line's file ``block``.
-    Returns the file keys, ``position`` and ``value``; positions rise by at least one per line. The
-    lines of a record of more than ``max_bytes`` stay apart, and so are bad records to a load.
+    Returns the file keys, ``position`` and ``value``; positions start at 0 and rise by at least one
+    per line. Quoting alone decides where a record ends, however long it is.
     """
-    columns = lines.select(*file_keys, "block", "value", F.col("block").alias("position")).schema
-    flagged = _with_quote_flags(lines)
-    settled = flagged.mapInArrow(_block_reader(file_keys, max_bytes, edges=False), columns)
-    edges = flagged.mapInArrow(_block_reader(file_keys, max_bytes, edges=True), columns)
-    pieces = settled.drop("block").unionByName(_joined(materialized(edges), file_keys, max_bytes))
-    return pieces.withColumn("value", F.concat("value", F.lit("\n")))
+    block = [*file_keys, "block"]
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    blocks = materialized(_classify_blocks(numbered, file_keys))
+    # There is one of these per file split, so no more than Spark itself lists to plan the scan.
+    kinds = blocks.select(F.xxhash64(*block), "plain").collect()
+    quoted = [name for name, plain in kinds if not plain]
+
+    parts = []
+    if quoted:
+        parts.append(_rejoined(lines.where(F.xxhash64(*block).isin(quoted)), file_keys))
+    if len(quoted) < len(kinds) or not kinds:
+        plain = salted_join(numbered, blocks.where("plain"), block)
+        position = _first_position() + F.col("number") - F.col("first_number")
+        parts.append(plain.select(*file_keys, "value", position.alias("position")))
+    return union_all(parts).withColumn("value", F.concat("value", F.lit("\n")))
+
+
+def _first_position() -> Column:
+    """A block's first line starts after its first byte, except at the start of the file."""
+    return F.col("block") + (F.col("block") > 0).cast("bigint")
+
+
+def _classify_blocks(numbered: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Each block's ``first_number``, and whether it is ``plain``."""
+    odd_number = F.when(F.col("odd"), F.col("number"))
+    flags = _quote_flags()
+    blocks = numbered.withColumn("odd", _is_odd()).groupBy(*file_keys, "block")
+    ends = blocks.agg(
+        F.min("number").alias("first_number"),
+        F.min_by(F.when(F.col("odd"), flags["closes"]), odd_number).alias("closes"),
+        F.max_by(F.when(F.col("odd"), flags["open"]), odd_number).alias("open"),
+    )
 
+    def nearest(flag: str, order: Column) -> Column:
+        behind = Window.partitionBy(*file_keys).orderBy(order).rowsBetween(*ALL_BEFORE)
+        return F.coalesce(F.last(flag, ignorenulls=True).over(behind), F.lit(False))
 
-def _with_quote_flags(lines: DataFrame) -> DataFrame:
-    """Add whether a line is ``odd``, can leave its stretch ``open``, and ``closes`` the last."""
+    enclosed = nearest("open", F.asc("block")) & nearest("closes", F.desc("block"))
+    plain = (F.col("open").isNull() & ~enclosed).alias("plain")
+    return ends.select(*file_keys, "block", "first_number", plain)
+
+
+def _rejoined(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    placed = lines.select(*file_keys, "block", "value", _first_position().alias("position"))
+    columns = placed.withColumn("edge", F.lit(True)).schema
+    read = materialized(_with_quote_flags(placed).mapInArrow(_block_reader(file_keys), columns))
+    settled = read.where(~F.col("edge")).drop("block", "edge")
+    edges = read.where("edge").drop("edge")
+    if edges.dropna(subset="value").isEmpty():
+        return settled
+    return settled.unionByName(_joined(edges, file_keys))
+
+
+def _is_odd() -> Column:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return line.isNotNull() & (quotes % 2 == 1)
+
+
+def _quote_flags() -> dict[str, Column]:
+    """Whether a line can leave its stretch ``open``, and whether it ``closes`` the one before."""
     line, odd, quote = F.col("value"), F.col("odd"), F.lit('"')
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
     stays_open = is_well_quoted(F.concat(F.when(odd, "").otherwise(quote), line, quote))
     closes = is_well_quoted(F.concat(quote, F.regexp_replace(line, r"\r\z", "")))
-    return lines.withColumn("odd", line.isNotNull() & (quotes % 2 == 1)).withColumns(
-        {"open": line.isNotNull() & (~line.contains(quote) | stays_open), "closes": odd & closes}
-    )
+    return {"open": line.isNotNull() & (~line.contains(quote) | stays_open), "closes": odd & closes}
+
+
+def _with_quote_flags(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("odd", _is_odd()).withColumns(_quote_flags())
 
 
-def _block_reader(file_keys: Sequence[str], max_bytes: int, edges: bool) -> Callable:
-    """The per-task step that gives either the edge lines or the settled pieces of each block.
+def _block_reader(file_keys: Sequence[str]) -> Callable:
+    """The per-task step that gives the settled pieces and the edge lines of each block.
 
     A task holds one file split in memory. The step is a closure so that executors need not have
     this package installed.
@@ -67,11 +121,8 @@ def _block_reader(file_keys: Sequence[str], max_bytes: int, edges: bool) -> Call
 
     def possible_stretches(block: pa.Table, odd: np.ndarray) -> np.ndarray:
         """Whether each stretch could be a record, as far as this block shows."""
-        stretch, size = np.cumsum(odd), pc.binary_length(block["value"]).to_numpy()
-        stays_open = np.bincount(stretch, ~block["open"].to_numpy()) == 0
-        gets_closed = np.append(block["closes"].to_numpy()[odd], True)
-        fits = np.bincount(stretch, size) + np.append(size[odd], 0) <= max_bytes
-        return stays_open & gets_closed & fits
+        stays_open = np.bincount(np.cumsum(odd), ~block["open"].to_numpy()) == 0
+        return stays_open & np.append(block["closes"].to_numpy()[odd], True)
 
     def settled_lines(odd: np.ndarray, possible: np.ndarray) -> range:
         """The lines from inside the first impossible stretch to inside the last."""
@@ -85,20 +136,23 @@ def _block_reader(file_keys: Sequence[str], max_bytes: int, edges: bool) -> Call
         possible = possible_stretches(block, odd)
         inner, number = settled_lines(odd, possible), np.arange(len(block))
         settled = (inner.start <= number) & (number < inner.stop)
-        if edges:
-            # One null line stands in for all the settled ones, so that no record spans them.
-            firsts = np.flatnonzero(~settled | (number == inner.start))
-            values = texts.take(pa.array(firsts, mask=settled[firsts]))
-        else:
-            # A line starts a piece unless it continues or ends a possible stretch.
-            firsts = np.flatnonzero(settled & ~possible[np.cumsum(odd) - odd])
-            pieces = pa.ListArray.from_arrays(np.append(firsts, inner.stop), texts)
-            values = pc.binary_join(pieces, "\n")
-        # A block's first line starts after its first byte, except at the start of the file.
-        first_byte = block["block"][0].as_py()
-        position = pa.array(firsts + first_byte + (first_byte > 0))
-        rows = block.select([*file_keys, "block"]).take(firsts)
-        return rows.append_column("value", values).append_column("position", position)
+
+        def rows(firsts: np.ndarray, values: pa.Array, edge: bool) -> pa.Table:
+            return (
+                block.select([*file_keys, "block"])
+                .take(firsts)
+                .append_column("value", values)
+                .append_column("position", pa.array(firsts + block["position"][0].as_py()))
+                .append_column("edge", pa.repeat(edge, len(firsts)))
+            )
+
+        # A line starts a piece unless it continues or ends a possible stretch.
+        starts = np.flatnonzero(settled & ~possible[np.cumsum(odd) - odd])
+        pieces = pa.ListArray.from_arrays(np.append(starts, inner.stop), texts)
+        # Among the edges a null line stands in for the settled ones, so no record spans them.
+        edges = np.flatnonzero(~settled | (number == inner.start))
+        edge_rows = rows(edges, texts.take(pa.array(edges, mask=settled[edges])), edge=True)
+        return pa.concat_tables([rows(starts, pc.binary_join(pieces, "\n"), edge=False), edge_rows])
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
@@ -111,7 +165,7 @@ def _block_reader(file_keys: Sequence[str], max_bytes: int, edges: bool) -> Call
     return read_blocks
 
 
-def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
+def _joined(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """One row per record, from lines in any order and of any number."""
     counts = {"stretch": F.col("odd").cast("int")}
     lines = running_totals(_with_quote_flags(lines), file_keys, "block", ["position"], counts)
@@ -120,7 +174,7 @@ def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataF
     # A record is the odd and the other lines of its stretch, and the odd line of the next.
     record, yes, no = F.col("record"), F.lit(True), F.lit(False)
     its_lines = F.stack(F.lit(3), record, yes, record, no, record + 1, yes).alias("stretch", "odd")
-    members = materialized(_records(lines, file_keys, max_bytes).select("*", its_lines))
+    members = materialized(_records(lines, file_keys).select("*", its_lines))
     placed = salted_join(lines, members, [*file_keys, "stretch", "odd"], "left")
     placed = placed.dropna(subset="value").select(*file_keys, record, "position", "value")
 
@@ -133,15 +187,15 @@ def _joined(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataF
     return placed.where(record.isNull()).unionByName(joined).drop("record")
 
 
-def _records(lines: DataFrame, file_keys: Sequence[str], max_bytes: int) -> DataFrame:
+def _records(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """The numbers of the stretches that are a ``record``."""
     odd, stretch = F.col("odd"), F.col("stretch")
     own = F.struct(stretch.alias("record"), F.col("open").alias("fits"))
     previous = F.struct((stretch - 1).alias("record"), F.col("closes").alias("fits"))
     roles = F.when(odd, F.array(own, previous)).otherwise(F.array(own))
 
-    record, possible, size = F.col("record"), F.col("possible"), F.sum(F.octet_length("value"))
-    whole = F.bool_and("fits") & (F.count_if(odd) == 2) & (size <= max_bytes)
+    record, possible = F.col("record"), F.col("possible")
+    whole = F.bool_and("fits") & (F.count_if(odd) == 2)
     stretches = (
         lines.select("*", F.inline(roles))
         .groupBy(*file_keys, record)

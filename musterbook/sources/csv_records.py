@@ -4,7 +4,7 @@ A line break inside quotes does not end a record, which is why Spark's CSV reade
 file to a single task. Here only small files are read whole; a large one is read in parallel.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,12 @@ from musterbook.functions.csv_fields import (
 )
 from musterbook.operators.quoted_lines import join_quoted_lines
 from musterbook.operators.running import running_totals
+from musterbook.session import broadcast_limit
 
-# The most text that is held as one value: a small file, or the lines of one record.
+# A file up to this size is read whole, as one value. The records are the same either way.
 CHUNK_BYTES = 16 * 2**20
 
-# The list of files is broadcast if their paths are no longer than this in all.
-_BROADCAST_PATH_BYTES = 128 * 2**20
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _CSV_NAME = r"(?i)\.(csv|txt)\z"
 
@@ -50,7 +50,6 @@ def read_records(
     and ``record_text``. A folder named ``upload_date=...`` overrides the given date. With
     ``dates``, the files of other dates are not opened.
     """
-    size = F.col("_metadata.file_size")
 
     def scan(file_format: str, **options) -> DataFrame:
         rows = spark.read.load(path, file_format, **options)
@@ -63,24 +62,48 @@ def read_records(
     files = scan("binaryFile").select("upload_date", "file", "path", "length")
     largest, path_bytes = _checked_sizes(files)
 
-    file = ["upload_date", "file"]
-    content = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
-    small = scan("text", wholetext=True).where(size <= chunk_bytes)
-    pieces = small.select(*file, F.lit(0).alias("position"), content)
-    if largest > chunk_bytes:
-        large = scan("text", lineSep="\n").where(size > chunk_bytes)
-        lines = large.select(*file, F.col("_metadata.file_block_start").alias("block"), "value")
-        pieces = pieces.unionByName(join_quoted_lines(lines, file, chunk_bytes))
-
     names = _file_table(files)
-    if path_bytes <= _BROADCAST_PATH_BYTES:
+    if path_bytes <= broadcast_limit(spark):
         names = F.broadcast(names)
-    named = pieces.join(names, "file", "left")
-    return named.select("*", F.posexplode(_record_texts(F.col("value")))).select(
-        (F.col("first_id") + F.col("position") + F.col("pos")).alias("record_id"),
+    records = split_files(scan, ["upload_date", "file"], largest, chunk_bytes)
+    return records.join(names, "file", "left").select(
+        (F.col("first_id") + F.col("position")).alias("record_id"),
         "upload_date",
         "file_name",
-        F.col("col").alias("record_text"),
+        "record_text",
+    )
+
+
+def split_files(
+    scan: Callable[..., DataFrame],
+    file_keys: Sequence[str],
+    largest: int,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Each ``record_text`` of some files, byte for byte, with a ``position`` that rises from 0.
+
+    ``scan(format, **options)`` reads the files with the ``file_keys`` that tell them apart, and
+    ``largest`` is the size of the largest.
+    """
+    size, text = F.col("_metadata.file_size"), F.col("value")
+    unmarked = F.substr(text.cast("binary"), F.lit(len(_BYTE_ORDER_MARK.encode()) + 1))
+    content = F.when(text.startswith(_BYTE_ORDER_MARK), unmarked.cast("string")).otherwise(text)
+    small = scan("text", wholetext=True).where(size <= chunk_bytes)
+    pieces = small.select(*file_keys, F.lit(0).alias("position"), content.alias("value"))
+    if largest > chunk_bytes:
+        large = scan("text", lineSep="\n").where(size > chunk_bytes)
+        lines = large.select(*file_keys, F.col("_metadata.file_block_start").alias("block"), text)
+        pieces = pieces.unionByName(join_quoted_lines(lines, file_keys))
+
+    # A pattern would replace bytes that are not UTF-8. As Latin-1 they come through, to be refused.
+    valid, cut = F.col("valid"), F.col("cut")
+    safe = F.when(valid, text).otherwise(F.decode(text.cast("binary"), "ISO-8859-1"))
+    original = F.when(valid, cut).otherwise(F.encode(cut, "ISO-8859-1").cast("string"))
+    checked = pieces.withColumn("valid", F.is_valid_utf8(text)).withColumn("value", safe)
+    return checked.select("*", F.posexplode(_record_texts(text)).alias("number", "cut")).select(
+        *file_keys,
+        (F.col("position") + F.col("number")).alias("position"),
+        original.alias("record_text"),
     )
 
 
@@ -97,11 +120,15 @@ def typed_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> Da
 
 
 def bad_records(records: DataFrame, schema: StructType) -> DataFrame:
-    """The records that cannot be loaded, unchanged, each with its ``reason``."""
+    """The records that cannot be loaded, each with its ``reason``.
+
+    They are unchanged, except that bytes which are not UTF-8 are shown as U+FFFD.
+    """
     text = F.col("record_text")
     reason = reject_reason(text, schema).alias("reason")
     bad = records.where(~is_good(text, schema))
-    return bad.select("record_id", "upload_date", "file_name", text, reason)
+    shown = F.make_valid_utf8(text).alias("record_text")
+    return bad.select("record_id", "upload_date", "file_name", shown, reason)
 
 
 def _checked_sizes(files: DataFrame) -> tuple[int, int]:

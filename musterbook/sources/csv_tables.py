@@ -5,11 +5,19 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from musterbook.functions.csv_fields import is_integer, is_number
-from musterbook.operators.frames import union_all
+from pyspark.sql.types import StringType, StructField, StructType
+
+from musterbook.functions.csv_fields import (
+    field_value,
+    has_fields,
+    is_integer,
+    is_number,
+    split_fields,
+)
+from musterbook.operators.frames import materialized, union_all
+from musterbook.operators.skew import salted_join
 from musterbook.session import run_together
+from musterbook.sources.csv_records import CHUNK_BYTES, split_files
 from musterbook.storage import DATA_FILES, Location
 
 Inputs = str | Mapping[str, str]
@@ -24,13 +32,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with quoted line breaks is read by one task, so files are kept small.
-_ROWS_PER_FILE = 1_000_000
+# Most tools read a file with quoted line breaks in one piece, so files are kept small.
+_ROWS_PER_FILE = 100_000
+
+# The files of one input may order their columns in this many different ways.
+_MAX_HEADERS = 1000
 
 # The kinds that a column can be inferred to have, narrowest first, and their Spark types.
 _KINDS = {"empty": "string", "integer": "bigint", "number": "double", "text": "string"}
 
 
+class UnreadableInput(ValueError):
+    """The files of a CSV input cannot be read as one table."""
+
+
 def write_csv(rows: DataFrame, folder: Location, quote_empty_text: bool = False) -> None:
     """Replace a folder's content with the rows as CSV files, each with a header and LF line ends.
 
@@ -50,15 +65,36 @@ def read_csv(
     inputs: Inputs,
     input_key: str | None = None,
     schema: StructType | None = None,
-    line_end: str = "\n",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Read a single CSV input, or the one called ``input_key`` among several named ones.
 
-    Without a schema every column is text. Empty fields are null.
+    Each file may end its lines in LF or CRLF, start with a byte order mark, and order the columns
+    in its own way; they come in the order of the first file, or of ``schema``. Folders named
+    ``key=value`` add a column each. Without a schema every column is text. Empty fields are null.
+
+    Files that are not UTF-8, or differ in their column names, are refused at once. A record that
+    breaks RFC 4180 or does not fit its header fails the job that reads it.
     """
-    path = _chosen_path(inputs, input_key)
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep=line_end, mode="FAILFAST")
-    return reader.csv(path, schema)
+    records, folder_keys = _read_records(spark, _chosen_path(inputs, input_key), chunk_bytes)
+    is_header, text = F.col("position") == 0, F.col("record_text")
+    headers = _checked_headers(records.where(is_header | ~F.is_valid_utf8(text)))
+    names = headers[0]
+
+    rows, places = records.where(~is_header & (text != "")), F.lit(list(range(len(names))))
+    if len(headers) > 1:
+        found = F.transform(F.lit(names), lambda name: F.array_position(_names(), name) - 1)
+        orders = records.where(is_header).select("path", found.cast("array<int>").alias("places"))
+        rows, places = salted_join(rows, materialized(orders), ["path"]), F.col("places")
+
+    complaint = F.format_string("%s has a malformed record: %.200s", "path", text)
+    fields = F.when(has_fields(text, len(names)), split_fields(text))
+    split = rows.withColumn("fields", fields.otherwise(F.raise_error(complaint)))
+    values = {name: _text(F.get("fields", places[place])) for place, name in enumerate(names)}
+    values |= {name: F.col("folder")[name] for name in folder_keys if name not in values}
+    if schema:
+        values = {column.name: values[column.name].cast(column.dataType) for column in schema}
+    return split.select(*(value.alias(name) for name, value in values.items()))
 
 
 def column_kinds(texts: DataFrame) -> DataFrame:
@@ -94,6 +130,48 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.select(*(_column(name).cast(types[name]).alias(name) for name in texts.columns))
 
 
+def _read_records(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[DataFrame, list[str]]:
+    """An input's records with their file's ``path`` and ``folder``, and the folder's keys."""
+    listing = spark.read.load(path, "binaryFile")
+    keys = listing.drop("path", "modificationTime", "length", "content").columns
+    origin = {"path": F.col("_metadata.file_path")}
+    if keys:
+        origin["folder"] = F.struct(*map(_column, keys))
+
+    def scan(file_format: str, **options) -> DataFrame:
+        return spark.read.load(path, file_format, **options).withColumns(origin)
+
+    largest = listing.agg(F.max("length")).first()[0] or 0
+    return split_files(scan, list(origin), largest, chunk_bytes), keys
+
+
+def _checked_headers(records: DataFrame) -> list[list[str]]:
+    """The different headers in file order, from the records that are headers or are not UTF-8."""
+    names = F.when(F.is_valid_utf8("record_text"), _names()).alias("names")
+    kinds = records.groupBy(names).agg(F.min("path").alias("path"))
+    found = kinds.orderBy("path").take(_MAX_HEADERS + 1)
+    if not 0 < len(found) <= _MAX_HEADERS:
+        raise UnreadableInput(f"an input must have 1 to {_MAX_HEADERS} different headers")
+    for header, path in found:
+        if header is None:
+            raise UnreadableInput(f"{path} is not valid UTF-8")
+        if len(set(header)) < len(header):
+            raise UnreadableInput(f"{path} names a column twice")
+        if set(header) != set(found[0].names):
+            raise UnreadableInput(f"{path} has the columns {header}, not {found[0].names}")
+    return [header for header, _ in found]
+
+
+def _names() -> Column:
+    """The names in a header. A column without one is called by its place, as in ``_c0``."""
+    fields = split_fields(F.col("record_text"))
+    return F.transform(fields, lambda raw, at: F.coalesce(_text(raw), F.format_string("_c%d", at)))
+
+
+def _text(field: Column) -> Column:
+    return F.when(field != '""', field_value(field, StructField("text", StringType())))
+
+
 def _column(name: str) -> Column:
     """The column with a name from a header, which may hold dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

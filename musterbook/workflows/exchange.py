@@ -1,6 +1,7 @@
 """Exchanging tables with other tools, as CSV with a header."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from musterbook.operators.frames import materialized
 from musterbook.operators.running import numbered
@@ -30,8 +31,12 @@ def export_numbered_report(workspace: Workspace, name: str, report: DataFrame) -
 
 
 def import_rows(
-    workspace: Workspace, table_name: str, path: str, line_end: str = "\n"
+    workspace: Workspace, table_name: str, path: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Replace a table with a CSV input, typed by its values and stamped with the run's start."""
-    rows = with_inferred_types(read_csv(workspace.spark, path, line_end=line_end))
-    return workspace.table(table_name).replace(with_run_start(rows))
+    """Replace a table with all of a CSV input or else not at all, stamped with the run's start.
+
+    Without a schema, each column is typed by its values.
+    """
+    rows = read_csv(workspace.spark, path, schema=schema)
+    typed = rows if schema else with_inferred_types(rows)
+    return workspace.table(table_name).replace(with_run_start(typed))

@@ -105,3 +105,21 @@ def largest_partition_share(rows: DataFrame) -> float:
 def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
     with connect(data_dir) as connection:
         return connection.sql(statement).fetchall()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that afterwards holds the plan of every query that the block ran."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = last_execution()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        yield plans
+    for number in range(before + 1, last_execution() + 1):
+        nodes = history.planGraph(number).allNodes()
+        plans.append("\n".join(nodes.apply(at).desc() for at in range(nodes.size())))

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.csv_fields import is_integer
 from musterbook.sources.csv_records import bad_records, good_rows, read_records
-from musterbook.sources.csv_tables import column_kinds, read_csv, with_inferred_types, write_csv
+from musterbook.sources.csv_tables import (
+    UnreadableInput,
+    column_kinds,
+    read_csv,
+    with_inferred_types,
+    write_csv,
+)
 from musterbook.sources.schema import HIRES, JOBS, object_schema, parse_schema
 from musterbook.sources.uploads import Inbox
 from musterbook.storage import Location
-from musterbook.workflows.exchange import export_numbered_report
+from musterbook.workflows.exchange import export_numbered_report, import_rows
 from tests import samples
-from tests.comparing import bag, failing
+from tests.comparing import bag, executed_plans, failing, session_settings
 
 DAY = date(2023, 1, 16)
 
@@ -124,6 +130,35 @@ def test_any_text_is_cut_into_the_same_records_whole_or_split(spark, no_broadcas
     assert texts_in_order(read_records(session, str(tmp_path), DAY, chunk_bytes=2000)) == whole
 
 
+def test_a_record_may_be_longer_than_a_small_file_and_span_whole_splits(spark, tmp_path):
+    plain = [f"{number},fine" for number in range(600)]
+    texts = [*plain, '1,"' + "2,inside the quotes\n" * 600 + '"', *plain, '3,"open', *plain]
+    (tmp_path / "jobs.csv").write_text("\n".join(texts))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        assert texts_in_order(read_records(spark, str(tmp_path), DAY, chunk_bytes=500)) == texts
+
+
+@pytest.mark.parametrize(("name", "python_passes"), [('"Ana, Bel"', 0), ('"Ana\nBel"', 1)])
+def test_a_large_file_goes_to_python_at_most_once(spark, tmp_path, name, python_passes):
+    texts = [f"{number},{name}" for number in range(300)]
+    for file in "ab":
+        (tmp_path / f"{file}.csv").write_text("\n".join(texts))
+    with executed_plans(spark) as plans:
+        records = read_records(spark, str(tmp_path), DAY, chunk_bytes=500).collect()
+    assert [row.record_text for row in sorted(records)] == texts * 2
+    assert "".join(plans).count("MapInArrow") == python_passes
+
+
+@pytest.mark.parametrize("chunk_bytes", [2**20, 10], ids=["whole", "split"])
+def test_bytes_that_are_not_utf8_are_refused_and_spoil_nothing_else(spark, tmp_path, chunk_bytes):
+    damaged = '2,José\n3,"Jos\nè"\r\n'.encode("latin-1")
+    (tmp_path / "jobs.csv").write_bytes("1,Zoë\n".encode("utf-8-sig") + damaged + "4,🌱".encode())
+    records = read_records(spark, str(tmp_path), DAY, chunk_bytes=chunk_bytes)
+    schema = object_schema(JOBS)
+    assert bag(good_rows(records, schema)) == {(1, "Zoë"): 1, (4, "🌱"): 1}
+    assert bag(bad_records(records, schema).select("reason")) == {("bad_encoding",): 2}
+
+
 def test_an_inbox_holds_one_file_per_object_or_dated_folders(spark, tmp_path):
     (tmp_path / "jobs.csv").write_text("1,Clerk\n")
     dated = tmp_path / "departments" / "upload_date=2022-05-01"
@@ -201,6 +236,36 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     assert tuple(with_inferred_types(texts).first()) == (-7, 1.0, 1.0, "1", "1", None)
 
 
+@pytest.mark.parametrize("chunk_bytes", [2**20, 10], ids=["whole", "split"])
+def test_each_file_has_its_own_line_ends_and_column_order(spark, tmp_path, chunk_bytes):
+    (tmp_path / "a.csv").write_bytes(b'team,seats\n"x\r\ny",1\n\nz,\n')
+    (tmp_path / "b.csv").write_bytes('"seats",team\r\n2,"cr\r"\r\n3,\r\n'.encode("utf-8-sig"))
+    (tmp_path / "c.csv").write_bytes(b'team,seats\r\n"",4\r\nw,\r\n')
+    texts = read_csv(spark, str(tmp_path), chunk_bytes=chunk_bytes)
+    rows = [("x\r\ny", "1"), ("z", None), ("cr\r", "2"), (None, "3"), (None, "4"), ("w", None)]
+    assert bag(texts) == Counter(rows)
+    assert column_kinds(texts).collect() == [(1, "team", "text", 4), (2, "seats", "integer", 4)]
+
+
+@pytest.mark.parametrize(
+    ("content", "error", "complaint"),
+    [
+        (b"team,chairs\nx,1\n", UnreadableInput, "b.csv has the columns"),
+        (b"team,team\nx,1\n", UnreadableInput, "b.csv names a column twice"),
+        (b"team,seats\nx,1\nJos\xe9,2\n", UnreadableInput, "b.csv is not valid UTF-8"),
+        (b"team,seats\nx,1,2\n", Exception, "b.csv has a malformed record"),
+    ],
+)
+def test_one_unfit_file_stops_the_whole_import(workspace, tmp_path, content, error, complaint):
+    (folder := tmp_path / "input").mkdir()
+    (folder / "a.csv").write_text("team,seats\nold,1\n")
+    import_rows(workspace, "imports.teams", str(folder))
+    (folder / "b.csv").write_bytes(content)
+    with pytest.raises(error, match=complaint):
+        import_rows(workspace, "imports.teams", str(folder))
+    assert [row.team for row in workspace.table("imports.teams").read().collect()] == ["old"]
+
+
 def test_one_of_several_inputs_must_be_chosen_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n")
     inputs = {"first": str(tmp_path / "a.csv"), "second": str(tmp_path / "b.csv")}
