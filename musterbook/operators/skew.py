@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import materialized
 from musterbook.operators.layout import spread_by
-from musterbook.session import shuffle_partitions
+from musterbook.session import broadcast_limit, shuffle_partitions
 
 # Hot keys are looked for in this share of the rows. Results never depend on which rows those are.
 _SAMPLED_SHARE = 0.01
@@ -25,33 +25,38 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     There are at most two such keys per partition, and no others leave the executors.
     """
     sample = rows.sample(_SAMPLED_SHARE, seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("sightings"))
-    halves = 2 * shuffle_partitions(rows.sparkSession)
-    fills = F.floor(F.col("sightings") * halves / counts.select(F.sum("sightings")).scalar())
-    hot = counts.where((F.col("sightings") >= _MIN_SIGHTINGS) & (fills > 0))
-    return dict(hot.select("key", fills).collect())
+    return _hot_among(sample.groupBy(F.xxhash64(*keys).alias("key")).count(), _MIN_SIGHTINGS)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are under the session's size limit for a broadcast join."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(size) <= broadcast_limit(rows.sparkSession)
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, spreading hot keys over many partitions.
 
     Both sides may be of any size. If ``per_key`` is small, it is broadcast and no key is hot.
     Otherwise ``rows`` is read once more to find the hot keys, so it should come from files, and
-    only those keys' rows of ``per_key`` are copied.
+    only those keys' rows of ``per_key`` are copied. ``key_counts``, each key's ``count`` in
+    ``rows``, saves that reading.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched hot keys")
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), list(keys), how)
-    hot = hot_key_hashes(rows, keys)
+    if key_counts is None:
+        hot = hot_key_hashes(rows, keys)
+    else:
+        counts = key_counts.select(F.xxhash64(*keys).alias("key"), "count")
+        hot = _hot_among(counts, _MIN_SIGHTINGS / _SAMPLED_SHARE)
     if not hot:
         return rows.join(per_key, list(keys), how)
     ways = _ways(F.xxhash64(*keys), hot)
@@ -65,7 +70,7 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """An inner join in which a key may have many rows on both sides, and so very many results.
 
     The right rows of such a key are dealt into blocks, and each block meets the left rows by
-    itself. ``right`` is read once more to find those keys, so it should come from files.
+    itself. Both sides are read more than once, so they should come from files.
     """
     sizes = right.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("_blocks"))
     crowded = materialized(sizes.where(F.col("_blocks") > 1))
@@ -75,7 +80,8 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     cell, blocks = [*keys, "_block"], F.coalesce("_blocks", F.lit(1))
 
     def placed(rows: DataFrame, block: Column) -> DataFrame:
-        sized = rows.join(crowded, list(keys), "left")
+        # Rows are spread before they are copied, so that no one task makes all copies of a key.
+        sized = spread_by(salted_join(rows, crowded, keys, "left"), rows.columns)
         return spread_by(sized.withColumn("_block", block).drop("_blocks"), cell)
 
     in_every_block = placed(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -89,6 +95,13 @@ def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
     return salted_join(rows, materialized(repeated), [key], "left_semi")
 
 
+def _hot_among(counts: DataFrame, min_count: float) -> dict[int, int]:
+    halves = 2 * shuffle_partitions(counts.sparkSession)
+    fills = F.floor(F.col("count") * halves / counts.select(F.sum("count")).scalar())
+    hot = counts.where((F.col("count") >= min_count) & (fills > 0))
+    return dict(hot.select("key", fills).collect())
+
+
 def _ways(key_hash: Column, hot: Mapping[int, int]) -> Column:
     """Into how many parts each key is split: enough for each to be a small part of a partition.
 

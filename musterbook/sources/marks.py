@@ -27,31 +27,33 @@ class Marks:
         self.location = location
 
     def add(self, run_date: date, task: str, object_name: str | None, note: str = "DONE") -> None:
-        """Mark a task as done. The first mark stands; marking again changes nothing."""
-        file = self._file(run_date, task, object_name)
-        if not file.exists():
-            file.create_json(
-                {
-                    "run_date": run_date.isoformat(),
-                    "task": task,
-                    "object_name": object_name,
-                    "marked_at": datetime.now(timezone.utc).isoformat(),
-                    "note": note,
-                }
-            )
+        """Mark a task as done. Marking it again adds a later mark, if the note is another."""
+        folder = self._folder(task, object_name)
+        last = folder.last(f"{run_date.isoformat()}*.json")
+        if last and last.read_json()["note"] == note:
+            return
+        repeat = f"_{folder.count(f'{run_date.isoformat()}*.json'):06d}" if last else ""
+        (folder / f"{run_date.isoformat()}{repeat}.json").create_json(
+            {
+                "run_date": run_date.isoformat(),
+                "task": task,
+                "object_name": object_name,
+                "marked_at": datetime.now(timezone.utc).isoformat(),
+                "note": note,
+            }
+        )
 
     def has(self, run_date: date, task: str, object_name: str | None) -> bool:
-        return self._file(run_date, task, object_name).exists()
+        return (self._folder(task, object_name) / f"{run_date.isoformat()}.json").exists()
 
     def dates(self, task: str, object_name: str | None) -> list[date]:
         """The runs in which a task finished, oldest first."""
-        names = self._folder(task, object_name).names("*.json")
-        return [date.fromisoformat(name.removesuffix(".json")) for name in names]
+        return list(self._last_files(task, object_name))
 
     def notes(self, task: str, object_name: str | None) -> dict[date, str]:
-        """The note that a task left in each run in which it finished."""
-        days = self.dates(task, object_name)
-        return {day: self._file(day, task, object_name).read_json()["note"] for day in days}
+        """The last note that a task left in each run in which it finished."""
+        files = self._last_files(task, object_name)
+        return {day: file.read_json()["note"] for day, file in files.items()}
 
     def adopt(self, marks: DataFrame, run_date: date, task: str) -> None:
         """Take over the marks that a run made elsewhere left for a task, in order to resume it.
@@ -77,5 +79,6 @@ class Marks:
     def _folder(self, task: str, object_name: str | None) -> Location:
         return self.location / f"{task}/{object_name or 'all'}"
 
-    def _file(self, run_date: date, task: str, object_name: str | None) -> Location:
-        return self._folder(task, object_name) / f"{run_date.isoformat()}.json"
+    def _last_files(self, task: str, object_name: str | None) -> dict[date, Location]:
+        files = self._folder(task, object_name).children("????-??-??*.json")
+        return {date.fromisoformat(file.name[: len("YYYY-MM-DD")]): file for file in files}

@@ -39,35 +39,51 @@ class BackupFolder:
     def __init__(self, location: Location):
         self.location = location
 
-    def write(self, table_name: str, snapshot_date: date, rows: DataFrame) -> None:
-        """Write a snapshot. An earlier one of that date stands until the new one is complete."""
+    def write(
+        self, table_name: str, snapshot_date: date, rows: DataFrame, version: int | None = None
+    ) -> None:
+        """Snapshot a ``version`` of a table. The date's earlier one stands until this is whole."""
         target = self.location / snapshot_name(table_name, snapshot_date)
         # A date's first snapshot is written in place, as object stores move folders by copying.
-        folder = target.new_draft() if target.exists() else target
+        folder = target.new_draft() if target.published().exists() else target
         rows.write.format(AVRO).save(str(folder))
-        receipt = {"table": table_name, "format": "avro", "files": folder.count("*.avro")}
-        (folder / _RECEIPT).create_json(receipt)
+        receipt = {"table": table_name, "version": version, "format": "avro"}
+        (folder / _RECEIPT).create_json(receipt | {"files": folder.count("*.avro")})
         if folder is not target:
             target.publish(folder)
 
+    def has(self, table_name: str, snapshot_date: date, version: int | None = None) -> bool:
+        """Whether a date has a complete snapshot, and if a ``version`` is given, one of that."""
+        snapshot = self._snapshot(table_name, snapshot_date)
+        return _is_complete(snapshot) and version in (None, _receipt(snapshot).get("version"))
+
     def find(self, table_name: str, snapshot_date: date) -> DataFrame | None:
-        snapshot = self.location / snapshot_name(table_name, snapshot_date)
+        snapshot = self._snapshot(table_name, snapshot_date)
         if not _is_complete(snapshot):
             return None
         return self.location.spark.read.format(AVRO).load(str(snapshot))
 
     def dates(self, table_name: str) -> list[date]:
         """The dates of a table's complete snapshots, oldest first."""
-        snapshots = self.location.children(f"{table_name.rpartition('.')[2]}-{_ANY_DATE}")
-        complete = filter(_is_complete, snapshots)
-        return [date.fromisoformat(snapshot.name[-len(_ANY_DATE) :]) for snapshot in complete]
+        names = self.location.published_names(f"{table_name.rpartition('.')[2]}-{_ANY_DATE}")
+        days = [date.fromisoformat(name[-len(_ANY_DATE) :]) for name in names]
+        return [day for day in days if self.has(table_name, day)]
+
+    def signatures(self, table_name: str) -> dict[date, str]:
+        """For each of ``dates``, a value that changes when its snapshot is replaced."""
+        return {day: self._snapshot(table_name, day).signature() for day in self.dates(table_name)}
+
+    def _snapshot(self, table_name: str, snapshot_date: date) -> Location:
+        return (self.location / snapshot_name(table_name, snapshot_date)).published()
 
 
 def _is_complete(snapshot: Location) -> bool:
-    if snapshot.is_file():
-        return True
-    receipt = snapshot / _RECEIPT
-    return receipt.exists() and receipt.read_json()["files"] == snapshot.count("*.avro")
+    return snapshot.is_file() or _receipt(snapshot).get("files") == snapshot.count("*.avro")
+
+
+def _receipt(snapshot: Location) -> dict:
+    file = snapshot / _RECEIPT
+    return file.read_json() if not snapshot.is_file() and file.exists() else {}
 
 
 class SnapshotArchive:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import dates_in
 from musterbook.sources.csv_records import read_records
-from musterbook.storage import DATA_FILES, Location
+from musterbook.storage import Location
 
 RECORD_COLUMNS = "record_id bigint, upload_date date, file_name string, record_text string"
 
@@ -27,29 +27,41 @@ class Uploads(Protocol):
     def records(self, object_name: str, dates: Collection[date] | None = None) -> DataFrame:
         """The raw records of an object's uploads, or of those of some dates."""
 
+    def signature(self, object_name: str, upload_date: date) -> str | None:
+        """A value that changes when an upload is sent again, or None if that cannot happen."""
+
 
 class Inbox:
     """A folder of headerless CSV files.
 
     ``<object>.csv`` is the upload of the run date. Without that file, uploads are read from
     ``<object>/upload_date=YYYY-MM-DD/``, or from ``<object>/`` itself if it has no such folders.
+    An empty file or folder is no upload, so that it cannot empty a table, unless ``allow_empty``.
     """
 
-    def __init__(self, location: Location, run_date: date):
+    def __init__(self, location: Location, run_date: date, allow_empty: bool = False):
         self._location = location
         self._run_date = run_date
+        self._allow_empty = allow_empty
 
     def dates(self, object_name: str) -> list[date]:
-        """An empty file or folder is no upload, so that it can never empty a table."""
-        path = self._path(object_name)
-        dated = {_date_of(folder): folder for folder in path.children("upload_date=*")}
-        offered = dated or {self._run_date: path}
-        return [day for day, upload in offered.items() if upload.has_content(DATA_FILES)]
+        offered = self._offered(object_name).items()
+        return [day for day, upload in offered if self._allow_empty or upload.has_content()]
 
     def records(self, object_name: str, dates: Collection[date] | None = None) -> DataFrame:
         path = self._path(object_name)
         return read_records(path.spark, str(path), self._run_date, dates)
 
+    def signature(self, object_name: str, upload_date: date) -> str:
+        path = self._path(object_name)
+        dated = path / f"upload_date={upload_date.isoformat()}"
+        return (dated if not path.is_file() and dated.exists() else path).signature()
+
+    def _offered(self, object_name: str) -> dict[date, Location]:
+        path = self._path(object_name)
+        dated = {_date_of(folder): folder for folder in path.children("upload_date=*")}
+        return dated or {self._run_date: path}
+
     def _path(self, object_name: str) -> Location:
         for name in (f"{object_name}.csv", object_name):
             if (self._location / name).exists():
@@ -70,6 +82,9 @@ class UploadLog:
         logged = self._read(object_name)
         return logged if dates is None else logged.where(F.col("upload_date").isin(list(dates)))
 
+    def signature(self, object_name: str, upload_date: date) -> None:
+        """A logged upload is never sent again."""
+
 
 def _date_of(folder: Location) -> date:
     return date.fromisoformat(folder.name.partition("=")[2])

@@ -1,7 +1,9 @@
 """Small file operations on any file system that Spark can write to."""
 
 import json
+import time
 from copy import copy
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -54,10 +56,19 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
-    def has_content(self, pattern: str) -> bool:
-        """Whether this file, or else a child that matches a glob pattern, holds any bytes."""
-        files = [self._fs.getFileStatus(self._path)] if self.is_file() else self._matching(pattern)
-        return any(status.getLen() for status in files)
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder and below."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def has_content(self) -> bool:
+        """Whether this file, or else a data file in this folder, holds any bytes."""
+        return any(status.getLen() for status in self._data_files())
+
+    def signature(self) -> str:
+        """A digest of the names, sizes and times of this file, or of this folder's data files."""
+        files = self._data_files()
+        facts = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files]
+        return sha256(json.dumps(facts).encode()).hexdigest()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the children that match a glob pattern."""
@@ -106,14 +117,28 @@ class Location:
         return self.parent / f"{_DRAFTS}/{self.name}-{uuid4().hex}"
 
     def publish(self, draft: "Location") -> None:
-        """Put a finished draft in this folder's place, keeping the old one in ``_replaced``."""
+        """Put a finished draft in this folder's place, keeping the old one in ``_replaced``.
+
+        This takes two moves. After a stop between them, ``published`` leads to the old content.
+        """
         if self.exists():
-            self.move_to(self.parent / f"{_REPLACED}/{self.name}-{uuid4().hex}")
+            self.move_to(self.parent / f"{_REPLACED}/{self.name}@{time.time_ns()}")
         draft.move_to(self)
 
+    def published(self) -> "Location":
+        """This folder, or its last content if a ``publish`` stopped after moving that away."""
+        return self if self.exists() else (self.parent / _REPLACED).last(f"{self.name}@*") or self
+
+    def published_names(self, pattern: str) -> list[str]:
+        """The sorted names of the matching children that have ``published`` content."""
+        moved = (name.rpartition("@")[0] for name in (self / _REPLACED).names(f"{pattern}@*"))
+        return sorted({*self.names(pattern), *moved})
+
     def leftovers(self) -> list["Location"]:
-        """The unpublished drafts and the replaced content of this folder's children."""
-        return [*(self / _DRAFTS).children("*"), *(self / _REPLACED).children("*")]
+        """The unpublished drafts of this folder's children, and content that has a successor."""
+        in_use = {(self / name).published().name for name in self.published_names("*")}
+        replaced = [old for old in (self / _REPLACED).children("*") if old.name not in in_use]
+        return [*(self / _DRAFTS).children("*"), *replaced]
 
     @property
     def _path(self):
@@ -124,6 +149,10 @@ class Location:
         other._uri = uri
         return other
 
+    def _data_files(self):
+        is_file = self.is_file()
+        return [self._fs.getFileStatus(self._path)] if is_file else self._matching(DATA_FILES)
+
     def _matching(self, pattern: str):
         """Hadoop's statuses of the matching children, sorted by name."""
         return self._fs.globStatus((self / pattern)._path) or []

@@ -17,7 +17,9 @@ from musterbook.sources.workspace import Workspace
 
 def back_up_table(workspace: Workspace, table_name: str, run_date: date) -> str:
     """Snapshot any table, replacing its snapshot of that date, and return the snapshot's name."""
-    workspace.backups.write(table_name, run_date, workspace.table(table_name).read())
+    table = workspace.table(table_name)
+    version = table.version().number
+    workspace.backups.write(table_name, run_date, table.read(), version)
     return snapshot_name(table_name, run_date)
 
 
@@ -28,13 +30,23 @@ def back_up_object(workspace: Workspace, object_name: str, run_date: date) -> st
     return name
 
 
-def back_up_objects(workspace: Workspace, run_date: date, object_name: str | None = None) -> None:
-    """Back up all three landing tables or a named one, skipping those that are marked done."""
-    steps = [
-        partial(back_up_object, workspace, name, run_date)
-        for name in chosen_objects(object_name)
-        if not workspace.marks.has(run_date, BACKUP, name)
-    ]
+def back_up_objects(
+    workspace: Workspace, run_date: date, object_name: str | None = None, *, current: bool = False
+) -> None:
+    """Back up all three landing tables or a named one, skipping those that are marked done.
+
+    A mark counts only while its snapshot is complete and, with ``current``, holds the table as it
+    is now.
+    """
+
+    def is_done(name: str) -> bool:
+        table = workspace.landing(name)
+        version = table.version().number if current else None
+        marked = workspace.marks.has(run_date, BACKUP, name)
+        return marked and workspace.backups.has(table.name, run_date, version)
+
+    owed = [name for name in chosen_objects(object_name) if not is_done(name)]
+    steps = [partial(back_up_object, workspace, name, run_date) for name in owed]
     run_together(workspace.spark, steps)
 
 

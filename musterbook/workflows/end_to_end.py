@@ -22,20 +22,22 @@ def load_build_back_up(
     workspace: Workspace,
     uploads: Uploads,
     run_date: date,
+    object_name: str | None = None,
     *,
     year: int = REPORT_YEAR,
     strict: bool = False,
 ) -> list[UploadOutcome]:
     """The regular run. Called again for the same date, it does only what is not marked done.
 
-    A refused upload stops nothing else, so the reports are built from the rows that were there. If
-    it is corrected and a second call loads it, the reports are built again to match.
+    It loads all three objects or a named one. A refused upload stops nothing else, so the reports
+    are built from the rows that were there. If a later call loads a corrected upload, the reports
+    and the date's backup are made again to match.
     """
-    outcomes = load_objects(workspace, uploads, run_date=run_date)
+    outcomes = load_objects(workspace, uploads, object_name, run_date=run_date)
     marked = workspace.marks.has(run_date, TRANSFORM, None)
     if not (marked and all(is_current(workspace, model, year) for model in MODELS)):
         run_models(workspace, run_date, year=year, strict=strict)
-    back_up_objects(workspace, run_date)
+    back_up_objects(workspace, run_date, current=True)
     return outcomes
 
 

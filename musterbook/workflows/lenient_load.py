@@ -35,12 +35,13 @@ def load_leniently(
         waiting = waiting_uploads(workspace, uploads, name)
         if not waiting:
             return
+        newest = max(waiting)
         if merge:
             rows = upsert_records(workspace, name, uploads.records(name, waiting))
         else:
-            rows = load_good_records(workspace, name, uploads.records(name, waiting[-1:]))
-        mark_loaded(workspace, name, waiting[-1], rows.count())
-        workspace.marks.add(run_date or waiting[-1], LOAD, name)
+            rows = load_good_records(workspace, name, uploads.records(name, [newest]))
+        mark_loaded(workspace, name, newest, rows.count(), waiting[newest])
+        workspace.marks.add(run_date or newest, LOAD, name)
 
     run_together(workspace.spark, [partial(load, name) for name in chosen_objects(object_name)])
 
@@ -85,9 +86,11 @@ def upsert_records(workspace: Workspace, object_name: str, records: DataFrame) -
         ],
     )
 
-    stored, winning_ids = table.read(), winners.select("id")
-    kept = salted_join(stored, winning_ids, ["id"], "left_anti")
-    replaced_ids = salted_join(stored.select("id"), winning_ids, ["id"], "left_semi").distinct()
+    # One pass over the stored ids tells both which are present and which are hot.
+    stored = table.read()
+    id_counts = materialized(stored.groupBy("id").count())
+    replaced_ids = materialized(winners.select("id").join(id_counts, "id", "left_semi"))
+    kept = salted_join(stored, replaced_ids, ["id"], "left_anti", key_counts=id_counts)
     merged = winners.join(replaced_ids.withColumn("action", F.lit("updated")), "id", "left")
     rows = kept.withColumn("action", F.lit("kept")).unionByName(merged.fillna("inserted", "action"))
     return table.replace(rows, audit_columns=["action"])

@@ -7,6 +7,7 @@ that set bad records aside.
 
 import json
 import logging
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +33,9 @@ LOADED = "loaded"
 FAILED = "failed"
 REJECTS_TABLE = "quarantine.upload_rejects"
 
+# Failed uploads are noted under this name, apart from the done marks.
+_REFUSED = "refused"
+
 
 class UploadOutcome(NamedTuple):
     """What became of one upload, and how many rows its table held afterwards."""
@@ -73,8 +77,8 @@ def load_object(
 ) -> list[UploadOutcome]:
     """Apply uploads in date order: a wholly good one replaces the table, any other does nothing.
 
-    Returns the outcomes of the waiting uploads and of those loaded before. The load of the run,
-    named by ``run_date`` or else by the newest upload, is done once that upload is in.
+    Returns the outcomes of the waiting uploads and of all that were judged before. The load of the
+    run, named by ``run_date`` or else by the newest upload, is done once that upload is in.
     """
     schema, table = object_schema(object_name), workspace.landing(object_name)
     table.create_if_absent(schema)
@@ -82,29 +86,44 @@ def load_object(
     tallies = {}
     if waiting := waiting_uploads(workspace, uploads, object_name):
         load = _load_one if len(waiting) == 1 else _load_backlog
-        tallies = load(table, schema, uploads.records(object_name, waiting))
-    # The newest is marked first, so that a restart never goes back to an older one.
-    for day, tally in sorted(tallies.items(), reverse=True):
-        if tally.bad_records:
-            log.warning("%s upload of %s has %d bad records", object_name, day, tally.bad_records)
-        else:
-            mark_loaded(workspace, object_name, day, tally.records)
-
-    outcomes = _outcomes(object_name, _loaded(workspace, object_name) | tallies)
+        tallies = load(table, schema, uploads.records(object_name, waiting), waiting)
+    refused = {day: tally for day, tally in tallies.items() if tally.bad_records}
+    for day, tally in refused.items():
+        log.warning("%s upload of %s has %d bad records", object_name, day, tally.bad_records)
+        workspace.upload_marks.add(day, _REFUSED, object_name, json.dumps(tally._asdict()))
+    # The newest is marked last, so after a stop all that lack their mark are still waiting.
+    for day in _wholly_good(tallies):
+        mark_loaded(workspace, object_name, day, tallies[day].records, waiting[day])
+
+    outcomes = _outcomes(workspace, object_name, refused)
     if outcomes and outcomes[-1].status == LOADED:
         workspace.marks.add(run_date or outcomes[-1].upload_date, LOAD, object_name)
     return outcomes
 
 
-def waiting_uploads(workspace: Workspace, uploads: Uploads, object_name: str) -> list[date]:
-    """The uploads after the last one marked done. An older one must never take its place."""
-    last_done = max(workspace.upload_marks.dates(LOAD, object_name), default=date.min)
-    return [day for day in uploads.dates(object_name) if day > last_done]
+def waiting_uploads(
+    workspace: Workspace, uploads: Uploads, object_name: str
+) -> dict[date, str | None]:
+    """The uploads after the last one marked done, and that one too if it has been sent again.
 
+    An older one must never take its place. Returns their signatures by date, oldest first.
+    """
+    done = _notes(workspace, LOAD, object_name)
+    dates = [day for day in uploads.dates(object_name) if day >= max(done, default=date.min)]
+    signatures = {day: uploads.signature(object_name, day) for day in dates}
+    return {
+        day: signature
+        for day, signature in signatures.items()
+        if day not in done or done[day].get("signature", signature) != signature
+    }
 
-def mark_loaded(workspace: Workspace, object_name: str, upload_date: date, rows: int) -> None:
-    """Mark an upload as done, with the number of rows that it left in the table."""
-    workspace.upload_marks.add(upload_date, LOAD, object_name, json.dumps({"rows": rows}))
+
+def mark_loaded(
+    workspace: Workspace, object_name: str, upload_date: date, rows: int, signature: str | None
+) -> None:
+    """Mark an upload as done, with the rows that it left and its signature from before the load."""
+    note = json.dumps({"rows": rows, "signature": signature})
+    workspace.upload_marks.add(upload_date, LOAD, object_name, note)
 
 
 def list_rejects(
@@ -135,47 +154,58 @@ def preview_load(live: DataFrame, uploads: Uploads, object_name: str) -> DataFra
     return effects if latest else effects.limit(0)
 
 
-def _load_one(table: Table, schema: StructType, records: DataFrame) -> dict[date, _Tally]:
+def _load_one(
+    table: Table, schema: StructType, records: DataFrame, dates: Collection[date]
+) -> dict[date, _Tally]:
     """The usual case, in one pass over the CSV: write the rows; publish them if all are good."""
     verdict = ["upload_date", "is_good"]
     draft = table.draft(typed_rows(_judged(records, schema), schema, *verdict))
-    tallies = _tallies(draft.rows)
+    tallies = _tallies(draft.rows, dates)
     if _wholly_good(tallies):
         table.replace(draft, audit_columns=verdict)
     return tallies
 
 
-def _load_backlog(table: Table, schema: StructType, records: DataFrame) -> dict[date, _Tally]:
+def _load_backlog(
+    table: Table, schema: StructType, records: DataFrame, dates: Collection[date]
+) -> dict[date, _Tally]:
     """Check all uploads first, and write only the newest good one, as it would replace the rest."""
-    tallies = _tallies(_judged(records, schema))
+    tallies = _tallies(_judged(records, schema), dates)
     if good := _wholly_good(tallies):
         table.replace(typed_rows(records.where(F.col("upload_date") == max(good)), schema))
     return tallies
 
 
-def _loaded(workspace: Workspace, object_name: str) -> dict[date, _Tally]:
-    notes = workspace.upload_marks.notes(LOAD, object_name)
-    return {day: _Tally(json.loads(note)["rows"], 0) for day, note in notes.items()}
+def _notes(workspace: Workspace, task: str, object_name: str) -> dict[date, dict]:
+    notes = workspace.upload_marks.notes(task, object_name)
+    return {day: json.loads(note) for day, note in notes.items()}
 
 
 def _judged(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumn("is_good", is_good(F.col("record_text"), schema))
 
 
-def _tallies(judged: DataFrame) -> dict[date, _Tally]:
+def _tallies(judged: DataFrame, dates: Collection[date]) -> dict[date, _Tally]:
     counts = judged.groupBy("upload_date").agg(F.count("*"), F.count_if(~F.col("is_good")))
-    return {day: _Tally(total, bad) for day, total, bad in counts.collect()}
+    found = {day: _Tally(total, bad) for day, total, bad in counts.collect()}
+    return {day: found.get(day, _Tally(0, 0)) for day in sorted(dates)}
 
 
 def _wholly_good(tallies: dict[date, _Tally]) -> list[date]:
     return [day for day, tally in tallies.items() if not tally.bad_records]
 
 
-def _outcomes(object_name: str, tallies: dict[date, _Tally]) -> list[UploadOutcome]:
+def _outcomes(
+    workspace: Workspace, object_name: str, just_refused: Collection[date]
+) -> list[UploadOutcome]:
+    """What the marks say. A day can have both kinds, if its upload was sent more than once."""
+    loaded, refused = (_notes(workspace, task, object_name) for task in (LOAD, _REFUSED))
     outcomes, table_rows = [], 0
-    for day, tally in sorted(tallies.items()):
-        status = FAILED if tally.bad_records else LOADED
-        if status == LOADED:
-            table_rows = tally.records
+    for day in sorted({*loaded, *refused}):
+        table_rows = loaded[day]["rows"] if day in loaded else table_rows
+        if day in loaded and day not in just_refused:
+            tally, status = _Tally(table_rows, 0), LOADED
+        else:
+            tally, status = _Tally(**refused[day]), FAILED
         outcomes.append(UploadOutcome(object_name, day, *tally, status, table_rows))
     return outcomes

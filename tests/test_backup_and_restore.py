@@ -9,6 +9,7 @@ import pytest
 
 from musterbook.sources.marks import BACKUP, RESTORE
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS
+from musterbook.storage import Location
 from musterbook.workflows import backup, restore
 from musterbook.workflows.end_to_end import rehearse_restore
 from tests import samples
@@ -72,6 +73,33 @@ def test_a_stopped_backup_neither_counts_nor_harms_the_one_before(workspace, job
     assert workspace.backups.find(jobs.name, TUE) is None
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2], ids=["receipt", "old away", "new in"])
+def test_a_stop_at_any_step_of_a_second_backup_leaves_one(workspace, jobs, monkeypatch, moves):
+    move, allowed = Location.move_to, iter(range(moves))
+
+    def move_or_stop(source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(source, target)
+
+    jobs.replace(jobs.read().where("id = 2"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        backup.back_up_object(workspace, JOBS, MON)
+    kept = backup.read_backup(workspace, JOBS, MON)
+    assert bag(kept) == Counter(ROWS) and workspace.backups.dates(jobs.name) == [MON]
+    folder = kept.inputFiles()[0].split("/")[-2]
+    assert not any(unused.endswith(folder) for unused in workspace.unused_folders())
+    backup.back_up_objects(workspace, MON, JOBS, current=True)
+    assert bag(backup.read_backup(workspace, JOBS, MON)) == {(2, None): 1}
+
+
+def test_a_mark_without_its_snapshot_does_not_count(workspace, jobs):
+    workspace.marks.add(TUE, BACKUP, JOBS)
+    backup.back_up_objects(workspace, TUE, JOBS)
+    assert bag(backup.read_backup(workspace, JOBS, TUE)) == Counter(ROWS)
+
+
 def test_a_restarted_backup_skips_marked_tables(workspace, jobs):
     assert workspace.marks.has(MON, BACKUP, JOBS)
     jobs.replace(jobs.read().limit(0))

@@ -66,7 +66,7 @@ def test_a_restarted_run_does_only_what_is_unmarked(workspace, inbox, run, monke
     assert bag(report) == {("Sales", "Clerk, Senior", 0, 0, 0, 1): 1}
 
 
-def test_a_run_with_a_corrected_upload_brings_the_reports_up_to_date(workspace, inbox, run):
+def test_a_run_with_a_corrected_upload_renews_reports_and_backup(workspace, inbox, run):
     (inbox / "jobs.csv").write_text("id,job\n1,Clerk\n")
     assert run("run", "--inbox", inbox) == 1
     assert run("rejects", "--inbox", inbox) == 0
@@ -75,6 +75,11 @@ def test_a_run_with_a_corrected_upload_brings_the_reports_up_to_date(workspace,
     (inbox / "jobs.csv").write_text("1,Clerk\n")
     assert run("run", "--inbox", inbox) == 0
     assert workspace.table("rdz.rdz_new_hires_qtr").read().first().job == "Clerk"
+    backups = workspace.backups.signatures("sdz.sdz_hr_jobs")
+    assert run("run", "--inbox", inbox) == 0
+    assert workspace.backups.signatures("sdz.sdz_hr_jobs") == backups
+    assert run("recover") == 0
+    assert bag(workspace.landing(JOBS).read()) == {(1, "Clerk"): 1}
 
 
 def test_a_run_over_dated_uploads_owes_nothing_and_rereads_none(inbox, run, tmp_path, capsys):
@@ -120,7 +125,7 @@ def test_derived_tables_and_the_model_are_kept_in_the_workspace(workspace, inbox
 def test_any_csv_can_be_imported_and_backed_up(workspace, run, tmp_path):
     (tmp_path / "plan.csv").write_bytes(b"site,seats\r\nNorth,12\r\n")
     table = ["--table", "mart.plan"]
-    assert run("import", "--path", tmp_path / "plan.csv", "--crlf", *table) == 0
+    assert run("import", "--path", tmp_path / "plan.csv", *table) == 0
     assert run("compact", *table) == run("backup-table", *table) == 0
     kept = workspace.backups.find("mart.plan", date(2023, 1, 16))
     assert (kept.columns, kept.first()[:2]) == (["site", "seats", "__exec_ts__"], ("North", 12))

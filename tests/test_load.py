@@ -41,14 +41,40 @@ def test_uploads_that_come_one_at_a_time_are_judged_the_same(workspace, load_job
     assert bag(workspace.landing(JOBS).read()) == {(1, "a"): 1, (2, ""): 1}
 
 
-def test_a_restart_skips_marked_uploads_and_reports_the_same(workspace, load_jobs):
-    uploads = {MON: ["1,a"], TUE: ["2,b"], WED: ["x"]}
+@pytest.mark.parametrize("bad_day", [MON, TUE, WED])
+def test_a_restart_skips_marked_uploads_and_reports_the_same(workspace, load_jobs, bad_day):
+    uploads = {MON: ["1,a"], TUE: ["2,b"], WED: ["3,c"]} | {bad_day: ["x"]}
     first = load_jobs(uploads)
     version = workspace.landing(JOBS).version()
     assert load_jobs(uploads) == first
     assert workspace.landing(JOBS).version() == version
 
 
+def test_a_file_sent_again_on_the_same_day_is_judged_again(spark, workspace, tmp_path):
+    inbox, table = Inbox(Location(spark, tmp_path), MON), workspace.landing(JOBS)
+    for text, outcome, names in [
+        ("1,a\n", (1, 0, "loaded", 1), "a"),
+        ("1,b\n2,c\n", (2, 0, "loaded", 2), "bc"),
+        ("1,d\nx\ny\n\n", (4, 3, "failed", 2), "bc"),
+        ("1,e\n", (1, 0, "loaded", 1), "e"),
+    ]:
+        (tmp_path / "jobs.csv").write_text(text)
+        assert load.load_object(workspace, inbox, JOBS) == [(JOBS, MON, *outcome)]
+        version = table.version()
+        assert load.load_object(workspace, inbox, JOBS) == [(JOBS, MON, *outcome)]
+        assert table.version() == version
+        assert sorted(row.job for row in table.read().collect()) == list(names)
+
+
+@pytest.mark.parametrize("job", [load.load_objects, lenient_load.load_leniently])
+def test_a_huge_quoted_value_loads_as_one_row(spark, workspace, tmp_path, job):
+    name = f"{'x' * 17 * 2**20}\n99,only a line of the name\nend"
+    (tmp_path / "jobs.csv").write_text(f'1,"{name}"\n2,b\n')
+    job(workspace, Inbox(Location(spark, tmp_path), MON), JOBS)
+    sizes = workspace.landing(JOBS).read().selectExpr("id", "length(job)")
+    assert bag(sizes) == {(1, len(name)): 1, (2, 1): 1}
+
+
 def test_a_corrected_old_upload_does_not_undo_a_newer_one(workspace, load_jobs):
     load_jobs({MON: ["x"], TUE: ["2,b"]})
     load_jobs({MON: ["1,a"]})
