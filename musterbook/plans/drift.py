@@ -11,26 +11,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.calendar import Calendar
+from musterbook.operators.frames import dates_in, literal_frame, materialized
 from musterbook.plans.entries import with_hire_date
 
 
 def upload_profiles(hires: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Per ``upload_date`` of the hires: their number, their gaps, and the ``department_shift``.
+    """For each of the upload ``dates``: its hires, their gaps, and the ``department_shift``.
 
-    The shift is the share of rows that would have to change department to give the mix of the
-    upload before: 0 for the same mix, 1 if nothing is shared, and null for the first upload.
+    The shift is the share of rows that would have to change department to give the mix of the last
+    upload that had any: 0 for the same mix, 1 if nothing is shared, and null for the first. An
+    upload without hires shows 0 good records and nothing else.
     """
-    position, rows = Calendar(dates).position(F.col("upload_date")), F.sum("row_count")
-    counts = (
+    rows = F.sum("row_count")
+    counts = materialized(
         with_hire_date(hires)
         .groupBy("upload_date", "department_id")
         .agg(F.count("*").alias("row_count"), F.count("hire_date").alias("dated"))
         .withColumn("share", F.col("row_count") / rows.over(Window.partitionBy("upload_date")))
     )
+    position = Calendar(dates_in(counts, "upload_date")).position(F.col("upload_date"))
     over_time = Window.partitionBy("department_id").orderBy(position)
     share_before = F.coalesce(F.sum("share").over(over_time.rangeBetween(-1, -1)), F.lit(0.0))
     unplaced = F.when(F.col("department_id").isNull(), F.col("share")).otherwise(0.0)
-    return (
+    profiles = (
         counts.withColumn("gained", F.greatest(F.col("share") - share_before, F.lit(0.0)))
         .groupBy("upload_date")
         .agg(
@@ -40,6 +43,8 @@ def upload_profiles(hires: DataFrame, dates: Sequence[date]) -> DataFrame:
             F.when(position > 0, F.sum("gained")).alias("department_shift"),
         )
     )
+    uploads = literal_frame(hires.sparkSession, [(day,) for day in dates], "upload_date date")
+    return uploads.join(profiles, "upload_date", "left").fillna(0, "good_records")
 
 
 def replacement_effects(live: DataFrame, incoming: DataFrame) -> DataFrame:

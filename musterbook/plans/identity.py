@@ -14,6 +14,9 @@ from musterbook.plans.entries import complete_hires
 # The rows of one hire time and department are compared directly only up to this number.
 DIRECT_ROWS = 64
 
+# The id under which people are entered whose own is not known.
+PLACEHOLDER_ID = 0
+
 _OCCASION = ["hire_date", "department_id"]
 
 
@@ -55,7 +58,8 @@ def _indexed_matches(rows: DataFrame, max_edits: int) -> DataFrame:
     names = rows.select(*_OCCASION, F.col("name").alias("text"))
     near = near_texts(names, _OCCASION, max_edits)
     equal = names.distinct().select(*_OCCASION, "text", "text", F.lit(0))
-    halves = near.union(equal).join(_side(rows, "a"), [*_OCCASION, "text_a"])
+    name_pairs = materialized(near.union(equal))
+    halves = materialized(salted_join(_side(rows, "a"), name_pairs, [*_OCCASION, "text_a"]))
     pairs = block_join(halves, _side(rows, "b"), [*_OCCASION, "text_b"])
     # Ids of one name meet in both orders, those of two names only once.
     id_a, id_b = F.col("id_a"), F.col("id_b")
@@ -70,11 +74,17 @@ def persons(hires: DataFrame) -> DataFrame:
 
 
 def under_person_ids(rows: DataFrame, hires: DataFrame) -> DataFrame:
-    """Some rows of ``hires``, with each ``id`` replaced by the smallest id of its person."""
+    """Some rows of ``hires``, with one ``id`` per person and no ``name``, whose spelling may vary.
+
+    The placeholder id links nobody: each name and time under it stands for a person of its own,
+    who is the same as anyone with that name and time under a real id.
+    """
+    stand_in = F.when(F.col("id") == PLACEHOLDER_ID, F.xxhash64("name", "datetime"))
+    rows, hires = (each.withColumn("id", F.coalesce(stand_in, "id")) for each in (rows, hires))
     linked = connected_components(_person_links(hires))
     person_ids = materialized(linked.select(F.col("node").alias("id"), "component"))
-    joined = salted_join(rows, person_ids, ["id"], "left")
-    return joined.withColumn("id", F.coalesce("component", "id")).select(*rows.columns)
+    person = {"id": F.coalesce("component", "id"), "name": F.lit(None).cast("string")}
+    return salted_join(rows, person_ids, ["id"], "left").withColumns(person).select(*rows.columns)
 
 
 def _person_links(hires: DataFrame) -> DataFrame:

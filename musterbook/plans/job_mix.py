@@ -4,9 +4,13 @@ The hires are reduced once to a count per department and job. All later steps wo
 whose number depends on the departments and jobs but not on how many people were hired.
 """
 
+import json
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.frames import materialized
@@ -15,8 +19,7 @@ from musterbook.operators.skew import salted_join
 from musterbook.plans.entries import complete_hires
 from musterbook.session import shuffle_partitions
 
-_MAX_ITERATIONS = 1_000
-_MAX_ATTEMPTS = 20
+_ITERATIONS_PER_FIT = 100
 _MIXES_PER_TASK = 5_000
 
 
@@ -84,7 +87,7 @@ def _profiles(shares: DataFrame) -> DataFrame:
 
 
 def _clusters(profiles: DataFrame, segments: int) -> DataFrame:
-    """A ``cluster`` for each department, from the first seed that converges with none empty."""
+    """A ``cluster`` for each department, such that none is empty and all are stable."""
     mixes = profiles.select("profile").distinct().count()
     if mixes <= segments:
         return profiles.withColumnRenamed("profile", "cluster")
@@ -92,15 +95,39 @@ def _clusters(profiles: DataFrame, segments: int) -> DataFrame:
     points = (
         profiles.repartition(1 + mixes // _MIXES_PER_TASK, "department_id")
         .sortWithinPartitions("department_id")
-        .select("department_id", array_to_vector("profile").alias("features"))
+        .withColumn("features", array_to_vector("profile"))
     )
-    for seed in range(_MAX_ATTEMPTS):
-        search = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=_MAX_ITERATIONS)
-        model = search.setPredictionCol("cluster").fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == segments and model.summary.numIter < _MAX_ITERATIONS:
-            return model.transform(points)
-    raise RuntimeError(f"k-means found no stable division into {segments} segments")
+    search = KMeans(k=segments, seed=0, tol=0.0, maxIter=_ITERATIONS_PER_FIT)
+    return settle_clusters(points, search.fit(points).clusterCenters(), segments)
+
+
+def settle_clusters(points: DataFrame, centres: list[np.ndarray], wanted: int) -> DataFrame:
+    """Go on from any centres until ``wanted`` of them have members and none moves any more.
+
+    A missing centre is put on the profile farthest from its own. Every change lowers the sum of
+    squared distances, so this ends if there are enough different profiles.
+    """
+    while True:
+        placed = points.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
+        means = placed.groupBy("cluster").agg(Summarizer.mean(F.col("features"))).collect()
+        moved = [mean.toArray() for _, mean in sorted(means)]
+        if len(moved) < wanted:
+            moved.append(np.array(placed.orderBy(F.desc("squared"), "profile").first().profile))
+        elif np.allclose(moved, centres, rtol=0, atol=1e-12):
+            return placed
+        centres = moved
+
+
+def _nearest(centres: list[np.ndarray]) -> Column:
+    """The ``squared`` distance from a profile to the nearest centre, and that one's ``cluster``."""
+
+    def distance(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
+        total = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+        return F.struct(total.alias("squared"), number.alias("cluster"))
+
+    listed = F.from_json(F.lit(json.dumps(np.array(centres).tolist())), "array<array<double>>")
+    return F.array_min(F.transform(listed, distance))
 
 
 def _distances_to_centres(shares: DataFrame) -> DataFrame:

@@ -4,15 +4,18 @@ Titles are compared by their *wording*: the words without case, accents and punc
 may point to one other wording that it is a variant of, for the first of these reasons:
 
 - ``qualified``: it only adds words to another title of the same id, or a remark in brackets to
-  any title, as in "Dock Planner II (pilot)".
+  any title, as in "Dock Planner II (pilot)". Additions that tell two jobs in use apart, as in
+  "Engineer (Civil)" and "Engineer (Software)", are kept.
 - ``misspelt``: it differs in one long word, by a letter or two, and that word is much rarer than
   the other. Short words never count, so "Planner I" and "Planner II" stay apart.
 - ``renamed``: it is no longer in use, and its id went on under another title.
 
+A wording in use never points to a retired one, and a retired one is followed for each id by itself,
+so a shared past does not unite two jobs. Different levels, such as I and II, are never united.
 Two unrelated titles that merely share an id are a conflict in the lookup, and are left alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import plain_words, tidied
@@ -27,6 +30,9 @@ _LETTERS_FOR_TWO_EDITS = 8
 # The right spelling of a word occurs in at least this many times as many titles.
 _RARITY = 3
 
+# The words that give a job's level: numbers, small Roman numerals and grades of seniority.
+_LEVEL = r"(?<!\S)(?:[0-9]+|i{1,3}|iv|vi{0,3}|ix|x|junior|senior|jr|sr)(?!\S)"
+
 
 def standard_titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame) -> DataFrame:
     """One row per job id and title that it bears or once bore.
@@ -38,15 +44,14 @@ def standard_titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame)
     titles = materialized(_titles(hires, jobs, job_snapshots))
     candidates = union_all([_qualified(titles), _misspelt(titles), _renamed(titles)])
     links = materialized(
-        candidates.where(F.col("wording") != F.col("target"))
-        .groupBy("wording")
-        .agg(F.min(F.struct("priority", "target", "reason")).alias("link"))
-        .select("wording", "link.target", "link.reason")
+        _permitted(candidates, titles)
+        .groupBy("node")
+        .agg(F.min(F.struct("priority", "target", "target_node", "reason")).alias("link"))
+        .select("node", "link.target", "link.target_node", "link.reason")
     )
-    edges = links.select(F.xxhash64("wording").alias("a"), F.xxhash64("target").alias("b"))
+    edges = links.select(F.col("node").alias("a"), F.col("target_node").alias("b"))
     grouped = (
-        titles.join(links, "wording", "left")
-        .withColumn("node", F.xxhash64("wording"))
+        titles.join(links, "node", "left")
         .join(connected_components(edges), "node", "left")
         .withColumn("family", F.coalesce("component", "node"))
     )
@@ -68,24 +73,52 @@ def standard_jobs(jobs: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _titles(hires: DataFrame, jobs: DataFrame, job_snapshots: DataFrame) -> DataFrame:
-    """Each id and title, with its wording and when it was seen. The live table counts as latest."""
+    """Each id and title, with its wording and when it was seen. The live table counts as latest.
+
+    A wording is ``current`` if any id still uses it. It is then one ``node``, and else one per id.
+    """
     today = F.expr("DATE '9999-12-31'")
     sightings = job_snapshots.unionByName(jobs.withColumn("snapshot_date", today))
     usage = hires.groupBy("job_id").agg(F.count("*").alias("hire_rows"))
-    return (
+    titles = (
         sightings.where(F.col("job").isNotNull())
         .groupBy(F.col("id").alias("job_id"), "job")
         .agg(F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen"))
         .withColumn("in_use", F.col("last_seen") == today)
         .withColumn("wording", F.coalesce(F.nullif(plain_words(F.col("job")), F.lit("")), "job"))
+    )
+    wordings = titles.groupBy("wording").agg(F.bool_or("in_use").alias("current"))
+    return (
+        titles.join(wordings, "wording")
+        .withColumn("node", _node("wording", "current"))
         .join(usage, "job_id", "left")
         .fillna(0, "hire_rows")
     )
 
 
+def _node(wording: str, current: str) -> Column:
+    return F.xxhash64(wording, F.when(~F.col(current), F.col("job_id")))
+
+
 def _links(pairs: DataFrame, priority: int, reason: str) -> DataFrame:
     return pairs.select(
-        "wording", "target", F.lit(priority).alias("priority"), F.lit(reason).alias("reason")
+        "node", "target", F.lit(priority).alias("priority"), F.lit(reason).alias("reason")
+    )
+
+
+def _permitted(links: DataFrame, titles: DataFrame) -> DataFrame:
+    """The links that keep levels apart and lead to a current wording, or within one id's past."""
+    targets = titles.selectExpr("wording AS target", "current AS target_current").distinct()
+    own, other = (F.regexp_extract_all(name, F.lit(_LEVEL), 0) for name in ("wording", "target"))
+    level_added_or_dropped = (F.size(own) == 0) | (F.size(other) == 0)
+    return (
+        links.join(titles, "node")
+        .join(targets, "target")
+        .where(F.col("wording") != F.col("target"))
+        .where(F.col("target_current") | ~F.col("current"))
+        .where((own == other) | ((F.col("reason") == "renamed") & level_added_or_dropped))
+        .withColumn("target_node", _node("target", "target_current"))
+        .join(titles.selectExpr("node AS target_node"), "target_node", "left_semi")
     )
 
 
@@ -99,11 +132,15 @@ def _qualified(titles: DataFrame) -> DataFrame:
     pairs = extended.join(known, ["job_id", "target"], "left_semi").unionByName(
         remarked.join(known, "target", "left_semi")
     )
-    return _links(pairs, 1, "qualified")
+    longer = pairs.where(F.col("in_use") & (F.col("wording") != F.col("target")))
+    rivals = (F.min("wording") < F.max("wording")) & (F.min("job_id") < F.max("job_id"))
+    rivalry = longer.groupBy("target").agg(rivals.alias("rivals"))
+    plain = pairs.join(rivalry.where("rivals"), "target", "left_anti")
+    return _links(plain, 1, "qualified")
 
 
 def _misspelt(titles: DataFrame) -> DataFrame:
-    """Correct rare words to near, frequent ones, where that gives a wording that exists."""
+    """Correct rare words to near, frequent ones."""
     words = F.split("wording", " ")
     used = titles.select("wording", F.explode(words).alias("wrong")).distinct()
     usage = materialized(used.where(~F.col("wrong").rlike(r"\p{N}")).groupBy("wrong").count())
@@ -121,8 +158,7 @@ def _misspelt(titles: DataFrame) -> DataFrame:
     )
     corrected = F.transform(words, lambda word: F.coalesce(F.nullif(word, "wrong"), "right"))
     pairs = used.join(corrections, "wrong").withColumn("target", F.array_join(corrected, " "))
-    known = titles.select(F.col("wording").alias("target"))
-    return _links(pairs.join(known, "target", "left_semi"), 2, "misspelt")
+    return _links(pairs.join(titles.select("wording", "node"), "wording"), 2, "misspelt")
 
 
 def _renamed(titles: DataFrame) -> DataFrame:

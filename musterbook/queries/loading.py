@@ -78,7 +78,7 @@ UPLOAD_DRIFT_SQL = f"""
 WITH {sql.JUDGED_RECORDS},
 dates AS (
     SELECT upload_date, lag(upload_date) OVER (ORDER BY upload_date) AS previous_date
-    FROM (SELECT DISTINCT upload_date FROM hire_uploads)),
+    FROM (SELECT DISTINCT upload_date FROM good_hires)),
 mix AS (
     SELECT upload_date, department_id,
            count(*) / sum(count(*)) OVER (PARTITION BY upload_date) AS share
@@ -89,10 +89,11 @@ shifts AS (
     LEFT JOIN mix b
       ON b.upload_date = previous_date AND b.department_id IS NOT DISTINCT FROM a.department_id
     WHERE previous_date IS NOT NULL GROUP BY ALL)
-SELECT upload_date, count(*) AS good_records,
-       1 - count({sql.HIRE_TIME}) / count(*) AS undated_share,
-       1 - count(department_id) / count(*) AS no_department_share, department_shift
-FROM good_hires LEFT JOIN shifts USING (upload_date) GROUP BY ALL"""
+SELECT upload_date, count(id) AS good_records,
+       1 - count({sql.HIRE_TIME}) / nullif(count(id), 0) AS undated_share,
+       1 - count(department_id) / nullif(count(id), 0) AS no_department_share, department_shift
+FROM (SELECT DISTINCT upload_date FROM hire_uploads)
+LEFT JOIN good_hires USING (upload_date) LEFT JOIN shifts USING (upload_date) GROUP BY ALL"""
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

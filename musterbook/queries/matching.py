@@ -58,16 +58,28 @@ SELECT id, first_id AS person_id, size AS id_count FROM groups"""
 def new_hires_qtr_by_person(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """The quarterly report in which a hire that was entered under several ids counts once."""
+    """The quarterly report in which a hire that was entered under several ids counts once.
+
+    A hire is a person, a hire time, a department and a job, however the name is spelt. The many
+    people under the placeholder id 0 are told apart by their names.
+    """
     data = open_dataset(spark, data_dir)
     hires = identity.under_person_ids(written_in(data.hires, year, year), data.hires)
     return hires_by_quarter(hires, data.departments, data.jobs, year)
 
 
 NEW_HIRES_QTR_BY_PERSON_SQL = f"""
-WITH hire_rows AS (
-    SELECT person_id AS id, name, datetime, department_id, job_id
-    FROM hired_employees JOIN ({LINK_PERSON_RECORDS_SQL}) USING (id)),
+WITH RECURSIVE entered AS (
+    SELECT * REPLACE (if(id = 0, to_json([name, datetime])::TEXT, id::TEXT) AS id),
+           {sql.HIRE_TIME} AS hire_date
+    FROM hired_employees),
+ids AS (SELECT DISTINCT id FROM entered),
+named AS (SELECT DISTINCT id, hire_date, name FROM entered WHERE trim(name, ' ') <> ''),
+links AS (SELECT x.id AS a, y.id AS b FROM named x JOIN named y USING (hire_date, name)),
+{_GROUPS_SQL},
+hire_rows AS (
+    SELECT first_id AS id, NULL AS name, datetime, department_id, job_id
+    FROM entered JOIN groups USING (id)),
 department_rows AS (SELECT * FROM departments),
 job_rows AS (SELECT * FROM jobs),
 {sql.ENTRIES}

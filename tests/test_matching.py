@@ -52,6 +52,34 @@ def test_variants_of_a_title_are_united_and_different_jobs_are_not(spark):
     assert sorted(titles.collect()) == sorted(expected)
 
 
+def test_a_shared_past_or_stem_does_not_unite_different_jobs(spark, tmp_path):
+    names = ["Data Analyst I", "Data Analyst II", "Engineer", "Engineer (Civil)"]
+    names += ["Engineer (Software)", "Clerk", "Clerk (II)"]
+    retired = [(0, "Data Analyst", OLD), (1, "Data Analyst", OLD), (1, "Data Analyst III", OLD)]
+    tables = {
+        "jobs": list(enumerate(names)),
+        "job_snapshots": retired,
+        "departments": [(1, "Sales")],
+        "hired_employees": [(n, "", "2021-01-05T00:00:00Z", 1, n) for n in range(len(names))],
+    }
+    data = samples.write_dataset(tmp_path, tables)
+    titles = matching.standardize_job_titles(spark, data).select("job_id", "job", "standard_job")
+    past = [(0, "Data Analyst", names[0]), (1, "Data Analyst", names[1])]
+    unchanged = [(n, name, name) for n, name in [*enumerate(names), (1, "Data Analyst III")]]
+    assert sorted(titles.collect()) == sorted(past + unchanged)
+    report = matching.new_hires_qtr_standard_titles(spark, data)
+    assert bag(report.select("job", "Q1")) == {(name, 1): 1 for name in names}
+
+
+def test_a_person_counts_once_however_spelt_and_the_placeholder_links_nobody(spark, tmp_path):
+    first, second = "2021-01-05T00:00:00Z", "2021-04-05T00:00:00Z"
+    chain = [(1, "Ana Bel"), (2, "Ana Bel"), (2, "ANA BEL"), (3, "ANA BEL")]
+    unknown = [(0, "Bo"), (4, "Bo"), (0, "Cy"), (5, "Cy"), (0, "Di")]
+    rows = [(*who, first, 1, 1) for who in chain] + [(*who, second, 1, 1) for who in unknown]
+    data = samples.write_dataset(tmp_path, {"hired_employees": rows, "departments": [(1, "Sales")]})
+    assert matching.new_hires_qtr_by_person(spark, data).collect() == [("Sales", None, 1, 3, 0, 0)]
+
+
 def test_the_report_by_standard_title_is_the_report_on_the_mapped_lookup(spark, any_data):
     titles = matching.standardize_job_titles(spark, any_data).toArrow()
     with connect(any_data) as connection:

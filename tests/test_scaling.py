@@ -6,11 +6,18 @@ from threading import Event, Thread
 
 import pytest
 
+from musterbook.operators import skew
 from musterbook.plans.reports import hires_by_quarter
 from musterbook.queries import backups, estimates, loading, matching, reports, streams, trends
 from musterbook.sources.dataset import open_dataset
 from tests import samples
-from tests.comparing import assert_matches_sql, bag, largest_partition_share, session_settings
+from tests.comparing import (
+    assert_matches_sql,
+    bag,
+    executed_plans,
+    largest_partition_share,
+    session_settings,
+)
 
 ROWS = 60_000
 
@@ -113,6 +120,23 @@ def test_duplicates_are_found_within_a_mass_hiring(spark, no_broadcast, skewed_d
     assert bag(found) == {(-2, -1, 2): 1, (-2, 1, 2): 1, (-1, 1, 0): 1}
 
 
+def test_the_ids_of_a_hot_name_are_spread_before_they_are_copied(
+    spark, no_broadcast, tmp_path, monkeypatch
+):
+    spread, steps = skew.spread_by, []
+    monkeypatch.setattr(skew, "spread_by", lambda *given: steps.append(spread(*given)) or steps[-1])
+    rows = [(number, "N/A", "1970-01-01T00:00:00Z", 1, None) for number in range(2000)]
+    data = samples.write_dataset(tmp_path, {"hired_employees": rows})
+    matching.likely_duplicate_hires(spark, data)
+    assert steps[0].count() == len(rows) and largest_partition_share(steps[0]) < 0.2
+
+
+def test_a_merge_scans_the_landing_table_twice(spark, no_broadcast, skewed_data):
+    with executed_plans(spark) as plans:
+        loading.upsert_uploads(spark, skewed_data)
+    assert "".join(plans).count("hired_employees.parquet") == 2
+
+
 def test_the_quarterly_report_filters_at_the_scan_and_stays_in_the_jvm(spark, typical_data, capsys):
     data = open_dataset(spark, typical_data)
     hires_by_quarter(data.hires, data.departments, data.jobs).explain("formatted")
