@@ -19,6 +19,13 @@ from musterbook.storage import Location
 
 Stamps = dict[str, Any]
 
+# A stamp for tables whose appended rows revise earlier ones: the SQL that combines ``{rows}``.
+COMBINED_BY = "combined by"
+
+# Recent appends are merged once the oldest of them is no more than this share of their bytes.
+_MERGED_SHARE = 0.25
+
+_ADDED = "add-"
 _DATA = "data"
 _PART = "part"
 
@@ -63,10 +70,17 @@ class Table:
         self.spark = location.spark
         self._versions = location / "versions"
         self._catalog = catalog
+        self._last_seen = Version()
 
     def version(self) -> Version:
-        latest = self._versions.last("*.json")
-        return Version(**latest.read_json()) if latest else Version()
+        """The current version. Versions are listed only once; after that, the next are tried."""
+        seen = self._last_seen
+        if not seen.number and (latest := self._versions.last("*.json")):
+            seen = Version(**latest.read_json())
+        while (following := self._version_file(seen.number + 1)).exists():
+            seen = Version(**following.read_json())
+        self._last_seen = seen
+        return seen
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -76,7 +90,12 @@ class Table:
         version = self._existing_version()
         labels = version.folders if partitions is None else map(_partition_label, partitions)
         folders = [version.folders[label] for label in labels if label in version.folders]
-        return self._scan(StructType.fromJson(version.schema), folders)
+        return self._rows(version, folders)
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows of an earlier or the current version, as long as its folders are kept."""
+        version = Version(**self._version_file(number).read_json())
+        return self._rows(version, list(version.folders.values()))
 
     def folders(self) -> list[str]:
         """Where the current rows lie, for tools that read the Parquet files themselves."""
@@ -128,10 +147,26 @@ class Table:
         current, draft = self.version(), self._written(rows)
         schema = _without(draft.rows.schema, audit_columns)
         self._require_same_columns(current, schema)
-        folders = current.folders | {f"add-{current.number}": draft.folder}
+        folders = current.folders | {f"{_ADDED}{current.number}": draft.folder}
         self._publish(current, schema, folders, stamps)
         return draft.rows
 
+    def merge_recent_appends(self) -> None:
+        """Merge the latest folders if they are alike in size, for a writer that appends for ever.
+
+        A row is only rewritten into a folder several times as large. So both the number of folders
+        and how often a row is written grow only with the logarithm of the table's size.
+        """
+        current = self.version()
+        added = {label: f for label, f in current.folders.items() if label.startswith(_ADDED)}
+        sizes = [(self.location / folder).size() for folder in added.values()]
+        small = [at for at, size in enumerate(sizes) if size <= _MERGED_SHARE * sum(sizes[at:])]
+        if small:
+            labels = list(added)[small[0] :]
+            merged = self.draft(self._rows(current, [added[label] for label in labels]))
+            kept = {label: f for label, f in current.folders.items() if label not in labels}
+            self._publish(current, merged.rows.schema, kept | {labels[0]: merged.folder})
+
     def compact(self) -> None:
         """Merge the folders that appends have left into one, so that reads open fewer files."""
         labels = self._existing_version().folders
@@ -165,6 +200,9 @@ class Table:
         written = {label: f"{folder}/{label}" for label in labels}
         self._publish(current, rows.schema, kept | written, stamps)
 
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:010d}.json"
+
     def _existing_version(self) -> Version:
         version = self.version()
         if not version.number:
@@ -178,6 +216,11 @@ class Table:
         """The full paths of own and of linked folders."""
         return [str(self.location / f) if f.startswith(f"{_DATA}/") else f for f in folders]
 
+    def _rows(self, version: Version, folders: list[str]) -> DataFrame:
+        rows = self._scan(StructType.fromJson(version.schema), folders)
+        statement = version.stamps.get(COMBINED_BY)
+        return self.spark.sql(statement, rows=rows) if statement and len(folders) > 1 else rows
+
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
@@ -194,17 +237,20 @@ class Table:
     ) -> None:
         """Publish the version after ``base``; this fails if another writer has done so first."""
         new = Version(base.number + 1, schema.jsonValue(), folders, base.stamps | (stamps or {}))
-        (self._versions / f"{new.number:010d}.json").create_json(asdict(new))
+        self._version_file(new.number).create_json(asdict(new))
         if self._catalog:
-            self._create_view(schema, self._paths(folders.values()))
+            self._create_view(schema, self._paths(folders.values()), new.stamps.get(COMBINED_BY))
 
-    def _create_view(self, schema: StructType, folders: list[str]) -> None:
+    def _create_view(self, schema: StructType, folders: list[str], combine: str | None) -> None:
         typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) `{f.name}`" for f in schema)
         columns = ", ".join(f"`{name}`" for name in schema.names)
         selects = [f"SELECT {typed} WHERE false"]
         selects += [f"SELECT {columns} FROM parquet.`{folder}`" for folder in folders]
+        rows = " UNION ALL ".join(selects)
+        if combine and len(folders) > 1:
+            rows = combine.format(rows=f"({rows})")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name.partition('.')[0]}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {' UNION ALL '.join(selects)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {rows}")
 
 
 def _new_folder() -> str:

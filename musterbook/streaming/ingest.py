@@ -2,25 +2,26 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from musterbook.plans.entries import complete_hires, with_hire_date
-from musterbook.session import run_together, shuffle_partitions
+from musterbook.session import run_together
 from musterbook.sources.csv_records import bad_records, good_rows
-from musterbook.sources.tables import Stamps, Table
-from musterbook.streaming.batches import apply_batches, cached, has_batch, new_rows
-
-# The table of employees is divided into this many partitions, dealt out in runs of adjacent ids.
-# Ids that arrive together tend to be adjacent, so a batch rewrites few partitions.
-_PARTITIONS = 1024
-_IDS_PER_RUN = 2**17
+from musterbook.sources.tables import COMBINED_BY, Draft, Stamps, Table
+from musterbook.streaming.batches import apply_batches, has_batch, new_rows
 
 # An employee's current row is the greatest in these columns, null being lowest.
 _PRECEDENCE = ("hire_date", "department_id", "job_id", "name")
 
+# One row per id, from new rows, from results of this same statement, or from both.
+_LATEST_PER_ID = f"""
+SELECT id, best.name, best.hire_date, best.department_id, best.job_id, times_hired
+FROM (SELECT id, max(struct({", ".join(_PRECEDENCE)})) AS best, sum(times_hired) AS times_hired
+      FROM {{rows}} GROUP BY id)"""
+
 
 def ingest_records(
     records: DataFrame,
@@ -40,35 +41,29 @@ def ingest_records(
             ],
         )
         if not has_batch(quarantine, stamps):
-            quarantine.append(bad, stamps=stamps)
-        table.append(good, stamps=stamps)
+            _append(quarantine, bad, stamps)
+        _append(table, good, stamps)
 
     return apply_batches(records, table, store, every)
 
 
 def ingest_distinct(rows: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Append each different row once, however much later its copies arrive."""
-    return apply_batches(
-        new_rows(rows), table, lambda batch, stamps: table.append(batch, stamps=stamps), every
-    )
+    return apply_batches(new_rows(rows), table, partial(_append, table), every)
 
 
 def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep one row per id: its most recent hire, and how many hire times it has.
 
-    Rows compete with the stored ones directly. State is needed only to count each hire time once,
-    and is held per id and hire time, so an id with very many rows is spread over all tasks.
+    A batch writes one row for each of its own ids, however scattered they are. These compete with
+    the stored rows when the table is read, and replace them when folders are merged. State is
+    needed only to count each hire time once, and is held per id and hire time, so an id with very
+    many rows is spread over all tasks.
     """
-    partition = _dealt_out(_PARTITIONS)
 
     def merge(batch: DataFrame, stamps: Stamps) -> None:
-        if not table.exists():
-            table.replace_partitions(_latest_per_id(batch), partition, stamps=stamps)
-            return
-        with cached(batch):
-            touched = [row[0] for row in batch.select(partition).distinct().collect()]
-            merged = _latest_per_id(batch.unionByName(table.read(touched)))
-            table.replace_partitions(merged, partition, only=touched, stamps=stamps)
+        changes = batch.sparkSession.sql(_LATEST_PER_ID, rows=batch)
+        _append(table, changes, stamps | {COMBINED_BY: _LATEST_PER_ID})
 
     rows = with_hire_date(hires).select("id", *_PRECEDENCE, F.lit(0).alias("times_hired"))
     new_times = new_rows(complete_hires(hires)).withColumn("times_hired", F.lit(1))
@@ -76,17 +71,7 @@ def keep_latest_hires(hires: DataFrame, table: Table, every: str | None = None)
     return apply_batches(rows.unionByName(new_times, allowMissingColumns=True), table, merge, every)
 
 
-def _dealt_out(ways: int) -> Column:
-    """Where an id goes when the runs of ids are dealt out in turn, so many ways."""
-    return F.pmod(F.floor(F.col("id") / _IDS_PER_RUN), F.lit(ways)).cast("int")
-
-
-def _latest_per_id(rows: DataFrame) -> DataFrame:
-    """One row per id. A run of ids is written by one task, so that it makes one file."""
-    latest = rows.groupBy("id").agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("best"), F.sum("times_hired").alias("times_hired")
-    )
-    tasks = shuffle_partitions(rows.sparkSession)
-    return latest.repartitionById(tasks, _dealt_out(tasks)).select(
-        "id", "best.name", "best.hire_date", "best.department_id", "best.job_id", "times_hired"
-    )
+def _append(table: Table, rows: DataFrame | Draft, stamps: Stamps) -> None:
+    """The stream is its table's only writer, so it also keeps the table's folders few."""
+    table.merge_recent_appends()
+    table.append(rows, stamps=stamps)

@@ -175,14 +175,16 @@ def test_the_department_report_follows_a_lookup_that_changes(spark, arrivals, ta
     assert bag(table.read()) == {(1, "New", 6, 3): 1}
 
 
-def test_a_batch_rewrites_only_the_partitions_of_its_ids(arrivals, table):
-    files = []
-    for ids in ([1, 2**20], [2**20 + 1]):
-        arrivals.deliver([(id_, "Ana", None, 1, 1) for id_ in ids])
+def test_a_batch_of_scattered_ids_writes_only_their_rows(spark, arrivals, table):
+    folders = []
+    for count, time in ((2000, "2020-01-01T00:00:00Z"), (20, "2021-01-01T00:00:00Z")):
+        arrivals.deliver([(id_, "Ana", time, 1, 1) for id_ in range(0, 10**9, 10**9 // count)])
         ingest.keep_latest_hires(arrivals.hires, table).awaitTermination()
-        files.append(table.read([0]).inputFiles())
-    assert files[0] == files[1] != []
-    assert table.read().count() == 3
+        folders.append(set(table.folders()))
+    assert folders[0] < folders[1]
+    assert spark.read.parquet(*folders[1] - folders[0]).count() == 20
+    latest = table.read().selectExpr("year(hire_date)", "times_hired")
+    assert bag(latest) == {(2020, 1): 1980, (2021, 2): 20}
 
 
 def test_a_table_filled_by_another_stream_is_refused(spark, arrivals, table):

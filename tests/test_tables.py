@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.operators.layout import clustered
-from musterbook.sources.tables import MissingTable
+from musterbook.sources.tables import COMBINED_BY, MissingTable
 from musterbook.sources.workspace import Workspace
+from musterbook.storage import Location
 from tests.comparing import bag, failing
 
 
@@ -95,6 +96,29 @@ def test_compacting_merges_appends_and_keeps_stamps_and_partitions(spark, table)
     assert ids(table.read([1])) == [1]
 
 
+def test_many_appends_keep_few_folders_and_list_no_versions(spark, table, monkeypatch):
+    table.append(spark.range(0, 1, 1, 1))
+    table.version()
+    monkeypatch.delattr(Location, "_matching")
+    most = 0
+    for number in range(1, 25):
+        table.merge_recent_appends()
+        table.append(spark.range(number, number + 1, 1, 1))
+        most = max(most, len(table.folders()))
+    # So many appends give folders of three sizes, and about three of each can stand unmerged.
+    assert most <= 9 and ids(table.read()) == list(range(25))
+
+
+def test_revising_rows_are_combined_on_reading_merging_and_in_the_catalog(spark, tmp_path):
+    table = Workspace(spark, str(tmp_path), catalog=True).table("published.totals")
+    stamps = {COMBINED_BY: "SELECT id, sum(total) AS total FROM {rows} GROUP BY id"}
+    for _ in range(6):
+        table.merge_recent_appends()
+        table.append(spark.sql("SELECT 7L AS id, 1L AS total"), stamps=stamps)
+    assert bag(table.read()) == bag(spark.table(table.name)) == {(7, 6): 1}
+    assert spark.read.parquet(*table.folders()).count() < 6
+
+
 def test_of_two_concurrent_writers_the_slower_fails(spark, workspace, table, monkeypatch):
     table.replace(spark.range(1))
     stale = table.version()
