@@ -4,35 +4,53 @@ The table is divided by the date on which periods ended, with the open ones apar
 new snapshot reads that snapshot and the open periods, however many snapshots came before.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.plans.history import continued_periods, validity_periods
+from musterbook.operators.frames import union_all
+from musterbook.plans.history import continued_periods, rows_as_of, validity_periods
 from musterbook.sources.workspace import Workspace
 
 HIRE_HISTORY_TABLE = "rdz.rdz_hire_history"
 
-# The stamp that names the last snapshot in the table, and the partition of the open periods.
-_THROUGH = "through"
+# The stamp that lists the snapshots in the table, and the partition of the open periods.
+_SNAPSHOTS = "snapshots"
 _OPEN = 0
 
 
-def update_history(workspace: Workspace, snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Fold in the snapshots of those dates that are newer than the table; return the table."""
+def update_history(
+    workspace: Workspace,
+    snapshots: DataFrame,
+    dates: Sequence[date],
+    signatures: Mapping[date, str] | None = None,
+) -> DataFrame:
+    """Fold in the snapshots of those dates that the table does not hold yet; return the table.
+
+    A snapshot that comes late, or whose signature shows that it was replaced, makes the table be
+    built again. Snapshots that have expired since they were folded in are then taken from itself.
+    """
     table = workspace.table(HIRE_HISTORY_TABLE)
-    through = date.fromisoformat(table.version().stamps.get(_THROUGH, date.min.isoformat()))
-    new_dates = [day for day in dates if day > through]
+    noted = table.version().stamps.get(_SNAPSHOTS, {})
+    held = {date.fromisoformat(day): signature for day, signature in noted.items()}
+    offered = {day: (signatures or {}).get(day) for day in dates}
+    new_dates = sorted(day for day, _ in offered.items() - held.items())
     new_rows = snapshots.where(F.col("snapshot_date").isin(new_dates))
 
     ended = F.coalesce(F.date_format("valid_to", "yyyyMMdd").cast("int"), F.lit(_OPEN))
-    stamps = {_THROUGH: max(new_dates, default=through).isoformat()}
-    if not table.exists():
-        table.replace_partitions(validity_periods(new_rows, new_dates), ended, stamps=stamps)
-    elif new_dates:
-        periods = continued_periods(table.read([_OPEN]), through, new_rows, new_dates)
+    stamps = {_SNAPSHOTS: {day.isoformat(): each for day, each in (held | offered).items()}}
+    if held and new_dates and new_dates[0] > max(held):
+        periods = continued_periods(table.read([_OPEN]), max(held), new_rows, new_dates)
         touched = [_OPEN, *(int(f"{day:%Y%m%d}") for day in new_dates)]
         table.replace_partitions(periods, ended, only=touched, stamps=stamps)
+    elif new_dates or not table.exists():
+        expired = [
+            rows_as_of(table.read(), day).withColumn("snapshot_date", F.lit(day))
+            for day in held.keys() - offered.keys()
+        ]
+        rows = union_all([snapshots.where(F.col("snapshot_date").isin(list(dates))), *expired])
+        periods = validity_periods(rows, sorted(held | offered))
+        table.replace_partitions(periods, ended, stamps=stamps)
     return table.read()

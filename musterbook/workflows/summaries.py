@@ -1,6 +1,7 @@
 """Storing sketches and fitted models, so that later work need not read the hires again."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,18 @@ def store_employee_sketches(workspace: Workspace, hires: DataFrame) -> DataFrame
     return workspace.table(EMPLOYEE_SKETCHES_TABLE).replace(employee_sketches(hires))
 
 
-def store_snapshot_sketches(workspace: Workspace, snapshots: DataFrame) -> DataFrame:
-    """Sketch the snapshots that have no stored sketch yet; return the sketches of all dates."""
+def store_snapshot_sketches(
+    workspace: Workspace, snapshots: DataFrame, signatures: Mapping[date, str] | None = None
+) -> DataFrame:
+    """Sketch the snapshots that are new, or by their signatures replaced; return all sketches."""
     table = workspace.table(SNAPSHOT_SKETCHES_TABLE)
-    sketched = dates_in(table.read(), "snapshot_date") if table.exists() else []
-    table.append(snapshot_sketches(snapshots.where(~F.col("snapshot_date").isin(sketched))))
-    return table.read()
+    stamps = {day.isoformat(): signature for day, signature in (signatures or {}).items()}
+    if not table.exists():
+        return table.replace(snapshot_sketches(snapshots), stamps=stamps)
+    day, changed = F.col("snapshot_date"), dict(stamps.items() - table.version().stamps.items())
+    kept = table.read().where(~day.isin(list(map(date.fromisoformat, changed))))
+    fresh = snapshot_sketches(snapshots.where(~day.isin(dates_in(kept, "snapshot_date"))))
+    return table.replace(kept.unionByName(fresh), stamps=stamps)
 
 
 def train_department_model(workspace: Workspace, hires: DataFrame, test_from: date) -> DataFrame:

@@ -78,6 +78,16 @@ def test_a_new_snapshot_is_compared_without_the_rows_of_the_old(spark, workspace
     assert snapshot_overlaps(sketches).collect() == [(MON, TUE, pytest.approx(0.5, abs=0.03))]
 
 
+def test_a_replaced_snapshot_is_sketched_again(spark, workspace):
+    overlaps = []
+    for second_id in (2, 1):
+        rows = [(1, "x", None, 5, None, MON), (second_id, "x", None, 5, None, TUE)]
+        snapshots = samples.frame(spark, "hire_snapshots", rows)
+        sketches = store_snapshot_sketches(workspace, snapshots, {MON: "1", TUE: str(second_id)})
+        overlaps += snapshot_overlaps(sketches).collect()
+    assert overlaps == [(MON, TUE, 0), (MON, TUE, 1)]
+
+
 def test_rows_that_differ_only_in_where_the_null_is_do_not_overlap(spark, workspace):
     rows = [(1, "x", None, 5, None, MON), (1, None, "x", None, 5, TUE)]
     sketches = store_snapshot_sketches(workspace, samples.frame(spark, "hire_snapshots", rows))

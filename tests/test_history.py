@@ -33,3 +33,16 @@ def test_an_empty_snapshot_ends_all_periods_and_a_repeat_changes_nothing(spark,
         periods = update_history(workspace, snapshots, dates)
     assert bag(periods) == {(*hire, MON, TUE): 1, (*hire, WED, None): 1}
     assert workspace.table(HIRE_HISTORY_TABLE).version().number == 4
+
+
+def test_late_and_replaced_snapshots_are_taken_in_and_expired_ones_kept(spark, workspace):
+    ana, bo = (1, "Ana", None, None, 2), (2, "Bo", None, None, 2)
+
+    def update(rows, signatures):
+        snapshots = samples.frame(spark, "hire_snapshots", [(*row, day) for row, day in rows])
+        return bag(update_history(workspace, snapshots, list(signatures), signatures))
+
+    assert update([(ana, MON), (ana, WED)], {MON: "a", WED: "a"}) == {(*ana, MON, None): 1}
+    late = update([(bo, TUE), (ana, WED)], {TUE: "a", WED: "a"})
+    assert late == {(*ana, MON, TUE): 1, (*bo, TUE, WED): 1, (*ana, WED, None): 1}
+    assert update([(bo, WED)], {WED: "b"}) == {(*ana, MON, TUE): 1, (*bo, TUE, None): 1}
