@@ -15,6 +15,7 @@ from musterbook.plans.entries import REPORT_YEAR
 from musterbook.queries import all_queries
 from musterbook.session import build_session
 from musterbook.sources.csv_records import ForeignFile
+from musterbook.sources.csv_tables import UnreadableInput
 from musterbook.sources.schema import OBJECTS
 from musterbook.sources.tables import MissingTable
 from musterbook.sources.workspace import Workspace
@@ -23,13 +24,23 @@ from musterbook.workflows.transform import ALL_MODELS, MalformedDates
 
 log = logging.getLogger(__name__)
 
+_EXPECTED_FAILURES = (
+    commands.Failed,
+    FileNotFoundError,
+    ForeignFile,
+    MalformedDates,
+    MissingTable,
+    UnreadableInput,
+)
+
 # Each command's function and the options that it takes besides the common ones.
 _COMMANDS = {
-    "run": (commands.run_all, ["--inbox", "--year", "--strict"]),
-    "load": (commands.load_uploads, ["--inbox", "--object", "--mode"]),
+    "run": (commands.run_all, ["--inbox", "--allow-empty", "--year", "--strict"]),
+    "load": (commands.load_uploads, ["--inbox", "--allow-empty", "--object", "--mode"]),
     "rejects": (commands.list_rejects, ["--inbox", "--object"]),
     "append": (commands.append_hires, ["--path", "--year"]),
     "transform": (commands.build_reports, ["--tag", "--full-refresh", "--year", "--strict"]),
+    "transform-catalog": (commands.build_from_catalog, ["--sources", "--schema", "--year"]),
     "backup": (commands.back_up, ["--object"]),
     "backup-table": (commands.back_up_table, ["--table"]),
     "restore": (commands.restore_tables, ["--object", "--snapshot-date", "--replace"]),
@@ -40,6 +51,7 @@ _COMMANDS = {
     "repair-dates": (commands.repair_dates, []),
     "backfill": (commands.backfill, ["--only-year"]),
     "base-hires": (commands.build_base_hires, []),
+    "star": (commands.build_star, []),
     "history": (commands.update_history, []),
     "summarize": (commands.summarize, []),
     "train": (commands.train, ["--test-from"]),
@@ -48,7 +60,7 @@ _COMMANDS = {
     "query": (commands.query, ["--name", "--set", "--data", "--table"]),
     "export": (commands.export_table, ["--table"]),
     "publish": (commands.publish_report, []),
-    "import": (commands.import_table, ["--path", "--table", "--crlf"]),
+    "import": (commands.import_table, ["--path", "--table"]),
     "compact": (commands.compact_table, ["--table"]),
     "pending": (commands.show_pending, []),
     "unused": (commands.show_unused, []),
@@ -71,7 +83,9 @@ _OPTIONS = {
         "help": "strict refuses an upload for one bad record; the others set bad records aside",
     },
     "--path": {"required": True, "help": "a CSV file, or a folder of them"},
-    "--crlf": {"action": "store_true", "help": "lines end in CRLF instead of LF"},
+    "--allow-empty": {"action": "store_true", "help": "let an empty upload empty its table"},
+    "--sources": {"help": 'a JSON file such as {"schema": "sdz", "tables": {"jobs": "roles"}}'},
+    "--schema": {"default": "rdz", "help": "the catalog schema of the reports"},
     "--tag": {"default": ALL_MODELS, "help": "only the models with this tag"},
     "--full-refresh": {"action": "store_true", "help": "rebuild even if no source has changed"},
     "--year": {"type": int, "default": REPORT_YEAR, "help": "the year that the reports cover"},
@@ -106,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     workspace = Workspace(build_session(), arguments.workspace, arguments.catalog)
     try:
         arguments.run(workspace, arguments)
-    except (commands.Failed, FileNotFoundError, ForeignFile, MalformedDates, MissingTable) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s", error)
         return 1
     return 0

@@ -12,13 +12,21 @@ from musterbook.plans.runs import unfinished_tasks, with_run_start
 from musterbook.queries import Query, all_queries
 from musterbook.sources.csv_records import bad_records, read_records, typed_rows
 from musterbook.sources.dataset import LiveData
-from musterbook.sources.schema import HIRES, chosen_objects, object_schema
+from musterbook.sources.schema import (
+    DEPARTMENTS,
+    HIRES,
+    JOBS,
+    chosen_objects,
+    landing_table_name,
+    object_schema,
+)
 from musterbook.sources.uploads import Inbox
 from musterbook.sources.workspace import Workspace
 from musterbook.storage import Location
 from musterbook.streaming.jobs import keep_current
 from musterbook.workflows import (
     backup,
+    catalog,
     cleanup,
     end_to_end,
     exchange,
@@ -27,6 +35,7 @@ from musterbook.workflows import (
     load,
     refresh,
     restore,
+    star,
     summaries,
     transform,
 )
@@ -95,6 +104,15 @@ def build_reports(workspace: Workspace, options: Namespace) -> None:
     transform.describe_models(workspace, built).show(truncate=False)
 
 
+def build_from_catalog(workspace: Workspace, options: Namespace) -> None:
+    """Build the reports as catalog tables, from landing tables that another writer keeps there."""
+    sources = catalog.Sources()
+    if options.sources:
+        sources = catalog.Sources(**Location(workspace.spark, options.sources).read_json())
+    names = catalog.build_reports(workspace, sources, options.schema, options.year)
+    log.info("built %s", ", ".join(names))
+
+
 def back_up(workspace: Workspace, options: Namespace) -> None:
     """Back up the landing tables to Avro snapshots of the run date."""
     backup.back_up_objects(workspace, options.run_date, options.object)
@@ -160,10 +178,17 @@ def build_base_hires(workspace: Workspace, _: Namespace) -> None:
     refresh.rebuild_base_hires(workspace)
 
 
+def build_star(workspace: Workspace, _: Namespace) -> None:
+    """Build the hire facts, and dimensions with the names that the backups have recorded."""
+    data = LiveData(workspace)
+    star.rebuild_star(workspace, data.hires, data.snapshots(DEPARTMENTS), data.snapshots(JOBS))
+
+
 def update_history(workspace: Workspace, _: Namespace) -> None:
     """Fold the hire backups that the history table does not hold yet into it."""
-    data = LiveData(workspace)
-    history.update_history(workspace, data.snapshots(HIRES), data.snapshot_dates(HIRES))
+    signatures = workspace.backups.signatures(landing_table_name(HIRES))
+    snapshots = LiveData(workspace).snapshots(HIRES)
+    history.update_history(workspace, snapshots, list(signatures), signatures)
 
 
 def summarize(workspace: Workspace, _: Namespace) -> None:
@@ -171,7 +196,8 @@ def summarize(workspace: Workspace, _: Namespace) -> None:
     data = LiveData(workspace)
     employees = summaries.store_employee_sketches(workspace, data.hires)
     employee_estimates(employees).where("department_id IS NULL").orderBy("hire_year").show()
-    snapshots = summaries.store_snapshot_sketches(workspace, data.snapshots(HIRES))
+    signatures = workspace.backups.signatures(landing_table_name(HIRES))
+    snapshots = summaries.store_snapshot_sketches(workspace, data.snapshots(HIRES), signatures)
     snapshot_overlaps(snapshots).orderBy("overlap", ascending=False).show()
 
 
@@ -213,8 +239,7 @@ def publish_report(workspace: Workspace, _: Namespace) -> None:
 
 def import_table(workspace: Workspace, options: Namespace) -> None:
     """Replace a table with CSV files that have a header, inferring the types."""
-    line_end = "\r\n" if options.crlf else "\n"
-    exchange.import_rows(workspace, options.table, options.path, line_end).printSchema()
+    exchange.import_rows(workspace, options.table, options.path).printSchema()
 
 
 def compact_table(workspace: Workspace, options: Namespace) -> None:
@@ -241,7 +266,7 @@ def _snapshot_date(options: Namespace) -> date:
 
 def _inbox(workspace: Workspace, options: Namespace) -> Inbox:
     folder = Location(workspace.spark, options.inbox) if options.inbox else workspace.inbox
-    return Inbox(folder, options.run_date)
+    return Inbox(folder, options.run_date, vars(options).get("allow_empty", False))
 
 
 def _parameters(chosen: Query, settings: Sequence[str]) -> dict[str, object]:

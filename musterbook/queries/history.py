@@ -12,6 +12,7 @@ from musterbook.queries import sql_parts as sql
 from musterbook.sources.dataset import Dataset, open_dataset
 from musterbook.sources.schema import DEPARTMENTS, HIRES, JOBS, OBJECTS
 from musterbook.workflows.history import update_history
+from musterbook.workflows.star import read_star, rebuild_star
 
 
 def _hire_snapshots(data: Dataset) -> tuple[DataFrame, list[date]]:
@@ -214,3 +215,35 @@ SELECT reported AS snapshot_date, department_id, count(*) FILTER (NOT closes) AS
        count(*) FILTER (NOT closes AND listed AND NOT stayed) AS moved_out,
        count(*) FILTER (NOT closes AND NOT listed) AS departed, count(*) FILTER (closes) AS closing
 FROM judged GROUP BY ALL"""
+
+
+def build_hiring_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store hire facts and dimensions, and list each hire under the names of its own time."""
+    data = open_dataset(spark, data_dir)
+    workspace = data.trial_workspace()
+    rebuild_star(workspace, data.hires, data.snapshots(DEPARTMENTS), data.snapshots(JOBS))
+    return read_star(workspace)
+
+
+BUILD_HIRING_STAR_SQL = f"""
+{sql.WITH_ENTRIES},
+names AS (
+    SELECT kind, id, snapshot_date AS since, min(name) AS name
+    FROM (SELECT 'department' AS kind, id, department AS name, snapshot_date
+          FROM department_snapshots
+          UNION ALL SELECT 'job', id, job, snapshot_date FROM job_snapshots)
+    WHERE name IS NOT NULL GROUP BY ALL),
+versions AS (
+    SELECT *, if(lag(name) OVER in_order IS NULL, DATE '0001-01-01', since) AS first_day
+    FROM names WINDOW in_order AS (PARTITION BY kind, id ORDER BY since)
+    QUALIFY name IS DISTINCT FROM lag(name) OVER in_order),
+facts AS (
+    SELECT DISTINCT id, hire_date, department_id, job_id,
+           coalesce(hire_date::DATE, DATE '9999-12-31') AS hire_day
+    FROM parsed)
+SELECT facts.* EXCLUDE (hire_day), d.name AS department, d.since AS department_since,
+       j.name AS job, j.since AS job_since
+FROM facts
+ASOF LEFT JOIN (FROM versions WHERE kind = 'department') d
+    ON department_id = d.id AND hire_day >= d.first_day
+ASOF LEFT JOIN (FROM versions WHERE kind = 'job') j ON job_id = j.id AND hire_day >= j.first_day"""

@@ -36,11 +36,14 @@ class Workspace:
         """An empty workspace in the cluster's shared folder, gone when the application ends."""
         return cls(spark, str(Location.temporary(spark)))
 
-    def table(self, name: str) -> Table:
-        """The table called ``schema.table``, whether or not it exists yet."""
+    def table(self, name: str, view: bool = True) -> Table:
+        """The table called ``schema.table``, whether or not it exists yet.
+
+        Without ``view`` it is never published as a view, which leaves its catalog name free.
+        """
         if not re.fullmatch(r"\w+\.\w+", name):
             raise ValueError(f"a table is named schema.table, not {name!r}")
-        return Table(name, self._tables / name.replace(".", "/"), self._catalog)
+        return Table(name, self._tables / name.replace(".", "/"), self._catalog and view)
 
     def landing(self, object_name: str) -> Table:
         return self.table(landing_table_name(object_name))
