@@ -2,6 +2,7 @@
 
 import json
 import time
+from contextvars import ContextVar
 from copy import copy
 from hashlib import sha256
 from typing import Any
@@ -17,6 +18,9 @@ DATA_FILES = "[^_.]*"
 _DRAFTS = "_drafts"
 _REPLACED = "_replaced"
 
+# The temporary folders made so far in the innermost ``Scratch`` block of this thread.
+_made_in_block: ContextVar[list["Location"]] = ContextVar("made_in_block")
+
 
 class Location:
     """A file or folder, local or remote. ``location / "name"`` is a child; ``str`` is its URI."""
@@ -34,6 +38,7 @@ class Location:
         folder = cls(spark, shared_folder(spark)) / f"work-{uuid4().hex}"
         folder._fs.mkdirs(folder._path)
         folder._fs.deleteOnExit(folder._path)
+        _made_in_block.get([]).append(folder)
         return folder
 
     def __str__(self) -> str:
@@ -156,3 +161,21 @@ class Location:
     def _matching(self, pattern: str):
         """Hadoop's statuses of the matching children, sorted by name."""
         return self._fs.globStatus((self / pattern)._path) or []
+
+
+class Scratch:
+    """Notes the temporary folders made in a ``with`` block, so a long job can free them early."""
+
+    def __enter__(self) -> "Scratch":
+        self._folders: list[Location] = []
+        self._outer = _made_in_block.set(self._folders)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _made_in_block.reset(self._outer)
+
+    def keep_only_last(self) -> None:
+        """Remove the block's folders, but for the newest, which holds the result so far."""
+        while len(self._folders) > 1:
+            folder = self._folders.pop(0)
+            folder._fs.delete(folder._path, True)

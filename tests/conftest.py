@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,6 +40,36 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def lost_shuffles(spark, no_broadcast):
+    """Halfway through each stage that reads a shuffle, forget all shuffle output so far.
+
+    That is what losing every executor does to a job. Yields the stages that were hit.
+    """
+    context, hit, finished = spark.sparkContext, set(), Event()
+    status, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+    executor, tasks = context.getConf().get("spark.executor.id"), 4 * context.defaultParallelism
+
+    def strike():
+        while not finished.wait(0.005):
+            for stage in filter(None, map(status.getStageInfo, status.getActiveStageIds())):
+                under_way = stage.numTasks >= tasks and stage.numCompletedTasks > 0
+                if under_way and stage.stageId not in hit:
+                    hit.add(stage.stageId)
+                    outputs.removeOutputsOnExecutor(executor)
+
+    settings = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    striker = Thread(target=strike)
+    with session_settings(spark, settings):
+        striker.start()
+        yield hit
+        finished.set()
+        striker.join()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.operators.frames import materialized
 from musterbook.operators.layout import clustered
 from musterbook.sources.tables import COMBINED_BY, MissingTable
 from musterbook.sources.workspace import Workspace
-from musterbook.storage import Location
+from musterbook.storage import Location, Scratch
 from tests.comparing import bag, failing
 
 
@@ -172,6 +173,16 @@ def test_a_temporary_workspace_lies_in_the_shared_folder(spark):
     assert root.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scratch_block_frees_only_its_own_earlier_results(spark):
+    outside = materialized(spark.range(1))
+    with Scratch() as scratch:
+        earlier = materialized(outside)
+        files, last = earlier.inputFiles(), materialized(earlier)
+        scratch.keep_only_last()
+    assert ids(outside) == ids(last) == [0]
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 @pytest.mark.parametrize("name", ["plain", "../up.table", "a.b/c"])
 def test_a_table_name_cannot_lead_out_of_the_workspace(workspace, name):
     with pytest.raises(ValueError, match="schema.table"):
