@@ -21,6 +21,7 @@ from musterbook.llm.near_duplicates import drop_near_duplicates
 from musterbook.llm.packing import assemble_sequences, pack_pieces
 from musterbook.llm.tokens import cut_pieces, vocabulary_file
 from musterbook.session import build_session
+from musterbook.storage import Scratch
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,10 +86,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, writing each result as Parquet for the next.
+
+    Once a stage's result is written, its working tables and the result before it are freed.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with Scratch() as scratch:
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
+            scratch.keep_only_last()
     return docs
 
 
