@@ -61,5 +61,7 @@ def _numbered_by_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     ways = [(length, count // per_slice + 1) for length, count in counts.items()]
     slices = literal_frame(spark, ways, "length bigint, ways bigint")
     wrapped = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
-    sliced = wrapped.join(F.broadcast(slices), "length").withColumn("slice", F.pmod("draw", "ways"))
+    # Slices are ranges of draws, so the order does not depend on how many there are.
+    part = F.shiftright(F.shiftright("draw", 32) * F.col("ways"), 32)
+    sliced = wrapped.join(F.broadcast(slices), "length").withColumn("slice", part)
     return running_totals(sliced, ["length"], "slice", ["draw"], {"number": F.lit(1)})
