@@ -32,6 +32,9 @@ from musterbook.llm.texts import PLAIN_WORDS, SPANS, Texts, Words, text_udf
 
 _BEFORE_BLANK_LINE = re.compile(rb"\n(?=[ \t\r]*\n)")
 
+# Ranges overlap, so the words of only so many are laid out at a time.
+_RANGES_PER_STEP = 2**12
+
 
 @dataclass(frozen=True)
 class Units:
@@ -87,9 +90,12 @@ def remove_repeated_lines(
 def _digests(texts: Texts, units: Units) -> pa.Array:
     words = Words(texts, PLAIN_WORDS)
     firsts, stops, bounds = _ranges(texts, words, units)
-    lengths = stops - firsts
-    hashes = words.hashes[expand(firsts, lengths)]
-    return lists(bounds, structs(high=hash_rows(hashes, lengths), low=hash_rows(~hashes, lengths)))
+    digests = []
+    for part in np.array_split(np.arange(len(firsts)), len(firsts) // _RANGES_PER_STEP + 1):
+        lengths = stops[part] - firsts[part]
+        hashes = words.hashes[expand(firsts[part], lengths)]
+        digests.append(structs(high=hash_rows(hashes, lengths), low=hash_rows(~hashes, lengths)))
+    return lists(bounds, pa.concat_arrays(digests))
 
 
 def _cut(texts: Texts, earliest: pa.ListArray, units: Units) -> pa.Array:

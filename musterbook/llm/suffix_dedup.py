@@ -171,17 +171,22 @@ def _anchors(texts: Texts, window: int) -> pa.Array:
 
 
 def _cut_runs(texts: Texts, unique: pa.ListArray, window: int) -> pa.Array:
+    """A text lists identical runs only once, as a repetitive one can have a run for every byte."""
     runs, anchors = _runs(texts, window)
-    shared = ~flagged(unique, runs.bounds)
-    starts, stops = runs.starts[shared], (runs.starts + runs.windows)[shared]
-    bounds = np.searchsorted(starts, texts.bounds)
-    content = [texts.buffer[start:end] for start, end in zip(starts, stops + window - 1)]
+    shared = np.flatnonzero(~flagged(unique, runs.bounds))
+    rows, starts = owners(runs.bounds)[shared], runs.starts[shared]
+    stops = starts + runs.windows[shared]
+    firsts = {}
+    for number, (row, start, stop) in enumerate(zip(rows, starts.tolist(), stops.tolist())):
+        firsts.setdefault((row, texts.buffer[start : stop + window - 1]), number)
+    listed = np.fromiter(firsts.values(), np.int64)
     cut = structs(
-        anchor=anchors[shared],
-        start=starts - texts.starts[owners(bounds)],
-        bytes=pa.array(content, pa.binary()),
+        anchor=anchors[shared[listed]],
+        start=(starts - texts.starts[rows])[listed],
+        bytes=pa.array([content for _, content in firsts], pa.binary()),
     )
-    return structs(suspect=texts.spans(*merge_spans(starts, stops)), runs=lists(bounds, cut))
+    by_text = lists(np.searchsorted(starts[listed], texts.bounds), cut)
+    return structs(suspect=texts.spans(*merge_spans(starts, stops)), runs=by_text)
 
 
 def _sort_runs(runs: pa.Table, window: int) -> pa.Table:

@@ -32,7 +32,7 @@ def test_each_reply_gets_its_own_example(spark):
 
 def test_any_conversation_reads_back_exactly(spark):
     rng = random.Random(0)
-    bits = ["<|im_end|>", "<|im_start|>", "assistant\n", "<", "|", "\\", "<\\|", "\n", "😀", "%", "+"]
+    bits = ["<|im_end|>", "<|im_start|>", "assistant\n", "<\\|", *"<|\\\n😀%+"]
     roles = ["user", "assistant", "assistant", None, "", "assistant\nx", "a b+<|im_end|>é"]
     rows = [
         (conv_id, rng.choice([turn, turn, 0, None]), rng.choice(roles), text or None)

@@ -27,7 +27,8 @@ def test_whole_lines_match_a_brute_force_pass(spark, no_broadcast):
     rng = random.Random(0)
     pool = [prose(rng, rng.randint(1, 6), "south") for _ in range(150)] + ["", "---"]
     forms = [str, str.capitalize, lambda line: f"  {line}!", lambda line: line.replace(" ", ", ")]
-    texts = ["\n".join(rng.choice(forms)(line) for line in rng.choices(pool, k=6)) for _ in range(60)]
+    lines = [rng.choice(forms)(line) for line in rng.choices(pool, k=360)]
+    texts = ["\n".join(lines[at : at + 6]) for at in range(0, len(lines), 6)]
     rows = list(zip([None, *rng.sample(range(-30, 99), 59)], texts))
 
     seen, expected = set(), {}
@@ -38,7 +39,8 @@ def test_whole_lines_match_a_brute_force_pass(spark, no_broadcast):
             expected[doc_id] += "" if words and words in seen else line
             seen.add(words)
 
-    result = remove_repeated_lines(frame(spark, rows), Units(wrap_words=None, min_words=1)).collect()
+    whole_lines = Units(wrap_words=None, min_words=1)
+    result = remove_repeated_lines(frame(spark, rows), whole_lines).collect()
     assert {row.doc_id: row.text for row in result} == expected
     assert all(without(dict(rows)[row.doc_id], row.removed) == row.text for row in result)
 

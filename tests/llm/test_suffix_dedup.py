@@ -64,5 +64,10 @@ def test_the_radix_sort_stops_at_its_depth(depth):
     assert sorted(later) == [at for at in suffixes if data.find(data[at : at + depth]) < at]
 
 
+def test_a_very_long_run_of_one_byte_shrinks_to_that_byte(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, repeat('x', 3000000) AS text")
+    assert remove_repeated_bytes(docs).select("kept", "removed").first() == (b"x", [(1, 3_000_000)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_bytes(frame(spark, [])).isEmpty()
