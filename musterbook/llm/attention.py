@@ -12,10 +12,13 @@ from musterbook.llm.arrays import bounds_of, expand, owners
 
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
-_BAGS_PER_STEP = 48
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.1
 
+# A step takes so many bags, or fewer if those already hold so many instances.
+_BAGS_PER_STEP = 48
+_INSTANCES_PER_STEP = 1024
+
 # Adam's usual decay rates for the mean and the square of the gradient.
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 
@@ -112,6 +115,7 @@ def fit(
     sizes = np.diff(bounds)
     for step in range(1, steps + 1):
         bags = random.choice(len(labels), min(_BAGS_PER_STEP, len(labels)), replace=False)
+        bags = bags[bounds_of(sizes[bags])[:-1] < _INSTANCES_PER_STEP]
         batch = instances[expand(bounds[bags], sizes[bags])]
         slopes = gradient(network, batch, bounds_of(sizes[bags]), labels[bags], weights[bags])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)

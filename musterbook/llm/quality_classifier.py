@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from musterbook.llm import attention
 from musterbook.llm.arrays import bounds_of, expand, lists, owners, repeated_within, structs
 from musterbook.llm.documents import with_fields
-from musterbook.llm.sampling import draw_per_class, within_bytes
+from musterbook.llm.sampling import OVERSIZED_SHARE, draw_per_class, text_bytes, within_bytes
 from musterbook.llm.texts import SPACED_WORDS, Texts, Words, chunks, text_udf
 
 _WORD_BUCKETS = 128
@@ -52,15 +52,17 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model to ``labels``, a table of ``doc_id`` and a ``label`` of 1 (good) or 0.
 
-    It learns from at most ``max_documents`` whole texts and ``max_bytes`` of each class, weighted
-    back to the classes' true sizes. Other label values, labels without a document and repeats are
-    ignored; an id with both labels teaches both. Without labels the model scores everything 0.5.
+    It learns from at most ``max_documents`` whole texts and ``max_bytes`` of each class, none over
+    a sixteenth of that, weighted back to the classes' true sizes. Other label values, labels
+    without a document and repeats are ignored; an id with both labels teaches both. Without labels
+    the model scores everything 0.5.
     """
     usable = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
     usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     drawn, class_sizes = draw_per_class(usable, "doc_id", max_documents)
     with_text = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
-    sample = within_bytes(with_text, max_bytes).toArrow()
+    fitting = with_text.where(text_bytes() <= OVERSIZED_SHARE * max_bytes)
+    sample = within_bytes(fitting, max_bytes).toArrow()
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
 
     parts = [Texts.of(sample["text"][rows]) for rows in chunks(sample["text"])]

@@ -1,10 +1,13 @@
 """Bounded, repeatable samples of labelled rows, for fitting classifiers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_CLASSES = 1000
 
+# A text is oversized if it would take more than this share of its class's bytes.
+OVERSIZED_SHARE = 1 / 16
+
 # Rows are thinned to this many times the wanted number before a class is put in order.
 _OVERSAMPLING = 2
 _DRAWS = 2**52
@@ -37,8 +40,16 @@ def draw_per_class(rows: DataFrame, by: str, limit: int) -> tuple[DataFrame, dic
 
 
 def within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
-    """The ``label`` and whole ``text`` of drawn rows, while a label has at most ``max_bytes``."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0))
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy("draw", "text"))
+    """The ``label`` and whole ``text`` of drawn rows, while a label has at most ``max_bytes``.
+
+    Oversized texts come last, so that they crowd out no others.
+    """
+    size = text_bytes()
+    in_order = Window.partitionBy("label").orderBy(size > OVERSIZED_SHARE * max_bytes, "draw", size)
+    so_far = F.sum(size).over(in_order)
     measured = sample.where(size <= max_bytes).withColumn("so_far", so_far)
     return measured.where(F.col("so_far") <= max_bytes).select("label", "text")
+
+
+def text_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0))

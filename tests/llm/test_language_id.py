@@ -14,7 +14,14 @@ from musterbook.llm.language_id import (
 )
 from musterbook.llm.lattice import Lattice, Vocabulary
 from musterbook.llm.tokens import vocabulary_file
-from tests.llm.corpus import SYLLABLES, assert_carried, frame, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import (
+    SYLLABLES,
+    assert_carried,
+    frame,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +34,8 @@ def model(spark, vocabulary):
     rng = random.Random(0)
     rows = [(n, prose(rng, 40, name), name) for n, name in enumerate([*SYLLABLES] * 10)]
     rows += [(50, None, "void"), (51, "123", "digits"), (None, "unlabelled", None), rows[0]]
-    return train_language_model(with_clashing_columns(frame(spark, rows, "lang string")), vocabulary)
+    docs = with_clashing_columns(frame(spark, rows, "lang string"))
+    return train_language_model(docs, vocabulary)
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -80,7 +88,8 @@ def test_the_filter_keeps_the_wanted_languages(spark, model):
     docs = with_clashing_columns(frame(spark, [*rows, rows[0]]))
     assert_carried(kept := keep_identified(docs, model).collect())
     assert Counter(row.doc_id for row in kept) == {1: 2, 2: 1}
-    assert [row.doc_id for row in keep_identified(docs, model, languages=["north"]).collect()] == [2]
+    northern = keep_identified(docs, model, languages=["north"])
+    assert [row.doc_id for row in northern.collect()] == [2]
 
 
 def test_a_model_without_labels_judges_nothing(spark, vocabulary):

@@ -73,7 +73,8 @@ def test_the_gradient_is_that_of_the_loss():
         chance = attention.forward(network, instances, bounds).probability
         return -weights @ np.log(np.where(labels, chance, 1 - chance))
 
-    for part, slope in zip(network, attention.gradient(network, instances, bounds, labels, weights)):
+    slopes = attention.gradient(network, instances, bounds, labels, weights)
+    for part, slope in zip(network, slopes):
         nudge, before = 1e-7 * rng.normal(size=part.shape), loss()
         part += nudge
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3)
