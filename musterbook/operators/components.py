@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.frames import materialized
 from musterbook.operators.skew import salted_join
+from musterbook.storage import Scratch
 
 # A task holds about this many edges in memory, some 100 MB with its working arrays.
 EDGES_PER_TASK = 1_000_000
@@ -32,15 +33,18 @@ def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> Data
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each linked ``node``, its ``component`` (named by the smallest node) and its ``size``."""
-    passes = []
+    passes, edge_tables = [], Scratch()
     while True:
-        edges = materialized(_simplified(edges))
+        with edge_tables:
+            edges = materialized(_simplified(edges))
+        edge_tables.keep_only_last()
         tasks = math.ceil(edges.count() / edges_per_task)
         labels = materialized(_labels(edges, max(tasks, 1), seed=len(passes)))
         passes.append(labels)
         if tasks <= 1:
             break
-        edges = _relabelled(materialized(_relabelled(edges, "a", labels)), "b", labels)
+        with edge_tables:
+            edges = _relabelled(materialized(_relabelled(edges, "a", labels)), "b", labels)
 
     labels = passes.pop()
     while passes:

@@ -1,7 +1,7 @@
 """Dimensions that remember the earlier names of departments and jobs, and facts that refer to them.
 
-A ``kind`` is ``department`` or ``job``. Its dimension has ``<kind>_key``, ``<kind>_id``, the name in
-``<kind>``, and the period from ``valid_from`` until ``valid_to``, which is null while it lasts.
+A ``kind`` is ``department`` or ``job``. Its dimension has ``<kind>_key``, ``<kind>_id``, the name
+in ``<kind>``, and the period from ``valid_from`` until ``valid_to``, which is null while it lasts.
 """
 
 from collections.abc import Mapping

@@ -78,14 +78,17 @@ def read_csv(
     """
     records, folder_keys = _read_records(spark, _chosen_path(inputs, input_key), chunk_bytes)
     is_header, text = F.col("position") == 0, F.col("record_text")
-    headers = _checked_headers(records.where(is_header | ~F.is_valid_utf8(text)))
-    names = headers[0]
+    # One pass finds each file's header, or leaves its names null if it is not UTF-8.
+    valid = F.is_valid_utf8(text)
+    by_file = records.where(is_header | ~valid).groupBy("path")
+    files = materialized(by_file.agg(F.when(F.bool_and(valid), F.min(_names())).alias("names")))
+    names, *other_orders = _checked_headers(files)
 
     rows, places = records.where(~is_header & (text != "")), F.lit(list(range(len(names))))
-    if len(headers) > 1:
-        found = F.transform(F.lit(names), lambda name: F.array_position(_names(), name) - 1)
-        orders = records.where(is_header).select("path", found.cast("array<int>").alias("places"))
-        rows, places = salted_join(rows, materialized(orders), ["path"]), F.col("places")
+    if other_orders:
+        found = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
+        orders = files.select("path", found.cast("array<int>").alias("places"))
+        rows, places = salted_join(rows, orders, ["path"]), F.col("places")
 
     complaint = F.format_string("%s has a malformed record: %.200s", "path", text)
     fields = F.when(has_fields(text, len(names)), split_fields(text))
@@ -145,10 +148,9 @@ def _read_records(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[Dat
     return split_files(scan, list(origin), largest, chunk_bytes), keys
 
 
-def _checked_headers(records: DataFrame) -> list[list[str]]:
-    """The different headers in file order, from the records that are headers or are not UTF-8."""
-    names = F.when(F.is_valid_utf8("record_text"), _names()).alias("names")
-    kinds = records.groupBy(names).agg(F.min("path").alias("path"))
+def _checked_headers(files: DataFrame) -> list[list[str]]:
+    """The different headers, in the order of their files, provided that they fit together."""
+    kinds = files.groupBy("names").agg(F.min("path").alias("path"))
     found = kinds.orderBy("path").take(_MAX_HEADERS + 1)
     if not 0 < len(found) <= _MAX_HEADERS:
         raise UnreadableInput(f"an input must have 1 to {_MAX_HEADERS} different headers")

@@ -164,10 +164,12 @@ class Location:
 
 
 class Scratch:
-    """Notes the temporary folders made in a ``with`` block, so a long job can free them early."""
+    """Notes the temporary folders made in its ``with`` blocks, so a job can free them early."""
 
-    def __enter__(self) -> "Scratch":
+    def __init__(self):
         self._folders: list[Location] = []
+
+    def __enter__(self) -> "Scratch":
         self._outer = _made_in_block.set(self._folders)
         return self
 
@@ -175,7 +177,7 @@ class Scratch:
         _made_in_block.reset(self._outer)
 
     def keep_only_last(self) -> None:
-        """Remove the block's folders, but for the newest, which holds the result so far."""
+        """Remove the noted folders, but for the newest, which holds the result so far."""
         while len(self._folders) > 1:
             folder = self._folders.pop(0)
             folder._fs.delete(folder._path, True)

@@ -81,15 +81,6 @@ def has_batch(table: Table, stamps: Stamps) -> bool:
     return applied.get("batch", -1) >= stamps["batch"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows of a batch for several uses, so that the stream's state is updated only once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are set only that long."""
