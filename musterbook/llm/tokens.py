@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,10 +22,15 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_BYTES = 64
 
-_WORDS_PER_CALL = 256
+# Larger chunks repeat more of their words, and only different words are looked up.
+_CHUNK_BYTES = 2 * 2**20
+
+# New words are encoded many to a call, with a rare word between them to tell their ids apart.
+_WORDS_PER_CALL = 128
+_DIVIDER = "^"
 
 # A tokenizer that treats this text like its separate words is taken to ignore white space.
-_PROBE = " It's 12 34,  a b\tC . .\r\n\x0b\x0ce ́ end\n\n"
+_PROBE = " It's 12 34,  a b\tC . .\r\n\x0b\x0ce \N{COMBINING ACUTE ACCENT} end\n\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -49,12 +55,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: in
 
     def cut(texts: Texts) -> pa.Array:
         if "encoder" not in shared.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoded = [ids + ending for ids in shared.value["encoder"].encode(texts.values)]
         pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]
         return lists(bounds_of(list(map(len, pieces))), pa.array(chain(*pieces), pa.binary()))
 
-    listed = docs.select("doc_id", text_udf(cut, "array<binary>")("text").alias("pieces"))
+    cut_text = text_udf(cut, "array<binary>", _CHUNK_BYTES)
+    listed = docs.select("doc_id", cut_text("text").alias("pieces"))
     return listed.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -75,35 +83,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._whole(_PROBE) == b"".join(map(self._whole, _PROBE.split()))
+        self._by_word = self._packed(_PROBE) == b"".join(map(self._packed, _PROBE.split()))
+        self._divider = self._ids(_DIVIDER)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_word:
-            return [self._whole(text.decode(errors="replace")) for text in texts]
-        split = [text.split() for text in texts]
-        new = list(set(chain(*split)).difference(self._known))
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[at : at + _WORDS_PER_CALL])
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        self._forget(new)
-        return encoded
-
-    def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: Sequence[bytes]) -> None:
+            return [self._packed(text.decode(errors="replace")) for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _look_up(self, words: Sequence[bytes]) -> pa.Array:
+        ids = list(map(self._known.get, words))
+        new = [word for word, known in zip(words, ids) if known is None]
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = [own for at in calls for own in self._learn(new[at : at + _WORDS_PER_CALL])]
+        self._remember(new, learned)
+        fresh = iter(learned)
+        return pa.array([next(fresh) if known is None else known for known in ids], pa.binary())
+
+    def _learn(self, words: Sequence[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
-
-    def _forget(self, new: Sequence[bytes]) -> None:
-        """Frequent words are met early, so a full memory gives up the latest."""
-        for word in new:
-            if len(word) > _REMEMBERED_WORD_BYTES:
-                del self._known[word]
-        for _ in range(len(self._known) - _REMEMBERED_WORDS):
-            self._known.popitem()
+        if len(self._divider) == 1:
+            ids = self._ids(f" {_DIVIDER} ".join(decoded))
+            dividers = np.flatnonzero(ids == self._divider).tolist()
+            if len(dividers) == len(words) - 1:
+                return [ids[a + 1 : b].tobytes() for a, b in pairwise([-1, *dividers, len(ids)])]
+        return list(map(self._packed, decoded))
+
+    def _remember(self, words: Sequence[bytes], ids: Sequence[bytes]) -> None:
+        """Frequent words are met early, so a full memory simply takes no more."""
+        short = (pair for pair in zip(words, ids) if len(pair[0]) <= _REMEMBERED_WORD_BYTES)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _packed(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
