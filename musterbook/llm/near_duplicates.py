@@ -3,9 +3,8 @@
 1. Documents with the same set of shingles become one *node*, so exact copies cost nothing more.
 2. Spark groups the nodes by *branch*: their signature in each tree, cut at the depth that gives the
    target recall. A node that shares no branch has no partner, and is done.
-3. The others gather in *cells* of bounded size, around the lowest node they share a branch with.
-   Two cells that share a branch make a *tile*. A large group of near copies thus becomes many
-   tiles, and every candidate pair lies in exactly one.
+3. The others are dealt into *tiles* of bounded size, as ``tiling`` describes, so a large group of
+   near copies is spread over many tasks.
 4. A task searches the forest of each tile and verifies its pairs exactly. It passes on one row per
    node, not per pair: a count of links, and an edge that spans the tile's connected pieces.
 """
@@ -17,26 +16,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import bounds_of, hash_rows, lists, rolling_hashes, structs
-from musterbook.llm.documents import KEY, key_columns, spare_name, stored, with_findings
+from musterbook.llm.documents import (
+    KEY,
+    key_columns,
+    spare_name,
+    stored,
+    with_fields,
+    with_findings,
+)
 from musterbook.llm.lsh_forest import Forest, Links
 from musterbook.llm.texts import PLAIN_WORDS, Texts, Words, text_udf
+from musterbook.llm.tiling import deal_tiles, find_cliques, find_homes, unpack_sets
 from musterbook.operators.components import connected_components
-from musterbook.operators.layout import spread_by
 from musterbook.operators.skew import salted_join
 
-# The size of a cell. A tile holds two, and needs some 100 MB at most.
-_CELL_NODES = 200
-_CELL_SHINGLES = 2**19
 
+class _Index(NamedTuple):
+    """Each row's ``content``, one node per content, and the sets of the nodes with candidates."""
 
-class _Search(NamedTuple):
     rows: DataFrame
     nodes: DataFrame
-    tiles: GroupedData
+    members: DataFrame
 
 
 def find_near_duplicates(
@@ -72,15 +76,14 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, forest: Forest = Fore
     Of documents with the same shingles only the first takes part. Near copies are all paired, so
     the result can grow with the square of a group's size.
     """
-    tiles = _search(docs, shingle_words, forest).tiles
+    tiles = deal_tiles(_index(docs, shingle_words, forest).members, cliques=None)
     returns = "doc_id_a bigint, doc_id_b bigint, jaccard double"
     return tiles.applyInArrow(lambda tile: _list_pairs(tile, forest), returns)
 
 
 def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
-    rows, nodes, tiles = _search(docs, shingle_words, forest)
-    returns = "node bigint, root bigint, links bigint"
-    tallies = stored(tiles.applyInArrow(lambda tile: _tally(tile, forest), returns))
+    rows, nodes, members = _index(docs, shingle_words, forest)
+    tallies = stored(_tallies(members, forest))
     components = connected_components(tallies.selectExpr("node AS a", "root AS b"))
     links = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 
@@ -104,7 +107,16 @@ def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     )
 
 
-def _search(docs: DataFrame, shingle_words: int, forest: Forest) -> _Search:
+def _tallies(members: DataFrame, forest: Forest) -> DataFrame:
+    """What its clique and each of its tiles give a ``node``: ``links`` and a connected ``root``."""
+    cliques = find_cliques(members, forest.threshold)
+    sums = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    certain = salted_join(cliques, sums, ["clique"]).selectExpr("node", "root", "size - copies")
+    tiles, returns = deal_tiles(members, cliques), "node bigint, root bigint, links bigint"
+    return tiles.applyInArrow(lambda tile: _tally(tile, forest), returns).union(certain)
+
+
+def _index(docs: DataFrame, shingle_words: int, forest: Forest) -> _Index:
     if shingle_words < 1:
         raise ValueError("a shingle must have at least one word")
     options = {"width": shingle_words, "forest": forest}
@@ -119,37 +131,11 @@ def _search(docs: DataFrame, shingle_words: int, forest: Forest) -> _Search:
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    wanted = nodes.select("node", "copies", "first.*").join(_cells_to_meet(nodes), "node")
+    wanted = nodes.select("node", "copies", "first.*").join(find_homes(nodes), "node")
     texts = keyed.drop("doc_id").dropDuplicates(list(KEY)).join(stored(wanted), list(KEY))
     describe = text_udf(partial(_describe, **options), "shingles binary, signature binary")
-    described = texts.withColumn("described", describe("text")).drop("text")
-    dealt = described.withColumn("other", F.explode("others")).select(
-        F.least("cell", "other").alias("low"),
-        F.greatest("cell", "other").alias("high"),
-        *("cell", "node", "doc_id", "copies", "described.*"),
-    )
-    tiles = spread_by(dealt, ["low", "high"]).groupBy("low", "high")
-    return _Search(rows.select("doc_id", *KEY, "content"), nodes, tiles)
-
-
-def _cells_to_meet(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a branch, its ``cell``, and all cells on its branches."""
-    entries = nodes.select("node", "size", F.explode("branches").alias("branch"))
-    hubs = entries.groupBy("branch").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    hubs = stored(hubs.where(F.col("nodes") > 1).drop("nodes"))
-    by_node = salted_join(entries, hubs, ["branch"]).groupBy("node", "size")
-    homes = by_node.agg(F.min("hub").alias("home"), F.collect_list("branch").alias("branches"))
-    homes = stored(homes)
-
-    load = F.greatest(F.count("*") / _CELL_NODES, F.sum("size") / _CELL_SHINGLES)
-    parts = homes.groupBy("home").agg(F.ceil(load).alias("parts"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("cell")
-    placed = salted_join(homes, parts, ["home"])
-    placed = stored(placed.select("node", cell, F.explode("branches").alias("branch")))
-
-    cells = placed.groupBy("branch").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    others = F.array_distinct(F.flatten(F.collect_set("cells"))).alias("others")
-    return salted_join(placed, cells, ["branch"]).groupBy("node", "cell").agg(others)
+    members = stored(with_fields(texts, describe("text")).drop("text", *KEY))
+    return _Index(rows.select("doc_id", *KEY, "content"), nodes, members)
 
 
 def _shingle_sets(texts: Texts, width: int) -> list[np.ndarray]:
@@ -189,7 +175,7 @@ def _describe(texts: Texts, width: int, forest: Forest) -> pa.Array:
 
 def _links(tile: pa.Table, forest: Forest) -> Links:
     """The links within a tile's one cell, or else those between its two."""
-    sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+    sets = unpack_sets(tile["shingles"])
     digits = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint16)
     cells = tile["cell"].to_numpy()
     asked = np.triu((cells[:, None] != cells) | (tile["low"][0] == tile["high"][0]), 1)

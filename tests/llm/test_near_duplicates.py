@@ -7,9 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from musterbook.llm import near_duplicates
+from musterbook.llm import tiling
 from musterbook.llm.lsh_forest import Forest
 from musterbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, similar_pairs
+from tests.comparing import bag
 from tests.llm.corpus import (
     assert_carried,
     edited,
@@ -28,14 +29,14 @@ def shingles(text):
 
 def true_links(rows):
     sets = [shingles(text) for _, text in rows]
-    shared = {pair: len(sets[pair[0]] & sets[pair[1]]) for pair in combinations(range(len(rows)), 2)}
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(rows)), 2)}
     jaccard = {(a, b): n / (len(sets[a]) + len(sets[b]) - n) for (a, b), n in shared.items()}
     return {pair: similarity for pair, similarity in jaccard.items() if similarity >= 0.8}
 
 
 @pytest.fixture(scope="module")
 def rows():
-    """A crowd of near copies, a chain, exact copies, a shared passage, and a pair at exactly 0.8."""
+    """A crowd of near copies, a chain, exact copies, a shared passage, a pair at exactly 0.8."""
     rng = random.Random(0)
     base, passage, chain, edge = prose(rng, 150), prose(rng, 60), [prose(rng, 100)], prose(rng, 14)
     for _ in range(12):
@@ -47,7 +48,7 @@ def rows():
 
 
 def test_classes_and_link_counts_match_brute_force(spark, no_broadcast, monkeypatch, rows):
-    monkeypatch.setattr(near_duplicates, "_CELL_NODES", 15)
+    monkeypatch.setattr(tiling, "_CELL_NODES", 15)
     rows = rows + odd_rows()
     members, degree = [{n} for n in range(len(rows))], Counter()
     for pair in true_links(rows):
@@ -61,6 +62,16 @@ def test_classes_and_link_counts_match_brute_force(spark, no_broadcast, monkeypa
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_close_copies_are_counted_without_meeting_in_tiles(spark, monkeypatch):
+    spread, dealt = tiling.spread_by, []
+    monkeypatch.setattr(tiling, "spread_by", lambda df, by: dealt.append(df) or spread(df, by))
+    rng = random.Random(2)
+    base = prose(rng, 120)
+    copies = frame(spark, [(number, edited(rng, base, 1)) for number in range(3000)])
+    assert bag(find_near_duplicates(copies).select("class_id", "n_links")) == {(0, 2999): 3000}
+    assert dealt[0].isEmpty()
+
+
 def test_pairs_carry_their_exact_similarity(spark, rows):
     firsts = sorted({frozenset(shingles(row[1])): row for row in sorted(rows)[::-1]}.values())
     expected = {(firsts[a][0], firsts[b][0], s) for (a, b), s in true_links(firsts).items()}
