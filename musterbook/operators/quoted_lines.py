@@ -30,6 +30,7 @@ from musterbook.functions.csv_fields import is_well_quoted
 from musterbook.operators.frames import materialized, union_all
 from musterbook.operators.running import ALL_BEFORE, running_totals
 from musterbook.operators.skew import salted_join
+from musterbook.session import pin_file_splits
 
 _STRETCHES_PER_SLICE = 2**16
 
@@ -37,22 +38,25 @@ _STRETCHES_PER_SLICE = 2**16
 def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Pieces of text that hold whole records, nearly always one, each with its line end.
 
-    ``lines`` comes straight from a text scan, with the start of each line's file ``block``.
-    Returns the file keys, ``position`` and ``value``; positions start at 0 and rise by at least one
-    per line. Quoting alone decides where a record ends, however long it is.
+    ``lines`` comes straight from a text scan, with the start of each line's file ``block`` and its
+    ``block_bytes``. Returns the file keys, ``position`` and ``value``; positions start at 0 and
+    rise by at least one per line. Quoting alone decides where a record ends, however long it is.
     """
-    block = [*file_keys, "block"]
+    pin_file_splits(lines.sparkSession)
+    name = F.col("block_name")
+    lines = lines.withColumn("block_name", F.xxhash64(*file_keys, "block", "block_bytes"))
     numbered = lines.withColumn("number", F.monotonically_increasing_id())
     blocks = materialized(_classify_blocks(numbered, file_keys))
     # There is one of these per file split, so no more than Spark itself lists to plan the scan.
-    kinds = blocks.select(F.xxhash64(*block), "plain").collect()
-    quoted = [name for name, plain in kinds if not plain]
-
-    parts = []
-    if quoted:
-        parts.append(_rejoined(lines.where(F.xxhash64(*block).isin(quoted)), file_keys))
-    if len(quoted) < len(kinds) or not kinds:
-        plain = salted_join(numbered, blocks.where("plain"), block)
+    kinds = blocks.select(name, "plain").collect()
+    quoted_names = [row.block_name for row in kinds if not row.plain]
+    plain_names = [row.block_name for row in kinds if row.plain]
+    unknown = F.raise_error("a file or its splits changed while it was being read")
+    is_plain = name.isin(plain_names) | F.when(name.isin(quoted_names), False).otherwise(unknown)
+
+    parts = [_rejoined(lines.where(~is_plain), file_keys)] if quoted_names else []
+    if plain_names or not parts:
+        plain = salted_join(numbered.where(is_plain), blocks, ["block_name"])
         position = _first_position() + F.col("number") - F.col("first_number")
         parts.append(plain.select(*file_keys, "value", position.alias("position")))
     return union_all(parts).withColumn("value", F.concat("value", F.lit("\n")))
@@ -64,10 +68,10 @@ def _first_position() -> Column:
 
 
 def _classify_blocks(numbered: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """Each block's ``first_number``, and whether it is ``plain``."""
+    """For each ``block_name``: its ``first_number``, and whether it is ``plain``."""
     odd_number = F.when(F.col("odd"), F.col("number"))
     flags = _quote_flags()
-    blocks = numbered.withColumn("odd", _is_odd()).groupBy(*file_keys, "block")
+    blocks = numbered.withColumn("odd", _is_odd()).groupBy(*file_keys, "block", "block_name")
     ends = blocks.agg(
         F.min("number").alias("first_number"),
         F.min_by(F.when(F.col("odd"), flags["closes"]), odd_number).alias("closes"),
@@ -80,7 +84,7 @@ def _classify_blocks(numbered: DataFrame, file_keys: Sequence[str]) -> DataFrame
 
     enclosed = nearest("open", F.asc("block")) & nearest("closes", F.desc("block"))
     plain = (F.col("open").isNull() & ~enclosed).alias("plain")
-    return ends.select(*file_keys, "block", "first_number", plain)
+    return ends.select("block_name", "first_number", plain)
 
 
 def _rejoined(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def read_records(
     names = _file_table(files)
     if path_bytes <= broadcast_limit(spark):
         names = F.broadcast(names)
-    records = split_files(scan, ["upload_date", "file"], largest, chunk_bytes)
+    records = records_in(file_pieces(scan, ["upload_date", "file"], largest, chunk_bytes))
     return records.join(names, "file", "left").select(
         (F.col("first_id") + F.col("position")).alias("record_id"),
         "upload_date",
@@ -74,13 +74,13 @@ def read_records(
     )
 
 
-def split_files(
+def file_pieces(
     scan: Callable[..., DataFrame],
     file_keys: Sequence[str],
     largest: int,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Each ``record_text`` of some files, byte for byte, with a ``position`` that rises from 0.
+    """Some files in pieces: a ``value`` of whole records, at a ``position`` that rises from 0.
 
     ``scan(format, **options)`` reads the files with the ``file_keys`` that tell them apart, and
     ``largest`` is the size of the largest.
@@ -92,21 +92,31 @@ def split_files(
     pieces = small.select(*file_keys, F.lit(0).alias("position"), content.alias("value"))
     if largest > chunk_bytes:
         large = scan("text", lineSep="\n").where(size > chunk_bytes)
-        lines = large.select(*file_keys, F.col("_metadata.file_block_start").alias("block"), text)
+        block = F.col("_metadata.file_block_start").alias("block")
+        block_bytes = F.col("_metadata.file_block_length").alias("block_bytes")
+        lines = large.select(*file_keys, block, block_bytes, text)
         pieces = pieces.unionByName(join_quoted_lines(lines, file_keys))
+    return pieces
 
+
+def records_in(pieces: DataFrame) -> DataFrame:
+    """Each ``record_text`` of ``file_pieces``, byte for byte, with its own ``position``."""
     # A pattern would replace bytes that are not UTF-8. As Latin-1 they come through, to be refused.
-    valid, cut = F.col("valid"), F.col("cut")
+    text, valid, cut = F.col("value"), F.col("valid"), F.col("cut")
     safe = F.when(valid, text).otherwise(F.decode(text.cast("binary"), "ISO-8859-1"))
     original = F.when(valid, cut).otherwise(F.encode(cut, "ISO-8859-1").cast("string"))
     checked = pieces.withColumn("valid", F.is_valid_utf8(text)).withColumn("value", safe)
     return checked.select("*", F.posexplode(_record_texts(text)).alias("number", "cut")).select(
-        *file_keys,
+        *pieces.drop("position", "value").columns,
         (F.col("position") + F.col("number")).alias("position"),
         original.alias("record_text"),
     )
 
 
+def first_record(piece: Column) -> Column:
+    return F.regexp_extract(piece, _NEXT_RECORD, 1)
+
+
 def good_rows(records: DataFrame, schema: StructType, *kept_columns: str) -> DataFrame:
     """The typed fields of the records that can be loaded, after any columns kept from them."""
     return typed_rows(records.where(is_good(F.col("record_text"), schema)), schema, *kept_columns)

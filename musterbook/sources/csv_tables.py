@@ -17,7 +17,7 @@ from musterbook.functions.csv_fields import (
 from musterbook.operators.frames import materialized, union_all
 from musterbook.operators.skew import salted_join
 from musterbook.session import run_together
-from musterbook.sources.csv_records import CHUNK_BYTES, split_files
+from musterbook.sources.csv_records import CHUNK_BYTES, file_pieces, first_record, records_in
 from musterbook.storage import DATA_FILES, Location
 
 Inputs = str | Mapping[str, str]
@@ -76,15 +76,15 @@ def read_csv(
     Files that are not UTF-8, or differ in their column names, are refused at once. A record that
     breaks RFC 4180 or does not fit its header fails the job that reads it.
     """
-    records, folder_keys = _read_records(spark, _chosen_path(inputs, input_key), chunk_bytes)
-    is_header, text = F.col("position") == 0, F.col("record_text")
+    pieces, folder_keys = _read_pieces(spark, _chosen_path(inputs, input_key), chunk_bytes)
+    is_first, text, valid = F.col("position") == 0, F.col("record_text"), F.is_valid_utf8("value")
     # One pass finds each file's header, or leaves its names null if it is not UTF-8.
-    valid = F.is_valid_utf8(text)
-    by_file = records.where(is_header | ~valid).groupBy("path")
-    files = materialized(by_file.agg(F.when(F.bool_and(valid), F.min(_names())).alias("names")))
+    marked = pieces.where(is_first | ~valid).select("path", F.when(valid, _names()).alias("names"))
+    files = materialized(marked.distinct())
     names, *other_orders = _checked_headers(files)
 
-    rows, places = records.where(~is_header & (text != "")), F.lit(list(range(len(names))))
+    rows = records_in(pieces).where(~is_first & (text != ""))
+    places = F.lit(list(range(len(names))))
     if other_orders:
         found = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
         orders = files.select("path", found.cast("array<int>").alias("places"))
@@ -133,8 +133,8 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
     return texts.select(*(_column(name).cast(types[name]).alias(name) for name in texts.columns))
 
 
-def _read_records(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[DataFrame, list[str]]:
-    """An input's records with their file's ``path`` and ``folder``, and the folder's keys."""
+def _read_pieces(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[DataFrame, list[str]]:
+    """An input's pieces with their file's ``path`` and ``folder``, and the folder's keys."""
     listing = spark.read.load(path, "binaryFile")
     keys = listing.drop("path", "modificationTime", "length", "content").columns
     origin = {"path": F.col("_metadata.file_path")}
@@ -145,7 +145,7 @@ def _read_records(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[Dat
         return spark.read.load(path, file_format, **options).withColumns(origin)
 
     largest = listing.agg(F.max("length")).first()[0] or 0
-    return split_files(scan, list(origin), largest, chunk_bytes), keys
+    return file_pieces(scan, list(origin), largest, chunk_bytes), keys
 
 
 def _checked_headers(files: DataFrame) -> list[list[str]]:
@@ -165,8 +165,8 @@ def _checked_headers(files: DataFrame) -> list[list[str]]:
 
 
 def _names() -> Column:
-    """The names in a header. A column without one is called by its place, as in ``_c0``."""
-    fields = split_fields(F.col("record_text"))
+    """The names with which a piece begins. A column without one is called by its place: ``_c0``."""
+    fields = split_fields(first_record(F.col("value")))
     return F.transform(fields, lambda raw, at: F.coalesce(_text(raw), F.format_string("_c%d", at)))
 
 

@@ -138,6 +138,14 @@ def test_a_record_may_be_longer_than_a_small_file_and_span_whole_splits(spark, t
         assert texts_in_order(read_records(spark, str(tmp_path), DAY, chunk_bytes=500)) == texts
 
 
+def test_splits_that_change_between_two_scans_fail_the_read(spark, tmp_path):
+    (tmp_path / "jobs.csv").write_text("1,a\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        records = read_records(spark, str(tmp_path), DAY, chunk_bytes=500)
+    with pytest.raises(Exception, match="splits changed"):
+        records.collect()
+
+
 @pytest.mark.parametrize(("name", "python_passes"), [('"Ana, Bel"', 0), ('"Ana\nBel"', 1)])
 def test_a_large_file_goes_to_python_at_most_once(spark, tmp_path, name, python_passes):
     texts = [f"{number},{name}" for number in range(300)]
