@@ -89,7 +89,7 @@ class Words:
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, texts.bounds)
         self.counts = np.diff(self.bounds)
-        self.hashes = _hash_slices(self.buffer, self.starts, self.ends)
+        self.hashes = hash_slices(self.buffer, self.starts, self.ends)
 
     def grams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``width`` consecutive words of one text."""
@@ -106,7 +106,8 @@ def integers_at(buffer: bytes, dtype: str) -> np.ndarray:
     return np.ndarray(len(buffer), dtype, buffer + bytes(8), strides=(1,))
 
 
-def _hash_slices(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_slices(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of a buffer, taken eight bytes at a time."""
     sizes = ends - starts
     counts = (sizes + 7) >> 3
     positions = np.repeat(starts, counts) + 8 * expand(0, counts)
@@ -132,6 +133,7 @@ def text_udf(
             texts, *others = batch if isinstance(batch, tuple) else (batch,)
             for rows in chunks(texts, chunk_bytes):
                 yield function(Texts.of(texts[rows]), *(column[rows] for column in others))
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from copying the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -1,8 +1,8 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Sequence
-from itertools import chain, islice, pairwise
+from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from musterbook.llm.arrays import bounds_of, lists
-from musterbook.llm.texts import Texts, text_udf
+from musterbook.llm.texts import Texts, hash_slices, text_udf
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, in some 150 MB, but of none that is very long.
-_REMEMBERED_WORDS = 1_000_000
+# A worker remembers the ids of this many words, in some 70 MB, but of none that is very long.
+_REMEMBERED_WORDS = 1_500_000
 _REMEMBERED_WORD_BYTES = 64
 
 # Larger chunks repeat more of their words, and only different words are looked up.
@@ -27,10 +27,10 @@ _CHUNK_BYTES = 2 * 2**20
 
 # New words are encoded many to a call, with a rare word between them to tell their ids apart.
 _WORDS_PER_CALL = 128
-_DIVIDER = "^"
+_DIVIDER = b" ^ "
 
 # A tokenizer that treats this text like its separate words is taken to ignore white space.
-_PROBE = " It's 12 34,  a b\tC . .\r\n\x0b\x0ce \N{COMBINING ACUTE ACCENT} end\n\n"
+_PROBE = " It's 12 34,  a b\tC . .\r\n\x0b\x0ce \N{COMBINING ACUTE ACCENT} end\n\n".encode()
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -85,43 +85,67 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = self._packed(_PROBE) == b"".join(map(self._packed, _PROBE.split()))
         self._divider = self._ids(_DIVIDER)
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _WordMemory()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_word:
-            return [self._packed(text.decode(errors="replace")) for text in texts]
+            return list(map(self._packed, texts))
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = split.flatten().view(pa.binary()).dictionary_encode()
-        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self._memory.look_up(words.dictionary, self._encode_words)
         by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def _look_up(self, words: Sequence[bytes]) -> pa.Array:
-        ids = list(map(self._known.get, words))
-        new = [word for word, known in zip(words, ids) if known is None]
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        learned = [own for at in calls for own in self._learn(new[at : at + _WORDS_PER_CALL])]
-        self._remember(new, learned)
-        fresh = iter(learned)
-        return pa.array([next(fresh) if known is None else known for known in ids], pa.binary())
-
-    def _learn(self, words: Sequence[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        if len(self._divider) == 1:
-            ids = self._ids(f" {_DIVIDER} ".join(decoded))
-            dividers = np.flatnonzero(ids == self._divider).tolist()
-            if len(dividers) == len(words) - 1:
-                return [ids[a + 1 : b].tobytes() for a, b in pairwise([-1, *dividers, len(ids)])]
-        return list(map(self._packed, decoded))
-
-    def _remember(self, words: Sequence[bytes], ids: Sequence[bytes]) -> None:
-        """Frequent words are met early, so a full memory simply takes no more."""
-        short = (pair for pair in zip(words, ids) if len(pair[0]) <= _REMEMBERED_WORD_BYTES)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = [listed[at : at + _WORDS_PER_CALL] for at in range(0, len(listed), _WORDS_PER_CALL)]
+        return pa.chunked_array(map(self._encode_together, calls), pa.binary()).combine_chunks()
+
+    def _encode_together(self, words: list[bytes]) -> pa.Array:
+        ids = self._ids(_DIVIDER.join([*words, b""]))
+        dividers = np.flatnonzero(ids == self._divider) if len(self._divider) == 1 else ()
+        if len(dividers) != len(words):
+            return pa.array(map(self._packed, words), pa.binary())
+        offsets = np.append(0, dividers - np.arange(len(words))).astype(np.int32) * ID_TYPE.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, dividers))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        decoded = text.decode(errors="replace")
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _packed(self, text: str) -> bytes:
+    def _packed(self, text: bytes) -> bytes:
         return self._ids(text).tobytes()
+
+
+class _WordMemory:
+    """Words with their ids in flat arrays, found by a sorted hash and then compared in full."""
+
+    def __init__(self):
+        self._words = self._ids = pa.array([b""])
+        self._hashes, self._slots = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of different words. Those not yet known are encoded, and remembered."""
+        texts = Texts(words.to_numpy(zero_copy_only=False).tolist())
+        hashes = hash_slices(texts.buffer, texts.starts, texts.starts + texts.sizes)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = self._slots[np.searchsorted(self._hashes, hashes, "right") - 1]
+        is_new = pc.not_equal(self._words.take(slots), words)
+        ids = pc.replace_with_mask(self._ids.take(slots), is_new, encode(words.filter(is_new)))
+
+        # Frequent words are met early, so a full memory simply takes no more.
+        worthwhile = np.asarray(is_new) & (texts.sizes[order] <= _REMEMBERED_WORD_BYTES)
+        kept = np.flatnonzero(worthwhile)[: _REMEMBERED_WORDS - len(self._words)]
+        if len(kept):
+            self._remember(words.take(kept), hashes[kept], ids.take(kept))
+        return ids.take(np.argsort(order))
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._slots = np.insert(self._slots, places, len(self._words) + np.arange(len(words)))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
