@@ -46,8 +46,11 @@ def is_well_quoted(record: Column) -> Column:
 
 
 def has_fields(record: Column, count: int) -> Column:
-    """Whether a record is well quoted and has so many fields."""
-    return _matches(record, [f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}+"])
+    """Whether a record is well quoted and has so many fields. A plain one only counts commas."""
+    special = record.contains('"') | record.contains("\r") | record.contains("\n")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    exact = _matches(record, [f"{_FIELD}(?:,{_FIELD}){{{count - 1}}}+"])
+    return F.when(special, exact).otherwise(commas == count - 1)
 
 
 def is_good(record: Column, schema: StructType) -> Column:

@@ -79,8 +79,7 @@ def read_csv(
     pieces, folder_keys = _read_pieces(spark, _chosen_path(inputs, input_key), chunk_bytes)
     is_first, text, valid = F.col("position") == 0, F.col("record_text"), F.is_valid_utf8("value")
     # One pass finds each file's header, or leaves its names null if it is not UTF-8.
-    marked = pieces.where(is_first | ~valid).select("path", F.when(valid, _names()).alias("names"))
-    files = materialized(marked.distinct())
+    files = pieces.where(is_first | ~valid).select("path", F.when(valid, _names()).alias("names"))
     names, *other_orders = _checked_headers(files)
 
     rows = records_in(pieces).where(~is_first & (text != ""))
@@ -88,7 +87,7 @@ def read_csv(
     if other_orders:
         found = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
         orders = files.select("path", found.cast("array<int>").alias("places"))
-        rows, places = salted_join(rows, orders, ["path"]), F.col("places")
+        rows, places = salted_join(rows, materialized(orders), ["path"]), F.col("places")
 
     complaint = F.format_string("%s has a malformed record: %.200s", "path", text)
     fields = F.when(has_fields(text, len(names)), split_fields(text))
@@ -144,7 +143,7 @@ def _read_pieces(spark: SparkSession, path: str, chunk_bytes: int) -> tuple[Data
     def scan(file_format: str, **options) -> DataFrame:
         return spark.read.load(path, file_format, **options).withColumns(origin)
 
-    largest = listing.agg(F.max("length")).first()[0] or 0
+    (largest,) = listing.select("length").orderBy(F.desc("length")).first() or (0,)
     return file_pieces(scan, list(origin), largest, chunk_bytes), keys
 
 
