@@ -49,6 +49,7 @@ _COMMANDS = {
     "drill": (commands.rehearse_restore, ["--snapshot-date"]),
     "dedupe": (commands.remove_repeats, ["--object"]),
     "repair-dates": (commands.repair_dates, []),
+    "purge": (commands.purge_expired, ["--before"]),
     "backfill": (commands.backfill, ["--only-year"]),
     "base-hires": (commands.build_base_hires, []),
     "star": (commands.build_star, []),
@@ -93,6 +94,11 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "stop if a reported hire date is malformed"},
     "--snapshot-date": {"type": date.fromisoformat, "help": "default: the run date"},
     "--replace": {"action": "store_true", "help": "replace the rows instead of appending"},
+    "--before": {
+        "required": True,
+        "type": date.fromisoformat,
+        "help": "employees last hired before this day, in UTC, are expired",
+    },
     "--test-from": {
         "required": True,
         "type": date.fromisoformat,

@@ -35,6 +35,7 @@ from musterbook.workflows import (
     load,
     refresh,
     restore,
+    retention,
     star,
     summaries,
     transform,
@@ -168,6 +169,17 @@ def repair_dates(workspace: Workspace, _: Namespace) -> None:
     log.info("%d hire dates repaired", cleanup.repair_dates(workspace).count())
 
 
+def purge_expired(workspace: Workspace, options: Namespace) -> None:
+    """Remove employees last hired before a day from the hires table and all its snapshots."""
+    purge = retention.purge_expired(workspace, options.before)
+    for store in purge.report.collect():
+        log.info("%s: %d rows removed", store.snapshot_date or store.store, store.rows_removed)
+    for folder in purge.old_copies:
+        print(folder)
+    if purge.old_copies:
+        raise Failed("to finish the purge, delete the folders listed; they may hold removed rows")
+
+
 def backfill(workspace: Workspace, options: Namespace) -> None:
     """Build the quarterly report of every year."""
     refresh.rebuild_yearly_report(workspace, options.only_year)

@@ -1,15 +1,17 @@
 """Backing up and restoring the landing tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.queries import sql_parts as sql
+from musterbook.session import run_together
 from musterbook.sources.dataset import open_dataset
 from musterbook.sources.marks import RESTORE
 from musterbook.sources.schema import HIRES, OBJECTS
-from musterbook.workflows import backup, restore
+from musterbook.workflows import backup, restore, retention
 from musterbook.workflows.end_to_end import recover, rehearse_restore
 from musterbook.workflows.transform import DEPARTMENT_REPORT
 
@@ -174,3 +176,35 @@ def restore_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 RESTORE_MISSING_ROWS_SQL = """
 SELECT DISTINCT * FROM hire_snapshots ANTI JOIN hired_employees USING (id)
 QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY id)"""
+
+
+def purge_expired_hires(
+    spark: SparkSession, data_dir: str, before: date = date(2019, 1, 1)
+) -> DataFrame:
+    """Erase employees last hired before a day from copies of the hires and of every snapshot."""
+    data = open_dataset(spark, data_dir)
+    workspace = data.trial_workspace()
+    table = workspace.landing(HIRES)
+
+    def copy_snapshot(day: date) -> None:
+        workspace.backups.write(table.name, day, data.archive.find(table.name, day))
+
+    copies = [partial(copy_snapshot, day) for day in data.snapshot_dates(HIRES)]
+    run_together(spark, [partial(table.replace, data.hires), *copies])
+    return retention.purge_expired(workspace, before).report
+
+
+PURGE_EXPIRED_HIRES_SQL = f"""
+WITH held AS (
+    SELECT id, datetime, NULL::DATE AS snapshot_date FROM hired_employees
+    UNION ALL SELECT id, datetime, snapshot_date FROM hire_snapshots),
+judged AS (
+    SELECT id, snapshot_date,
+           coalesce(max({sql.HIRE_TIME}) OVER (PARTITION BY id) < DATE '2019-01-01', false) AS gone
+    FROM held
+    UNION ALL SELECT NULL, NULL, NULL)
+SELECT if(snapshot_date IS NULL, 'landing', 'snapshot') AS store, snapshot_date,
+       count(*) FILTER (gone) AS rows_removed,
+       count(DISTINCT id) FILTER (gone) AS employees_removed,
+       count(*) FILTER (NOT gone) AS rows_kept
+FROM judged GROUP BY snapshot_date"""

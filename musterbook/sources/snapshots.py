@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from fnmatch import fnmatchcase
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ class BackupFolder:
 
     def dates(self, table_name: str) -> list[date]:
         """The dates of a table's complete snapshots, oldest first."""
-        names = self.location.published_names(f"{table_name.rpartition('.')[2]}-{_ANY_DATE}")
+        names = self.location.published_names(_any_snapshot(table_name))
         days = [date.fromisoformat(name[-len(_ANY_DATE) :]) for name in names]
         return [day for day in days if self.has(table_name, day)]
 
@@ -73,10 +74,21 @@ class BackupFolder:
         """For each of ``dates``, a value that changes when its snapshot is replaced."""
         return {day: self._snapshot(table_name, day).signature() for day in self.dates(table_name)}
 
+    def unused_copies(self, table_name: str) -> list[Location]:
+        """The replaced and the unfinished snapshots of a table, which no restore reads."""
+        pattern = _any_snapshot(table_name)
+        unfinished = [each for each in self.location.children(pattern) if not _is_complete(each)]
+        leftovers = self.location.leftovers()
+        return [*unfinished, *(old for old in leftovers if fnmatchcase(old.name, f"{pattern}*"))]
+
     def _snapshot(self, table_name: str, snapshot_date: date) -> Location:
         return (self.location / snapshot_name(table_name, snapshot_date)).published()
 
 
+def _any_snapshot(table_name: str) -> str:
+    return f"{table_name.rpartition('.')[2]}-{_ANY_DATE}"
+
+
 def _is_complete(snapshot: Location) -> bool:
     return snapshot.is_file() or _receipt(snapshot).get("files") == snapshot.count("*.avro")
 

@@ -112,6 +112,11 @@ class Table:
         if not self.exists():
             self._publish(Version(), schema, {})
 
+    def clear(self) -> None:
+        """Leave the table without rows. Their files stay, among the ``unused_folders``."""
+        current = self._existing_version()
+        self._publish(current, StructType.fromJson(current.schema), {})
+
     def link(self, paths: Iterable[str], schema: StructType) -> None:
         """Make existing Parquet files the table's content. They are neither copied nor changed."""
         folders = {f"link-{n}": str(Location(self.spark, path)) for n, path in enumerate(paths)}

@@ -21,6 +21,9 @@ _REPLACED = "_replaced"
 # The temporary folders made so far in the innermost ``Scratch`` block of this thread.
 _made_in_block: ContextVar[list["Location"]] = ContextVar("made_in_block")
 
+# The URIs of all temporary folders that this run has made.
+_made_in_run: list[str] = []
+
 
 class Location:
     """A file or folder, local or remote. ``location / "name"`` is a child; ``str`` is its URI."""
@@ -39,6 +42,7 @@ class Location:
         folder._fs.mkdirs(folder._path)
         folder._fs.deleteOnExit(folder._path)
         _made_in_block.get([]).append(folder)
+        _made_in_run.append(str(folder))
         return folder
 
     def __str__(self) -> str:
@@ -117,6 +121,12 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def discard(self) -> bool:
+        """Remove this if it is, or lies in, a temporary folder of this run; say whether it went."""
+        path = self._path
+        inside = f"{path.toString()}/".startswith(tuple(f"{made}/" for made in _made_in_run))
+        return inside and self._fs.delete(path, True)
+
     def new_draft(self) -> "Location":
         """An unused path beside this folder, in which to prepare its next content."""
         return self.parent / f"{_DRAFTS}/{self.name}-{uuid4().hex}"
@@ -179,5 +189,4 @@ class Scratch:
     def keep_only_last(self) -> None:
         """Remove the noted folders, but for the newest, which holds the result so far."""
         while len(self._folders) > 1:
-            folder = self._folders.pop(0)
-            folder._fs.delete(folder._path, True)
+            self._folders.pop(0).discard()
