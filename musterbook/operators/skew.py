@@ -40,13 +40,15 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    salt_columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, spreading hot keys over many partitions.
 
     Both sides may be of any size. If ``per_key`` is small, it is broadcast and no key is hot.
     Otherwise ``rows`` is read once more to find the hot keys, so it should come from files, and
     only those keys' rows of ``per_key`` are copied. ``key_counts``, each key's ``count`` in
-    ``rows``, saves that reading.
+    ``rows``, saves that reading. A hot key's rows are parted by the partition they come from and by
+    their ``salt_columns``, by default all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched hot keys")
@@ -61,9 +63,11 @@ def salted_join(
         return rows.join(per_key, list(keys), how)
     ways = _ways(F.xxhash64(*keys), hot)
     # The partition number parts exact copies and, unlike a random salt, is the same on a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *(salt_columns or rows.columns)), ways)
+    # A name longer than all others cannot clash with one.
+    name = "_salt".ljust(1 + max(map(len, rows.columns + per_key.columns)), "_")
+    copies = per_key.withColumn(name, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return rows.withColumn(name, salt).join(copies, [*keys, name], how).drop(name)
 
 
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

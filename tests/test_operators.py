@@ -35,6 +35,13 @@ def test_a_salted_join_spreads_even_exact_copies(spark, no_broadcast, skewed):
     assert largest_partition_share(salted_join(skewed, per_key, ["key"])) < 1 / 4
 
 
+def test_a_salted_join_carries_columns_that_clash_or_cannot_be_hashed(spark, no_broadcast, skewed):
+    rows = skewed.selectExpr("key", "'mine' AS _salt", "map(1, 2) AS `a.b`")
+    joined = salted_join(rows, spark.range(1000).toDF("key"), ["key"], salt_columns=["key"])
+    assert bag(joined.selectExpr("_salt", "`a.b`[1]")) == {("mine", 2): 90_000}
+    assert largest_partition_share(joined.select("key")) < 1 / 4
+
+
 def test_each_of_many_hot_keys_is_split_by_its_own_size(spark, no_broadcast):
     rows = spark.range(0, 400_000, 1, 8).selectExpr("floor(-log2((id % 1000 + 1) / 1000)) AS key")
     assert sorted(hot_key_hashes(rows, ["key"]).values())[-3:] == pytest.approx([2, 4, 8], abs=1)
