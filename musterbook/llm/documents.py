@@ -10,6 +10,8 @@ A table of documents has an integer ``doc_id`` and a string ``text``. Either may
   own result columns replace those of the same name.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import unnest
 from musterbook.operators.frames import materialized
+from musterbook.operators.skew import fits_broadcast, hot_key_hashes, salted_join
 
 # The columns that name a document and give its rank.
 KEY = ("rank", "variant")
@@ -59,6 +62,18 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def join_by_document(
+    texts: DataFrame, findings: DataFrame, keys: Sequence[str] = KEY, how: str = "inner"
+) -> DataFrame:
+    """Join on a rank and a variant, spreading a much repeated document over many tasks.
+
+    Only a frequent id can belong to one, so the texts are searched for it only if there is such.
+    """
+    if fits_broadcast(findings) or hot_key_hashes(texts, keys[:1]):
+        return salted_join(texts, findings, keys, how, salt_columns=keys)
+    return texts.join(findings, list(keys), how)
+
+
 def with_findings(
     docs: DataFrame,
     findings: DataFrame,
@@ -73,13 +88,14 @@ def with_findings(
     """
     keys = [spare_name(docs, key) for key in KEY]
     keyed = docs.withColumns(dict(zip(keys, key_columns(scope))))
-    if once_each:
-        other_columns = F.expr("to_json(struct(* EXCEPT (text)))")
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(name))
-        keyed = keyed.withColumn(name, other_columns).withColumn(name, place)
-        keyed = keyed.where(F.col(name) == 1).drop(name)
     packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*keys, name)
-    return keyed.join(packed, keys, "left").drop(*keys)
+    if not once_each:
+        return join_by_document(keyed, packed, keys, "left").drop(*keys)
+    # Spark applies this limit inside every task too, so repeats go before the shuffle.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(name))
+    ordered = keyed.withColumn(name, F.expr("to_json(struct(* EXCEPT (text)))"))
+    firsts = ordered.withColumn(name, place).where(F.col(name) == 1).drop(name)
+    return firsts.join(packed, keys, "left").drop(*keys)
 
 
 def flags_by_document(items: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ import random
 import pytest
 
 from musterbook.llm import queries
-from tests.comparing import bag
-from tests.llm.corpus import edited, frame, prose
+from musterbook.llm.documents import key_columns, stored, with_findings
+from tests.comparing import bag, largest_partition_share
+from tests.llm.corpus import edited, frame, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +29,16 @@ def test_lost_executors_change_no_result(spark, request, hot_corpus, query):
     struck = request.getfixturevalue("lost_shuffles")
     assert bag(query(spark, hot_corpus)) == undisturbed
     assert struck
+
+
+@pytest.mark.parametrize("hot_id", ["0", "null"])
+def test_a_much_repeated_row_gets_its_findings_in_many_tasks(spark, no_broadcast, hot_id):
+    ids = spark.range(0, 90_000, 1, 64).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id")
+    docs = with_clashing_columns(ids.selectExpr("doc_id", "'words' AS text", "map(1, 2) AS tags"))
+    findings = stored(docs.select(*key_columns(), "doc_id").distinct())
+    joined = with_findings(docs, findings, "result")
+    assert joined.columns == [*docs.columns, "result"]
+    assert bag(joined.selectExpr("isnotnull(result) AND result.doc_id <=> doc_id")) == {
+        (True,): 90_000
+    }
+    assert largest_partition_share(joined.select("result")) < 1 / 4
