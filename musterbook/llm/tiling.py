@@ -24,6 +24,9 @@ from musterbook.operators.skew import salted_join
 _CELL_NODES = 200
 _CELL_SHINGLES = 2**19
 
+# A home's cells are listed in pages of this many, so that no row grows with the size of a home.
+_PAGE_CELLS = 256
+
 
 def find_homes(nodes: DataFrame) -> DataFrame:
     """Each ``node`` that shares a branch, with its ``size``, ``home`` and those ``branches``."""
@@ -68,14 +71,15 @@ def deal_tiles(members: DataFrame, cliques: DataFrame | None) -> GroupedData:
     nodes = nodes.withColumn("group", F.xxhash64("home", "clique"))
     parted = salted_join(nodes, _parts(nodes, "group"), ["group"])
     cell, branch = F.xxhash64("group", _part()).alias("cell"), F.explode("branches").alias("branch")
-    placed = stored(parted.select("node", "clique", cell, branch))
+    page = F.floor(_part() / _PAGE_CELLS).alias("page")
+    placed = stored(parted.select("node", "clique", cell, page, branch))
 
-    by_branch = placed.groupBy("branch", F.col("clique").alias("theirs"))
+    by_branch = placed.groupBy("branch", "page", F.col("clique").alias("theirs"))
     present = by_branch.agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     strangers = F.coalesce(F.col("clique") != F.col("theirs"), F.lit(True))
     others = F.array_distinct(F.flatten(F.collect_set("cells"))).alias("others")
-    met = salted_join(placed, present, ["branch"]).where(strangers)
-    routes = met.groupBy("node", "cell").agg(others)
+    met = salted_join(placed.drop("page"), present, ["branch"]).where(strangers)
+    routes = met.groupBy("node", "cell", "page").agg(others).drop("page")
 
     ends = {"low": F.least("cell", "other"), "high": F.greatest("cell", "other")}
     dealt = members.drop("branches").join(routes, "node").withColumn("other", F.explode("others"))

@@ -47,8 +47,10 @@ def rows():
     return list(zip(rng.sample(range(-50, 500), len(texts)), texts))
 
 
-def test_classes_and_link_counts_match_brute_force(spark, no_broadcast, monkeypatch, rows):
+@pytest.mark.parametrize("page", [256, 2], ids=["one page of cells", "several pages"])
+def test_classes_and_link_counts_match_brute_force(spark, no_broadcast, monkeypatch, rows, page):
     monkeypatch.setattr(tiling, "_CELL_NODES", 15)
+    monkeypatch.setattr(tiling, "_PAGE_CELLS", page)
     rows = rows + odd_rows()
     members, degree = [{n} for n in range(len(rows))], Counter()
     for pair in true_links(rows):
