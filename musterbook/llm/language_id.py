@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 # This share of every language's probability is spread evenly, for pieces that its sample lacks.
 _SMOOTHING = 0.01
 
+# Before it reads a text, the filter gives an unknown language these odds against all known ones.
+_UNKNOWN_ODDS = 1e-4
+
 # Larger chunks repeat more of their words. Languages take turns, which bounds a task's memory.
 _CHUNK_BYTES = 4 * 2**20
 _LANGUAGES_PER_PASS = 4
@@ -94,14 +97,27 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in a language, or in one of ``languages``.
 
-    A model that knows no language can judge none, so it rejects only the texts without a letter.
+    One language is always the likeliest, even for a text in another script. So here they also
+    compete with an unknown language that finds all pieces equally likely, and texts that it
+    explains best are rejected. A model that knows no language rejects only those without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())
     name = spare_name(docs, "prediction")
-    wanted = list(model.languages if languages is None else languages)
+    wanted = sorted({*(model.languages if languages is None else languages)} - {UNDETERMINED})
     accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
-    return docs.withColumn(name, _prediction(model)).where(accepted).drop(name)
+    return docs.withColumn(name, _prediction(_with_unknown(model))).where(accepted).drop(name)
+
+
+def _with_unknown(model: LanguageModel) -> LanguageModel:
+    pieces = len(model.vocabulary.pieces)
+    prior = np.logaddexp.reduce(model.log_priors) + np.log(_UNKNOWN_ODDS)
+    return LanguageModel(
+        model.vocabulary,
+        [*model.languages, UNDETERMINED],
+        np.append(model.log_priors, prior),
+        np.column_stack([model.log_probabilities, np.full(pieces, -np.log(pieces))]),
+    )
 
 
 def _has_letter() -> Column:

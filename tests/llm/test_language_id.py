@@ -92,6 +92,17 @@ def test_the_filter_keeps_the_wanted_languages(spark, model):
     assert [row.doc_id for row in northern.collect()] == [2]
 
 
+def test_the_filter_rejects_languages_that_the_model_never_saw(spark, model):
+    rng = random.Random(3)
+    scripts = ["αβγδεζηθικλμ", "的一是不了人我在有他", "bcdfgjkpqvxz"]
+    foreign = [" ".join("".join(rng.choices(own, k=5)) for _ in range(200)) for own in scripts]
+    known = [prose(rng, words, name) for name in SYLLABLES for words in (3, 200)]
+    quoting = f"{prose(rng, 100)} {foreign[0][:30]}"
+    docs = frame(spark, list(enumerate([*foreign, *known, quoting])))
+    assert identify_languages(docs, model).where("score < 0.65").isEmpty()
+    assert {row.text for row in keep_identified(docs, model).collect()} == {*known, quoting}
+
+
 def test_a_model_without_labels_judges_nothing(spark, vocabulary):
     docs = frame(spark, [(1, "words", None), (2, "", None)], "lang string")
     blank = train_language_model(docs, vocabulary)
