@@ -10,8 +10,6 @@ A table of documents has an integer ``doc_id`` and a string ``text``. Either may
   own result columns replace those of the same name.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -62,18 +60,6 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def join_by_document(
-    texts: DataFrame, findings: DataFrame, keys: Sequence[str] = KEY, how: str = "inner"
-) -> DataFrame:
-    """Join on a rank and a variant, spreading a much repeated document over many tasks.
-
-    Only a frequent id can belong to one, so the texts are searched for it only if there is such.
-    """
-    if fits_broadcast(findings) or hot_key_hashes(texts, keys[:1]):
-        return salted_join(texts, findings, keys, how, salt_columns=keys)
-    return texts.join(findings, list(keys), how)
-
-
 def with_findings(
     docs: DataFrame,
     findings: DataFrame,
@@ -90,7 +76,7 @@ def with_findings(
     keyed = docs.withColumns(dict(zip(keys, key_columns(scope))))
     packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*keys, name)
     if not once_each:
-        return join_by_document(keyed, packed, keys, "left").drop(*keys)
+        return _join_repeats(keyed, packed, keys).drop(*keys)
     # Spark applies this limit inside every task too, so repeats go before the shuffle.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(name))
     ordered = keyed.withColumn(name, F.expr("to_json(struct(* EXCEPT (text)))"))
@@ -98,6 +84,16 @@ def with_findings(
     return firsts.join(packed, keys, "left").drop(*keys)
 
 
+def _join_repeats(texts: DataFrame, findings: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join on rank and variant that spreads a much repeated document over many tasks.
+
+    Only a frequent id can belong to one, so without such an id no text is read to look for it.
+    """
+    if fits_broadcast(findings) or hot_key_hashes(texts, keys[:1]):
+        return salted_join(texts, findings, keys, "left", salt_columns=keys)
+    return texts.join(findings, keys, "left")
+
+
 def flags_by_document(items: DataFrame) -> DataFrame:
     """Gather rows of ``KEY`` and an ``item`` number into one bit set, ``flags``, per document."""
     blocks = items.groupBy(*KEY, F.shiftright("item", 6).alias("block"))
