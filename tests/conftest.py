@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Task counts are otherwise refreshed so rarely that ``lost_shuffles`` misses short stages.
+        .config("spark.ui.liveUpdate.period", "0")
         .getOrCreate()
     )
 
