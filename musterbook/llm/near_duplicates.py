@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import bounds_of, hash_rows, lists, rolling_hashes, structs
@@ -30,7 +30,14 @@ from musterbook.llm.documents import (
 )
 from musterbook.llm.lsh_forest import Forest, Links
 from musterbook.llm.texts import PLAIN_WORDS, Texts, Words, text_udf
-from musterbook.llm.tiling import deal_tiles, find_cliques, find_homes, unpack_sets
+from musterbook.llm.tiling import (
+    crowded,
+    deal_chains,
+    deal_tiles,
+    find_cliques,
+    find_homes,
+    unpack_sets,
+)
 from musterbook.operators.components import connected_components
 from musterbook.operators.skew import salted_join
 
@@ -56,14 +63,19 @@ def find_near_duplicates(
     or empty, links only to identical texts. Ids rank as ``documents`` describes. Repeated rows link
     to each other and get the same result. Other columns are ignored; an empty table gives no rows.
     """
-    return _classes(docs, shingle_words, forest).drop(*KEY)
+    index = _index(docs, shingle_words, forest)
+    return _classes(index, find_cliques(index.members, forest.threshold), forest).drop(*KEY)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
 ) -> DataFrame:
-    """One row, with all its columns, of each class of ``find_near_duplicates``: the first."""
-    classes = _classes(docs, shingle_words, forest)
+    """One row, with all its columns, of each class of ``find_near_duplicates``: the first.
+
+    No links are counted, so the members of a large group are not compared once they are connected.
+    """
+    index = _index(docs, shingle_words, forest)
+    classes = _classes(index, _connected_crowds(index.members, forest), forest)
     duplicates = stored(classes.where("is_duplicate").select(*KEY, "is_duplicate").distinct())
     name = spare_name(docs, "duplicate")
     marked = with_findings(docs, duplicates, name, once_each=True)
@@ -81,13 +93,12 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, forest: Forest = Fore
     return tiles.applyInArrow(lambda tile: _list_pairs(tile, forest), returns)
 
 
-def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
-    rows, nodes, members = _index(docs, shingle_words, forest)
-    tallies = stored(_tallies(members, forest))
-    components = connected_components(tallies.selectExpr("node AS a", "root AS b"))
-    links = tallies.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
+def _classes(index: _Index, cliques: DataFrame, forest: Forest) -> DataFrame:
+    rows, nodes, members = index
+    tallies = stored(_tally_tiles(deal_tiles(members, cliques), forest).union(_granted(cliques)))
+    links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
 
-    related = nodes.join(links, "node", "left").select(
+    related = nodes.join(links.join(_components(tallies), "node"), "node", "left").select(
         "content",
         "first",
         F.coalesce("component", "node").alias("component"),
@@ -107,13 +118,28 @@ def _classes(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     )
 
 
-def _tallies(members: DataFrame, forest: Forest) -> DataFrame:
-    """What its clique and each of its tiles give a ``node``: ``links`` and a connected ``root``."""
-    cliques = find_cliques(members, forest.threshold)
+def _connected_crowds(members: DataFrame, forest: Forest) -> DataFrame:
+    """The large groups that chains connect. Taken for cliques, they still give the true classes."""
+    connected = _components(_tally_tiles(deal_chains(members), forest))
+    cliques = connected.select("node", F.col("component").alias("clique"))
+    sized = stored(members.select("node", "size", "copies").join(cliques, "node"))
+    return stored(crowded(sized, "clique").select("node", "copies", "clique"))
+
+
+def _tally_tiles(tiles: GroupedData, forest: Forest) -> DataFrame:
+    """What each of its tiles gives a ``node``: a connected ``root`` and some ``links``."""
+    returns = "node bigint, root bigint, links bigint"
+    return tiles.applyInArrow(lambda tile: _tally(tile, forest), returns)
+
+
+def _granted(cliques: DataFrame) -> DataFrame:
+    """The root and the links that a node has by its clique, without any comparison."""
     sums = cliques.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-    certain = salted_join(cliques, sums, ["clique"]).selectExpr("node", "root", "size - copies")
-    tiles, returns = deal_tiles(members, cliques), "node bigint, root bigint, links bigint"
-    return tiles.applyInArrow(lambda tile: _tally(tile, forest), returns).union(certain)
+    return salted_join(cliques, sums, ["clique"]).selectExpr("node", "root", "size - copies")
+
+
+def _components(tallies: DataFrame) -> DataFrame:
+    return connected_components(tallies.selectExpr("node AS a", "root AS b"))
 
 
 def _index(docs: DataFrame, shingle_words: int, forest: Forest) -> _Index:

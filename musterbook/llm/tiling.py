@@ -8,6 +8,9 @@ Tiles grow with the square of a home's size, which *cliques* avoid where the cop
 set lacks ``m`` elements of some set C and has ``e`` others, and a second ``m'`` and ``e'``, their
 similarity is at least ``(|C| - m - m') / (|C| + e + e')``. So all nodes that are near enough to one
 set are linked to each other for certain, and need not meet.
+
+Where only the classes are wanted, nodes need not meet once any path of links connects them. Such
+paths are found first in a *chain* of tiles, in which each cell of a home meets only the next.
 """
 
 import numpy as np
@@ -37,16 +40,21 @@ def find_homes(nodes: DataFrame) -> DataFrame:
     return by_node.agg(F.min("hub").alias("home"), F.collect_list("branch").alias("branches"))
 
 
+def crowded(nodes: DataFrame, key: str) -> DataFrame:
+    """The nodes of the keys that fill more than one cell, with their number of ``parts``."""
+    return salted_join(nodes, _crowded_keys(nodes, key), [key])
+
+
 def find_cliques(members: DataFrame, threshold: float) -> DataFrame:
     """The ``node``, ``copies`` and ``clique`` of those near the consensus of a home of many cells.
 
     The consensus is taken from one cell. It decides only how much work is saved, never a link.
     """
-    crowded = stored(_parts(members, "home").where(F.col("parts") > 1))
-    if crowded.isEmpty():
+    homes = _crowded_keys(members, "home")
+    if homes.isEmpty():
         return empty_frame(members.sparkSession, "node bigint, copies bigint, clique bigint")
     sets = members.select("node", "copies", "home", "shingles")
-    sample = salted_join(sets, crowded, ["home"]).where(_part() == 0).groupBy("home")
+    sample = salted_join(sets, homes, ["home"]).where(_part() == 0).groupBy("home")
     centres = stored(sample.applyInArrow(_consensus, "home bigint, centre binary"))
 
     @F.arrow_udf("boolean")
@@ -58,6 +66,14 @@ def find_cliques(members: DataFrame, threshold: float) -> DataFrame:
     return stored(near.select("node", "copies", F.col("home").alias("clique")))
 
 
+def deal_chains(members: DataFrame) -> GroupedData:
+    """Tiles of neighbouring cells, for the homes of many. No node is in more than two."""
+    placed = crowded(members.drop("branches"), "home").withColumn("cell", _part())
+    dealt = placed.withColumn("low", F.explode(F.array(F.col("cell") - 1, "cell")))
+    dealt = dealt.withColumn("high", F.col("low") + 1).where("low >= 0 AND high < parts")
+    return spread_by(dealt, ["home", "low"]).groupBy("home", "low")
+
+
 def deal_tiles(members: DataFrame, cliques: DataFrame | None) -> GroupedData:
     """The ``members`` with their ``cell``, grouped by the ``low`` and ``high`` cell of each tile.
 
@@ -97,6 +113,10 @@ def _parts(nodes: DataFrame, key: str) -> DataFrame:
     return nodes.groupBy(key).agg(F.ceil(load).alias("parts"))
 
 
+def _crowded_keys(nodes: DataFrame, key: str) -> DataFrame:
+    return stored(_parts(nodes, key).where(F.col("parts") > 1))
+
+
 def _part() -> Column:
     return F.pmod(F.xxhash64("node"), "parts")
 

@@ -34,6 +34,24 @@ def true_links(rows):
     return {pair: similarity for pair, similarity in jaccard.items() if similarity >= 0.8}
 
 
+def class_ids(rows, links):
+    """For each row, the lowest id among the rows that the links connect it to."""
+    members = [{n} for n in range(len(rows))]
+    for a, b in links:
+        united = members[a] | members[b]
+        for member in united:
+            members[member] = united
+    return [min({rows[m][0] for m in own} - {None}, default=None) for own in members]
+
+
+@pytest.fixture
+def dealt(monkeypatch):
+    """Collects each table that is dealt into tiles."""
+    spread, tables = tiling.spread_by, []
+    monkeypatch.setattr(tiling, "spread_by", lambda df, by: tables.append(df) or spread(df, by))
+    return tables
+
+
 @pytest.fixture(scope="module")
 def rows():
     """A crowd of near copies, a chain, exact copies, a shared passage, a pair at exactly 0.8."""
@@ -52,21 +70,30 @@ def test_classes_and_link_counts_match_brute_force(spark, no_broadcast, monkeypa
     monkeypatch.setattr(tiling, "_CELL_NODES", 15)
     monkeypatch.setattr(tiling, "_PAGE_CELLS", page)
     rows = rows + odd_rows()
-    members, degree = [{n} for n in range(len(rows))], Counter()
-    for pair in true_links(rows):
-        degree.update(pair)
-        united = members[pair[0]] | members[pair[1]]
-        for member in united:
-            members[member] = united
-    firsts = [min({rows[m][0] for m in own} - {None}, default=None) for own in members]
+    links = true_links(rows)
+    firsts, degree = class_ids(rows, links), Counter(end for pair in links for end in pair)
     expected = [(row[0], firsts[n], degree[n], row[0] != firsts[n]) for n, row in enumerate(rows)]
     found = find_near_duplicates(with_clashing_columns(frame(spark, rows))).collect()
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
-def test_close_copies_are_counted_without_meeting_in_tiles(spark, monkeypatch):
-    spread, dealt = tiling.spread_by, []
-    monkeypatch.setattr(tiling, "spread_by", lambda df, by: dealt.append(df) or spread(df, by))
+def test_the_filter_keeps_what_brute_force_keeps(spark, no_broadcast, monkeypatch, dealt, rows):
+    monkeypatch.setattr(tiling, "_CELL_NODES", 10)
+    kept = drop_near_duplicates(frame(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == sorted({*class_ids(rows, true_links(rows))})
+    assert not any(table.isEmpty() for table in dealt)
+
+
+def test_the_filter_stops_comparing_loose_copies_once_they_are_connected(spark, dealt):
+    rng = random.Random(3)
+    base = prose(rng, 170)
+    copies = frame(spark, [(number, edited(rng, base, 2)) for number in range(4000)])
+    assert [row.doc_id for row in drop_near_duplicates(copies).collect()] == [0]
+    # Meeting all others would take each copy to 20 tiles.
+    assert sum(table.count() for table in dealt) < 4 * 4000
+
+
+def test_close_copies_are_counted_without_meeting_in_tiles(spark, dealt):
     rng = random.Random(2)
     base = prose(rng, 120)
     copies = frame(spark, [(number, edited(rng, base, 1)) for number in range(3000)])
@@ -114,5 +141,6 @@ def test_prefixes_shorten_further_for_sets_with_many_close_calls():
 
 def test_an_empty_table_gives_no_rows_and_an_impossible_target_is_refused(spark):
     assert find_near_duplicates(frame(spark, [])).isEmpty()
+    assert drop_near_duplicates(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="cannot be met"):
         Forest(threshold=0.1, trees=2)
