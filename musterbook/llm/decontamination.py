@@ -6,11 +6,13 @@ same one, so joining the fingerprints of documents and items misses no shared sp
 length. Each hit is then extended to the windows around it, which are compared word for word.
 
 A Bloom filter of the items' fingerprints stops nearly all others inside the scan. The search
-shuffles no texts, and the benchmark may be of any size.
+shuffles no texts, and the benchmark may be of any size. A window that many items share, such as a
+common prompt, is searched for once; its items are looked up only for a report that names them.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,16 @@ from musterbook.operators.skew import salted_join
 _MARKS = """n_words bigint,
     marks array<struct<fingerprint: bigint, width: int, start: bigint, words: binary>>"""
 
+_WINDOW = ("fingerprint", "width", "words")
+
+
+class _Search(NamedTuple):
+    """Each row's word count, the documents' windows that an item has, and the items' windows."""
+
+    rows: DataFrame
+    matches: DataFrame
+    item_windows: DataFrame
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 7
@@ -43,8 +55,10 @@ def find_contamination(
     not listed, and a repeated id is listed once. Repeated rows get the same result, other columns
     are ignored, and an empty benchmark leaves every document clean.
     """
-    scanned, hits = _scan(docs, benchmark, window_words, gram_words)
-    return salted_join(scanned.drop("marks"), hits, KEY, "left").select(
+    rows, matches, item_windows = _search(docs, benchmark, window_words, gram_words)
+    matches = stored(matches)
+    hits = stored(_hit_spans(matches).join(_quoted_items(matches, item_windows), list(KEY)))
+    return salted_join(rows, hits, KEY, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -57,23 +71,21 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 7
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` hits no word."""
-    _, hits = _scan(docs, benchmark, window_words, gram_words)
+    matches = _search(docs, benchmark, window_words, gram_words).matches
     name = spare_name(docs, "hits")
-    marked = with_findings(docs, hits.select(*KEY, "n_hit"), name)
+    marked = with_findings(docs, stored(matches.groupBy(*KEY).count()), name)
     return marked.where(F.col(name).isNull()).drop(name)
 
 
-def _scan(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's word count, and the hits of the documents that have any."""
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> _Search:
     if min(window_words, gram_words) < 1:
         raise ValueError("windows and grams must have at least one word")
     mark_items = text_udf(partial(_mark_items, window=window_words, gram=gram_words), _MARKS)
     items = benchmark.select("item_id", mark_items("text").alias("found"))
     item_windows = _extended(items.select("item_id", F.inline("found.marks")))
     item_windows = stored(item_windows.drop("start").distinct())
-    fingerprints = stored(item_windows.select("fingerprint", "width").distinct())
+    windows = stored(item_windows.select(*_WINDOW).distinct())
+    fingerprints = stored(windows.select("fingerprint", "width").distinct())
 
     widths = [row.width for row in fingerprints.select("width").distinct().collect()]
     wanted = BloomFilter.of(fingerprints, "fingerprint")
@@ -83,8 +95,8 @@ def _scan(
 
     marks = scanned.select(*KEY, F.inline("marks"))
     seeds = salted_join(marks, fingerprints, ["fingerprint", "width"], "left_semi")
-    matches = salted_join(_extended(seeds), item_windows, ["fingerprint", "width", "words"])
-    return scanned, stored(_hits_by_document(matches))
+    matches = salted_join(_extended(seeds), windows, _WINDOW, "left_semi")
+    return _Search(scanned.drop("marks"), matches, item_windows)
 
 
 def _extended(marks: DataFrame) -> DataFrame:
@@ -96,26 +108,29 @@ def _extended(marks: DataFrame) -> DataFrame:
     return listed.withColumn("shift", F.explode(shifts)).withColumns(moved).drop("shift")
 
 
-def _hits_by_document(matches: DataFrame) -> DataFrame:
+def _hit_spans(matches: DataFrame) -> DataFrame:
     """Merge the matched windows of each document into maximal spans."""
     end = (F.col("start") + F.col("width")).alias("end")
-    windows = matches.groupBy(*KEY, "start", end).agg(F.collect_set("item_id").alias("item_ids"))
+    windows = matches.select(*KEY, "start", end).distinct()
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(*ALL_BEFORE))
     opened = windows.withColumn("opens", F.col("start") > reached)
     numbered = opened.withColumn("span", F.count_if("opens").over(in_order))
 
-    all_items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    spans = numbered.groupBy(*KEY, "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), all_items.alias("item_ids")
-    )
+    ends = F.min("start").alias("start"), F.max("end").alias("end")
+    spans = numbered.groupBy(*KEY, "span").agg(*ends)
     return spans.groupBy(*KEY).agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        all_items.alias("item_ids"),
     )
 
 
+def _quoted_items(matches: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of each document. A window that it repeats is looked up once."""
+    quoted = salted_join(stored(matches.drop("start").distinct()), item_windows, _WINDOW)
+    return quoted.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _mark_items(texts: Texts, window: int, gram: int) -> pa.Array:
     """An item shorter than the window is one window of its own width."""
     words = Words(texts, PLAIN_WORDS)

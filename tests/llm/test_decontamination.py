@@ -59,6 +59,16 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert Counter(row[:2] for row in rows) == Counter(nearly + odd_rows())
 
 
+def test_a_prompt_of_many_items_is_not_multiplied_by_its_showings(spark, no_broadcast):
+    """Pairing every showing with every item would make 400 million rows."""
+    prompt = "choose the one best answer to the question given below "
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", f"'{prompt}' || id AS text")
+    docs = frame(spark, [(1, prompt * 20_000), (2, "clean")])
+    found = find_contamination(docs, benchmark).selectExpr("doc_id", "n_hit", "size(item_ids)")
+    assert sorted(found.collect()) == [(1, 200_000, 20_000), (2, 0, 0)]
+    assert drop_contaminated(docs, benchmark).collect() == [(2, "clean")]
+
+
 def test_empty_tables(spark):
     clean = find_contamination(frame(spark, [(1, "a b")]), literal_frame(spark, [], ITEMS))
     assert clean.collect() == [(1, 2, 0, [], [])]
