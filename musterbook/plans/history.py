@@ -52,12 +52,16 @@ def sole_holdings(live: DataFrame, snapshots: DataFrame) -> DataFrame:
     # The live rows have no date, and so count as one more holder.
     everywhere = snapshots.unionByName(live, allowMissingColumns=True)
     holder = F.when(~varies("snapshot_date"), F.min("snapshot_date")).alias("snapshot_date")
-
+    by_holder = everywhere.groupBy(*live.columns).agg(holder).groupBy("id", "snapshot_date").count()
+    by_id = by_holder.groupBy("id").agg(
+        F.collect_list(F.struct("snapshot_date", "count")).alias("holders")
+    )
+    holdings = by_id.select(F.inline("holders"), (F.size("holders") == 1).alias("alone"))
+    sole = holdings.groupBy("snapshot_date").agg(
+        F.sum("count").alias("sole_rows"), F.count_if("alone").alias("sole_ids")
+    )
     totals = snapshots.groupBy("snapshot_date").agg(F.count("*").alias("row_count"))
-    for name, columns in {"sole_rows": live.columns, "sole_ids": ["id"]}.items():
-        sole = everywhere.groupBy(*columns).agg(holder).groupBy("snapshot_date").count()
-        totals = totals.join(sole.withColumnRenamed("count", name), "snapshot_date", "left")
-    return totals.fillna(0)
+    return totals.join(sole, "snapshot_date", "left").fillna(0)
 
 
 def validity_periods(snapshots: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -7,7 +7,16 @@ import pytest
 
 from musterbook.operators import skew
 from musterbook.plans.reports import hires_by_quarter
-from musterbook.queries import backups, estimates, loading, matching, reports, streams, trends
+from musterbook.queries import (
+    backups,
+    estimates,
+    history,
+    loading,
+    matching,
+    reports,
+    streams,
+    trends,
+)
 from musterbook.sources.dataset import open_dataset
 from tests import samples
 from tests.comparing import (
@@ -106,6 +115,13 @@ def test_a_merge_scans_the_landing_table_twice(spark, no_broadcast, skewed_data)
     assert "".join(plans).count("hired_employees.parquet") == 2
 
 
+def test_what_is_at_stake_is_found_in_one_scan_of_the_rows(spark, no_broadcast, skewed_data):
+    with executed_plans(spark) as plans:
+        history.snapshots_at_stake(spark, skewed_data).collect()
+    scans = [line for line in "\n".join(plans).splitlines() if "ReadSchema: struct<id:" in line]
+    assert sorted("hire_snapshots.parquet" in scan for scan in scans) == [False, True]
+
+
 def test_the_quarterly_report_filters_at_the_scan_and_stays_in_the_jvm(spark, typical_data, capsys):
     data = open_dataset(spark, typical_data)
     hires_by_quarter(data.hires, data.departments, data.jobs).explain("formatted")
