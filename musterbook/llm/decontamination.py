@@ -51,9 +51,10 @@ def find_contamination(
     item. Returns ``doc_id``, ``n_words``, ``n_hit``, the maximal ``spans`` of hit words, and the
     sorted ``item_ids`` involved. ``gram_words`` affects only the speed.
 
-    Null and empty texts have no words, and match nothing. An item without an id hits words but is
-    not listed, and a repeated id is listed once. Repeated rows get the same result, other columns
-    are ignored, and an empty benchmark leaves every document clean.
+    Texts of any length are searched whole. Null and empty ones have no words, and match nothing. An
+    item without an id hits words but is not listed, and a repeated id is listed once. Repeated rows
+    get the same result, and other columns are ignored. An empty benchmark leaves every document
+    clean, and an empty table of documents gives no rows.
     """
     rows, matches, item_windows = _search(docs, benchmark, window_words, gram_words)
     matches = stored(matches)
@@ -70,7 +71,10 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 7
 ) -> DataFrame:
-    """The rows, with all their columns, in which ``find_contamination`` hits no word."""
+    """The rows, with all their columns, in which ``find_contamination`` hits no word.
+
+    Null and empty texts stay, repeated rows share one fate, and an empty table gives no rows.
+    """
     matches = _search(docs, benchmark, window_words, gram_words).matches
     name = spare_name(docs, "hits")
     marked = with_findings(docs, stored(matches.groupBy(*KEY).count()), name)

@@ -5,7 +5,7 @@ A table of documents has an integer ``doc_id`` and a string ``text``. Either may
 - A document is its id together with its text. Rows that agree in both are one document, and each
   of them gets that document's result.
 - Documents rank by id, a null id last. Different texts under one id rank by a hash of the text.
-- A null text counts as empty.
+- A null text counts as empty. A text of any length is read whole, by one task.
 - Other columns are never read. An operator that returns the documents carries them along, and its
   own result columns replace those of the same name.
 """

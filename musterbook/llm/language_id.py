@@ -100,6 +100,8 @@ def keep_identified(
     One language is always the likeliest, even for a text in another script. So here they also
     compete with an unknown language that finds all pieces equally likely, and texts that it
     explains best are rejected. A model that knows no language rejects only those without a letter.
+
+    Null and empty texts always go, repeated rows share one fate, and an empty table gives no rows.
     """
     if not model.languages:
         return docs.where(_has_letter())

@@ -47,8 +47,9 @@ def scan_licenses(
     ``label`` and ``base``, and a ``score`` that is 1 for an exact copy. Matches may overlap, and
     every exact copy is listed. Case (A-Z), spacing and punctuation do not matter.
 
-    Every row is scanned by itself, whatever its id and however often it repeats. A null or empty
-    text has no words and no matches. Other columns are ignored, and an empty table gives no rows.
+    Every row is scanned whole and by itself, whatever its id and length and however often it
+    repeats. A null or empty text has no words and no matches. Other columns are ignored, and an
+    empty table gives no rows.
     """
     places = _template_places(docs.sparkSession, templates, voting.gram_words)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")

@@ -59,9 +59,10 @@ def find_near_duplicates(
     that links connect, and bears the id of its first document; the others are duplicates. Words
     are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 
-    A text with fewer than ``shingle_words`` words is one shingle. One without words, such as null
-    or empty, links only to identical texts. Ids rank as ``documents`` describes. Repeated rows link
-    to each other and get the same result. Other columns are ignored; an empty table gives no rows.
+    All shingles of a text count, however long it is. A text with fewer than ``shingle_words`` words
+    is one shingle. One without words, such as null or empty, links only to identical texts. Ids
+    rank as ``documents`` describes. Repeated rows link to each other and get the same result. Other
+    columns are ignored; an empty table gives no rows.
     """
     index = _index(docs, shingle_words, forest)
     return _classes(index, find_cliques(index.members, forest.threshold), forest).drop(*KEY)
@@ -72,6 +73,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each class of ``find_near_duplicates``: the first.
 
+    Of repeated rows one stays, and so does one of all null and empty texts. Where rows tie in id
+    and text, that stays whose other columns come first as JSON. An empty table gives no rows.
+
     No links are counted, so the members of a large group are not compared once they are connected.
     """
     index = _index(docs, shingle_words, forest)

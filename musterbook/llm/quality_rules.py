@@ -58,15 +58,18 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     one) and ``n_repeat_words``. ``removed_lines`` numbers the boilerplate lines from 0. A document
     is ``kept`` unless it is ``base_failed`` or ``depleted``.
 
-    A null or empty text has no words and fails. Rows whose ``host`` is null form one host. Repeated
-    rows count as one document and get the same result. Other columns are ignored, and an empty
-    table gives no rows.
+    Texts of any length are measured whole. A null or empty one has no words and fails. Rows whose
+    ``host`` is null form one host. Repeated rows count as one document and get the same result.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, host, rules).drop(*KEY)
 
 
 def clean_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns but without boilerplate."""
+    """The rows that ``judge_documents`` keeps, with all their columns but without boilerplate.
+
+    Null and empty texts go, repeated rows share one fate, and an empty table gives no rows.
+    """
     kept = _verdicts(docs, host, rules).where("kept").select(*KEY, "removed_lines").distinct()
     name = spare_name(docs, "verdict")
     judged = with_findings(docs, stored(kept), name, scope=host).where(F.col(name).isNotNull())

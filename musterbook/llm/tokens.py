@@ -44,7 +44,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id: in
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids``, packed as ``ID_TYPE``. Every piece but a document's last is full. A null or empty text
     is the end id alone. Every row is cut by itself, whatever its id and however often it repeats.
-    Other columns are ignored. Executors need no copy of the tokenizer's file.
+    Other columns are ignored, and an empty table gives no rows. Executors need no copy of the
+    tokenizer's file.
     """
     if max_tokens < 1:
         raise ValueError("a piece must hold at least one token")
