@@ -6,7 +6,6 @@ the place where the template would start. A true copy fills one diagonal; an edi
 votes over neighbouring ones, which are merged. The words behind the votes then verify each span.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
@@ -18,8 +17,10 @@ from musterbook.llm.documents import stored
 from musterbook.llm.license_templates import TEMPLATES, Template
 from musterbook.operators.skew import salted_join
 
-# A word is a run of lower-case letters, digits and non-ASCII characters.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters, digits and non-ASCII characters. This translation lowers A-Z and turns
+# all that separates words into spaces, which costs far less than matching words with a pattern.
+_SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
+_FOLDING = (ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,8 @@ def scan_licenses(
 
 def _grams(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``text`` by ``n_words`` and a row for each ``gram``, with its ``hash`` and place."""
-    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    split = rows.withColumn("words", F.regexp_extract_all(text, F.lit(_WORD), 0))
+    text = F.translate(F.coalesce("text", F.lit("")), *_FOLDING)
+    split = rows.withColumn("words", F.array_remove(F.split(text, " "), ""))
     split = split.withColumn("n_words", F.size("words").cast("bigint"))
     count = F.greatest(F.size("words") - width + 1, F.lit(0))
     shifted = [F.slice("words", shift + 1, count).alias(f"w{shift}") for shift in range(width)]
@@ -79,7 +80,9 @@ def _grams(rows: DataFrame, width: int) -> DataFrame:
 
 def _template_places(spark: SparkSession, templates: Sequence[Template], width: int) -> DataFrame:
     """The k-grams of all templates, stored so that Spark knows whether it may broadcast them."""
-    if not templates or any(len(re.findall(_WORD, t.text.lower())) < width for t in templates):
+    folding = str.maketrans(*_FOLDING)
+    wordings = [template.text.translate(folding).encode().split() for template in templates]
+    if min(map(len, wordings), default=0) < width:
         raise ValueError(f"a scan needs templates of at least {width} words each")
     entries = [
         F.struct(*(F.lit(value).alias(name) for name, value in template._asdict().items()))

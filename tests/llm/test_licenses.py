@@ -57,3 +57,11 @@ def test_an_empty_table_gives_no_rows_and_a_tiny_template_is_refused(spark):
     assert scan_licenses(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(frame(spark, []), [Template("short", "public domain")])
+
+
+def test_exactly_the_ascii_signs_separate_words(spark):
+    signs = [*map(chr, range(0x180)), "\N{EM SPACE}", "\N{KELVIN SIGN}", "\N{GRINNING FACE}"]
+    rows = list(enumerate(f"{sign}CC{sign}by{sign}{sign}nc{sign}" for sign in signs))
+    found = scan_licenses(frame(spark, rows)).selectExpr("doc_id", "n_words", "size(matches)")
+    counts = [(doc_id, len(plain_words(text))) for doc_id, text in rows]
+    assert sorted(found.collect()) == [(doc_id, n, int(n == 3)) for doc_id, n in counts]
