@@ -15,10 +15,13 @@ be a record, is *plain*: each of its lines is a record, and it never leaves the
 blocks go through Python once. No record crosses a stretch that could not be one, so a task
 *settles* all lines between the first and the last such stretch of its block by itself. Only the few
 lines at the block's *edges*, whose meaning depends on the neighbouring blocks, are shuffled.
+
+A task settles its lines batch by batch and *holds* only those that may belong to an unfinished
+record. If these grow too many they become edges too, so its memory does not depend on the block.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,9 @@ from musterbook.session import pin_file_splits
 
 _STRETCHES_PER_SLICE = 2**16
 
+# Held lines beyond this size are left to the shuffle. The records are the same either way.
+_HELD_BYTES = 8 * 2**20
+
 
 def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Pieces of text that hold whole records, nearly always one, each with its line end.
@@ -48,13 +54,14 @@ def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     numbered = lines.withColumn("number", F.monotonically_increasing_id())
     blocks = materialized(_classify_blocks(numbered, file_keys))
     # There is one of these per file split, so no more than Spark itself lists to plan the scan.
-    kinds = blocks.select(name, "plain").collect()
+    kinds = blocks.select(name, "plain", "continued").collect()
     quoted_names = [row.block_name for row in kinds if not row.plain]
     plain_names = [row.block_name for row in kinds if row.plain]
     unknown = F.raise_error("a file or its splits changed while it was being read")
     is_plain = name.isin(plain_names) | F.when(name.isin(quoted_names), False).otherwise(unknown)
+    continued = name.isin([row.block_name for row in kinds if row.continued])
 
-    parts = [_rejoined(lines.where(~is_plain), file_keys)] if quoted_names else []
+    parts = [_rejoined(lines.where(~is_plain), file_keys, continued)] if quoted_names else []
     if plain_names or not parts:
         plain = salted_join(numbered.where(is_plain), blocks, ["block_name"])
         position = _first_position() + F.col("number") - F.col("first_number")
@@ -68,7 +75,10 @@ def _first_position() -> Column:
 
 
 def _classify_blocks(numbered: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """For each ``block_name``: its ``first_number``, and whether it is ``plain``."""
+    """For each ``block_name``: its ``first_number``, and whether it is ``plain`` or ``continued``.
+
+    A block is continued if the odd lines on both sides of its start could belong to one record.
+    """
     odd_number = F.when(F.col("odd"), F.col("number"))
     flags = _quote_flags()
     blocks = numbered.withColumn("odd", _is_odd()).groupBy(*file_keys, "block", "block_name")
@@ -82,14 +92,16 @@ def _classify_blocks(numbered: DataFrame, file_keys: Sequence[str]) -> DataFrame
         behind = Window.partitionBy(*file_keys).orderBy(order).rowsBetween(*ALL_BEFORE)
         return F.coalesce(F.last(flag, ignorenulls=True).over(behind), F.lit(False))
 
-    enclosed = nearest("open", F.asc("block")) & nearest("closes", F.desc("block"))
-    plain = (F.col("open").isNull() & ~enclosed).alias("plain")
-    return ends.select("block_name", "first_number", plain)
+    next_closes = F.coalesce("closes", nearest("closes", F.desc("block")))
+    continued = nearest("open", F.asc("block")) & next_closes
+    plain = (F.col("open").isNull() & ~continued).alias("plain")
+    return ends.select("block_name", "first_number", plain, continued.alias("continued"))
 
 
-def _rejoined(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    placed = lines.select(*file_keys, "block", "value", _first_position().alias("position"))
-    columns = placed.withColumn("edge", F.lit(True)).schema
+def _rejoined(lines: DataFrame, file_keys: Sequence[str], continued: Column) -> DataFrame:
+    place = [*file_keys, "block", _first_position().alias("position")]
+    placed = lines.select(*place, "value", "block_name", continued.alias("continued"))
+    columns = lines.select(*place, "value", F.lit(True).alias("edge")).schema
     read = materialized(_with_quote_flags(placed).mapInArrow(_block_reader(file_keys), columns))
     settled = read.where(~F.col("edge")).drop("block", "edge")
     edges = read.where("edge").drop("edge")
@@ -119,52 +131,75 @@ def _with_quote_flags(lines: DataFrame) -> DataFrame:
 def _block_reader(file_keys: Sequence[str]) -> Callable:
     """The per-task step that gives the settled pieces and the edge lines of each block.
 
-    A task holds one file split in memory. The step is a closure so that executors need not have
-    this package installed.
+    A task has one Arrow batch and the held lines in memory. The step is a closure so that executors
+    need not have this package installed.
     """
 
-    def possible_stretches(block: pa.Table, odd: np.ndarray) -> np.ndarray:
-        """Whether each stretch could be a record, as far as this block shows."""
-        stays_open = np.bincount(np.cumsum(odd), ~block["open"].to_numpy()) == 0
-        return stays_open & np.append(block["closes"].to_numpy()[odd], True)
+    def possible_stretches(lines: pa.Table, odd: np.ndarray, continued: bool) -> np.ndarray:
+        """Whether each stretch could be a record. The first can only if it is ``continued``."""
+        stays_open = np.bincount(np.cumsum(odd), ~lines["open"].to_numpy()) == 0
+        stays_open[0] &= continued
+        return stays_open & np.append(lines["closes"].to_numpy()[odd], True)
 
-    def settled_lines(odd: np.ndarray, possible: np.ndarray) -> range:
+    def settled_lines(odd: np.ndarray, possible: np.ndarray) -> slice:
         """The lines from inside the first impossible stretch to inside the last."""
         borders, impossible = np.r_[-1, np.flatnonzero(odd), len(odd)], np.flatnonzero(~possible)
-        if not impossible.size:
-            return range(0)
-        return range(borders[impossible[0]] + 1, borders[impossible[-1] + 1])
-
-    def read_block(block: pa.Table) -> pa.Table:
-        odd, texts = block["odd"].to_numpy(), block["value"].combine_chunks()
-        possible = possible_stretches(block, odd)
-        inner, number = settled_lines(odd, possible), np.arange(len(block))
-        settled = (inner.start <= number) & (number < inner.stop)
-
-        def rows(firsts: np.ndarray, values: pa.Array, edge: bool) -> pa.Table:
-            return (
-                block.select([*file_keys, "block"])
-                .take(firsts)
-                .append_column("value", values)
-                .append_column("position", pa.array(firsts + block["position"][0].as_py()))
-                .append_column("edge", pa.repeat(edge, len(firsts)))
-            )
-
-        # A line starts a piece unless it continues or ends a possible stretch.
-        starts = np.flatnonzero(settled & ~possible[np.cumsum(odd) - odd])
-        pieces = pa.ListArray.from_arrays(np.append(starts, inner.stop), texts)
-        # Among the edges a null line stands in for the settled ones, so no record spans them.
-        edges = np.flatnonzero(~settled | (number == inner.start))
-        edge_rows = rows(edges, texts.take(pa.array(edges, mask=settled[edges])), edge=True)
-        return pa.concat_tables([rows(starts, pc.binary_join(pieces, "\n"), edge=False), edge_rows])
+        return slice(borders[impossible[0]] + 1, borders[impossible[-1] + 1])
+
+    def rows(places: pa.Table, values: pa.Array, edge: bool) -> pa.Table:
+        return (
+            places.select([*file_keys, "block", "position"])
+            .append_column("value", values)
+            .append_column("edge", pa.repeat(edge, len(places)))
+        )
+
+    def edges(lines: pa.Table) -> Iterator[pa.Table]:
+        if len(lines):
+            yield rows(lines, lines["value"], edge=True)
+
+    def pieces(lines: pa.Table, starts: np.ndarray) -> Iterator[pa.Table]:
+        if len(lines):
+            texts = lines["value"].combine_chunks()
+            grouped = pa.ListArray.from_arrays(np.append(starts, len(lines)), texts)
+            yield rows(lines.take(starts), pc.binary_join(grouped, "\n"), edge=False)
+            # Among the edges a null line stands in for the settled ones, so no record spans them.
+            yield rows(lines[:1], pa.nulls(1, texts.type), edge=True)
+
+    def read_block(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+        seen = 0
+        for part in parts:
+            if not seen:
+                held, continued = part[:0], part["continued"][0].as_py()
+            positions = pc.add(part["position"], np.arange(seen, seen + len(part)))
+            placed = part.set_column(len(file_keys) + 1, part.field("position"), positions)
+            held, seen = pa.concat_tables([held, placed]), seen + len(part)
+
+            odd = held["odd"].to_numpy()
+            possible = possible_stretches(held, odd, continued)
+            if not possible.all():
+                inner = settled_lines(odd, possible)
+                # A line starts a piece unless it continues or ends a possible stretch.
+                starts = ~possible[np.cumsum(odd) - odd]
+                yield from edges(held[: inner.start])
+                yield from pieces(held[inner], np.flatnonzero(starts[inner]))
+                held, continued = held[inner.stop :], False
+            if held.nbytes > _HELD_BYTES:
+                yield from edges(held)
+                held, continued = held[:0], True
+        yield from edges(held)
+
+    def block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """The batches, cut wherever another block begins."""
+        for batch in filter(len, batches):
+            names = batch["block_name"].to_numpy()
+            changes = np.flatnonzero(names[1:] != names[:-1])
+            for first, after in pairwise([0, *(changes + 1), len(batch)]):
+                yield pa.Table.from_batches([batch[first:after]])
 
     def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            lines = pa.Table.from_batches(batches)
-            labels = [lines[key].to_numpy() for key in (*file_keys, "block")]
-            changes = np.flatnonzero(np.any([each[1:] != each[:-1] for each in labels], axis=0))
-            for first, after in pairwise([0, *(changes + 1), len(lines)]):
-                yield from read_block(lines[first:after]).to_batches(len(batches[0]))
+        for _, parts in groupby(block_parts(batches), lambda part: part["block_name"][0].as_py()):
+            for found in read_block(parts):
+                yield from found.to_batches()
 
     return read_blocks
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.functions.csv_fields import is_integer
+from musterbook.operators import quoted_lines
 from musterbook.sources.csv_records import bad_records, good_rows, read_records
 from musterbook.sources.csv_tables import (
     UnreadableInput,
@@ -42,6 +43,34 @@ def parsed_files(folder: Path) -> list[list[list[str]]]:
     return files
 
 
+@pytest.fixture
+def short_read_ahead(spark, monkeypatch):
+    """Hand Python 100 lines at a time, and fail a task that takes over 1,000 without any output."""
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched_map(frame, step, schema):
+        def watched_step(batches):
+            taken = []
+
+            def counted():
+                for batch in batches:
+                    taken.append(len(batch))
+                    if sum(taken) > 1000:
+                        raise MemoryError(f"a task holds {sum(taken)} lines")
+                    yield batch
+
+            for batch in filter(len, step(counted())):
+                taken.clear()
+                yield batch
+
+        return map_in_arrow(frame, watched_step, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched_map)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        yield
+
+
 def test_each_flaw_gets_the_first_reason_that_applies(spark):
     reasons = {
         '1,a"b': "bad_quoting",
@@ -157,6 +186,40 @@ def test_a_large_file_goes_to_python_at_most_once(spark, tmp_path, name, python_
     assert "".join(plans).count("MapInArrow") == python_passes
 
 
+def test_large_files_pass_through_python_batch_by_batch(spark, tmp_path, short_read_ahead):
+    names = {"often": ["Ana\n\nBel"] * 1000, "seldom": [*["Bo"] * 1500, "Ana\nBel"] * 2}
+    for breaks, texts in names.items():
+        (folder := tmp_path / f"breaks={breaks}").mkdir()
+        with (folder / "names.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([("id", "name"), *enumerate(texts)])
+    rows = [(str(at), text, breaks) for breaks in names for at, text in enumerate(names[breaks])]
+    assert bag(read_csv(spark, str(tmp_path), chunk_bytes=500)) == Counter(rows)
+
+
+def test_an_open_quote_does_not_make_a_task_hold_its_split(
+    spark, tmp_path, monkeypatch, short_read_ahead
+):
+    monkeypatch.setattr(quoted_lines, "_HELD_BYTES", 10_000, raising=False)
+    plain = [f"{number},fine" for number in range(1500)]
+    texts = ['1,"' + "2,inside the quotes\n" * 1500 + '"', '3,"open', *plain, '4,"a\nb"', *plain]
+    (tmp_path / "jobs.csv").write_text("\n".join(texts))
+    assert texts_in_order(read_records(spark, str(tmp_path), DAY, chunk_bytes=500)) == texts
+
+
+@pytest.mark.parametrize(("batch_lines", "held_bytes"), [(1, 100), (7, 2**20)])
+def test_records_do_not_depend_on_batches(spark, tmp_path, monkeypatch, batch_lines, held_bytes):
+    monkeypatch.setattr(quoted_lines, "_HELD_BYTES", held_bytes)
+    noise = random.Random(1).choices(['"', '""', ",", "\n", "\n", "\r", "a", ',"', '",'], k=8000)
+    (tmp_path / "noise.csv").write_bytes("".join(noise).encode())
+    whole = texts_in_order(read_records(spark, str(tmp_path), DAY))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": 700,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines,
+    }
+    with session_settings(spark, settings):
+        assert texts_in_order(read_records(spark, str(tmp_path), DAY, chunk_bytes=500)) == whole
+
+
 @pytest.mark.parametrize("chunk_bytes", [2**20, 10], ids=["whole", "split"])
 def test_bytes_that_are_not_utf8_are_refused_and_spoil_nothing_else(spark, tmp_path, chunk_bytes):
     damaged = '2,José\n3,"Jos\nè"\r\n'.encode("latin-1")
