import_external_csv: find headers without rereading every record

Symptom: Importing large CSV files read every record three extra times, only to find a few headers, bad bytes and lines at the ends of file splits.
Evidence: 40,056,146 rows read for 5,020,552 imported; three stages each read 5.0 million stored rows and kept 14 at most.
Fix: Store a UTF-8 flag with the rejoined lines and mark each run of them once, so Parquet skips the other pages; keep the headers for both their check and the column orders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1829 -> 1114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.64 -> 10.16 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8752 -> 5051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 116.37 -> 62.26 GB, longest task 56 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1587 -> 970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.26 -> 10.23 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -45,8 +45,9 @@ def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Pieces of text that hold whole records, nearly always one, each with its line end.
 
     ``lines`` comes straight from a text scan, with the start of each line's file ``block`` and its
-    ``block_bytes``. Returns the file keys, ``position`` and ``value``; positions start at 0 and
-    rise by at least one per line. Quoting alone decides where a record ends, however long it is.
+    ``block_bytes``. Returns the file keys, ``position``, ``value`` and whether that is ``valid``
+    UTF-8; positions start at 0 and rise by at least one per line. Quoting alone decides where a
+    record ends, however long it is.
     """
     pin_file_splits(lines.sparkSession)
     name = F.col("block_name")
@@ -65,10 +66,15 @@ def join_quoted_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     if plain_names or not parts:
         plain = salted_join(numbered.where(is_plain), blocks, ["block_name"])
         position = _first_position() + F.col("number") - F.col("first_number")
-        parts.append(plain.select(*file_keys, "value", position.alias("position")))
+        parts.append(with_validity(plain.select(*file_keys, "value", position.alias("position"))))
     return union_all(parts).withColumn("value", F.concat("value", F.lit("\n")))
 
 
+def with_validity(pieces: DataFrame) -> DataFrame:
+    """Add whether each ``value`` is ``valid`` UTF-8."""
+    return pieces.withColumn("valid", F.is_valid_utf8("value"))
+
+
 def _first_position() -> Column:
     """A block's first line starts after its first byte, except at the start of the file."""
     return F.col("block") + (F.col("block") > 0).cast("bigint")
@@ -102,12 +108,14 @@ def _rejoined(lines: DataFrame, file_keys: Sequence[str], continued: Column) ->
     place = [*file_keys, "block", _first_position().alias("position")]
     placed = lines.select(*place, "value", "block_name", continued.alias("continued"))
     columns = lines.select(*place, "value", F.lit(True).alias("edge")).schema
-    read = materialized(_with_quote_flags(placed).mapInArrow(_block_reader(file_keys), columns))
+    found = _with_quote_flags(placed).mapInArrow(_block_reader(file_keys), columns)
+    # Edges and invalid pieces are rare, so filters on their stored flags skip most Parquet pages.
+    read = materialized(with_validity(found))
     settled = read.where(~F.col("edge")).drop("block", "edge")
-    edges = read.where("edge").drop("edge")
+    edges = read.where("edge").drop("edge", "valid")
     if edges.dropna(subset="value").isEmpty():
         return settled
-    return settled.unionByName(_joined(edges, file_keys))
+    return settled.unionByName(with_validity(_joined(edges, file_keys)))
 
 
 def _is_odd() -> Column:
@@ -162,11 +170,13 @@ def _block_reader(file_keys: Sequence[str]) -> Callable:
             texts = lines["value"].combine_chunks()
             grouped = pa.ListArray.from_arrays(np.append(starts, len(lines)), texts)
             yield rows(lines.take(starts), pc.binary_join(grouped, "\n"), edge=False)
-            # Among the edges a null line stands in for the settled ones, so no record spans them.
-            yield rows(lines[:1], pa.nulls(1, texts.type), edge=True)
+
+    def stand_in(lines: pa.Table) -> pa.Table:
+        """A null line among the edges for a whole run of settled lines, so no record spans it."""
+        return rows(lines[:1], pa.nulls(1, lines["value"].type), edge=True)
 
     def read_block(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        seen = 0
+        seen, in_settled_run = 0, False
         for part in parts:
             if not seen:
                 held, continued = part[:0], part["continued"][0].as_py()
@@ -182,10 +192,13 @@ def _block_reader(file_keys: Sequence[str]) -> Callable:
                 starts = ~possible[np.cumsum(odd) - odd]
                 yield from edges(held[: inner.start])
                 yield from pieces(held[inner], np.flatnonzero(starts[inner]))
+                if len(held[inner]) and not in_settled_run:
+                    yield stand_in(held[inner])
+                    in_settled_run = True
                 held, continued = held[inner.stop :], False
             if held.nbytes > _HELD_BYTES:
                 yield from edges(held)
-                held, continued = held[:0], True
+                held, continued, in_settled_run = held[:0], True, False
         yield from edges(held)
 
     def block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -18,7 +18,7 @@ from musterbook.functions.csv_fields import (
     reject_reason,
     split_fields,
 )
-from musterbook.operators.quoted_lines import join_quoted_lines
+from musterbook.operators.quoted_lines import join_quoted_lines, with_validity
 from musterbook.operators.running import running_totals
 from musterbook.session import broadcast_limit
 
@@ -83,13 +83,14 @@ def file_pieces(
     """Some files in pieces: a ``value`` of whole records, at a ``position`` that rises from 0.
 
     ``scan(format, **options)`` reads the files with the ``file_keys`` that tell them apart, and
-    ``largest`` is the size of the largest.
+    ``largest`` is the size of the largest. Each piece says whether it is ``valid`` UTF-8.
     """
     size, text = F.col("_metadata.file_size"), F.col("value")
     unmarked = F.substr(text.cast("binary"), F.lit(len(_BYTE_ORDER_MARK.encode()) + 1))
     content = F.when(text.startswith(_BYTE_ORDER_MARK), unmarked.cast("string")).otherwise(text)
     small = scan("text", wholetext=True).where(size <= chunk_bytes)
-    pieces = small.select(*file_keys, F.lit(0).alias("position"), content.alias("value"))
+    whole = small.select(*file_keys, F.lit(0).alias("position"), content.alias("value"))
+    pieces = with_validity(whole)
     if largest > chunk_bytes:
         large = scan("text", lineSep="\n").where(size > chunk_bytes)
         block = F.col("_metadata.file_block_start").alias("block")
@@ -105,9 +106,9 @@ def records_in(pieces: DataFrame) -> DataFrame:
     text, valid, cut = F.col("value"), F.col("valid"), F.col("cut")
     safe = F.when(valid, text).otherwise(F.decode(text.cast("binary"), "ISO-8859-1"))
     original = F.when(valid, cut).otherwise(F.encode(cut, "ISO-8859-1").cast("string"))
-    checked = pieces.withColumn("valid", F.is_valid_utf8(text)).withColumn("value", safe)
+    checked = pieces.withColumn("value", safe)
     return checked.select("*", F.posexplode(_record_texts(text)).alias("number", "cut")).select(
-        *pieces.drop("position", "value").columns,
+        *pieces.drop("position", "value", "valid").columns,
         (F.col("position") + F.col("number")).alias("position"),
         original.alias("record_text"),
     )

@@ -77,9 +77,10 @@ def read_csv(
     breaks RFC 4180 or does not fit its header fails the job that reads it.
     """
     pieces, folder_keys = _read_pieces(spark, _chosen_path(inputs, input_key), chunk_bytes)
-    is_first, text, valid = F.col("position") == 0, F.col("record_text"), F.is_valid_utf8("value")
+    is_first, text, valid = F.col("position") == 0, F.col("record_text"), F.col("valid")
     # One pass finds each file's header, or leaves its names null if it is not UTF-8.
     files = pieces.where(is_first | ~valid).select("path", F.when(valid, _names()).alias("names"))
+    files = materialized(files)
     names, *other_orders = _checked_headers(files)
 
     rows = records_in(pieces).where(~is_first & (text != ""))
@@ -87,7 +88,7 @@ def read_csv(
     if other_orders:
         found = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
         orders = files.select("path", found.cast("array<int>").alias("places"))
-        rows, places = salted_join(rows, materialized(orders), ["path"]), F.col("places")
+        rows, places = salted_join(rows, orders, ["path"]), F.col("places")
 
     complaint = F.format_string("%s has a malformed record: %.200s", "path", text)
     fields = F.when(has_fields(text, len(names)), split_fields(text))

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -111,15 +112,34 @@ def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Yields a list that afterwards holds the plan of every query that the block ran."""
     history, plans = spark._jsparkSession.sharedState().statusStore(), []
-
-    def last_execution() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        executions = history.executionsList()
-        return -1 if executions.isEmpty() else executions.last().executionId()
-
-    before = last_execution()
+    before = _last_execution(spark)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
         yield plans
-    for number in range(before + 1, last_execution() + 1):
+    for number in range(before + 1, _last_execution(spark) + 1):
         nodes = history.planGraph(number).allNodes()
         plans.append("\n".join(nodes.apply(at).desc() for at in range(nodes.size())))
+
+
+@contextmanager
+def row_counts(spark: SparkSession, operator: str, metric: str) -> Iterator[list[int]]:
+    """Yields a list that afterwards holds a row metric of each such operator that the block ran."""
+    history, counts = spark._jsparkSession.sharedState().statusStore(), []
+    before = _last_execution(spark)
+    yield counts
+    for number in range(before + 1, _last_execution(spark) + 1):
+        nodes, shown = history.planGraph(number).allNodes(), history.executionMetrics(number)
+        values = {pair._1(): pair._2() for pair in _items(shown.toList())}
+        for node in _items(nodes):
+            if node.name().startswith(operator):
+                ids = [m.accumulatorId() for m in _items(node.metrics()) if m.name() == metric]
+                counts += [int(re.sub(r"\D", "", values.get(id_, "0"))) for id_ in ids]
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(at) for at in range(sequence.size())]
+
+
+def _last_execution(spark: SparkSession) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return -1 if executions.isEmpty() else executions.last().executionId()

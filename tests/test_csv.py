@@ -25,7 +25,7 @@ from musterbook.sources.uploads import Inbox
 from musterbook.storage import Location
 from musterbook.workflows.exchange import export_numbered_report, import_rows
 from tests import samples
-from tests.comparing import bag, executed_plans, failing, session_settings
+from tests.comparing import bag, executed_plans, failing, row_counts, session_settings
 
 DAY = date(2023, 1, 16)
 
@@ -337,6 +337,40 @@ def test_one_unfit_file_stops_the_whole_import(workspace, tmp_path, content, err
     assert [row.team for row in workspace.table("imports.teams").read().collect()] == ["old"]
 
 
+def test_headers_and_column_orders_are_found_in_one_scan(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("team,seats\nx,1\nx,1\n\n,\n")
+    (tmp_path / "b.csv").write_text('seats,team\n1,x\n2,""\n')
+    (tmp_path / "header.csv").write_text("seats,team\n")
+    (tmp_path / "empty.csv").touch()
+    with executed_plans(spark) as plans:
+        rows = bag(read_csv(spark, str(tmp_path)))
+    assert rows == {("x", "1"): 3, (None, None): 1, (None, "2"): 1}
+    assert "".join(plans).count("FileScan text") == 2
+
+
+def test_the_rejoined_lines_of_a_large_file_are_read_through_once(spark, tmp_path):
+    names = ["Ana\nBel", *["Bo"] * 99] * 2000
+    with (tmp_path / "names.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "name"), *enumerate(names)])
+    with row_counts(spark, "Scan parquet", "number of output rows") as read:
+        assert read_csv(spark, str(tmp_path), chunk_bytes=500).count() == len(names)
+    assert len(names) < sum(read) < 1.5 * len(names)
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [b"Jos\xe9", b'"Ana\nJos\xe9"', b'"' + b"Ana\n" * 300 + b'Jos\xe9"'],
+    ids=["one line", "two lines", "several splits"],
+)
+def test_a_large_file_that_is_not_utf8_is_refused_by_name(spark, tmp_path, damaged):
+    plain = b"x,1\n" * 200
+    (tmp_path / "a.csv").write_bytes(b"team,seats\n" + plain)
+    (tmp_path / "b.csv").write_bytes(b"team,seats\n" + plain + damaged + b",2\n" + plain)
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500})
+    with small_splits, pytest.raises(UnreadableInput, match="b.csv is not valid UTF-8"):
+        read_csv(spark, str(tmp_path), chunk_bytes=100)
+
+
 def test_one_of_several_inputs_must_be_chosen_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x\n1\n")
     inputs = {"first": str(tmp_path / "a.csv"), "second": str(tmp_path / "b.csv")}
