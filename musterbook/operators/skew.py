@@ -16,6 +16,9 @@ _SAMPLED_SHARE = 0.01
 # A key seen less often than this in the sample is too small to slow a task down.
 _MIN_SIGHTINGS = 100
 
+# The same bound in rows. Key counts that leave out smaller keys spread the others no less widely.
+MIN_HOT_ROWS = round(_MIN_SIGHTINGS / _SAMPLED_SHARE)
+
 _ROWS_PER_BLOCK = 64
 
 
@@ -58,7 +61,7 @@ def salted_join(
         hot = hot_key_hashes(rows, keys)
     else:
         counts = key_counts.select(F.xxhash64(*keys).alias("key"), "count")
-        hot = _hot_among(counts, _MIN_SIGHTINGS / _SAMPLED_SHARE)
+        hot = _hot_among(counts, MIN_HOT_ROWS)
     if not hot:
         return rows.join(per_key, list(keys), how)
     ways = _ways(F.xxhash64(*keys), hot)

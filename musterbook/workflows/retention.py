@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.timestamps import hire_time
-from musterbook.operators.frames import literal_frame, materialized
-from musterbook.operators.skew import salted_join
+from musterbook.operators.frames import empty_frame, literal_frame, materialized, union_all
+from musterbook.operators.skew import MIN_HOT_ROWS, salted_join
 from musterbook.session import run_together
 from musterbook.sources.dataset import LiveData
 from musterbook.sources.schema import HIRES
@@ -47,22 +47,24 @@ def purge_expired(workspace: Workspace, before: date) -> Purge:
     """
     unfinished = workspace.table(UNFINISHED_TABLE, view=False)
     data = LiveData(workspace)
-    held = materialized(_holdings(data.hires, data.snapshots(HIRES)))
-    expired = _note_expired(unfinished, held, before)
-
-    lost = held.join(expired, "id", "left_semi").groupBy("snapshot_date")
-    losses = {day: counts for day, *counts in lost.agg(F.sum("count"), F.count("*")).collect()}
-
-    def purge(day: date | None) -> tuple:
-        if day in losses:
-            counts = held.where(F.col("snapshot_date").eqNullSafe(day))
-            kept = salted_join(_read(workspace, day), expired, ["id"], "left_anti", counts)
-            _write(workspace, day, kept)
-        store = "snapshot" if day else "landing"
-        return store, day, *losses.get(day, (0, 0)), _read(workspace, day).count()
-
-    stores = [None, *data.snapshot_dates(HIRES)]
-    outcomes = run_together(workspace.spark, [partial(purge, day) for day in stores])
+    judged = _with_expiry(_holdings(data.hires, data.snapshots(HIRES)), unfinished, before)
+    # Of the ids that stay, only those matter that have enough rows to be a hot key.
+    frequent = F.col("count") >= MIN_HOT_ROWS
+    held = materialized(judged.where(F.col("expired") | frequent))
+
+    def purge(loss: Row, expired: DataFrame) -> None:
+        day = loss.snapshot_date
+        counts = held.where(frequent & F.col("snapshot_date").eqNullSafe(day))
+        if loss.largest_count < MIN_HOT_ROWS:
+            counts = empty_frame(workspace.spark, held.schema)
+        kept = salted_join(_read(workspace, day), expired, ["id"], "left_anti", counts)
+        _write(workspace, day, kept)
+
+    if losses := _losses(held):
+        expired = _note_expired(unfinished, held)
+        run_together(workspace.spark, [partial(purge, loss, expired) for loss in losses])
+
+    outcomes = _outcomes(workspace, [None, *data.snapshot_dates(HIRES)], losses)
     unfinished.clear()
     old_copies = [str(old) for old in _replaced(workspace, unfinished) if not old.discard()]
     return Purge(literal_frame(workspace.spark, outcomes, _REPORT), old_copies)
@@ -75,15 +77,47 @@ def _holdings(hires: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.groupBy("snapshot_date", "id").agg(F.count("*").alias("count"), last_hire)
 
 
-def _note_expired(unfinished: Table, held: DataFrame, before: date) -> DataFrame:
-    """Store and return the expired ids, counting the hire times that a stopped purge noted."""
-    times = held.select("id", "last_hire")
-    unfinished.create_if_absent(times.schema)
-    latest = times.union(unfinished.read()).groupBy("id").agg(F.max("last_hire").alias("last_hire"))
-    expired = materialized(latest.where(F.col("last_hire") < F.lit(before).cast("timestamp_ntz")))
-    if not expired.isEmpty():
-        unfinished.replace(expired)
-    return expired.select("id")
+def _with_expiry(held: DataFrame, unfinished: Table, before: date) -> DataFrame:
+    """The holdings with each id's ``last_hire`` in any store, and whether it is ``expired``.
+
+    The hire times that a stopped purge noted are among them, without a count. So an id's window is
+    at most a row per store and one more. Rows without an id belong to nobody, and stay.
+    """
+    unfinished.create_if_absent(held.select("id", "last_hire").schema)
+    times = held.unionByName(unfinished.read(), allowMissingColumns=True)
+    latest = times.withColumn("last_hire", F.max("last_hire").over(Window.partitionBy("id")))
+    too_old = F.col("last_hire") < F.lit(before).cast("timestamp_ntz")
+    return latest.withColumn("expired", F.col("id").isNotNull() & too_old)
+
+
+def _losses(held: DataFrame) -> list[Row]:
+    """The stores that lose rows: how many, of how many employees, and the most rows of any id."""
+    removed = F.when(F.col("expired"), F.col("count"))
+    stores = held.groupBy("snapshot_date").agg(
+        F.sum(removed).alias("rows"),
+        F.count(removed).alias("employees"),
+        F.max("count").alias("largest_count"),
+    )
+    return stores.where(F.col("employees") > 0).collect()
+
+
+def _note_expired(unfinished: Table, held: DataFrame) -> DataFrame:
+    """Store the expired ids with their last hire times, and return the ids."""
+    expired = held.where("expired").select("id", "last_hire").distinct()
+    return unfinished.replace(expired).select("id")
+
+
+def _outcomes(workspace: Workspace, stores: list[date | None], losses: list[Row]) -> list[tuple]:
+    """The report's row for each store. The rows that it kept are counted by reading it back."""
+    days = union_all(
+        _read(workspace, day).select(F.lit(day).cast("date").alias("day")) for day in stores
+    )
+    kept = dict(days.groupBy("day").count().collect())
+    removed = {loss.snapshot_date: (loss.rows, loss.employees) for loss in losses}
+    return [
+        ("snapshot" if day else "landing", day, *removed.get(day, (0, 0)), kept.get(day, 0))
+        for day in stores
+    ]
 
 
 def _read(workspace: Workspace, day: date | None) -> DataFrame:

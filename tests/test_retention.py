@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from musterbook.cli import main
+from musterbook.operators.skew import MIN_HOT_ROWS
 from musterbook.sources.schema import HIRES
 from musterbook.sources.snapshots import AVRO, BackupFolder
 from musterbook.sources.workspace import Workspace
@@ -16,7 +17,7 @@ from musterbook.storage import Location
 from musterbook.workflows import backup, restore
 from musterbook.workflows.retention import purge_expired
 from tests import samples
-from tests.comparing import bag
+from tests.comparing import bag, executed_plans, row_counts
 
 MON, TUE, WED = (date(2023, 1, day) for day in (2, 3, 4))
 CUT_OFF = date(2019, 1, 1)
@@ -84,6 +85,46 @@ def test_a_restart_knows_the_employees_whose_dated_rows_are_gone(workspace, monk
     assert contents(workspace) == PURGED
 
 
+def test_rows_without_an_id_stay_and_repeats_are_counted(workspace, no_broadcast):
+    nobody = (None, *EXPIRED[1:])
+    columns = "id bigint, name string, datetime string, department_id bigint, job_id bigint"
+    rows = workspace.spark.createDataFrame([nobody, EXPIRED, EXPIRED_UNDATED] * 2, columns)
+    table = workspace.landing(HIRES)
+    table.replace(rows)
+    workspace.backups.write(table.name, MON, rows.where("id IS NULL"))
+    workspace.backups.write(table.name, TUE, rows.limit(0))
+    untouched = workspace.backups.signatures(table.name)
+    assert list(map(tuple, purge_expired(workspace, CUT_OFF).report.collect())) == [
+        ("landing", None, 4, 1, 2),
+        ("snapshot", MON, 0, 0, 2),
+        ("snapshot", TUE, 0, 0, 0),
+    ]
+    assert bag(table.read()) == {nobody: 2}
+    assert workspace.backups.signatures(table.name) == untouched
+
+
+def test_each_row_is_read_only_to_be_judged_rewritten_and_counted(workspace, no_broadcast):
+    stay = [(number, *REHIRE[1:]) for number in range(10, 1009)]
+    rows, table = samples.hires(workspace.spark, [EXPIRED, *stay]), workspace.landing(HIRES)
+    table.replace(rows)
+    for day in (MON, TUE):
+        workspace.backups.write(table.name, day, rows)
+    with row_counts(workspace.spark, "Scan", "number of output rows") as read:
+        purge_expired(workspace, CUT_OFF)
+    stored = 3 * rows.count()
+    assert 2.9 * stored < sum(read) < 3.1 * stored
+
+
+@pytest.mark.parametrize(("row", "removed"), [(EXPIRED, MIN_HOT_ROWS + 1), (REHIRE, 1)])
+def test_a_hot_id_is_spread_whether_it_goes_or_stays(workspace, no_broadcast, row, removed):
+    rows = [EXPIRED, NEVER_DATED, *[row] * MIN_HOT_ROWS]
+    workspace.landing(HIRES).replace(samples.hires(workspace.spark, rows))
+    with executed_plans(workspace.spark) as plans:
+        report = purge_expired(workspace, CUT_OFF).report
+    assert bag(report) == {("landing", None, removed, 1, len(rows) - removed): 1}
+    assert any("SortMergeJoin" in line and "_salt" in line for line in "\n".join(plans).split("\n"))
+
+
 def test_the_command_fails_until_the_old_copies_that_it_lists_are_deleted(workspace, capsys):
     command = ["purge", "--workspace", str(fill(workspace).root), "--before", str(CUT_OFF)]
     assert main(command) == 1
