hiring_sequence: shuffle each hire once

Symptom: Numbering each department's hires shuffled more than twice the size of the hires table.
Evidence: 126 MB written and 157 MB read for 0.05 GB of input: 30 MB to drop repeats, then 91 MB to send every hire twice, once as it enters the 90-day count and once as it leaves.
Fix: Slice departments by the position within a 90-day period, so both ends of a hire's 90 days are in one task. Repeats are dropped there, and only totals pass between slices; a much repeated row is still merged first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 481 -> 407 s, shuffle 1.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 269 -> 76 MB; at 6 GB of input CPU 2075 -> 1307 s, shuffle 8.99 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 554 -> 134 MB; with hot keys, at 1 GB of input CPU 490 -> 435 s, shuffle 1.55 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 269 -> 76 MB.

@@ -1,13 +1,14 @@
 """Hiring over time. A *hire* here is a distinct employee id, hire time and department id."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.timestamps import SECONDS_PER_DAY, epoch_seconds, from_epoch_seconds
 from musterbook.operators.frames import materialized
+from musterbook.operators.layout import spread_by
 from musterbook.operators.running import (
     ALL_BEFORE,
     even_cuts,
@@ -22,6 +23,9 @@ from musterbook.plans.entries import REPORT_YEAR, complete_hires, dated, written
 
 PACE_SECONDS = 90 * SECONDS_PER_DAY
 
+# All departments share one set of slices, which is cut this much finer to fill partitions evenly.
+_FINER = 4
+
 
 def monthly_trend(hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve months per department, with year to date, a three-month mean and yearly growth."""
@@ -67,80 +71,134 @@ def spikes(hires: DataFrame, days: int = 28, factor: int = 4, min_hires: int = 3
 def seniority(hires: DataFrame) -> DataFrame:
     """Each hire's number in its department, the time since the one before, and the 90-day pace.
 
-    A hire enters the pace at its own second and leaves it 90 days later, which turns the sliding
-    count into a running sum. Each department's timeline is cut into slices that are scanned side
-    by side, starting from the totals of the slices before them.
+    Time is divided into periods of 90 days, and a *slice* of a department is the same stretch of
+    every period. Both ends of a hire's 90 days thus lie in its own slice, and each other slice's
+    stretch of a period counts wholly or not at all. So slices are scanned side by side, and all
+    that they need from each other is one row of totals per stretch.
     """
-    change, hired_at = F.col("change"), F.col("hired_at")
-    events = _timeline(hires).withColumn("hired_at", F.when(change > 0, F.col("second")))
-    cell = ["department_id", "time_slice", "id_slice"]
-
-    department = Window.partitionBy("department_id")
-    earlier = department.orderBy("time_slice", "id_slice").rowsBetween(*ALL_BEFORE)
-    # Slices with the same time lie in a single second, so all of them count for each one's pace.
-    other_pace = F.sum("net").over(department.orderBy("time_slice")) - F.col("net")
-    carried = (
-        events.groupBy(*cell)
-        .agg(
-            F.count(hired_at).alias("n"), F.max(hired_at).alias("last"), F.sum(change).alias("net")
-        )
-        .select(
-            *cell,
-            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier_hires"),
-            F.max("last").over(earlier).alias("earlier_second"),
-            other_pace.alias("other_pace"),
-        )
-    )
-
+    timeline, second = _timeline(hires), F.col("second")
+    cell = timeline.drop("id", "second").columns
     by_second = Window.partitionBy(*cell).orderBy("second")
-    before = by_second.orderBy("second", "id").rowsBetween(*ALL_BEFORE)
-    scanned = events.select(
-        *cell,
-        "id",
-        hired_at,
-        F.count(hired_at).over(before).alias("slice_hires"),
-        F.max(hired_at).over(before).alias("slice_second"),
-        F.sum(change).over(by_second).alias("slice_pace"),
+    in_order = by_second.orderBy("second", "id")
+    ranked = timeline.select(
+        "*",
+        F.dense_rank().over(in_order).alias("slice_hires"),
+        F.lag(second).over(in_order).alias("slice_second"),
+        F.lead(second).over(in_order).alias("next_second"),
+        (F.row_number().over(in_order) == F.rank().over(in_order)).alias("first_copy"),
     )
-    return join_slices(scanned.where(hired_at.isNotNull()), carried, cell).select(
+    scanned = ranked.where("first_copy").withColumn("slice_pace", _pace(F.count("*"), by_second))
+
+    # An equal period would become a join key, by which Spark would shuffle the hires once more.
+    in_stretch = second.between(F.col("period"), F.col("last"))
+    joined = join_slices(scanned, _carried(ranked, cell), cell).where(in_stretch)
+    return joined.select(
         "department_id",
         "id",
-        from_epoch_seconds(hired_at).alias("hire_date"),
-        (F.col("earlier_hires") + F.col("slice_hires") + 1).alias("seniority"),
-        (hired_at - F.greatest("earlier_second", "slice_second")).alias("gap_seconds"),
+        from_epoch_seconds(second).alias("hire_date"),
+        (F.col("other_hires") + F.col("slice_hires")).alias("seniority"),
+        (second - F.greatest("earlier_second", "slice_second")).alias("gap_seconds"),
         (F.col("other_pace") + F.col("slice_pace")).alias("hires_90d"),
     )
 
 
+def _carried(ranked: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """What the other slices add to each stretch, which its ``last`` hire stands for."""
+    by_second, own_total = Window.partitionBy(*cell).orderBy("second"), F.sum("hires")
+    ends = ranked.where(~_period_start("second").eqNullSafe(_period_start("next_second")))
+    hires = F.col("slice_hires") - F.lag("slice_hires", 1, 0).over(by_second)
+    return _department_totals(ends.withColumn("hires", hires), cell).select(
+        *cell,
+        "period",
+        "last",
+        "earlier_second",
+        (F.col("all_hires") - own_total.over(by_second)).alias("other_hires"),
+        (F.col("all_pace") - _pace(own_total, by_second)).alias("other_pace"),
+    )
+
+
+def _department_totals(stretches: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Each stretch with its department's hires and pace at its end, and the hire before it.
+
+    A stretch enters the pace at its last second and leaves it 90 days later, which turns the
+    sliding count into a running sum. Periods are summed side by side, on top of the earlier ones.
+    """
+    second, hires, nothing = F.col("second"), F.col("hires"), F.lit(None)
+    enters = [second, hires, second, hires]
+    leaves = [second + PACE_SECONDS, -hires, nothing, nothing]
+    both = F.stack(F.lit(2), *enters, *leaves).alias("second", "change", "last", "hires")
+    # With a key that is known not to be null, both sides of the join below share one shuffle.
+    start = F.zeroifnull(_period_start("second"))
+    events = stretches.select(*cell, both).withColumn("period", start)
+
+    period = ["department_id", "period"]
+    by_second = Window.partitionBy(*period).orderBy("second")
+    in_order = by_second.orderBy("second", *cell)
+    scanned = events.select(
+        "*",
+        F.sum(hires).over(in_order).alias("period_hires"),
+        F.max("last").over(in_order.rowsBetween(*ALL_BEFORE)).alias("period_second"),
+        F.sum("change").over(by_second).alias("period_pace"),
+        F.lead(second).over(in_order).isNull().alias("ends_period"),
+    )
+    earlier = Window.partitionBy("department_id").orderBy("period").rowsBetween(*ALL_BEFORE)
+    starts = scanned.where("ends_period").select(
+        *period,
+        F.sum("period_hires").over(earlier).alias("start_hires"),
+        F.max(F.greatest("period_second", "last")).over(earlier).alias("start_second"),
+        F.sum("period_pace").over(earlier).alias("start_pace"),
+    )
+    return join_slices(scanned.where(hires.isNotNull()), starts, period).select(
+        "*",
+        (F.zeroifnull("start_hires") + F.col("period_hires")).alias("all_hires"),
+        F.greatest("start_second", "period_second").alias("earlier_second"),
+        (F.zeroifnull("start_pace") + F.col("period_pace")).alias("all_pace"),
+    )
+
+
+def _period_start(second: str) -> Column:
+    return F.col(second) - F.pmod(second, PACE_SECONDS)
+
+
+def _pace(total: Column, by_second: WindowSpec) -> Column:
+    """A total over the last 90 days. Spark would add up a sliding frame anew for every row."""
+    so_far = total.over(by_second.rangeBetween(Window.unboundedPreceding, 0))
+    lapsed = total.over(by_second.rangeBetween(Window.unboundedPreceding, -PACE_SECONDS))
+    return so_far - F.zeroifnull(lapsed)
+
+
 def _timeline(hires: DataFrame) -> DataFrame:
-    """A ``change`` of +1 at each hire's ``second`` and of -1 90 days on, in slices of even size.
+    """Each hire's ``id`` and ``second``, perhaps repeated, partitioned by the columns of its slice.
 
-    A second that holds very many hires is among the cuts more than once. Each of those seconds is
-    a time slice of its own and is divided further by id, so even a mass hiring is spread out.
+    Departments get slices in proportion to their hires. A second that holds very many is among the
+    cuts more than once. It is a time slice of its own and is divided further by id, so even a mass
+    hiring is spread out. Only copies of one row cannot be parted; if many, they are merged first.
     """
 
     def timed(rows: DataFrame) -> DataFrame:
         at = epoch_seconds(F.col("hire_date")).alias("second")
         return complete_hires(rows, "department_id").select("department_id", "id", at)
 
-    def with_leaving(seconds: Iterable[int]) -> set[int]:
-        return {start + later for start in seconds for later in (0, PACE_SECONDS)}
+    def repeated(cuts: Iterable[int]) -> set[int]:
+        return {cut for cut, following in pairwise(cuts) if cut == following}
 
+    # The departments' periods laid end to end, in numbers small enough to be exact as doubles.
+    place = F.pmod("department_id", 2**30) * PACE_SECONDS + F.pmod("second", PACE_SECONDS)
     slices = slice_count(hires.sparkSession)
-    id_cuts, time_cuts = even_cuts(timed(planning_sample(hires, slices)), ["id", "second"], slices)
-    crowded = with_leaving(cut for cut, following in pairwise(time_cuts) if cut == following)
-    edges = with_leaving(time_cuts) | {cut + 1 for cut in crowded}
-
-    second = F.col("second")
-    enters = F.struct(second, F.lit(1).alias("change"))
-    leaves = F.struct((second + PACE_SECONDS).alias("second"), F.lit(-1).alias("change"))
-    both = F.inline(F.array(enters, leaves))
-    events = timed(hires).distinct().select("department_id", "id", both)
-    events = with_slice(events, "second", edges, "time_slice")
-    if not crowded:
-        return events.withColumn("id_slice", F.lit(0))
-    by_id = F.when(second.isin(sorted(crowded)), F.col("id_slice")).otherwise(0)
-    return with_slice(events, "id", id_cuts, "id_slice").withColumn("id_slice", by_id)
+    sample = timed(planning_sample(hires, slices))
+    keys = {"id": F.zeroifnull("id"), "place": place, "row": F.xxhash64(*sample.columns)}
+    id_cuts, place_cuts, row_cuts = even_cuts(sample.withColumns(keys), list(keys), _FINER * slices)
+    crowded = repeated(place_cuts)
+    edges = {*place_cuts, *(cut + 1 for cut in crowded)}
+
+    rows = timed(hires).distinct() if repeated(row_cuts) else timed(hires)
+    rows = with_slice(rows.withColumn("place", place), "place", edges, "time_slice")
+    cell = ["time_slice", "department_id"]
+    if crowded:
+        by_id = F.when(F.col("place").isin(sorted(crowded)), F.col("id_slice")).otherwise(0)
+        rows = with_slice(rows, "id", id_cuts, "id_slice").withColumn("id_slice", by_id)
+        cell.append("id_slice")
+    return spread_by(rows.select(*cell, "id", "second"), cell)
 
 
 def repeat_hires(hires: DataFrame) -> DataFrame:

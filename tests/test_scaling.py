@@ -1,6 +1,7 @@
 """Results stay exact, and work stays spread, under hot keys and lost executors."""
 
 import hashlib
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -24,6 +25,7 @@ from tests.comparing import (
     bag,
     executed_plans,
     largest_partition_share,
+    row_counts,
     session_settings,
 )
 
@@ -109,6 +111,37 @@ def test_the_ids_of_a_hot_name_are_spread_before_they_are_copied(
     assert steps[0].count() == len(rows) and largest_partition_share(steps[0]) < 0.2
 
 
+def test_each_hire_is_shuffled_once_to_find_its_seniority(spark, skewed_data):
+    with (
+        row_counts(spark, "Exchange", "shuffle records written") as written,
+        row_counts(spark, "Exchange", "records read") as read,
+    ):
+        trends.hiring_sequence(spark, skewed_data).toArrow()
+    assert ROWS < sum(written) < 1.3 * ROWS
+    assert ROWS < sum(read) < 2.5 * ROWS
+
+
+def test_a_much_repeated_hire_is_merged_before_it_is_shuffled(spark, tmp_path):
+    rows = [*map(hire, range(1000)), *[hire(2)] * ROWS]
+    data = samples.write_dataset(tmp_path, {"hired_employees": rows})
+    with row_counts(spark, "Exchange", "shuffle records written") as shuffled:
+        assert_matches_sql(trends.hiring_sequence(spark, data), trends.HIRING_SEQUENCE_SQL, data)
+    assert 0 < sum(shuffled) < ROWS / 10
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_seniority_is_exact_around_mass_hirings_ninety_days_apart(spark, tmp_path, partitions):
+    rng, rows = random.Random(0), []
+    for _ in range(6000):
+        seconds = rng.choice([0, 0, 0, -1, 1, rng.randrange(90 * 86_400)])
+        time = datetime(1970, 1, 1) + timedelta(90 * rng.choice([-300, -1, 0, 1, 3]), seconds)
+        department = rng.choice([-1, 0, 2**30])
+        rows.append((rng.randrange(2000), "Ana", f"{time.isoformat()}Z", department, 1))
+    data = samples.write_dataset(tmp_path, {"hired_employees": rows + rows[::3]})
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert_matches_sql(trends.hiring_sequence(spark, data), trends.HIRING_SEQUENCE_SQL, data)
+
+
 def test_a_merge_scans_the_landing_table_twice(spark, no_broadcast, skewed_data):
     with executed_plans(spark) as plans:
         loading.upsert_uploads(spark, skewed_data)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 
 from musterbook.plans.job_mix import settle_clusters
+from musterbook.plans.trends import seniority
 from musterbook.queries import history, loading, quality, trends
 from tests import samples
 from tests.comparing import bag
@@ -49,6 +50,16 @@ def test_ninety_days_exclude_their_first_second_and_include_ties(result):
     )
 
 
+def test_hires_without_an_id_count_once_and_come_first_in_their_second(spark):
+    rows = [hire(None, "2021-01-01"), hire(-1, "2021-01-01"), hire(None, "2021-01-02"), hire(None)]
+    columns = "id bigint, name string, datetime string, department_id bigint, job_id bigint"
+    assert bag(seniority(spark.createDataFrame(rows * 2, columns))) == {
+        (1, None, at("2021-01-01"), 1, None, 2): 1,
+        (1, -1, at("2021-01-01"), 2, 0, 2): 1,
+        (1, None, at("2021-01-02"), 3, 86_400, 3): 1,
+    }
+
+
 def test_a_spike_needs_three_hires_and_more_than_a_seventh_of_four_weeks(result):
     days = [(1, "01-01", 21), (1, "01-29", 3), (2, "01-01", 20), (2, "01-29", 3)]
     days += [(3, "01-01", 21), (3, "01-30", 3), (4, "01-01", 2)]
