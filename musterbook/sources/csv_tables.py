import_external_csv: look up each field once

Symptom: Turning CSV records into columns took over half of an import's CPU when the files order their columns differently.
Evidence: That stage used 52 s of JVM CPU for 5.0 million records. Its plan repeated every field lookup six times, which made the generated method too long for the JVM to compile.
Fix: Take each field into a column of its own, and unquote and cast it from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1829 -> 1114 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.64 -> 10.16 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8752 -> 5051 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 116.37 -> 62.26 GB, longest task 56 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1587 -> 970 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.26 -> 10.23 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -84,20 +84,22 @@ def read_csv(
     names, *other_orders = _checked_headers(files)
 
     rows = records_in(pieces).where(~is_first & (text != ""))
-    places = F.lit(list(range(len(names))))
+    places = F.lit(list(range(1, len(names) + 1)))
     if other_orders:
-        found = F.transform(F.lit(names), lambda name: F.array_position("names", name) - 1)
+        found = F.transform(F.lit(names), lambda name: F.array_position("names", name))
         orders = files.select("path", found.cast("array<int>").alias("places"))
         rows, places = salted_join(rows, orders, ["path"]), F.col("places")
 
     complaint = F.format_string("%s has a malformed record: %.200s", "path", text)
     fields = F.when(has_fields(text, len(names)), split_fields(text))
     split = rows.withColumn("fields", fields.otherwise(F.raise_error(complaint)))
-    values = {name: _text(F.get("fields", places[place])) for place, name in enumerate(names)}
+    # Unquoting uses a field six times, so each is first taken into a column of its own.
+    raw = {f"field_{at}": F.try_element_at("fields", places[at]) for at in range(len(names))}
+    values = {name: _text(F.col(field)) for name, field in zip(names, raw)}
     values |= {name: F.col("folder")[name] for name in folder_keys if name not in values}
     if schema:
         values = {column.name: values[column.name].cast(column.dataType) for column in schema}
-    return split.select(*(value.alias(name) for name, value in values.items()))
+    return split.withColumns(raw).select(*(value.alias(name) for name, value in values.items()))
 
 
 def column_kinds(texts: DataFrame) -> DataFrame:

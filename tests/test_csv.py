@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -348,6 +349,15 @@ def test_headers_and_column_orders_are_found_in_one_scan(spark, tmp_path):
     assert "".join(plans).count("FileScan text") == 2
 
 
+def test_each_field_is_looked_up_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('field_1,fields\n"x,""y""",1\n,\n')
+    (tmp_path / "b.csv").write_text('fields,field_1\n2,""\n2,""\n')
+    with executed_plans(spark) as plans:
+        rows = bag(read_csv(spark, str(tmp_path)))
+    assert rows == {('x,"y"', "1"): 1, (None, None): 1, (None, "2"): 2}
+    assert len(re.findall(r"places#\d+\[", plans[-1])) == 2
+
+
 def test_the_rejoined_lines_of_a_large_file_are_read_through_once(spark, tmp_path):
     names = ["Ana\nBel", *["Bo"] * 99] * 2000
     with (tmp_path / "names.csv").open("w", newline="") as file:
